@@ -14,11 +14,16 @@ def standardize(df: DataFrame, columns: dict, by: tuple = ()) -> DataFrame:
     and joined on the group keys.  A zero deviation gives NULL.
     """
     if not by:
+        # One scalar subquery holds every mean and deviation; Spark runs it once.
+        fields = []
+        for src in columns:
+            x = F.col(src).cast("double")
+            fields += [F.avg(x).alias(f"m_{src}"), F.stddev_pop(x).alias(f"s_{src}")]
+        stats = df.select(F.struct(*fields)).scalar()
         out = df
         for src, dst in columns.items():
             x = F.col(src).cast("double")
-            mean = df.select(F.avg(x)).scalar()
-            dev = df.select(F.stddev_pop(x)).scalar()
+            mean, dev = stats.getField(f"m_{src}"), stats.getField(f"s_{src}")
             out = out.withColumn(dst, F.when(dev != 0, (x - mean) / dev))
         return out
     aggs = []

@@ -33,16 +33,21 @@ MASTER_COLUMNS = ("bowler", "total_matches", "total_overs", "total_wickets",
                   "z_economy", "z_wicket", "total_impact_score")
 
 
-def zscore_ranking(m7: DataFrame, m6: DataFrame, totals: DataFrame, by: tuple = ()) -> DataFrame:
+def zscore_ranking(m7: DataFrame, m6: DataFrame, totals: DataFrame, by: tuple = (),
+                   materialize: bool = False) -> DataFrame:
     """Qualified bowlers with a wicket, ranked by the sum of two population z-scores.
 
     Bowlers without a wicket row are left out of the rows and the statistics.
-    The combined score rounds the sum of the unrounded z-scores.
+    The combined score rounds the sum of the unrounded z-scores.  With
+    ``materialize`` the small qualified set is checkpointed first, so the
+    statistics and the rows read it instead of recomputing the chain.
     """
     q = (m7.select(*by, "bowler", "total_overs", F.col("weighted_overall_impact").alias("economy_impact"))
          .join(m6.select(*by, "bowler", "total_wickets", "avg_wicket_quality", "wicket_impact_per_over"),
                [*by, "bowler"], "inner")
          .join(totals.select(*by, "bowler", F.col("matches").alias("total_matches")), [*by, "bowler"], "inner"))
+    if materialize:
+        q = q.checkpoint()
     z = standardize(q, {"economy_impact": "_ze", "wicket_impact_per_over": "_zw"}, by)
     return z.select(*by, "bowler", "total_matches", "total_overs", "total_wickets", "economy_impact",
                     "wicket_impact_per_over", "avg_wicket_quality",
@@ -76,7 +81,10 @@ class Ratings:
     """Every rating table over one set of inputs, built lazily and shared.
 
     ``deliveries`` is the feed (raw or already enriched); when it already has
-    ``pitch_surface_type``, ``venues`` may be None.
+    ``pitch_surface_type``, ``venues`` may be None.  With ``materialize`` the
+    over-level facts and the qualified set are checkpointed to the session's
+    checkpoint folder, so that every metric reads them instead of rescanning
+    the feed, and lineage stays short if an executor is lost.
     """
 
     deliveries: DataFrame
@@ -84,6 +92,7 @@ class Ratings:
     venues: DataFrame | None
     rules: Rules = DEFAULT_RULES
     by: tuple = field(default_factory=tuple)
+    materialize: bool = True
 
     @cached_property
     def tagged(self) -> DataFrame:
@@ -93,7 +102,8 @@ class Ratings:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return over_facts(self.tagged, self.rules, self.by)
+        facts = over_facts(self.tagged, self.rules, self.by)
+        return facts.checkpoint() if self.materialize else facts
 
     @cached_property
     def chase(self) -> DataFrame:
@@ -137,7 +147,8 @@ class Ratings:
 
     @cached_property
     def zscore_ranking(self) -> DataFrame:
-        return zscore_ranking(self.overall_impact, self.wicket_summary, self.totals, self.by)
+        return zscore_ranking(self.overall_impact, self.wicket_summary, self.totals, self.by,
+                              self.materialize)
 
     @cached_property
     def master_summary(self) -> DataFrame:
