@@ -7,13 +7,19 @@ JVM has no built-in for NFKD with case folding; it only touches name columns.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship this module's code with the UDFs, so Python workers need not find the
+# package on their own path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def fold_text(s: str | None, trim: bool = False) -> str | None:
     if s is None:

@@ -2,21 +2,41 @@
 and returns its result as a DataFrame.
 
 ``folder`` holds ``deliveries.parquet``, ``batter_averages.parquet`` and
-``venue_details.parquet``.  Jobs that publish tables take a ``TableStore``.
+``venue_details.parquet``.  Jobs that publish tables write them under the
+session's shared checkpoint folder (``spark.checkpoint.dir``) unless a
+``tables`` root is given; every published table is replaced whole on rerun.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, Rules
-from lengthball.plans import economy, reports, wickets
+from lengthball.plans import audits, clean, insights, models, reports, wickets
 from lengthball.plans.enrich import chase_over_impact as _chase_over_impact
 from lengthball.plans.enrich import enrich_deliveries as _enrich
 from lengthball.plans.enrich import over_summary as _over_summary
-from lengthball.plans.ranking import Ratings
-from lengthball.sources.readers import load_inputs
+from lengthball.plans.incremental import PUBLISHED, RatingsState
+from lengthball.plans.ranking import Ratings, parameter_sweep
+from lengthball.sources.readers import (
+    load_inputs, read_batter_averages, read_deliveries, read_venue_details,
+)
+from lengthball.sources.store import BucketedStore
+from lengthball.sources.tables import TableStore, has_checkpoint_dir, shared_dir
+from lengthball.streaming import feed
+
+
+def _tables(spark: SparkSession, tables: str | None) -> TableStore:
+    return TableStore(tables or f"{shared_dir(spark)}/lengthball/tables")
+
+
+def _state_root(spark: SparkSession, kind: str, folder: str) -> str:
+    """A state folder per job kind and input folder, on shared storage."""
+    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/lengthball/{kind}/{tag}"
 
 
 def ratings(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, by: tuple = ()) -> Ratings:
@@ -24,6 +44,21 @@ def ratings(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, by:
     return Ratings(inputs.deliveries, inputs.batters, inputs.venues, rules, by)
 
 
+# Rating job and its tables.
+
+def build_bowler_ratings(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """The whole rating job: publish the enriched feed and the nine rating tables,
+    and return the published master summary."""
+    i = load_inputs(spark, folder)
+    store = _tables(spark, tables)
+    r = Ratings(i.deliveries, i.batters, i.venues)
+    store.publish(_enrich(i.deliveries, i.venues), "enriched_deliveries")
+    for name in PUBLISHED:
+        store.publish(getattr(r, name), name)
+    return store.read(spark, "master_summary").orderBy(
+        F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
+
+
 def enrich_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     i = load_inputs(spark, folder)
     return _enrich(i.deliveries, i.venues)
@@ -119,3 +154,253 @@ def positive_both_innings(spark: SparkSession, folder: str, more_than_matches: i
     r = ratings(spark, folder)
     return reports.positive_both_innings(r.first_innings_leaderboard, r.second_innings_economy,
                                          more_than_matches)
+
+
+# Seasons.
+
+def zscore_ranking_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings(spark, folder, by=("season",)).zscore_ranking
+
+
+def phase_impact_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings(spark, folder, by=("season",)).phase_impact
+
+
+def bowler_season_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.bowler_season_trend(ratings(spark, folder, by=("season",)).phase_impact)
+
+
+# Reports.
+
+def venue_scoring_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    i = load_inputs(spark, folder)
+    return audits.venue_scoring_baselines(i.deliveries, i.venues)
+
+
+def surface_phase_economy(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.surface_phase_economy(ratings(spark, folder).facts)
+
+
+def surface_bowler_recommendations(spark: SparkSession, folder: str, k: int = 5,
+                                   min_overs: int = 10) -> DataFrame:
+    return insights.surface_bowler_recommendations(ratings(spark, folder).pitch_phase_impact, k, min_overs)
+
+
+def team_bowling_impact(spark: SparkSession, folder: str) -> DataFrame:
+    r = ratings(spark, folder)
+    return audits.team_bowling_impact(r.deliveries, r.chase)
+
+
+def match_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.match_scorecard(load_inputs(spark, folder).deliveries)
+
+
+def bowling_figures(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.bowling_figures(load_inputs(spark, folder).deliveries)
+
+
+def bowler_batter_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.bowler_batter_matchups(load_inputs(spark, folder).deliveries)
+
+
+def bowler_match_log(spark: SparkSession, folder: str) -> DataFrame:
+    r = ratings(spark, folder)
+    return insights.bowler_match_log(r.facts, r.first_innings_economy, r.chase,
+                                     insights.match_seasons(r.deliveries))
+
+
+def batter_dismissal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.batter_dismissal_profile(load_inputs(spark, folder).deliveries)
+
+
+# Audits.
+
+def unmapped_venues(spark: SparkSession, folder: str) -> DataFrame:
+    i = load_inputs(spark, folder)
+    return audits.unmapped_venues(i.deliveries, i.venues)
+
+
+def duplicate_venue_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_venue_entries(load_inputs(spark, folder).venues)
+
+
+def duplicate_batter_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_batter_entries(load_inputs(spark, folder).batters)
+
+
+def exact_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.exact_duplicate_deliveries(load_inputs(spark, folder).deliveries)
+
+
+def late_deliveries(spark: SparkSession, folder: str, threshold_seconds: int = 3600) -> DataFrame:
+    return audits.late_deliveries(load_inputs(spark, folder).deliveries, threshold_seconds)
+
+
+def delivery_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.delivery_corrections(load_inputs(spark, folder).deliveries)
+
+
+def label_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.label_anomalies(load_inputs(spark, folder).deliveries)
+
+
+def target_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.target_consistency_audit(load_inputs(spark, folder).deliveries)
+
+
+def required_rate_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.required_rate_extremes(_chase_over_impact(load_inputs(spark, folder).deliveries))
+
+
+def wicket_type_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.wicket_type_spellings(load_inputs(spark, folder).deliveries)
+
+
+def shared_overs(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.shared_overs(load_inputs(spark, folder).deliveries)
+
+
+def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    i = load_inputs(spark, folder)
+    return audits.data_quality_summary(i.deliveries, i.batters, i.venues)
+
+
+def derived_batter_averages(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.derived_batter_averages(load_inputs(spark, folder).deliveries)
+
+
+def batter_average_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    i = load_inputs(spark, folder)
+    return audits.batter_average_reconciliation(i.batters, audits.derived_batter_averages(i.deliveries))
+
+
+def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    i = load_inputs(spark, folder)
+    return audits.player_name_variants(i.deliveries, i.batters)
+
+
+# Sensitivity, clusters, approximate statistics and models.
+
+def ranking_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return parameter_sweep(ratings(spark, folder))
+
+
+def bowler_archetype_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    ranking = ratings(spark, folder).zscore_ranking
+    if has_checkpoint_dir(spark):
+        ranking = ranking.checkpoint()
+    return insights.archetype_clusters(ranking)
+
+
+def approx_economy_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.economy_quantiles(ratings(spark, folder).phase_impact)
+
+
+def approx_distinct_victims(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.distinct_victims(load_inputs(spark, folder).deliveries)
+
+
+def approx_wicket_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.wicket_value_quantiles(ratings(spark, folder).wicket_values)
+
+
+def expected_over_runs_model(spark: SparkSession, folder: str) -> DataFrame:
+    i = load_inputs(spark, folder)
+    return models.expected_over_runs(i.deliveries, i.venues)
+
+
+def wicket_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    i = load_inputs(spark, folder)
+    return models.wicket_probability(i.deliveries, i.venues)
+
+
+# Loading, cleaning and incremental upkeep.
+
+def load_deliveries(spark: SparkSession, folder: str, tables: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Publish the feed file, bound by name to the declared schema, as table ``deliveries``."""
+    path = f"{folder.rstrip('/')}/deliveries.{fmt}"
+    return _tables(spark, tables).publish(read_deliveries(spark, path, fmt), "deliveries")
+
+
+def load_batter_averages(spark: SparkSession, folder: str, tables: str | None = None,
+                         fmt: str = "parquet") -> DataFrame:
+    path = f"{folder.rstrip('/')}/batter_averages.{fmt}"
+    return _tables(spark, tables).publish(read_batter_averages(spark, path, fmt), "batter_averages")
+
+
+def load_venue_details(spark: SparkSession, folder: str, tables: str | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    path = f"{folder.rstrip('/')}/venue_details.{fmt}"
+    return _tables(spark, tables).publish(read_venue_details(spark, path, fmt), "venue_details")
+
+
+def upsert_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Merge the feed file, as one batch, into the clean latest-version table."""
+    store = BucketedStore(state or _state_root(spark, "clean_deliveries", folder))
+    deliveries = load_inputs(spark, folder).deliveries
+    clean.upsert_batch(store, deliveries, f"file:{folder.rstrip('/')}/deliveries.parquet")
+    return store.read(spark)
+
+
+def quarantine_deliveries(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    return clean.quarantine(load_inputs(spark, folder).deliveries, _tables(spark, tables))
+
+
+def rank_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
+    i = load_inputs(spark, folder)
+    r = Ratings(clean.upsert(i.deliveries), i.batters, i.venues)
+    return r.master_summary.orderBy(F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
+
+
+def arrival_batches(deliveries: DataFrame) -> list:
+    """The feed split by the year each record was received, oldest first.
+
+    The year list is one value per distinct year, so it is tiny at any size.
+    """
+    year = F.year("received_at")
+    years = sorted(r[0] for r in deliveries.select(year.alias("y")).distinct().collect())
+    return [(f"received-{y}", deliveries.filter(year == F.lit(y))) for y in years]
+
+
+def incremental_ratings_refresh(spark: SparkSession, folder: str, state: str | None = None,
+                                tables: str | None = None) -> DataFrame:
+    """Apply the feed batch by batch (by arrival year) to the incremental rating
+    state; batches already applied are skipped.  Returns the master summary."""
+    i = load_inputs(spark, folder)
+    st = RatingsState(state or _state_root(spark, "ratings_state", folder))
+    store = _tables(spark, tables)
+    out = None
+    for batch_id, batch in arrival_batches(i.deliveries):
+        out = st.refresh(batch, batch_id, i.batters, i.venues, store)
+    if out is None:
+        out = st.publish(i.batters, store)
+    return out.orderBy(F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
+
+
+# Streaming.
+
+def stream_upsert_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    root = state or _state_root(spark, "stream_upsert", folder)
+    stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
+    return feed.stream_upsert(stream, BucketedStore(f"{root}/table"), f"{root}/checkpoint")
+
+
+def stream_match_scorecard(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    root = state or _state_root(spark, "stream_scorecard", folder)
+    stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
+    return feed.stream_scorecard(stream, BucketedStore(f"{root}/table"), f"{root}/checkpoint")
+
+
+def stream_phase_impact(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    root = state or _state_root(spark, "stream_phase", folder)
+    i = load_inputs(spark, folder)
+    stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
+    return feed.stream_phase_impact(stream, i.venues, BucketedStore(f"{root}/facts"),
+                                    TableStore(f"{root}/tables"), f"{root}/checkpoint")
+
+
+def stream_enrich_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    root = state or _state_root(spark, "stream_enrich", folder)
+    i = load_inputs(spark, folder)
+    stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
+    return feed.stream_enrich(stream, i.venues, BucketedStore(f"{root}/table"), f"{root}/checkpoint")

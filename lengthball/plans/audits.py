@@ -17,7 +17,7 @@ from lengthball.functions.cricket import (
 from lengthball.functions.exact import exact_r2
 from lengthball.functions.names import fold_name
 from lengthball.operators.lookup import bounded_broadcast, venue_surfaces, with_surface
-from lengthball.sources.schemas import DELIVERIES
+from lengthball.plans.reports import unmatched_batters
 
 DELIVERY_KEY = ("match_id", "innings", "ball_seq")
 
@@ -297,7 +297,6 @@ def data_quality_summary(deliveries: DataFrame, batters: DataFrame, venues: Data
     distinct_rows = d.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     corrected = (d.groupBy(*DELIVERY_KEY).agg(F.countDistinct("received_at").alias("_v"))
                  .filter(F.col("_v") > 1).agg(F.count(F.lit(1)).alias("corrected_deliveries")))
-    from lengthball.plans.reports import unmatched_batters
     counts = {
         "unmapped_venues": unmapped_venues(d, venues),
         "unmatched_batters": unmatched_batters(d, batters, rules),
@@ -306,18 +305,15 @@ def data_quality_summary(deliveries: DataFrame, batters: DataFrame, venues: Data
         "shared_overs": shared_overs(d),
         "label_anomalies": label_anomalies(d, rules),
     }
-    parts = [base.crossJoin(distinct_rows) if False else None]
-    del parts
-    one = base.join(distinct_rows, how="inner") if False else None
-    del one
-    rows = [F.struct(F.lit("rows").alias("check"), F.col("rows").alias("value"))]
-    metrics = base.select(
-        F.col("rows"), F.col("null_score_rows"), F.col("null_extras_part_rows"), F.col("super_over_rows"),
-        F.col("late_rows"))
-    del rows
+    # Both one-row aggregates side by side: stack them and add, never pairing rows.
+    cols = base.columns + ["_distinct"]
+    stacked = (base.withColumn("_distinct", F.lit(0).cast("bigint"))
+               .unionByName(distinct_rows.select(*[F.lit(0).cast("bigint").alias(c) for c in base.columns],
+                                                 F.col("_distinct").cast("bigint"))))
+    metrics = stacked.agg(*[F.sum(c).alias(c) for c in cols])
     checks = [metrics.select(F.lit("rows").alias("check"), F.col("rows").alias("value")),
               metrics.select(F.lit("exact_repeat_rows").alias("check"),
-                             (F.col("rows") - distinct_rows.select("_distinct").scalar()).alias("value")),
+                             (F.col("rows") - F.col("_distinct")).alias("value")),
               corrected.select(F.lit("corrected_deliveries").alias("check"),
                                F.col("corrected_deliveries").alias("value"))]
     for name in ("late_rows", "null_score_rows", "null_extras_part_rows", "super_over_rows"):

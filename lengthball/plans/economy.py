@@ -39,9 +39,9 @@ def first_innings_economy(deliveries: DataFrame, rules: Rules = DEFAULT_RULES, b
                     "overs_bowled", "bowler_economy", "innings_rr", "economy_diff"))
 
 
-def first_innings_leaderboard(m1: DataFrame, by: tuple = ()) -> DataFrame:
+def first_innings_leaderboard(first_innings: DataFrame, by: tuple = ()) -> DataFrame:
     """Per bowler: first-innings matches and the mean economy difference, each match weighing the same."""
-    g = m1.groupBy(*by, "bowler").agg(
+    g = first_innings.groupBy(*by, "bowler").agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum(cents(F.col("economy_diff"))).alias("_s"),
         F.count("economy_diff").alias("_n"))
@@ -135,14 +135,14 @@ def bowler_totals(facts: DataFrame, by: tuple = ()) -> DataFrame:
         F.count(F.lit(1)).alias("matches"), F.sum("_o").cast("bigint").alias("overs_bowled"))
 
 
-def overall_impact(m4: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple = (),
+def overall_impact(phase_rows: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple = (),
                    min_overs: int | None = None) -> DataFrame:
     """Overs-weighted impact: across phases per innings, rounded, then across innings, rounded.
 
     Keeps bowlers with at least ``min_overs`` overs (the rules' value by default).
     """
     limit = rules.min_overs if min_overs is None else min_overs
-    inn = m4.groupBy(*by, "bowler", "innings").agg(
+    inn = phase_rows.groupBy(*by, "bowler", "innings").agg(
         F.sum("overs_bowled").alias("_o"), F.sum("matches").alias("_m"),
         F.sum(cents(F.col("impact")) * F.col("overs_bowled")).alias("_w"))
     inn = inn.withColumn("_i", exact_r2(F.col("_w"), F.col("_o") * 100))

@@ -9,7 +9,7 @@ within each key value.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.functions.exact import cents, exact_r2
 from lengthball.operators.lookup import with_surface
 from lengthball.operators.stats import standardize
+from lengthball.sources.tables import has_checkpoint_dir
 from lengthball.plans import economy, wickets
 from lengthball.plans.enrich import bowler_chase, over_facts
 
@@ -33,7 +34,7 @@ MASTER_COLUMNS = ("bowler", "total_matches", "total_overs", "total_wickets",
                   "z_economy", "z_wicket", "total_impact_score")
 
 
-def zscore_ranking(m7: DataFrame, m6: DataFrame, totals: DataFrame, by: tuple = (),
+def zscore_ranking(overall: DataFrame, wicket_table: DataFrame, totals: DataFrame, by: tuple = (),
                    materialize: bool = False) -> DataFrame:
     """Qualified bowlers with a wicket, ranked by the sum of two population z-scores.
 
@@ -42,8 +43,8 @@ def zscore_ranking(m7: DataFrame, m6: DataFrame, totals: DataFrame, by: tuple =
     ``materialize`` the small qualified set is checkpointed first, so the
     statistics and the rows read it instead of recomputing the chain.
     """
-    q = (m7.select(*by, "bowler", "total_overs", F.col("weighted_overall_impact").alias("economy_impact"))
-         .join(m6.select(*by, "bowler", "total_wickets", "avg_wicket_quality", "wicket_impact_per_over"),
+    q = (overall.select(*by, "bowler", "total_overs", F.col("weighted_overall_impact").alias("economy_impact"))
+         .join(wicket_table.select(*by, "bowler", "total_wickets", "avg_wicket_quality", "wicket_impact_per_over"),
                [*by, "bowler"], "inner")
          .join(totals.select(*by, "bowler", F.col("matches").alias("total_matches")), [*by, "bowler"], "inner"))
     if materialize:
@@ -55,10 +56,10 @@ def zscore_ranking(m7: DataFrame, m6: DataFrame, totals: DataFrame, by: tuple =
                     F.round(F.col("_ze") + F.col("_zw"), 2).alias("combined_z_score"))
 
 
-def master_summary(m8: DataFrame, m6: DataFrame, m4: DataFrame, by: tuple = ()) -> DataFrame:
+def master_summary(ranking: DataFrame, wicket_table: DataFrame, phase_rows: DataFrame, by: tuple = ()) -> DataFrame:
     """One row per ranked bowler with scores, wicket splits and the plain mean
     phase impact of each innings (each phase weighing the same)."""
-    per_innings = m4.groupBy(*by, "bowler").agg(
+    per_innings = phase_rows.groupBy(*by, "bowler").agg(
         *[x for inn in (1, 2) for x in (
             F.sum(F.when(F.col("innings") == inn, cents(F.col("impact")))).alias(f"_s{inn}"),
             F.count(F.when(F.col("innings") == inn, F.col("impact"))).alias(f"_n{inn}"))])
@@ -67,7 +68,7 @@ def master_summary(m8: DataFrame, m6: DataFrame, m4: DataFrame, by: tuple = ())
         exact_r2(F.col("_s1"), F.col("_n1") * 100).alias("first_innings_economy_diff"),
         exact_r2(F.col("_s2"), F.col("_n2") * 100).alias("second_innings_over_impact"))
     splits = [name for name, _, _ in wickets.SPLITS]
-    j = (m8.join(m6.select(*by, "bowler", *splits), [*by, "bowler"], "inner")
+    j = (ranking.join(wicket_table.select(*by, "bowler", *splits), [*by, "bowler"], "inner")
          .join(means, [*by, "bowler"], "left"))
     return j.select(*by, "bowler", "total_matches", "total_overs", "total_wickets",
                     "first_innings_economy_diff", "second_innings_over_impact",
@@ -94,6 +95,36 @@ class Ratings:
     by: tuple = field(default_factory=tuple)
     materialize: bool = True
 
+    @classmethod
+    def from_parts(cls, facts: DataFrame, first_innings_economy: DataFrame, wicket_values: DataFrame,
+                   batters: DataFrame, rules: Rules = DEFAULT_RULES) -> "Ratings":
+        """Ratings over stored per-match parts instead of the raw feed: the over
+        facts, the first-innings economy rows and the valued dismissals."""
+        r = cls(facts, batters, None, rules)
+        r.__dict__.update(facts=facts, first_innings_economy=first_innings_economy,
+                          wicket_values=wicket_values)
+        return r
+
+    def with_rules(self, rules: Rules) -> "Ratings":
+        """The same inputs rated under other rules.
+
+        The surface tagging and the over-level facts do not depend on the cap,
+        the minimum overs or the unknown wicket value, so they are shared when
+        only those differ.
+        """
+        other = replace(self, rules=rules)
+        same_grain = (rules.total_overs, rules.credited_kinds, rules.phases) == \
+            (self.rules.total_overs, self.rules.credited_kinds, self.rules.phases)
+        if same_grain:
+            other.__dict__["tagged"] = self.tagged
+            other.__dict__["facts"] = self.facts
+        return other
+
+    @cached_property
+    def checkpointing(self) -> bool:
+        """Materialise shared stages only where the session names a checkpoint folder."""
+        return self.materialize and has_checkpoint_dir(self.deliveries.sparkSession)
+
     @cached_property
     def tagged(self) -> DataFrame:
         if "pitch_surface_type" in self.deliveries.columns:
@@ -103,7 +134,7 @@ class Ratings:
     @cached_property
     def facts(self) -> DataFrame:
         facts = over_facts(self.tagged, self.rules, self.by)
-        return facts.checkpoint() if self.materialize else facts
+        return facts.checkpoint() if self.checkpointing else facts
 
     @cached_property
     def chase(self) -> DataFrame:
@@ -148,8 +179,25 @@ class Ratings:
     @cached_property
     def zscore_ranking(self) -> DataFrame:
         return zscore_ranking(self.overall_impact, self.wicket_summary, self.totals, self.by,
-                              self.materialize)
+                              self.checkpointing)
 
     @cached_property
     def master_summary(self) -> DataFrame:
         return master_summary(self.zscore_ranking, self.wicket_summary, self.phase_impact, self.by)
+
+
+# Rule settings of the default sensitivity sweep: (set_id, min_overs, rate_cap, unknown_value).
+SWEEP_SETS = ((1, 15, 36, 10.0), (2, 10, 36, 10.0), (3, 15, 30, 10.0), (4, 15, 36, 0.0))
+
+
+def parameter_sweep(ratings: Ratings, sets=SWEEP_SETS) -> DataFrame:
+    """zscore_ranking under each rule setting, tagged with its set_id, in one table."""
+    parts = []
+    for set_id, min_overs, cap, unknown in sets:
+        rules = replace(ratings.rules, min_overs=min_overs, rate_cap=cap, unknown_wicket_value=unknown)
+        z = ratings.with_rules(rules).zscore_ranking
+        parts.append(z.select(F.lit(set_id).cast("int").alias("set_id"), *ZSCORE_COLUMNS))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

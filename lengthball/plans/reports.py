@@ -10,16 +10,16 @@ from lengthball.functions.cricket import is_credited
 from lengthball.operators.lookup import bounded_broadcast, venue_surfaces
 
 
-def best_overall(m8: DataFrame) -> DataFrame:
+def best_overall(ranking: DataFrame) -> DataFrame:
     """Every ranked bowler by combined z-score, best first."""
-    return (m8.select("bowler", "total_matches", "total_overs", "total_wickets", "economy_impact",
+    return (ranking.select("bowler", "total_matches", "total_overs", "total_wickets", "economy_impact",
                       "wicket_impact_per_over", F.col("combined_z_score").alias("total_impact_score"))
             .orderBy(F.col("total_impact_score").desc_nulls_last(), F.col("bowler").asc()))
 
 
-def best_in_phase(m4: DataFrame, phase: str) -> DataFrame:
+def best_in_phase(phase_rows: DataFrame, phase: str) -> DataFrame:
     """All phase-impact rows of one phase, best impact first within each innings."""
-    return (m4.filter(F.col("phase") == F.lit(phase))
+    return (phase_rows.filter(F.col("phase") == F.lit(phase))
             .orderBy(F.col("innings").asc(), F.col("impact").desc_nulls_last(), F.col("bowler").asc()))
 
 
@@ -29,12 +29,12 @@ def busiest_bowler(deliveries: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("_n").desc(), F.col("bowler").asc()).limit(1).select("bowler")
 
 
-def bowler_pitch_profile(m10: DataFrame, deliveries: DataFrame, bowler: str | None = None) -> DataFrame:
+def bowler_pitch_profile(pitch_rows: DataFrame, deliveries: DataFrame, bowler: str | None = None) -> DataFrame:
     """One bowler's rows of the pitch-phase table; by default the busiest bowler."""
     if bowler is None:
-        rows = m10.join(busiest_bowler(deliveries), "bowler", "left_semi")
+        rows = pitch_rows.join(busiest_bowler(deliveries), "bowler", "left_semi")
     else:
-        rows = m10.filter(F.col("bowler") == F.lit(bowler))
+        rows = pitch_rows.filter(F.col("bowler") == F.lit(bowler))
     return rows.orderBy(F.col("innings").asc(), F.col("pitch_surface_type").asc_nulls_first(),
                         F.col("phase").asc_nulls_first())
 
@@ -57,10 +57,10 @@ def venue_pitch_mapping(deliveries: DataFrame, venues: DataFrame) -> DataFrame:
             .orderBy(F.col("pitch_surface_type").asc_nulls_first(), F.col("venue").asc()))
 
 
-def positive_both_innings(m2: DataFrame, m3: DataFrame, more_than_matches: int = 5) -> DataFrame:
+def positive_both_innings(leaderboard: DataFrame, chase_economy: DataFrame, more_than_matches: int = 5) -> DataFrame:
     """Bowlers with more than ``more_than_matches`` matches in each innings and a
     positive impact in both, ranked by the sum."""
-    a = m2.filter((F.col("matches") > more_than_matches) & (F.col("avg_economy_diff") > 0))
-    b = m3.filter((F.col("matches") > more_than_matches) & (F.col("avg_over_impact") > 0))
+    a = leaderboard.filter((F.col("matches") > more_than_matches) & (F.col("avg_economy_diff") > 0))
+    b = chase_economy.filter((F.col("matches") > more_than_matches) & (F.col("avg_over_impact") > 0))
     return (a.select("bowler", "avg_economy_diff").join(b.select("bowler", "avg_over_impact"), "bowler")
             .orderBy((F.col("avg_economy_diff") + F.col("avg_over_impact")).desc(), F.col("bowler").asc()))

@@ -1,0 +1,139 @@
+"""A keyed table kept current by merging batches into it.
+
+Rows are spread over ``buckets`` by a hash of ``match_id``, so every match
+lives in one bucket.  A merge reads only the buckets its batch touches,
+computes their new rows, and writes them as a new generation folder; a small
+manifest file, written under a fresh name and renamed into place, then says
+which generation holds each bucket and which batch ids are applied.  Readers
+see the last committed manifest only, so a merge stopped midway leaves the
+earlier table whole, and rerunning it ends as an uninterrupted run.  A batch
+id already in the manifest is skipped, so reapplying a batch changes nothing.
+Old generations are left in place; the manifest no longer names them.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+def bucket_of(key: str = "match_id", buckets: int = 64):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _jpath(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+@dataclass(frozen=True)
+class BucketedStore:
+    """A table under ``root`` (shared storage) bucketed by ``key``."""
+
+    root: str
+    key: str = "match_id"
+    buckets: int = 64
+
+    def _manifest_dir(self) -> str:
+        return f"{self.root.rstrip('/')}/_manifests"
+
+    def manifest(self, spark: SparkSession) -> dict:
+        """The last committed manifest; an empty one for a new table."""
+        fs, d = _jpath(spark, self._manifest_dir())
+        if not fs.exists(d):
+            return {"generation": 0, "buckets": {}, "batches": [], "schema": None}
+        gens = [int(s.getPath().getName()[len("manifest-"):-len(".json")])
+                for s in fs.listStatus(d) if s.getPath().getName().startswith("manifest-")
+                and s.getPath().getName().endswith(".json")]
+        if not gens:
+            return {"generation": 0, "buckets": {}, "batches": [], "schema": None}
+        fs, p = _jpath(spark, f"{self._manifest_dir()}/manifest-{max(gens)}.json")
+        stream = fs.open(p)
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = "".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def _commit(self, spark: SparkSession, manifest: dict) -> None:
+        g = manifest["generation"]
+        fs, tmp = _jpath(spark, f"{self._manifest_dir()}/.tmp-manifest-{g}.json")
+        _, final = _jpath(spark, f"{self._manifest_dir()}/manifest-{g}.json")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final):
+            fs.delete(final, False)
+        if not fs.rename(tmp, final):
+            raise RuntimeError(f"could not commit manifest generation {g} under {self.root}")
+
+    def applied(self, spark: SparkSession, batch_id: str) -> bool:
+        return str(batch_id) in self.manifest(spark)["batches"]
+
+    def _paths(self, manifest: dict, buckets=None) -> list:
+        chosen = manifest["buckets"].items() if buckets is None else \
+            [(b, g) for b, g in manifest["buckets"].items() if int(b) in buckets]
+        return [f"{self.root.rstrip('/')}/gen={g}/{BUCKET}={b}" for b, g in sorted(chosen, key=lambda x: int(x[0]))]
+
+    def read(self, spark: SparkSession, buckets=None, schema=None) -> DataFrame | None:
+        """The committed rows, optionally of some buckets only; None if there are none."""
+        m = self.manifest(spark)
+        paths = self._paths(m, buckets)
+        if not paths:
+            return None
+        from pyspark.sql.types import StructType
+        reader = spark.read
+        if m.get("schema"):
+            reader = reader.schema(StructType.fromJson(json.loads(m["schema"])))
+        elif schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
+    def merge(self, batch: DataFrame, batch_id: str,
+              combine: Callable[[DataFrame | None, DataFrame, set], DataFrame]) -> bool:
+        """Apply ``batch`` once: ``combine(old rows of the touched buckets, batch,
+        touched bucket numbers)`` gives the touched buckets' new rows.  Returns
+        False if the batch was already applied."""
+        spark = batch.sparkSession
+        m = self.manifest(spark)
+        if str(batch_id) in m["batches"]:
+            return False
+        tagged = batch.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+        # The touched bucket numbers: at most ``buckets`` small integers.
+        touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+        old = self.read(spark, set(touched)) if touched else None
+        new_rows = combine(old, batch, set(touched)) if touched else None
+        g = m["generation"] + 1
+        buckets = dict(m["buckets"])
+        schema = m.get("schema")
+        if new_rows is not None:
+            out = new_rows.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+            (out.write.mode("overwrite").partitionBy(BUCKET)
+             .parquet(f"{self.root.rstrip('/')}/gen={g}"))
+            written = self._written_buckets(spark, g)
+            for b in touched:
+                if b in written:
+                    buckets[str(b)] = g
+                else:
+                    buckets.pop(str(b), None)
+            schema = new_rows.schema.json()
+        self._commit(spark, {"generation": g, "buckets": buckets,
+                             "batches": [*m["batches"], str(batch_id)], "schema": schema})
+        return True
+
+    def _written_buckets(self, spark: SparkSession, g: int) -> set:
+        fs, d = _jpath(spark, f"{self.root.rstrip('/')}/gen={g}")
+        prefix = f"{BUCKET}="
+        return {int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(d)
+                if s.getPath().getName().startswith(prefix)}

@@ -7,22 +7,42 @@ leaves exactly one copy and a stopped run is repaired by running it again.
 
 from __future__ import annotations
 
+import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+def _named_dir(spark: SparkSession) -> str | None:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         getter = getattr(spark.sparkContext, "getCheckpointDir", None)
         path = getter() if getter else None
+    return path or None
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    Only a single-machine (``local``) session without one gets a fresh
+    temporary folder, which every task of that machine can reach; a cluster
+    session must name its own.
+    """
+    path = _named_dir(spark)
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="lengthball-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = _named_dir(spark) or path
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return path.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """True when the session names a checkpoint folder."""
+    return _named_dir(spark) is not None
+
+
 @dataclass(frozen=True)
 class TableStore:
     """Parquet tables under ``root``; ``root`` must be on storage all executors share."""
