@@ -53,9 +53,8 @@ def build_bowler_ratings(spark: SparkSession, folder: str, tables: str | None =
     store = _tables(spark, tables)
     r = Ratings(i.deliveries, i.batters, i.venues)
     store.publish(_enrich(i.deliveries, i.venues), "enriched_deliveries")
-    for name in PUBLISHED:
-        store.publish(getattr(r, name), name)
-    return store.read(spark, "master_summary").orderBy(
+    published = r.publish(store, PUBLISHED)
+    return published["master_summary"].orderBy(
         F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 
 

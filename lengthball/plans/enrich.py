@@ -10,7 +10,7 @@ hot match or a flood of copies does not land whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, Rules
@@ -114,14 +114,29 @@ def enrich_deliveries(deliveries: DataFrame, venues: DataFrame, rules: Rules = D
 
     Chase columns are NULL outside innings 2.  'hit wicket' is normalised and
     the venue's surface attached (NULL for an unlisted venue).
+
+    The feed is shuffled once, by (match, innings); every window below is
+    keyed by those columns plus finer ones, so all of them reuse that one
+    partitioning, and a window partition never holds more than one innings.
     """
-    d = with_surface(deliveries, venues)
-    state = (bowler_chase(over_facts(d, rules), rules)
-             .withColumn("innings", F.lit(2))
-             .withColumnRenamed("over_num", "_over_num"))
-    joined = (d.withColumn("_over_num", over_num())
-              .join(state, ["match_id", "innings", "_over_num", "bowler"], "left"))
-    return (joined
+    d = with_surface(deliveries, venues).repartition("match_id", "innings").withColumn("_over_num", over_num())
+    inn = ["match_id", "innings"]
+    over_w = Window.partitionBy(*inn, "_over_num")
+    earlier_w = Window.partitionBy(*inn).orderBy("_over_num").rangeBetween(Window.unboundedPreceding, -1)
+    bowler_w = Window.partitionBy(*inn, "_over_num", "bowler")
+    chase = F.col("innings") == 2
+    needed = (F.max("final_or_needed_score").over(over_w)
+              - F.coalesce(F.sum(team_runs()).over(earlier_w), F.lit(0))).cast("bigint")
+    left = F.lit(rules.total_overs) - F.col("_over_num")
+    rate = F.when(F.col("_over_num") < rules.total_overs,
+                  cap_above(exact_r2(F.col("runs_needed_before_over"), left), rules.rate_cap))
+    return (d
+            .withColumn("runs_needed_before_over", F.when(chase, needed))
+            .withColumn("required_rr", F.when(chase, rate).cast("decimal(9,2)"))
+            .withColumn("bowler_runs_this_over",
+                        F.when(chase, F.sum(conceded()).over(bowler_w)).cast("bigint"))
+            .withColumn("over_impact",
+                        (F.col("required_rr") - F.col("bowler_runs_this_over")).cast("decimal(9,2)"))
             .withColumn("total_overs", F.lit(rules.total_overs).cast("int"))
             .withColumn("innings_rr", innings_rr(rules))
             .withColumn("wicket_type", normalize_wicket_type(rules=rules))

@@ -75,6 +75,4 @@ class RatingsState:
 
     def publish(self, batters: DataFrame, tables: TableStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
         r = self.ratings(batters, batters.sparkSession, rules)
-        for name in PUBLISHED:
-            tables.publish(getattr(r, name), name)
-        return tables.read(batters.sparkSession, "master_summary")
+        return r.publish(tables, PUBLISHED)["master_summary"]

@@ -105,6 +105,16 @@ class Ratings:
                           wicket_values=wicket_values)
         return r
 
+    def publish(self, store, names) -> dict:
+        """Publish tables in dependency order; each later table reads the
+        published Parquet of the tables it depends on instead of recomputing
+        them.  ``names`` must list a table before the tables built from it."""
+        out = {}
+        for name in names:
+            out[name] = store.publish(getattr(self, name), name)
+            self.__dict__[name] = out[name]
+        return out
+
     def with_rules(self, rules: Rules) -> "Ratings":
         """The same inputs rated under other rules.
 
