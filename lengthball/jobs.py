@@ -355,23 +355,32 @@ def arrival_batches(deliveries: DataFrame) -> list:
     """The feed split by the year each record was received, oldest first.
 
     The year list is one value per distinct year, so it is tiny at any size.
+    Each batch is a range on ``received_at``, which the Parquet scan can use to
+    skip row groups outside the year.
     """
-    year = F.year("received_at")
-    years = sorted(r[0] for r in deliveries.select(year.alias("y")).distinct().collect())
-    return [(f"received-{y}", deliveries.filter(year == F.lit(y))) for y in years]
+    years = sorted(r[0] for r in deliveries.select(F.year("received_at").alias("y")).distinct().collect())
+
+    def start(y: int):
+        return F.make_timestamp(F.lit(y), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+    return [(f"received-{y}", deliveries.filter((F.col("received_at") >= start(y)) &
+                                                 (F.col("received_at") < start(y + 1))))
+            for y in years]
 
 
 def incremental_ratings_refresh(spark: SparkSession, folder: str, state: str | None = None,
                                 tables: str | None = None) -> DataFrame:
     """Apply the feed batch by batch (by arrival year) to the incremental rating
-    state; batches already applied are skipped.  Returns the master summary."""
+    state and republish the rating tables after each applied batch; batches
+    already applied are skipped.  Returns the master summary."""
     i = load_inputs(spark, folder)
     st = RatingsState(state or _state_root(spark, "ratings_state", folder))
     store = _tables(spark, tables)
     out = None
     for batch_id, batch in arrival_batches(i.deliveries):
-        out = st.refresh(batch, batch_id, i.batters, i.venues, store)
+        out = st.publish(i.batters, store) if st.apply(batch, batch_id, i.venues, i.batters) else None
     if out is None:
+        # The last batch was applied by an earlier run, which may have stopped before publishing.
         out = st.publish(i.batters, store)
     return out.orderBy(F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 

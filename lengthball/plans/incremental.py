@@ -14,6 +14,8 @@ from the same raw rows.
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,7 +26,7 @@ from lengthball.plans import economy, wickets
 from lengthball.plans.enrich import enrich_deliveries, over_facts
 from lengthball.plans.ranking import Ratings
 from lengthball.sources.schemas import DELIVERIES
-from lengthball.sources.store import BucketedStore
+from lengthball.sources.store import BucketedStore, hadoop_path
 from lengthball.sources.tables import TableStore
 
 RAW = DELIVERIES.fieldNames()
@@ -47,16 +49,28 @@ class RatingsState:
     def refresh(self, batch: DataFrame, batch_id: str, batters: DataFrame, venues: DataFrame,
                 tables: TableStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Apply one batch (once), republish the rating tables and return the master summary."""
+        self.apply(batch, batch_id, venues, batters, rules)
+        return self.publish(batters, tables, rules)
+
+    def apply(self, batch: DataFrame, batch_id: str, venues: DataFrame, batters: DataFrame,
+              rules: Rules = DEFAULT_RULES) -> bool:
+        """Merge one batch into every store; False if it was already applied.
+
+        The stored rows of the touched matches plus the batch are staged once
+        on shared storage, so the derived parts and the raw store are all
+        computed from one copy instead of re-reading the batch's source.
+        """
         spark = batch.sparkSession
         raw = self.store("raw")
+        if raw.applied(spark, batch_id):
+            return False
         batch = batch.select(*RAW)
-
-        def rows(touched: set) -> DataFrame:
-            old = raw.read(spark, touched, DELIVERIES)
-            return batch if old is None else old.select(*RAW).unionByName(batch)
-
-        def part(fn):
-            return lambda old, b, touched: fn(rows(touched))
+        touched = raw.touched(batch)
+        old = raw.read(spark, set(touched), DELIVERIES)
+        rows = batch if old is None else old.select(*RAW).unionByName(batch)
+        staging = f"{self.root.rstrip('/')}/_staging/{hashlib.sha1(str(batch_id).encode()).hexdigest()}"
+        rows.write.mode("overwrite").parquet(staging)
+        staged = spark.read.schema(DELIVERIES).parquet(staging).select(*RAW)
 
         derived = {
             "enriched": lambda d: enrich_deliveries(d, venues, rules),
@@ -64,10 +78,15 @@ class RatingsState:
             "first_innings": lambda d: economy.first_innings_economy(d, rules),
             "wicket_values": lambda d: wickets.wicket_values(d, batters, rules),
         }
-        for name, fn in derived.items():
-            self.store(name).merge(batch, batch_id, part(fn))
-        raw.merge(batch, batch_id, lambda old, b, touched: rows(touched))
-        return self.publish(batters, tables, rules)
+        # The derived stores are independent, so their merges run as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(derived)) as pool:
+            list(pool.map(lambda item: self.store(item[0]).merge(
+                batch, batch_id, lambda o, b, t: item[1](staged), touched), derived.items()))
+        # The raw store commits last, so a restart stages the same rows again.
+        raw.merge(batch, batch_id, lambda o, b, t: staged, touched)
+        fs, path = hadoop_path(spark, staging)
+        fs.delete(path, True)
+        return True
 
     def ratings(self, batters: DataFrame, spark, rules: Rules = DEFAULT_RULES) -> Ratings:
         return Ratings.from_parts(self.store("facts").read(spark), self.store("first_innings").read(spark),

@@ -9,6 +9,7 @@ within each key value.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -33,6 +34,15 @@ MASTER_COLUMNS = ("bowler", "total_matches", "total_overs", "total_wickets",
                   "wickets_pp_2nd", "wickets_mid_2nd", "wickets_death_2nd", "wicket_impact_per_over",
                   "z_economy", "z_wicket", "total_impact_score")
 
+# The published tables each table is built from.
+PUBLISH_DEPENDS = {
+    "first_innings_leaderboard": ("first_innings_economy",),
+    "wicket_summary": ("wicket_values",),
+    "overall_impact": ("phase_impact",),
+    "zscore_ranking": ("overall_impact", "wicket_summary"),
+    "master_summary": ("zscore_ranking", "wicket_summary", "phase_impact"),
+}
+
 
 def zscore_ranking(overall: DataFrame, wicket_table: DataFrame, totals: DataFrame, by: tuple = (),
                    materialize: bool = False) -> DataFrame:
@@ -105,14 +115,26 @@ class Ratings:
                           wicket_values=wicket_values)
         return r
 
-    def publish(self, store, names) -> dict:
+    def publish(self, store, names, parallel: int = 4) -> dict:
         """Publish tables in dependency order; each later table reads the
         published Parquet of the tables it depends on instead of recomputing
-        them.  ``names`` must list a table before the tables built from it."""
+        them.  Tables whose inputs are all published are written together, up
+        to ``parallel`` Spark jobs at a time, so small tables share the
+        cluster instead of waiting in line."""
+        wanted = list(names)
+        # The shared stages are built (and checkpointed) once, before any concurrent job.
+        _ = self.facts, self.chase, self.totals
         out = {}
-        for name in names:
-            out[name] = store.publish(getattr(self, name), name)
-            self.__dict__[name] = out[name]
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            while wanted:
+                ready = [n for n in wanted if not (set(PUBLISH_DEPENDS.get(n, ())) & set(wanted))]
+                if not ready:
+                    raise ValueError(f"circular table dependencies among {wanted}")
+                frames = {n: getattr(self, n) for n in ready}
+                done = dict(zip(ready, pool.map(lambda n: store.publish(frames[n], n), ready)))
+                for n in ready:
+                    out[n] = self.__dict__[n] = done[n]
+                wanted = [n for n in wanted if n not in done]
         return out
 
     def with_rules(self, rules: Rules) -> "Ratings":

@@ -27,7 +27,7 @@ def bucket_of(key: str = "match_id", buckets: int = 64):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _jpath(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -46,7 +46,7 @@ class BucketedStore:
 
     def manifest(self, spark: SparkSession) -> dict:
         """The last committed manifest; an empty one for a new table."""
-        fs, d = _jpath(spark, self._manifest_dir())
+        fs, d = hadoop_path(spark, self._manifest_dir())
         if not fs.exists(d):
             return {"generation": 0, "buckets": {}, "batches": [], "schema": None}
         gens = [int(s.getPath().getName()[len("manifest-"):-len(".json")])
@@ -54,7 +54,7 @@ class BucketedStore:
                 and s.getPath().getName().endswith(".json")]
         if not gens:
             return {"generation": 0, "buckets": {}, "batches": [], "schema": None}
-        fs, p = _jpath(spark, f"{self._manifest_dir()}/manifest-{max(gens)}.json")
+        fs, p = hadoop_path(spark, f"{self._manifest_dir()}/manifest-{max(gens)}.json")
         stream = fs.open(p)
         try:
             reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -66,8 +66,8 @@ class BucketedStore:
 
     def _commit(self, spark: SparkSession, manifest: dict) -> None:
         g = manifest["generation"]
-        fs, tmp = _jpath(spark, f"{self._manifest_dir()}/.tmp-manifest-{g}.json")
-        _, final = _jpath(spark, f"{self._manifest_dir()}/manifest-{g}.json")
+        fs, tmp = hadoop_path(spark, f"{self._manifest_dir()}/.tmp-manifest-{g}.json")
+        _, final = hadoop_path(spark, f"{self._manifest_dir()}/manifest-{g}.json")
         out = fs.create(tmp, True)
         try:
             out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
@@ -100,18 +100,24 @@ class BucketedStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def touched(self, batch: DataFrame) -> list:
+        """The bucket numbers ``batch`` falls in: at most ``buckets`` small integers."""
+        tagged = batch.select(bucket_of(self.key, self.buckets).alias(BUCKET))
+        return sorted(r[0] for r in tagged.distinct().collect())
+
     def merge(self, batch: DataFrame, batch_id: str,
-              combine: Callable[[DataFrame | None, DataFrame, set], DataFrame]) -> bool:
+              combine: Callable[[DataFrame | None, DataFrame, set], DataFrame],
+              touched: list | None = None) -> bool:
         """Apply ``batch`` once: ``combine(old rows of the touched buckets, batch,
         touched bucket numbers)`` gives the touched buckets' new rows.  Returns
-        False if the batch was already applied."""
+        False if the batch was already applied.  ``touched`` may be passed when
+        the caller already knows it for a store with the same key and buckets."""
         spark = batch.sparkSession
         m = self.manifest(spark)
         if str(batch_id) in m["batches"]:
             return False
-        tagged = batch.withColumn(BUCKET, bucket_of(self.key, self.buckets))
-        # The touched bucket numbers: at most ``buckets`` small integers.
-        touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+        if touched is None:
+            touched = self.touched(batch)
         old = self.read(spark, set(touched)) if touched else None
         new_rows = combine(old, batch, set(touched)) if touched else None
         g = m["generation"] + 1
@@ -133,7 +139,7 @@ class BucketedStore:
         return True
 
     def _written_buckets(self, spark: SparkSession, g: int) -> set:
-        fs, d = _jpath(spark, f"{self.root.rstrip('/')}/gen={g}")
+        fs, d = hadoop_path(spark, f"{self.root.rstrip('/')}/gen={g}")
         prefix = f"{BUCKET}="
         return {int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(d)
                 if s.getPath().getName().startswith(prefix)}
