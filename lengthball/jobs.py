@@ -25,7 +25,7 @@ from lengthball.sources.readers import (
     load_inputs, read_batter_averages, read_deliveries, read_venue_details,
 )
 from lengthball.sources.store import BucketedStore
-from lengthball.sources.tables import TableStore, has_checkpoint_dir, shared_dir
+from lengthball.sources.tables import TableStore, has_checkpoint_dir, materialize, shared_dir
 from lengthball.streaming import feed
 
 
@@ -287,7 +287,7 @@ def ranking_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def bowler_archetype_clusters(spark: SparkSession, folder: str) -> DataFrame:
     ranking = ratings(spark, folder).zscore_ranking
     if has_checkpoint_dir(spark):
-        ranking = ranking.checkpoint()
+        ranking = materialize(ranking, "ranking")
     return insights.archetype_clusters(ranking)
 
 

@@ -20,7 +20,7 @@ from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.functions.exact import cents, exact_r2
 from lengthball.operators.lookup import with_surface
 from lengthball.operators.stats import standardize
-from lengthball.sources.tables import has_checkpoint_dir
+from lengthball.sources.tables import has_checkpoint_dir, materialize
 from lengthball.plans import economy, wickets
 from lengthball.plans.enrich import bowler_chase, over_facts
 
@@ -45,20 +45,20 @@ PUBLISH_DEPENDS = {
 
 
 def zscore_ranking(overall: DataFrame, wicket_table: DataFrame, totals: DataFrame, by: tuple = (),
-                   materialize: bool = False) -> DataFrame:
+                   stage: bool = False) -> DataFrame:
     """Qualified bowlers with a wicket, ranked by the sum of two population z-scores.
 
     Bowlers without a wicket row are left out of the rows and the statistics.
     The combined score rounds the sum of the unrounded z-scores.  With
-    ``materialize`` the small qualified set is checkpointed first, so the
+    ``stage`` the small qualified set is written to shared storage first, so the
     statistics and the rows read it instead of recomputing the chain.
     """
     q = (overall.select(*by, "bowler", "total_overs", F.col("weighted_overall_impact").alias("economy_impact"))
          .join(wicket_table.select(*by, "bowler", "total_wickets", "avg_wicket_quality", "wicket_impact_per_over"),
                [*by, "bowler"], "inner")
          .join(totals.select(*by, "bowler", F.col("matches").alias("total_matches")), [*by, "bowler"], "inner"))
-    if materialize:
-        q = q.checkpoint()
+    if stage:
+        q = materialize(q, "qualified")
     z = standardize(q, {"economy_impact": "_ze", "wicket_impact_per_over": "_zw"}, by)
     return z.select(*by, "bowler", "total_matches", "total_overs", "total_wickets", "economy_impact",
                     "wicket_impact_per_over", "avg_wicket_quality",
@@ -93,7 +93,7 @@ class Ratings:
 
     ``deliveries`` is the feed (raw or already enriched); when it already has
     ``pitch_surface_type``, ``venues`` may be None.  With ``materialize`` the
-    over-level facts and the qualified set are checkpointed to the session's
+    over-level facts and the qualified set are written once to the session's
     checkpoint folder, so that every metric reads them instead of rescanning
     the feed, and lineage stays short if an executor is lost.
     """
@@ -122,7 +122,7 @@ class Ratings:
         to ``parallel`` Spark jobs at a time, so small tables share the
         cluster instead of waiting in line."""
         wanted = list(names)
-        # The shared stages are built (and checkpointed) once, before any concurrent job.
+        # The shared stages are built (and written) once, before any concurrent job.
         _ = self.facts, self.chase, self.totals
         out = {}
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
@@ -166,7 +166,7 @@ class Ratings:
     @cached_property
     def facts(self) -> DataFrame:
         facts = over_facts(self.tagged, self.rules, self.by)
-        return facts.checkpoint() if self.checkpointing else facts
+        return materialize(facts, "over-facts") if self.checkpointing else facts
 
     @cached_property
     def chase(self) -> DataFrame:

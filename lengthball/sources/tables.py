@@ -8,6 +8,7 @@ leaves exactly one copy and a stopped run is repaired by running it again.
 from __future__ import annotations
 
 import tempfile
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,20 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
     return _named_dir(spark) is not None
 
 
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    Like ``checkpoint()`` it cuts the lineage, so a lost executor re-reads the
+    stored files instead of recomputing the chain; unlike an uncached
+    checkpoint, which runs the plan once to count and again to save, it
+    computes the rows once.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/lengthball/stages/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class TableStore:
     """Parquet tables under ``root``; ``root`` must be on storage all executors share."""
