@@ -74,13 +74,23 @@ def expected_over_runs(deliveries: DataFrame, venues: DataFrame, rules: Rules =
 
 def delivery_features(deliveries: DataFrame, venues: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per delivery of innings 1 and 2: phase, wickets down and runs so far before
-    the ball, required rate in chases, surface and the credited-wicket label."""
+    the ball, required rate in chases, surface and the credited-wicket label.
+
+    "Before the ball" counts every row with a smaller ball_seq in the innings.
+    The running totals are taken over the feed reduced to one row per ball (so
+    copies collapse map-side) and joined back on that key.
+    """
     d = with_surface(deliveries.filter(F.col("innings").isin(1, 2)), venues)
     fell = (F.col("wicket_type").isNotNull() & (F.col("wicket_type") != F.lit(NOT_OUT_KIND))).cast("int")
+    ball = ["match_id", "innings", "ball_seq"]
+    per_ball = d.groupBy(*ball).agg(F.sum(team_runs()).alias("_runs"), F.sum(fell).alias("_fell"))
     w = Window.partitionBy("match_id", "innings").orderBy("ball_seq") \
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .rangeBetween(Window.unboundedPreceding, -1)
+    before = per_ball.select(*ball, F.coalesce(F.sum("_runs").over(w), F.lit(0)).alias("_runs_before"),
+                             F.coalesce(F.sum("_fell").over(w), F.lit(0)).alias("_fell_before"))
+    d = d.join(before, ball, "left")
     num = over_num()
-    runs_before = F.coalesce(F.sum(team_runs()).over(w), F.lit(0))
+    runs_before = F.col("_runs_before")
     balls_left = F.greatest(F.lit(rules.total_overs * rules.balls_per_over) - num * rules.balls_per_over, F.lit(1))
     need = F.col("final_or_needed_score") - runs_before
     rate = F.when(F.col("innings") == 2, F.least(need * rules.balls_per_over / balls_left, F.lit(rules.rate_cap)))
@@ -88,7 +98,7 @@ def delivery_features(deliveries: DataFrame, venues: DataFrame, rules: Rules = D
         "match_id", "innings", "ball_seq", "received_at", "bowler",
         F.coalesce(phase(num, rules), F.lit("other")).alias("phase"),
         F.col("innings").cast("string").alias("innings_key"),
-        F.coalesce(F.sum(fell).over(w), F.lit(0)).cast("double").alias("wickets_down"),
+        F.col("_fell_before").cast("double").alias("wickets_down"),
         runs_before.cast("double").alias("runs_so_far"),
         F.coalesce(rate, F.lit(0.0)).cast("double").alias("required_rate"),
         F.coalesce("pitch_surface_type", F.lit("unknown")).alias("pitch_surface_type"),
