@@ -24,7 +24,7 @@ from lengthball.plans.ranking import Ratings, parameter_sweep
 from lengthball.sources.readers import (
     load_inputs, read_batter_averages, read_deliveries, read_venue_details,
 )
-from lengthball.sources.store import BucketedStore
+from lengthball.sources.store import BucketedStore, buckets_for
 from lengthball.sources.tables import TableStore, has_checkpoint_dir, materialize, shared_dir
 from lengthball.streaming import feed
 
@@ -39,6 +39,15 @@ def _state_root(spark: SparkSession, kind: str, folder: str) -> str:
     return f"{shared_dir(spark)}/lengthball/{kind}/{tag}"
 
 
+def _buckets(spark: SparkSession, folder: str) -> int:
+    """Bucket count for match-keyed state fed from ``folder``'s deliveries."""
+    return buckets_for(spark, f"{folder.rstrip('/')}/deliveries.parquet")
+
+
+def _store(spark: SparkSession, root: str, folder: str) -> BucketedStore:
+    return BucketedStore.at(spark, root, buckets=_buckets(spark, folder))
+
+
 def ratings(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, by: tuple = ()) -> Ratings:
     inputs = load_inputs(spark, folder)
     return Ratings(inputs.deliveries, inputs.batters, inputs.venues, rules, by)
@@ -335,7 +344,7 @@ def load_venue_details(spark: SparkSession, folder: str, tables: str | None = No
 
 def upsert_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Merge the feed file, as one batch, into the clean latest-version table."""
-    store = BucketedStore(state or _state_root(spark, "clean_deliveries", folder))
+    store = _store(spark, state or _state_root(spark, "clean_deliveries", folder), folder)
     deliveries = load_inputs(spark, folder).deliveries
     clean.upsert_batch(store, deliveries, f"file:{folder.rstrip('/')}/deliveries.parquet")
     return store.read(spark)
@@ -374,7 +383,7 @@ def incremental_ratings_refresh(spark: SparkSession, folder: str, state: str | N
     state and republish the rating tables after each applied batch; batches
     already applied are skipped.  Returns the master summary."""
     i = load_inputs(spark, folder)
-    st = RatingsState(state or _state_root(spark, "ratings_state", folder))
+    st = RatingsState.at(spark, state or _state_root(spark, "ratings_state", folder), _buckets(spark, folder))
     store = _tables(spark, tables)
     out = None
     for batch_id, batch in arrival_batches(i.deliveries):
@@ -390,20 +399,20 @@ def incremental_ratings_refresh(spark: SparkSession, folder: str, state: str | N
 def stream_upsert_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     root = state or _state_root(spark, "stream_upsert", folder)
     stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
-    return feed.stream_upsert(stream, BucketedStore(f"{root}/table"), f"{root}/checkpoint")
+    return feed.stream_upsert(stream, _store(spark, f"{root}/table", folder), f"{root}/checkpoint")
 
 
 def stream_match_scorecard(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     root = state or _state_root(spark, "stream_scorecard", folder)
     stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
-    return feed.stream_scorecard(stream, BucketedStore(f"{root}/table"), f"{root}/checkpoint")
+    return feed.stream_scorecard(stream, _store(spark, f"{root}/table", folder), f"{root}/checkpoint")
 
 
 def stream_phase_impact(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     root = state or _state_root(spark, "stream_phase", folder)
     i = load_inputs(spark, folder)
     stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
-    return feed.stream_phase_impact(stream, i.venues, BucketedStore(f"{root}/facts"),
+    return feed.stream_phase_impact(stream, i.venues, _store(spark, f"{root}/facts", folder),
                                     TableStore(f"{root}/tables"), f"{root}/checkpoint")
 
 
@@ -411,4 +420,4 @@ def stream_enrich_deliveries(spark: SparkSession, folder: str, state: str | None
     root = state or _state_root(spark, "stream_enrich", folder)
     i = load_inputs(spark, folder)
     stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
-    return feed.stream_enrich(stream, i.venues, BucketedStore(f"{root}/table"), f"{root}/checkpoint")
+    return feed.stream_enrich(stream, i.venues, _store(spark, f"{root}/table", folder), f"{root}/checkpoint")

@@ -43,6 +43,12 @@ class RatingsState:
     root: str
     buckets: int = 64
 
+    @classmethod
+    def at(cls, spark, root: str, buckets: int = 64) -> "RatingsState":
+        """The state under ``root`` with the bucket count it was created with;
+        ``buckets`` applies only to new state."""
+        return cls(root, BucketedStore.at(spark, f"{root.rstrip('/')}/raw", "match_id", buckets).buckets)
+
     def store(self, name: str) -> BucketedStore:
         return BucketedStore(f"{self.root.rstrip('/')}/{name}", "match_id", self.buckets)
 

@@ -33,6 +33,20 @@ def hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def buckets_for(spark: SparkSession, path: str, target_bytes: int = 1 << 30,
+                least: int = 64, most: int = 16384) -> int:
+    """A bucket count for a store fed from ``path``: the smallest power of two
+    from ``least`` that keeps about ``target_bytes`` of input per bucket, at
+    most ``most``.  More buckets mean a batch of a few matches rewrites a
+    smaller share of the store.  Reads only file-system metadata."""
+    fs, p = hadoop_path(spark, path)
+    size = fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+    n = least
+    while n < most and n * target_bytes < size:
+        n *= 2
+    return n
+
+
 @dataclass(frozen=True)
 class BucketedStore:
     """A table under ``root`` (shared storage) bucketed by ``key``."""
@@ -41,6 +55,14 @@ class BucketedStore:
     key: str = "match_id"
     buckets: int = 64
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, key: str = "match_id", buckets: int = 64) -> "BucketedStore":
+        """The store under ``root``, keeping the bucket count it was created with;
+        ``buckets`` applies only to a new store."""
+        probe = cls(root, key, buckets)
+        made = probe.manifest(spark).get("bucket_count")
+        return probe if made in (None, buckets) else cls(root, key, int(made))
+
     def _manifest_dir(self) -> str:
         return f"{self.root.rstrip('/')}/_manifests"
 
@@ -116,6 +138,9 @@ class BucketedStore:
         m = self.manifest(spark)
         if str(batch_id) in m["batches"]:
             return False
+        if m.get("bucket_count", self.buckets) != self.buckets:
+            raise ValueError(f"{self.root} holds {m['bucket_count']} buckets, not {self.buckets}; "
+                             "open it with BucketedStore.at")
         if touched is None:
             touched = self.touched(batch)
         old = self.read(spark, set(touched)) if touched else None
@@ -134,7 +159,7 @@ class BucketedStore:
                 else:
                     buckets.pop(str(b), None)
             schema = new_rows.schema.json()
-        self._commit(spark, {"generation": g, "buckets": buckets,
+        self._commit(spark, {"generation": g, "buckets": buckets, "bucket_count": self.buckets,
                              "batches": [*m["batches"], str(batch_id)], "schema": schema})
         return True
 

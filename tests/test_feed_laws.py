@@ -117,3 +117,19 @@ def test_stream_upsert_survives_restart(spark, scratch):
     got = feed.stream_upsert(feed.feed_stream(spark, files + "/*/"), store, ck)
     want = jobs.upsert_deliveries(spark, folder, state=os.path.join(scratch, "batch"))
     assert_same_rows(got.select(*want.columns), _rows(want))
+
+
+def test_store_keeps_its_bucket_count(spark, scratch):
+    import pytest
+
+    from lengthball.sources.store import buckets_for
+    d = load_inputs(spark, data_dir("sf0.001")).deliveries
+    root = os.path.join(scratch, "kept")
+    clean.upsert_batch(BucketedStore(root, buckets=8), d, "all")
+    assert BucketedStore.at(spark, root, buckets=64).buckets == 8
+    with pytest.raises(ValueError):
+        clean.upsert_batch(BucketedStore(root, buckets=64), d, "again")
+    # A small input gets the least count; the count doubles per target size of input.
+    path = os.path.join(data_dir("sf0.001"), "deliveries.parquet")
+    assert buckets_for(spark, path) == 64
+    assert buckets_for(spark, path, target_bytes=1, least=2, most=4) == 4
