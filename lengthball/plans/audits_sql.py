@@ -84,3 +84,65 @@ SELECT player_dismissed, wt AS wicket_type, count(*) AS dismissals, count(DISTIN
 FROM d
 GROUP BY player_dismissed, wt
 """
+
+DUPLICATE_VENUE_ENTRIES_SQL = """
+SELECT venue_name, count(*) AS entries, list_sort(list_distinct(list(pitch_surface_type))) AS surfaces,
+       min(pitch_surface_type) AS chosen_surface
+FROM venue_details
+GROUP BY venue_name
+HAVING count(*) > 1
+"""
+
+WICKET_TYPE_SPELLINGS_SQL = f"""
+SELECT wicket_type, count(*) AS "rows",
+       CASE WHEN wicket_type = 'hit wicket' THEN 'hitwicket' ELSE wicket_type END AS normalized,
+       wicket_type IN {CREDITED} AS credited
+FROM deliveries
+WHERE wicket_type IS NOT NULL
+GROUP BY wicket_type
+"""
+
+DERIVED_BATTER_AVERAGES_SQL = f"""
+WITH names AS (
+  SELECT striker AS batter FROM deliveries WHERE striker IS NOT NULL
+  UNION SELECT non_striker FROM deliveries WHERE non_striker IS NOT NULL
+  UNION SELECT player_dismissed FROM deliveries WHERE player_dismissed IS NOT NULL),
+bat AS (
+  SELECT striker AS batter, sum(runs_of_bat) AS runs,
+         count(*) FILTER (WHERE coalesce(wides, 0) = 0) AS balls
+  FROM deliveries GROUP BY striker),
+outs AS (
+  SELECT player_dismissed AS batter, count(*) AS dismissals FROM deliveries
+  WHERE wicket_type IS NOT NULL AND wicket_type <> 'retired hurt' GROUP BY player_dismissed),
+seen AS (
+  SELECT batter, count(DISTINCT CAST(match_id AS VARCHAR) || '-' || CAST(innings AS VARCHAR)) AS innings
+  FROM (SELECT striker AS batter, match_id, innings FROM deliveries
+        UNION ALL SELECT non_striker, match_id, innings FROM deliveries)
+  GROUP BY batter)
+SELECT n.batter, coalesce(seen.innings, 0) AS innings, coalesce(bat.runs, 0) AS runs,
+       coalesce(bat.balls, 0) AS balls, coalesce(outs.dismissals, 0) AS dismissals,
+       {r2('coalesce(bat.runs, 0)', 'coalesce(outs.dismissals, 0)')} AS average
+FROM names n LEFT JOIN bat USING (batter) LEFT JOIN outs USING (batter) LEFT JOIN seen USING (batter)
+"""
+
+TARGET_CONSISTENCY_AUDIT_SQL = """
+WITH f AS (
+  SELECT match_id, sum(runs_of_bat + extras) AS first_total, max(final_or_needed_score) AS stated_first
+  FROM deliveries WHERE innings = 1 GROUP BY match_id),
+s AS (
+  SELECT match_id, max(final_or_needed_score) AS stated_target
+  FROM deliveries WHERE innings = 2 GROUP BY match_id)
+SELECT match_id, first_total, stated_first, stated_target,
+       stated_first <> first_total AS total_mismatch, stated_target <> stated_first + 1 AS target_mismatch
+FROM f JOIN s USING (match_id)
+"""
+
+LABEL_ANOMALIES_SQL = """
+WITH d AS (
+  SELECT *, floor("over") AS o, round(10 * ("over" - floor("over"))) AS b FROM deliveries)
+SELECT DISTINCT match_id, innings, ball_seq, received_at, "over",
+       CASE WHEN o NOT BETWEEN 0 AND 19 THEN 'over' WHEN b NOT BETWEEN 1 AND 6 THEN 'ball' ELSE 'innings' END
+         AS reason
+FROM d
+WHERE o NOT BETWEEN 0 AND 19 OR b NOT BETWEEN 1 AND 6 OR innings NOT BETWEEN 1 AND 4
+"""

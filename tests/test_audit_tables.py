@@ -17,6 +17,11 @@ CASES = [
     ("late_deliveries", A.LATE_DELIVERIES_SQL),
     ("delivery_corrections", A.DELIVERY_CORRECTIONS_SQL),
     ("batter_dismissal_profile", A.BATTER_DISMISSAL_PROFILE_SQL),
+    ("duplicate_venue_entries", A.DUPLICATE_VENUE_ENTRIES_SQL),
+    ("wicket_type_spellings", A.WICKET_TYPE_SPELLINGS_SQL),
+    ("derived_batter_averages", A.DERIVED_BATTER_AVERAGES_SQL),
+    ("target_consistency_audit", A.TARGET_CONSISTENCY_AUDIT_SQL),
+    ("label_anomalies", A.LABEL_ANOMALIES_SQL),
 ]
 
 
