@@ -7,7 +7,7 @@ Each query reads views named ``deliveries``, ``batter_averages`` and
 
 from __future__ import annotations
 
-from lengthball.plans.expected_sql import CREDITED, r2
+from lengthball.plans.expected_sql import CREDITED, ENRICHED_CTE, r2
 
 MATCH_SCORECARD_SQL = """
 SELECT match_id, innings, min(season) AS season, min(venue) AS venue,
@@ -146,3 +146,42 @@ SELECT DISTINCT match_id, innings, ball_seq, received_at, "over",
 FROM d
 WHERE o NOT BETWEEN 0 AND 19 OR b NOT BETWEEN 1 AND 6 OR innings NOT BETWEEN 1 AND 4
 """
+
+REQUIRED_RATE_EXTREMES_SQL = f"""
+WITH {ENRICHED_CTE},
+c AS (SELECT DISTINCT match_id, bowler, over_num, runs_needed_before_over, required_rr FROM e WHERE innings = 2)
+SELECT match_id, bowler, over_num, CASE WHEN required_rr = 36 THEN 'cap' ELSE 'negative' END AS kind,
+       required_rr, runs_needed_before_over
+FROM c
+WHERE required_rr = 36 OR required_rr < 0
+"""
+
+TEAM_BOWLING_IMPACT_SQL = f"""
+WITH {ENRICHED_CTE},
+g AS (
+  SELECT bowling_team, season, innings,
+         count(DISTINCT CAST(match_id AS VARCHAR) || '-' || CAST(over_num AS VARCHAR)) AS overs,
+         sum(conc) AS runs_conceded,
+         count(*) FILTER (WHERE wicket_type IN {CREDITED}) AS credited_wickets
+  FROM d0 WHERE innings IN (1, 2) GROUP BY bowling_team, season, innings),
+imp AS (
+  SELECT bowling_team, season, sum(CAST(over_impact * 100 AS BIGINT)) AS s, count(over_impact) AS n
+  FROM (SELECT DISTINCT bowling_team, season, match_id, bowler, over_num, over_impact FROM e WHERE innings = 2)
+  GROUP BY bowling_team, season)
+SELECT g.bowling_team, g.season, g.innings, overs, runs_conceded, {r2('runs_conceded', 'overs')} AS economy,
+       credited_wickets, {r2('imp.s', 'imp.n * 100')} AS avg_over_impact
+FROM g LEFT JOIN imp ON g.innings = 2 AND imp.bowling_team = g.bowling_team AND imp.season = g.season
+"""
+
+SURFACE_PHASE_ECONOMY_SQL = f"""
+WITH {ENRICHED_CTE},
+g AS (
+  SELECT pitch_surface_type, innings, phase, count(DISTINCT match_id) AS matches,
+         count(DISTINCT CAST(match_id AS VARCHAR) || '-' || CAST(over_num AS VARCHAR)) AS overs,
+         sum(conc) AS runs_conceded,
+         count(*) FILTER (WHERE wicket_type IN {CREDITED}) AS credited_wickets
+  FROM e WHERE innings IN (1, 2) GROUP BY pitch_surface_type, innings, phase)
+SELECT pitch_surface_type, innings, phase, matches, overs, runs_conceded,
+       {r2('runs_conceded', 'overs')} AS economy, credited_wickets
+FROM g
+"""

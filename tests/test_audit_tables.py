@@ -22,6 +22,9 @@ CASES = [
     ("derived_batter_averages", A.DERIVED_BATTER_AVERAGES_SQL),
     ("target_consistency_audit", A.TARGET_CONSISTENCY_AUDIT_SQL),
     ("label_anomalies", A.LABEL_ANOMALIES_SQL),
+    ("required_rate_extremes", A.REQUIRED_RATE_EXTREMES_SQL),
+    ("team_bowling_impact", A.TEAM_BOWLING_IMPACT_SQL),
+    ("surface_phase_economy", A.SURFACE_PHASE_ECONOMY_SQL),
 ]
 
 
