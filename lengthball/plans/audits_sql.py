@@ -185,3 +185,23 @@ SELECT pitch_surface_type, innings, phase, matches, overs, runs_conceded,
        {r2('runs_conceded', 'overs')} AS economy, credited_wickets
 FROM g
 """
+
+SHARED_OVERS_SQL = """
+SELECT match_id, innings, CAST(floor("over") AS INTEGER) AS over_num,
+       list_sort(list_distinct(list(bowler))) AS bowlers, count(*) AS deliveries
+FROM deliveries
+GROUP BY match_id, innings, CAST(floor("over") AS INTEGER)
+HAVING count(DISTINCT bowler) > 1
+"""
+
+# Every column of the feed, so that grouping by them groups exact copies.
+FEED_COLUMNS = ("match_id, match_no, season, venue, innings, ball_seq, \"over\", batting_team, bowling_team, "
+                "striker, non_striker, bowler, runs_of_bat, extras, wides, noballs, byes, legbyes, wicket_type, "
+                "player_dismissed, final_or_needed_score, ball_time, received_at")
+
+EXACT_DUPLICATE_DELIVERIES_SQL = f"""
+SELECT match_id, innings, ball_seq, received_at, count(*) AS copies
+FROM deliveries
+GROUP BY {FEED_COLUMNS}
+HAVING count(*) > 1
+"""

@@ -25,6 +25,8 @@ CASES = [
     ("required_rate_extremes", A.REQUIRED_RATE_EXTREMES_SQL),
     ("team_bowling_impact", A.TEAM_BOWLING_IMPACT_SQL),
     ("surface_phase_economy", A.SURFACE_PHASE_ECONOMY_SQL),
+    ("shared_overs", A.SHARED_OVERS_SQL),
+    ("exact_duplicate_deliveries", A.EXACT_DUPLICATE_DELIVERIES_SQL),
 ]
 
 
