@@ -32,6 +32,7 @@ CASES = [
     ("unmatched_batters", X.UNMATCHED_BATTERS_SQL),
     ("venue_pitch_mapping", X.VENUE_PITCH_MAPPING_SQL),
     ("positive_both_innings", X.POSITIVE_BOTH_INNINGS_SQL),
+    ("phase_impact_by_season", X.PHASE_IMPACT_BY_SEASON_SQL),
 ]
 
 
