@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, Rules
-from lengthball.plans import audits, clean, insights, models, reports, wickets
+from lengthball.plans import audits, clean, insights, models, pressure, reports, wickets
 from lengthball.plans.enrich import chase_over_impact as _chase_over_impact
 from lengthball.plans.enrich import enrich_deliveries as _enrich
 from lengthball.plans.enrich import over_summary as _over_summary
@@ -221,6 +221,19 @@ def batter_dismissal_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audits.batter_dismissal_profile(load_inputs(spark, folder).deliveries)
 
 
+def bowler_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return pressure.bowler_spells(load_inputs(spark, folder).deliveries)
+
+
+def dot_ball_pressure(spark: SparkSession, folder: str, min_dots: int = 3) -> DataFrame:
+    return pressure.dot_ball_pressure(load_inputs(spark, folder).deliveries, min_dots=min_dots).orderBy(
+        F.col("pressure_wicket_pct").desc_nulls_last(), F.col("bowler"))
+
+
+def matchup_ratings(spark: SparkSession, folder: str, prior_balls: int = 30) -> DataFrame:
+    return pressure.matchup_ratings(load_inputs(spark, folder).deliveries, prior_balls=prior_balls)
+
+
 # Audits.
 
 def unmapped_venues(spark: SparkSession, folder: str) -> DataFrame:
