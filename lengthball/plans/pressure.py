@@ -1,6 +1,6 @@
-"""Spells, dot-ball pressure and shrunk head-to-head ratings.
+"""Spells, tandem pairs, dot-ball pressure and shrunk head-to-head ratings.
 
-All three read the feed reduced to the latest received version of each
+All of them read the feed reduced to the latest received version of each
 delivery, so repeats and corrections neither split a streak nor double it.
 Ordered logic runs in windows keyed by (match, innings, bowler): such a group
 holds one bowler's balls of one innings, a few dozen rows whatever the feed's
@@ -47,12 +47,7 @@ def bowler_spells(deliveries: DataFrame, rules: Rules = DEFAULT_RULES, gap: int
     Over numbers are zero-based; runs are those charged to the bowler, and a
     row whose extras parts are NULL adds no runs, as in the bowling figures.
     """
-    per_over = (latest(deliveries, "bowler", "over", "runs_of_bat", "extras", "wides", "noballs",
-                       "byes", "legbyes", "wicket_type")
-                .groupBy(*INNINGS_BOWLER, over_num().alias("over_num"))
-                .agg(F.count_if(is_legal_ball()).alias("balls"),
-                     F.sum(conceded()).alias("runs"),
-                     F.count_if(is_credited(rules=rules)).alias("wickets")))
+    per_over = _per_over(deliveries, rules)
     w = Window.partitionBy(*INNINGS_BOWLER).orderBy("over_num")
     starts = F.coalesce(F.col("over_num") - F.lag("over_num").over(w) > gap, F.lit(True))
     numbered = per_over.withColumn(
@@ -127,3 +122,61 @@ def matchup_ratings(deliveries: DataFrame, rules: Rules = DEFAULT_RULES, prior_b
                         F.round((F.col("runs") + k * rpb) / (F.col("balls") + k) * 100, 2))
             .withColumn("shrunk_dismissals_per_100",
                         F.round((F.col("dismissals") + k * dpb) / (F.col("balls") + k) * 100, 2)))
+
+
+def _per_over(deliveries: DataFrame, rules: Rules) -> DataFrame:
+    """Legal balls, charged runs and credited wickets per match, innings, over and bowler."""
+    return (latest(deliveries, "bowler", "over", "runs_of_bat", "extras", "wides", "noballs",
+                   "byes", "legbyes", "wicket_type")
+            .groupBy(*INNINGS_BOWLER, over_num().alias("over_num"))
+            .agg(F.count_if(is_legal_ball()).alias("balls"),
+                 F.sum(conceded()).alias("runs"),
+                 F.count_if(is_credited(rules=rules)).alias("wickets")))
+
+
+def bowling_pairs(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per pair of bowlers: how long they bowled in tandem from the two ends.
+
+    A tandem stretch is a run of consecutive overs of an innings bowled
+    alternately by the same two bowlers, at least one over each.  Overs with
+    more than one bowler name break a stretch.  The over at a change of
+    partner belongs to both stretches it joins.  Per pair: stretches, matches,
+    overs, legal balls, charged runs, credited wickets and economy.
+    """
+    innings = ["match_id", "innings"]
+    per_over = _per_over(deliveries, rules).repartition(*innings)
+    # Both windows below and the stretch aggregation reuse this partitioning by innings.
+    single = per_over.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*innings, "over_num")))
+    w = Window.partitionBy(*innings).orderBy("over_num")
+    lag1 = {c: F.lag(c, 1).over(w) for c in ("bowler", "over_num", "balls", "runs", "wickets")}
+    linked = (single.filter(F.col("_n") == 1)
+              .withColumn("link", F.coalesce((F.col("over_num") == lag1["over_num"] + 1) &
+                                             (F.col("bowler") != lag1["bowler"]), F.lit(False)))
+              .withColumn("partner", lag1["bowler"])
+              .withColumn("prev", F.struct(lag1["balls"].alias("balls"), lag1["runs"].alias("runs"),
+                                           lag1["wickets"].alias("wickets"))))
+    lag2 = {c: F.lag(c, 1).over(w) for c in ("link", "partner")}
+    # A link continues the previous stretch when the partner's partner is this bowler.
+    started = (linked
+               .withColumn("start", F.col("link") & ~F.coalesce(lag2["link"] & (lag2["partner"] == F.col("bowler")),
+                                                                 F.lit(False)))
+               .withColumn("stretch", F.sum(F.col("start").cast("int")).over(
+                   w.rowsBetween(Window.unboundedPreceding, 0))))
+    own = F.struct(F.col("balls"), F.col("runs"), F.col("wickets"))
+    overs = (started.filter("link")
+             .select(*innings, "stretch",
+                     F.least("bowler", "partner").alias("bowler_a"),
+                     F.greatest("bowler", "partner").alias("bowler_b"),
+                     F.explode(F.filter(F.array(own, F.when(F.col("start"), F.col("prev"))),
+                                        lambda s: s.isNotNull())).alias("o")))
+    stretches = overs.groupBy(*innings, "stretch", "bowler_a", "bowler_b").agg(
+        F.count(F.lit(1)).alias("overs"), F.sum("o.balls").alias("balls"),
+        F.sum("o.runs").alias("runs"), F.sum("o.wickets").alias("wickets"))
+    g = stretches.groupBy("bowler_a", "bowler_b").agg(
+        F.count(F.lit(1)).alias("stretches"),
+        F.count_distinct("match_id").alias("matches"),
+        F.sum("overs").cast("bigint").alias("overs"),
+        F.sum("balls").cast("bigint").alias("balls"),
+        F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"),
+        F.sum("wickets").cast("bigint").alias("wickets"))
+    return g.withColumn("economy", exact_r2(F.col("runs") * rules.balls_per_over, F.col("balls")))

@@ -134,3 +134,49 @@ def test_shrinkage_pulls_small_samples_towards_the_bowler(spark, odd):
     raw_gap = (got["strike_rate"].astype(float) - got["bowler_strike_rate"]).abs()
     shrunk_gap = (got["shrunk_strike_rate"] - got["bowler_strike_rate"]).abs()
     assert (shrunk_gap <= raw_gap + 0.01).all()
+
+
+def test_bowling_pairs(spark, odd, latest):
+    got = jobs.bowling_pairs(spark, odd).toPandas()
+    f = latest.assign(
+        over_num=np.floor(latest["over"]).astype(int),
+        legal=(latest["wides"].fillna(0) == 0) & (latest["noballs"].fillna(0) == 0),
+        charged=latest["runs_of_bat"] + latest["extras"] - latest["legbyes"] - latest["byes"])
+    overs = (f.groupby(["match_id", "innings", "over_num", "bowler"], as_index=False)
+             .agg(balls=("legal", "sum"), runs=("charged", lambda s: s.sum(skipna=True)),
+                  wickets=("credited", "sum")))
+    want = {}
+    for (m, _), g in overs.groupby(["match_id", "innings"]):
+        g = g[~g.duplicated("over_num", keep=False)].sort_values("over_num")
+        prev = None
+        cur = None
+        for r in g.to_dict("records"):
+            link = prev is not None and r["over_num"] == prev["over_num"] + 1 and r["bowler"] != prev["bowler"]
+            if link:
+                if not (prev.get("link") and prev.get("partner") == r["bowler"]):
+                    pair = tuple(sorted((r["bowler"], prev["bowler"])))
+                    cur = want.setdefault(pair, dict(stretches=0, matches=set(), overs=0, balls=0, runs=0,
+                                                     wickets=0))
+                    cur["stretches"] += 1
+                    cur["matches"].add(m)
+                    for part in (prev, r):
+                        cur["overs"] += 1
+                        cur["balls"] += int(part["balls"])
+                        cur["runs"] += int(part["runs"])
+                        cur["wickets"] += int(part["wickets"])
+                else:
+                    cur["overs"] += 1
+                    cur["balls"] += int(r["balls"])
+                    cur["runs"] += int(r["runs"])
+                    cur["wickets"] += int(r["wickets"])
+            r["link"] = link
+            r["partner"] = None if prev is None else prev["bowler"]
+            prev = r
+    assert len(got) == len(want)
+    for r in got.to_dict("records"):
+        w = want[(r["bowler_a"], r["bowler_b"])]
+        assert r["matches"] == len(w["matches"])
+        for c in ("stretches", "overs", "balls", "runs", "wickets"):
+            assert r[c] == w[c], (c, r, w)
+        econ = None if r["economy"] is None else float(r["economy"])
+        assert econ == r2(w["runs"] * 6, w["balls"])
