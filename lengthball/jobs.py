@@ -229,6 +229,10 @@ def bowling_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return pressure.bowling_pairs(load_inputs(spark, folder).deliveries)
 
 
+def venue_adjusted_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return pressure.venue_adjusted_impact(load_inputs(spark, folder).deliveries)
+
+
 def dot_ball_pressure(spark: SparkSession, folder: str, min_dots: int = 3) -> DataFrame:
     return pressure.dot_ball_pressure(load_inputs(spark, folder).deliveries, min_dots=min_dots).orderBy(
         F.col("pressure_wicket_pct").desc_nulls_last(), F.col("bowler"))

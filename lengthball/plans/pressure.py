@@ -1,4 +1,5 @@
-"""Spells, tandem pairs, dot-ball pressure and shrunk head-to-head ratings.
+"""Spells, tandem pairs, dot-ball pressure, shrunk head-to-head ratings and
+venue-adjusted impact.
 
 All of them read the feed reduced to the latest received version of each
 delivery, so repeats and corrections neither split a streak nor double it.
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, Rules
-from lengthball.functions.cricket import conceded, is_credited, is_legal_ball, over_num
+from lengthball.functions.cricket import conceded, is_credited, is_legal_ball, over_num, phase, team_runs
 from lengthball.functions.exact import exact_r2
 from lengthball.operators.dedupe import latest_version
 from lengthball.plans.clean import DELIVERY_KEY
+from lengthball.sources.tables import has_checkpoint_dir, materialize
 
 INNINGS_BOWLER = ("match_id", "innings", "bowler")
 
@@ -180,3 +182,41 @@ def bowling_pairs(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"),
         F.sum("wickets").cast("bigint").alias("wickets"))
     return g.withColumn("economy", exact_r2(F.col("runs") * rules.balls_per_over, F.col("balls")))
+
+
+def venue_adjusted_impact(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per bowler, innings (1 and 2) and phase: economy against the scoring rate
+    of the grounds the overs were bowled at.
+
+    A venue's baseline for an innings and phase is its runs per over across
+    every match in the feed, all bowlers together.  Each over of a bowler is
+    judged against the baseline of its own venue, innings and phase; the
+    impact is the mean of (baseline - runs charged) over the bowler's overs,
+    positive when the bowler concedes less than the ground usually yields.
+    """
+    ph = phase(F.col("over_num"), rules)
+    overs = (latest(deliveries, "venue", "bowler", "over", "runs_of_bat", "extras", "byes", "legbyes")
+             .filter(F.col("innings").isin(1, 2))
+             .groupBy("match_id", "innings", "venue", over_num().alias("over_num"), "bowler")
+             .agg(F.sum(team_runs()).alias("team_runs"), F.sum(conceded()).alias("conceded"))
+             .withColumn("phase", ph)
+             .filter(F.col("phase").isNotNull()))
+    if has_checkpoint_dir(overs.sparkSession):
+        # The over rows feed both the baselines and the bowler rows; stored once,
+        # the feed is scanned and de-duplicated once instead of twice.
+        overs = materialize(overs, "venue_overs")
+    keys = ["venue", "innings", "phase"]
+    # Baselines hold one row per venue, innings and phase; adaptive execution
+    # broadcasts them once their measured size is under its threshold.
+    baselines = (overs.groupBy(*keys, "match_id", "over_num").agg(F.sum("team_runs").alias("_r"))
+                 .groupBy(*keys).agg((F.sum("_r") / F.count(F.lit(1))).alias("venue_rate")))
+    g = overs.join(baselines, keys, "inner").groupBy("bowler", "innings", "phase").agg(
+        F.count_distinct("match_id").alias("matches"),
+        F.count(F.lit(1)).alias("overs_bowled"),
+        F.coalesce(F.sum("conceded"), F.lit(0)).cast("bigint").alias("runs_conceded"),
+        F.sum("venue_rate").alias("_b"))
+    n = F.col("overs_bowled")
+    return g.select("bowler", "innings", "phase", "matches", "overs_bowled", "runs_conceded",
+                    F.round(F.col("_b") / n, 2).alias("venue_baseline"),
+                    exact_r2(F.col("runs_conceded"), n).alias("bowler_economy"),
+                    F.round((F.col("_b") - F.col("runs_conceded")) / n, 2).alias("impact"))

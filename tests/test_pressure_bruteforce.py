@@ -180,3 +180,30 @@ def test_bowling_pairs(spark, odd, latest):
             assert r[c] == w[c], (c, r, w)
         econ = None if r["economy"] is None else float(r["economy"])
         assert econ == r2(w["runs"] * 6, w["balls"])
+
+
+def test_venue_adjusted_impact(spark, odd, latest):
+    got = jobs.venue_adjusted_impact(spark, odd).toPandas()
+    f = latest[latest["innings"].isin([1, 2])]
+    f = f.assign(over_num=np.floor(f["over"]).astype(int), team=f["runs_of_bat"] + f["extras"],
+                 charged=f["runs_of_bat"] + f["extras"] - f["legbyes"] - f["byes"])
+    f = f.assign(phase=pd.cut(f["over_num"], [-1, 5, 14, 19], labels=["Powerplay", "Middle", "Death"]).astype(object))
+    f = f[f["phase"].notna() & f["venue"].notna()]
+    overs = (f.groupby(["match_id", "innings", "venue", "over_num", "bowler", "phase"], as_index=False)
+             .agg(team=("team", "sum"), charged=("charged", lambda s: s.sum(skipna=True))))
+    per_over = overs.groupby(["venue", "innings", "phase", "match_id", "over_num"], as_index=False)["team"].sum()
+    base = per_over.groupby(["venue", "innings", "phase"], as_index=False)["team"].mean()
+    j = overs.merge(base.rename(columns={"team": "rate"}), on=["venue", "innings", "phase"])
+    want = {}
+    for (b, i, p), g in j.groupby(["bowler", "innings", "phase"]):
+        n = len(g)
+        want[(b, i, p)] = dict(matches=g["match_id"].nunique(), overs_bowled=n, runs_conceded=int(g["charged"].sum()),
+                               venue_baseline=g["rate"].sum() / n, impact=(g["rate"].sum() - g["charged"].sum()) / n)
+    assert len(got) == len(want)
+    for r in got.to_dict("records"):
+        w = want[(r["bowler"], r["innings"], r["phase"])]
+        for c in ("matches", "overs_bowled", "runs_conceded"):
+            assert r[c] == w[c], (c, r, w)
+        for c in ("venue_baseline", "impact"):
+            assert abs(r[c] - w[c]) <= 0.005 + 1e-9, (c, r, w)
+        assert float(r["bowler_economy"]) == r2(w["runs_conceded"], w["overs_bowled"])
