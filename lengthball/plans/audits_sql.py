@@ -205,3 +205,21 @@ FROM deliveries
 GROUP BY {FEED_COLUMNS}
 HAVING count(*) > 1
 """
+
+# The surface is the smallest listed for the venue name; the score range comes
+# from the row holding that surface (the smallest such range if listed twice).
+VENUE_SCORING_BASELINES_SQL = f"""
+WITH vs AS (SELECT venue_name, min(pitch_surface_type) AS surface FROM venue_details GROUP BY venue_name),
+vr AS (
+  SELECT v.venue_name, min(v.typical_score_range) AS typical_score_range
+  FROM venue_details v JOIN vs ON v.venue_name = vs.venue_name AND v.pitch_surface_type = vs.surface
+  GROUP BY v.venue_name),
+g AS (
+  SELECT venue, innings, count(DISTINCT match_id) AS matches, sum(runs_of_bat + extras) AS total_runs,
+         count(DISTINCT (match_id, floor("over"))) AS overs
+  FROM deliveries WHERE innings IN (1, 2) GROUP BY venue, innings)
+SELECT g.venue, g.innings, vs.surface AS pitch_surface_type, vr.typical_score_range, g.matches,
+       g.total_runs, g.overs, {r2('g.total_runs', 'g.overs')} AS runs_per_over,
+       {r2('g.total_runs', 'g.matches')} AS avg_innings_total
+FROM g LEFT JOIN vs ON g.venue = vs.venue_name LEFT JOIN vr ON g.venue = vr.venue_name
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from lengthball import jobs
 from lengthball.plans import audits_sql as A
+from lengthball.plans import insights_sql as I
 from tests.conftest import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -27,6 +28,8 @@ CASES = [
     ("surface_phase_economy", A.SURFACE_PHASE_ECONOMY_SQL),
     ("shared_overs", A.SHARED_OVERS_SQL),
     ("exact_duplicate_deliveries", A.EXACT_DUPLICATE_DELIVERIES_SQL),
+    ("venue_scoring_baselines", A.VENUE_SCORING_BASELINES_SQL),
+    ("bowler_match_log", I.BOWLER_MATCH_LOG_SQL),
 ]
 
 
