@@ -1,8 +1,8 @@
-"""Independent DuckDB SQL for the per-match form log in ``insights``."""
+"""Independent DuckDB SQL for the per-match form log and the season trend in ``insights``."""
 
 from __future__ import annotations
 
-from lengthball.plans.expected_sql import ENRICHED_CTE, FIRST_INNINGS_ECONOMY_BODY, cents, r2
+from lengthball.plans.expected_sql import ENRICHED_CTE, FIRST_INNINGS_ECONOMY_BODY, phase_body, cents, r2
 
 # Innings 1 rates a bowler's match by the first-innings economy difference;
 # innings 2 by the mean over impact of the bowler's chase overs.
@@ -22,3 +22,23 @@ LEFT JOIN f1 ON f1.match_id = lg.match_id AND f1.bowler = lg.bowler
 LEFT JOIN ci ON ci.match_id = lg.match_id AND ci.bowler = lg.bowler
 LEFT JOIN se ON se.match_id = lg.match_id
 """
+
+# Per bowler and season: overs-weighted impact over innings and phases, and its
+# change from the bowler's latest earlier season with rows.
+BOWLER_SEASON_TREND_SQL = f"""
+WITH {ENRICHED_CTE}, {phase_body('pis', False, ('season',))},
+inn AS (SELECT bowler, season, innings, sum(overs_bowled) AS o,
+               {r2(f"sum({cents('impact')} * overs_bowled)", '100 * sum(overs_bowled)')} AS i
+        FROM pis GROUP BY bowler, season, innings),
+tr AS (SELECT bowler, season, CAST(sum(o) AS BIGINT) AS total_overs,
+              {r2(f"sum({cents('i')} * o)", '100 * sum(o)')} AS weighted_impact
+       FROM inn GROUP BY bowler, season),
+pv AS (SELECT t.bowler, t.season, max(q.season) AS prev
+       FROM tr t LEFT JOIN tr q ON q.bowler = t.bowler AND q.season < t.season
+       GROUP BY t.bowler, t.season)
+SELECT t.bowler, CAST(t.season AS INTEGER) AS season, t.total_overs, t.weighted_impact,
+       CAST(pv.prev AS INTEGER) AS prev_season,
+       CAST(t.weighted_impact - p.weighted_impact AS DECIMAL(9,2)) AS change
+FROM tr t JOIN pv ON pv.bowler = t.bowler AND pv.season = t.season
+LEFT JOIN tr p ON p.bowler = t.bowler AND p.season = pv.prev
+"""

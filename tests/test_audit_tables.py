@@ -30,6 +30,7 @@ CASES = [
     ("exact_duplicate_deliveries", A.EXACT_DUPLICATE_DELIVERIES_SQL),
     ("venue_scoring_baselines", A.VENUE_SCORING_BASELINES_SQL),
     ("bowler_match_log", I.BOWLER_MATCH_LOG_SQL),
+    ("bowler_season_trend", I.BOWLER_SEASON_TREND_SQL),
 ]
 
 
