@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,11 +10,12 @@ def latest_version(df: DataFrame, key: tuple, version: str = "received_at") -> D
     """One row per ``key``: the row with the greatest ``version``.
 
     Rows equal in key and version are equal in every column, so any one is
-    kept.  This is an aggregation, so copies collapse map-side before the
-    shuffle and a hot key sends at most one row per input split.
+    kept.  Filtering ``row_number() = 1`` lets Spark plan a partial group
+    limit before the shuffle, so copies collapse map-side and a hot key sends
+    at most one row per input split; after the shuffle one sort serves the
+    final pick, with no struct-valued aggregation buffer.
     """
-    others = [c for c in df.columns if c not in key]
-    latest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(version))
-    return (df.groupBy(*key).agg(latest.alias("_v"))
-            .select(*key, *[F.col(f"_v.`{c}`").alias(c) for c in others])
-            .select(*df.columns))
+    w = Window.partitionBy(*key).orderBy(F.col(version).desc())
+    return (df.withColumn("_version_rank", F.row_number().over(w))
+            .filter(F.col("_version_rank") == 1)
+            .drop("_version_rank"))
