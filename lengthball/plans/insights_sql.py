@@ -1,4 +1,5 @@
-"""Independent DuckDB SQL for the per-match form log and the season trend in ``insights``."""
+"""Independent DuckDB SQL for the per-match form log, the season trend and the
+surface recommendations in ``insights``."""
 
 from __future__ import annotations
 
@@ -42,3 +43,21 @@ SELECT t.bowler, CAST(t.season AS INTEGER) AS season, t.total_overs, t.weighted_
 FROM tr t JOIN pv ON pv.bowler = t.bowler AND pv.season = t.season
 LEFT JOIN tr p ON p.bowler = t.bowler AND p.season = pv.prev
 """
+
+# Top five bowlers with at least ten overs per surface and innings; the rank
+# counts the bowlers ahead by impact, then overs, then name.
+SURFACE_BOWLER_RECOMMENDATIONS_SQL = f"""
+WITH {ENRICHED_CTE}, {phase_body('ppi', True)},
+g AS (SELECT pitch_surface_type, innings, bowler, sum(overs_bowled) AS overs,
+             {r2(f"sum({cents('impact')} * overs_bowled)", '100 * sum(overs_bowled)')} AS impact
+      FROM ppi WHERE pitch_surface_type IS NOT NULL GROUP BY pitch_surface_type, innings, bowler),
+q AS (SELECT * FROM g WHERE overs >= 10 AND impact IS NOT NULL),
+r AS (SELECT q.*, 1 + (SELECT count(*) FROM q x
+                       WHERE x.pitch_surface_type = q.pitch_surface_type AND x.innings = q.innings
+                         AND (x.impact > q.impact OR (x.impact = q.impact AND
+                              (x.overs > q.overs OR (x.overs = q.overs AND x.bowler < q.bowler))))) AS rank
+      FROM q)
+SELECT pitch_surface_type, CAST(innings AS INTEGER) AS innings, CAST(rank AS INTEGER) AS rank, bowler,
+       CAST(overs AS BIGINT) AS overs, impact
+FROM r WHERE rank <= 5
+"""

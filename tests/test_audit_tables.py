@@ -31,6 +31,7 @@ CASES = [
     ("venue_scoring_baselines", A.VENUE_SCORING_BASELINES_SQL),
     ("bowler_match_log", I.BOWLER_MATCH_LOG_SQL),
     ("bowler_season_trend", I.BOWLER_SEASON_TREND_SQL),
+    ("surface_bowler_recommendations", I.SURFACE_BOWLER_RECOMMENDATIONS_SQL),
 ]
 
 
