@@ -7,7 +7,7 @@ Each query reads views named ``deliveries``, ``batter_averages`` and
 
 from __future__ import annotations
 
-from lengthball.plans.expected_sql import CREDITED, ENRICHED_CTE, r2
+from lengthball.plans.expected_sql import CREDITED, ENRICHED_CTE, UNMATCHED_BATTERS_SQL, r2
 
 MATCH_SCORECARD_SQL = """
 SELECT match_id, innings, min(season) AS season, min(venue) AS venue,
@@ -223,3 +223,31 @@ SELECT g.venue, g.innings, vs.surface AS pitch_surface_type, vr.typical_score_ra
        {r2('g.total_runs', 'g.matches')} AS avg_innings_total
 FROM g LEFT JOIN vs ON g.venue = vs.venue_name LEFT JOIN vr ON g.venue = vr.venue_name
 """
+
+
+def _count_of(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+# One row per check; the audit counts are the row counts of the audit queries above.
+DATA_QUALITY_SUMMARY_SQL = f"""
+SELECT "check", CAST(value AS BIGINT) AS value FROM (
+  SELECT 'rows' AS "check", (SELECT count(*) FROM deliveries) AS value
+  UNION ALL SELECT 'exact_repeat_rows',
+    (SELECT count(*) FROM deliveries) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries))
+  UNION ALL SELECT 'corrected_deliveries',
+    (SELECT count(*) FROM (SELECT match_id, innings, ball_seq FROM deliveries GROUP BY match_id, innings, ball_seq
+                           HAVING count(DISTINCT received_at) > 1))
+  UNION ALL SELECT 'late_rows',
+    (SELECT count(*) FROM deliveries WHERE epoch_us(received_at) - epoch_us(ball_time) > CAST(3600 AS BIGINT) * 1000000)
+  UNION ALL SELECT 'null_score_rows', (SELECT count(*) FROM deliveries WHERE final_or_needed_score IS NULL)
+  UNION ALL SELECT 'null_extras_part_rows',
+    (SELECT count(*) FROM deliveries WHERE wides IS NULL OR noballs IS NULL OR byes IS NULL OR legbyes IS NULL)
+  UNION ALL SELECT 'super_over_rows', (SELECT count(*) FROM deliveries WHERE innings IN (3, 4))
+  UNION ALL SELECT 'unmapped_venues', {_count_of(UNMAPPED_VENUES_SQL)}
+  UNION ALL SELECT 'unmatched_batters', {_count_of(UNMATCHED_BATTERS_SQL)}
+  UNION ALL SELECT 'duplicate_venue_names', {_count_of(DUPLICATE_VENUE_ENTRIES_SQL)}
+  UNION ALL SELECT 'duplicate_batter_names', {_count_of(DUPLICATE_BATTER_ENTRIES_SQL)}
+  UNION ALL SELECT 'shared_overs', {_count_of(SHARED_OVERS_SQL)}
+  UNION ALL SELECT 'label_anomalies', {_count_of(LABEL_ANOMALIES_SQL)})
+"""
