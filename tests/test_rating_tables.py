@@ -33,6 +33,7 @@ CASES = [
     ("venue_pitch_mapping", X.VENUE_PITCH_MAPPING_SQL),
     ("positive_both_innings", X.POSITIVE_BOTH_INNINGS_SQL),
     ("phase_impact_by_season", X.PHASE_IMPACT_BY_SEASON_SQL),
+    ("zscore_ranking_by_season", X.ZSCORE_RANKING_BY_SEASON_SQL),
 ]
 
 
