@@ -26,3 +26,11 @@ def test_rank_clean_feed_matches_sql(spark, tables):
     folder = data_dir(tables)
     want = duck(folder).execute(C.RANK_CLEAN_FEED_SQL).fetchdf().to_dict("records")
     assert_same_rows(jobs.rank_clean_feed(spark, folder), want, double_tolerance=Z)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_quarantine_matches_sql(spark, scratch, tables):
+    folder = data_dir(tables)
+    want = duck(folder).execute(C.QUARANTINE_DELIVERIES_SQL).fetchdf().to_dict("records")
+    got = jobs.quarantine_deliveries(spark, folder, tables=os.path.join(scratch, "tables"))
+    assert_same_rows(got, want)
