@@ -233,6 +233,11 @@ def venue_adjusted_impact(spark: SparkSession, folder: str) -> DataFrame:
     return pressure.venue_adjusted_impact(load_inputs(spark, folder).deliveries)
 
 
+def chase_pressure_swing(spark: SparkSession, folder: str) -> DataFrame:
+    return pressure.chase_pressure_swing(load_inputs(spark, folder).deliveries).orderBy(
+        F.col("mean_swing").desc_nulls_last(), F.col("bowler"))
+
+
 def dot_ball_pressure(spark: SparkSession, folder: str, min_dots: int = 3) -> DataFrame:
     return pressure.dot_ball_pressure(load_inputs(spark, folder).deliveries, min_dots=min_dots).orderBy(
         F.col("pressure_wicket_pct").desc_nulls_last(), F.col("bowler"))

@@ -1,5 +1,5 @@
-"""Spells, tandem pairs, dot-ball pressure, shrunk head-to-head ratings and
-venue-adjusted impact.
+"""Spells, tandem pairs, dot-ball pressure, shrunk head-to-head ratings,
+venue-adjusted impact and the chase pressure swing.
 
 All of them read the feed reduced to the latest received version of each
 delivery, so repeats and corrections neither split a streak nor double it.
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.functions.cricket import conceded, is_credited, is_legal_ball, over_num, phase, team_runs
-from lengthball.functions.exact import exact_r2
+from lengthball.functions.exact import cents, exact_r2
 from lengthball.operators.dedupe import latest_version
 from lengthball.plans.clean import DELIVERY_KEY
+from lengthball.plans.enrich import chase_state, over_facts
 from lengthball.sources.tables import has_checkpoint_dir, materialize
 
 INNINGS_BOWLER = ("match_id", "innings", "bowler")
@@ -220,3 +221,36 @@ def venue_adjusted_impact(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -
                     F.round(F.col("_b") / n, 2).alias("venue_baseline"),
                     exact_r2(F.col("runs_conceded"), n).alias("bowler_economy"),
                     F.round((F.col("_b") - F.col("runs_conceded")) / n, 2).alias("impact"))
+
+
+def chase_pressure_swing(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per bowler in chases: how much the required rate rose across the
+    bowler's overs.
+
+    An over's swing is the required rate at the start of the next over of the
+    chase minus the rate at its own start; positive means the bowler left the
+    batting side a harder task.  It is NULL when the chase has no next over
+    (the last over, a finished chase or a gap in the over numbers) or either
+    rate is NULL.  The rate is the rating job's (runs needed over overs left,
+    capped at 36), computed on the latest version of each delivery.  Two
+    bowlers sharing an over each get its whole swing.
+    """
+    d = latest(deliveries, "bowler", "over", "runs_of_bat", "extras", "wides", "noballs", "byes",
+               "legbyes", "wicket_type", "final_or_needed_score", "match_no")
+    facts = over_facts(d.filter(F.col("innings") == 2).withColumn("pitch_surface_type",
+                                                                    F.lit(None).cast("string")), rules)
+    state = chase_state(facts, rules)
+    # One window per chase over its per-over state rows: at most a few dozen rows.
+    w = Window.partitionBy("match_id").orderBy("over_num")
+    nxt = F.when(F.lead("over_num").over(w) == F.col("over_num") + 1, F.lead("required_rr").over(w))
+    swings = state.withColumn("swing", (nxt - F.col("required_rr")).cast("decimal(9,2)"))
+    rows = (facts.select("match_id", "over_num", "bowler").distinct()
+            .join(swings.select("match_id", "over_num", "swing"), ["match_id", "over_num"], "inner"))
+    g = rows.groupBy("bowler").agg(
+        F.count_distinct("match_id").alias("matches"),
+        F.count(F.lit(1)).alias("overs"),
+        F.count("swing").alias("overs_with_swing"),
+        F.sum("swing").cast("decimal(18,2)").alias("total_swing"),
+        F.sum(cents(F.col("swing"))).alias("_s"))
+    return g.select("bowler", "matches", "overs", "overs_with_swing", "total_swing",
+                    exact_r2(F.col("_s"), F.col("overs_with_swing") * 100).alias("mean_swing"))

@@ -1,5 +1,6 @@
 """Independent DuckDB SQL for spells, tandem pairs, dot-ball pressure, shrunk
-matchups and venue-adjusted impact, used to test the Spark jobs in ``pressure``.
+matchups, venue-adjusted impact and the chase pressure swing, used to test
+the Spark jobs in ``pressure``.
 
 Each query reads a view named ``deliveries`` and first keeps the latest
 received version of each delivery.  Streak lengths are found with correlated
@@ -8,7 +9,8 @@ subqueries rather than running window frames.
 
 from __future__ import annotations
 
-from lengthball.plans.expected_sql import CREDITED, phase_sql, r2
+from lengthball.plans.clean_sql import UPSERT_DELIVERIES_SQL
+from lengthball.plans.expected_sql import CREDITED, ENRICHED_CTE, cents, phase_sql, r2
 
 # The latest version of each delivery; rows equal in key and received_at are equal.
 LATEST_CTE = """
@@ -144,3 +146,17 @@ SELECT a AS bowler_a, b AS bowler_b, count(*) AS stretches, count(DISTINCT match
        {r2('6 * coalesce(sum(runs), 0)', 'sum(balls)')} AS economy
 FROM st GROUP BY a, b
 """
+
+# The chase state of the rating SQL over the latest versions, each over's rate
+# joined to the next over's; the name ``deliveries`` is rebound for the query.
+CHASE_PRESSURE_SWING_SQL = f"""
+WITH deliveries AS ({UPSERT_DELIVERIES_SQL}), {ENRICHED_CTE},
+sw AS (SELECT a.match_id, a.over_num, CAST(b.required_rr - a.required_rr AS DECIMAL(9,2)) AS swing
+       FROM rate a LEFT JOIN rate b ON b.match_id = a.match_id AND b.over_num = a.over_num + 1),
+bo AS (SELECT DISTINCT match_id, over_num, bowler FROM d0 WHERE innings = 2)
+SELECT bo.bowler, count(DISTINCT bo.match_id) AS matches, count(*) AS overs,
+       count(sw.swing) AS overs_with_swing, CAST(sum(sw.swing) AS DECIMAL(18,2)) AS total_swing,
+       {r2(f"sum({cents('sw.swing')})", '100 * count(sw.swing)')} AS mean_swing
+FROM bo JOIN sw ON sw.match_id = bo.match_id AND sw.over_num = bo.over_num
+GROUP BY bo.bowler
+"""

@@ -207,3 +207,41 @@ def test_venue_adjusted_impact(spark, odd, latest):
         for c in ("venue_baseline", "impact"):
             assert abs(r[c] - w[c]) <= 0.005 + 1e-9, (c, r, w)
         assert float(r["bowler_economy"]) == r2(w["runs_conceded"], w["overs_bowled"])
+
+
+def test_chase_pressure_swing(spark, odd, latest):
+    got = jobs.chase_pressure_swing(spark, odd).toPandas()
+    f = latest[latest["innings"] == 2]
+    f = f.assign(over_num=np.floor(f["over"]).astype(int), team=f["runs_of_bat"] + f["extras"])
+    rates = {}
+    for m, g in f.groupby("match_id"):
+        per_over = g.groupby("over_num").agg(runs=("team", "sum"), target=("final_or_needed_score", "max"))
+        before = 0
+        for o, r in per_over.sort_index().iterrows():
+            rate = None
+            if o < 20 and not pd.isna(r["target"]):
+                rate = min(Decimal(str(r2(int(r["target"]) - before, 20 - o))), Decimal(36))
+            rates[(m, o)] = rate
+            before += int(r["runs"])
+    swing = {}
+    for (m, o), rate in rates.items():
+        nxt = rates.get((m, o + 1))
+        swing[(m, o)] = None if rate is None or nxt is None else nxt - rate
+    want = {}
+    for (m, o, b) in f[["match_id", "over_num", "bowler"]].drop_duplicates().itertuples(index=False):
+        w = want.setdefault(b, dict(matches=set(), overs=0, swings=[]))
+        w["matches"].add(m)
+        w["overs"] += 1
+        if swing[(m, o)] is not None:
+            w["swings"].append(swing[(m, o)])
+    assert len(got) == len(want)
+    for r in got.to_dict("records"):
+        w = want[r["bowler"]]
+        assert (r["matches"], r["overs"], r["overs_with_swing"]) == (len(w["matches"]), w["overs"], len(w["swings"]))
+        if w["swings"]:
+            total = sum(w["swings"])
+            assert r["total_swing"] == total
+            mean = (total / len(w["swings"])).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            assert r["mean_swing"] == mean
+        else:
+            assert r["total_swing"] is None and r["mean_swing"] is None

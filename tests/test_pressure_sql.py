@@ -19,6 +19,7 @@ CASES = [
     ("dot_ball_pressure", P.DOT_BALL_PRESSURE_SQL),
     ("matchup_ratings", P.MATCHUP_RATINGS_SQL),
     ("venue_adjusted_impact", P.VENUE_ADJUSTED_IMPACT_SQL),
+    ("chase_pressure_swing", P.CHASE_PRESSURE_SWING_SQL),
 ]
 
 
