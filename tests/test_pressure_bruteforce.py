@@ -1,4 +1,5 @@
-"""Spells, dot-ball pressure and shrunk matchups against brute-force pandas.
+"""Spells, tandem pairs, dot-ball pressure, shrunk matchups, venue-adjusted
+impact and the chase pressure swing against brute-force pandas.
 
 The odd tables carry repeated records, later corrections and NULL extras
 parts, so the checks cover the latest-version rule and the NULL rules; the
