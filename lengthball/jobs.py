@@ -211,6 +211,11 @@ def bowler_batter_matchups(spark: SparkSession, folder: str) -> DataFrame:
     return audits.bowler_batter_matchups(load_inputs(spark, folder).deliveries)
 
 
+def phase_specialists(spark: SparkSession, folder: str, min_overs: int = 5) -> DataFrame:
+    return insights.phase_specialists(ratings(spark, folder).phase_impact, min_overs).orderBy(
+        F.col("margin").desc_nulls_last(), F.col("bowler"))
+
+
 def bowler_match_log(spark: SparkSession, folder: str) -> DataFrame:
     r = ratings(spark, folder)
     return insights.bowler_match_log(r.facts, r.first_innings_economy, r.chase,

@@ -48,6 +48,36 @@ def surface_bowler_recommendations(pitch_rows: DataFrame, k: int = 5, min_overs:
             .select("pitch_surface_type", "innings", F.col("rank").cast("int"), "bowler", "overs", "impact"))
 
 
+def phase_specialists(phase_rows: DataFrame, min_overs: int = 5) -> DataFrame:
+    """Bowlers whose impact in one phase most exceeds their other phases.
+
+    Per bowler and phase, both innings together: overs and the overs-weighted
+    impact (NULL impacts add nothing but their overs count).  A bowler
+    qualifies with at least ``min_overs`` overs and a non-NULL impact in every
+    phase.  The specialist phase is the best impact (ties to the phase name
+    first in order); ``other_impact`` weighs the remaining phases by their
+    overs, and ``margin`` is the difference.  Every group holds three rows per
+    bowler, so the aggregations are partial and never collect a list.
+    """
+    per_phase = phase_rows.groupBy("bowler", "phase").agg(
+        F.sum("overs_bowled").alias("overs"),
+        F.sum(cents(F.col("impact")) * F.col("overs_bowled")).alias("w"))
+    per_phase = per_phase.withColumn("impact", exact_r2(F.col("w"), F.col("overs") * 100))
+    qualified = (F.col("overs") >= min_overs) & F.col("impact").isNotNull()
+    best = F.struct(F.col("phase"), F.col("overs"), F.col("w"), F.col("impact"))
+    g = per_phase.filter(F.col("phase").isNotNull()).groupBy("bowler").agg(
+        F.count_if(qualified).alias("_q"),
+        F.min_by(best, F.struct(-F.col("impact"), F.col("phase"))).alias("_b"),
+        F.sum("overs").alias("_o"), F.sum("w").alias("_w"))
+    other_overs = F.col("_o") - F.col("_b.overs")
+    other = exact_r2(F.col("_w") - F.col("_b.w"), other_overs * 100)
+    return (g.filter(F.col("_q") == 3)
+            .select("bowler", F.col("_b.phase").alias("phase"), F.col("_b.overs").cast("bigint").alias("phase_overs"),
+                    F.col("_b.impact").alias("phase_impact"), other_overs.cast("bigint").alias("other_overs"),
+                    other.alias("other_impact"),
+                    (F.col("_b.impact") - other).cast("decimal(9,2)").alias("margin")))
+
+
 def bowler_match_log(facts: DataFrame, first_innings: DataFrame, chase: DataFrame,
                      seasons: DataFrame) -> DataFrame:
     """Per bowler, match and innings (1 and 2): overs bowled and the match rating.

@@ -125,3 +125,32 @@ def test_archetype_clusters_match_plain_lloyd(spark):
         r = got.loc[bowler]
         assert r["cluster"] == c
         assert abs(r["centre_economy"] - centres[c][0]) < 1e-9 and abs(r["centre_wicket"] - centres[c][1]) < 1e-9
+
+
+def test_phase_specialists(spark, odd):
+    got = jobs.phase_specialists(spark, odd, min_overs=5).toPandas()
+    rows = jobs.phase_impact(spark, odd).toPandas()
+    rows = rows[rows["phase"].notna()]
+    order = {"Death": 0, "Middle": 1, "Powerplay": 2}
+    want = {}
+    for b, g in rows.groupby("bowler"):
+        phases = {}
+        for p, pg in g.groupby("phase"):
+            overs = int(pg["overs_bowled"].sum())
+            w = sum(int(round(float(i) * 100)) * int(o) for i, o in zip(pg["impact"], pg["overs_bowled"]) if i is not None)
+            has = any(i is not None for i in pg["impact"])
+            phases[p] = (overs, w if has else None)
+        imp = {p: (None if w is None else r2(w, o * 100)) for p, (o, w) in phases.items()}
+        if len(phases) != 3 or any(o < 5 or imp[p] is None for p, (o, _) in phases.items()):
+            continue
+        best = sorted(phases, key=lambda p: (-imp[p], order[p]))[0]
+        oo = sum(o for p, (o, _) in phases.items() if p != best)
+        ow = sum(w for p, (_, w) in phases.items() if p != best)
+        other = r2(ow, oo * 100)
+        want[b] = (best, phases[best][0], imp[best], oo, other, round(imp[best] - other, 2))
+    assert len(got) == len(want)
+    for r in got.to_dict("records"):
+        w = want[r["bowler"]]
+        g = (r["phase"], r["phase_overs"], float(r["phase_impact"]), r["other_overs"], float(r["other_impact"]),
+             float(r["margin"]))
+        assert g == w, (r, w)
