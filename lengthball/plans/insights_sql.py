@@ -1,9 +1,11 @@
-"""Independent DuckDB SQL for the per-match form log, the season trend and the
-surface recommendations in ``insights``."""
+"""Independent DuckDB SQL for the per-match form log, the season trend, the
+surface recommendations and the phase specialists in ``insights``."""
 
 from __future__ import annotations
 
-from lengthball.plans.expected_sql import ENRICHED_CTE, FIRST_INNINGS_ECONOMY_BODY, phase_body, cents, r2
+from lengthball.plans.expected_sql import (
+    ENRICHED_CTE, FIRST_INNINGS_ECONOMY_BODY, PHASE_BODY, cents, phase_body, r2,
+)
 
 # Innings 1 rates a bowler's match by the first-innings economy difference;
 # innings 2 by the mean over impact of the bowler's chase overs.
@@ -61,3 +63,23 @@ SELECT pitch_surface_type, CAST(innings AS INTEGER) AS innings, CAST(rank AS INT
        CAST(overs AS BIGINT) AS overs, impact
 FROM r WHERE rank <= 5
 """
+
+# Per bowler with five overs and an impact in every phase: the best phase
+# (ties to the first phase name) against the overs-weighted rest.
+PHASE_SPECIALISTS_SQL = f"""
+WITH {ENRICHED_CTE}, {PHASE_BODY},
+pp AS (SELECT bowler, phase, sum(overs_bowled) AS overs, sum({cents('impact')} * overs_bowled) AS w
+       FROM pim WHERE phase IS NOT NULL GROUP BY bowler, phase),
+pi AS (SELECT *, {r2('w', '100 * overs')} AS impact FROM pp),
+q AS (SELECT bowler FROM pi GROUP BY bowler
+      HAVING count(*) FILTER (WHERE overs >= 5 AND impact IS NOT NULL) = 3),
+ranked AS (SELECT pi.*, row_number() OVER (PARTITION BY pi.bowler ORDER BY pi.impact DESC, pi.phase) AS rk
+           FROM pi JOIN q ON pi.bowler = q.bowler),
+tot AS (SELECT bowler, sum(overs) AS o, sum(w) AS w FROM pi GROUP BY bowler)
+SELECT b.bowler, b.phase, CAST(b.overs AS BIGINT) AS phase_overs, b.impact AS phase_impact,
+       CAST(t.o - b.overs AS BIGINT) AS other_overs,
+       {r2('t.w - b.w', '100 * (t.o - b.overs)')} AS other_impact,
+       CAST(b.impact - {r2('t.w - b.w', '100 * (t.o - b.overs)')} AS DECIMAL(9,2)) AS margin
+FROM ranked b JOIN tot t ON b.bowler = t.bowler
+WHERE b.rk = 1
+"""

@@ -32,6 +32,7 @@ CASES = [
     ("bowler_match_log", I.BOWLER_MATCH_LOG_SQL),
     ("bowler_season_trend", I.BOWLER_SEASON_TREND_SQL),
     ("surface_bowler_recommendations", I.SURFACE_BOWLER_RECOMMENDATIONS_SQL),
+    ("phase_specialists", I.PHASE_SPECIALISTS_SQL),
     ("data_quality_summary", A.DATA_QUALITY_SUMMARY_SQL),
 ]
 
