@@ -16,3 +16,16 @@ def test_latest_version_limits_before_the_shuffle_and_keeps_pushdown(spark, sf00
     # The scan reads only the key, version and selected columns, with the key filter pushed down.
     assert "venue" not in scan and "striker" not in scan
     assert "EqualTo(innings,2)" in scan
+
+
+def test_bowling_pairs_windows_reuse_one_partitioning(spark, sf001, capsys):
+    from lengthball.plans import pressure
+    d = spark.read.parquet(f"{sf001}/deliveries.parquet")
+    pressure.bowling_pairs(d).explain()
+    plan = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    lines = plan.splitlines()
+    by_innings = next(i for i, line in enumerate(lines) if "REPARTITION_BY_COL" in line)
+    # Between the final pair aggregation's exchanges and the repartition by innings,
+    # the windows and the stretch aggregation add no exchange of their own.
+    between = [line for line in lines[:by_innings] if "Exchange" in line]
+    assert all("bowler_a" in line for line in between), between
