@@ -26,7 +26,7 @@ MARGINALS = ("source", "lang", "topic")
 TEMPERATURE = 0.7
 #: Most that a cell's weight per token may rise over the average; 1 / MAX_RAISE of all tokens are sampled.
 MAX_RAISE = 1.5
-#: Raking ends when no marginal is off its target by more than this share, or after so many passes.
+#: Raking ends when no cell's weight moves by more than this share in a pass, or after so many passes.
 TOLERANCE, MAX_PASSES = 0.01, 12
 
 #: Words that place a text; the topic with most of them wins, in this order on a tie.
@@ -69,15 +69,14 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], max_raise: float =
                   .drop(f"{name}_value").fillna(0.0, [f"{name}_target"]))
     current = materialize(joined, "mix-cells")
     for _ in range(MAX_PASSES):
-        scaled, off = current, F.lit(0.0)
+        scaled = current.withColumn("before", F.col("weight"))
         for name in targets:
             share = F.sum("weight").over(Window.partitionBy(name))
-            scaled = (scaled.withColumn("scale", F.when(share > 0, F.col(f"{name}_target") / share).otherwise(0.0))
-                      .withColumn("weight", F.least(F.col("weight") * F.col("scale"), F.col("tokens") * F.lit(max_raise / total)))
-                      .withColumn("off", F.greatest(off, F.when(F.col("scale") > 0, F.abs(F.col("scale") - 1)).otherwise(0.0))))
-            off = F.col("off")
-        current = materialize(scaled.drop("scale"), "mix-cells")
-        if (current.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
+            scale = F.when(share > 0, F.col(f"{name}_target") / share).otherwise(0.0)
+            scaled = scaled.withColumn("weight", F.least(F.col("weight") * scale, F.col("tokens") * F.lit(max_raise / total)))
+        moved = F.when(F.col("before") > 0, F.abs(F.col("weight") / F.col("before") - 1)).otherwise(0.0)
+        current = materialize(scaled.withColumn("moved", moved).drop("before"), "mix-cells")
+        if (current.agg(F.max("moved")).first()[0] or 0.0) <= TOLERANCE:
             break
     return current.select(*cells.columns, (F.col("weight") * F.lit(total) / F.col("tokens")).alias("raised"))
 
