@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lengthball.llm import bpe, language, lines, mixing, neardup, quality, topk
+from lengthball.llm import bpe, language, lines, mixing, neardup, quality, repeats, topk
 from lengthball.sources.readers import read_table
 
 #: File in the tokenizer folder with the ranks for texts in many languages.
@@ -30,6 +30,11 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(read_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size, and a digest of what is left without passages that occur elsewhere."""
+    return repeats.digests(repeats.remove_repeats(read_table(spark, folder, "documents")))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the bytes they decode to."""
     return bpe.round_trip_digests(read_table(spark, folder, "documents"), rank_file())

@@ -96,7 +96,7 @@ def mix(docs: DataFrame, temperature: float = TEMPERATURE, max_raise: float = MA
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens")), "mix-documents")
     cells = measured.where("n_tokens > 0").groupBy(*MARGINALS).agg(F.sum("n_tokens").alias("tokens"))
     raked = rake(cells, {m: tempered_targets(cells, m, temperature) for m in MARGINALS}, max_raise)
-    factors = raked.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINALS], (F.col("raised") / max_raise).alias("p"))
+    factors = raked.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINALS], F.least(F.col("raised") / max_raise, F.lit(1.0)).alias("p"))
     same = F.lit(True)
     for m in MARGINALS:
         same = same & F.col(m).eqNullSafe(F.col(f"cell_{m}"))
