@@ -34,6 +34,8 @@ from lengthball.sources.tables import materialize
 LENGTH, ANCHOR = 400, 32
 #: Different stretches of an anchor that one suffix array compares.
 GROUP = 256
+#: Strings counted together.
+RUN = 16
 #: Bytes of text hashed at once: bounds memory for very long texts.
 BLOCK = 1 << 20
 
@@ -170,25 +172,34 @@ def compare_stretches(group: pa.Table) -> pa.Table:
     return pa.table([pa.array([s[k] for s in spans], pa.int64()) for k in range(3)], names=["id", "start", "end"])
 
 
+def settle(found: DataFrame, shared: str, content: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """Splits rows whose ``content`` occurs again from those that need a closer look.
+
+    ``shared`` hashes bytes that every string of a row contains.  Returns the
+    repeated rows, and of each value of ``shared`` that has a row without an equal
+    and another to compare it with, one row of every kind (with the number of
+    ``kinds``).  Joins are on keys made anew on both sides, so that Spark can split
+    what one passage brings together.
+    """
+    others = [c for c in found.columns if c not in (shared, content)]
+    kinds = materialize(found.groupBy(shared, content).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*others)).alias("one")), label)
+    again = kinds.where("n > 1").select(F.bitwise_not(content).alias("key"))
+    mixed = (kinds.groupBy(shared).agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
+             .where("kinds > 1 AND least = 1").select(F.bitwise_not(shared).alias("key"), "kinds"))
+    return (found.withColumn("key", F.bitwise_not(content)).join(again, "key", "left_semi").select(*others),
+            kinds.withColumn("key", F.bitwise_not(shared)).join(mixed, "key").select(shared, "kinds", "one.*"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(id, start, end) byte ranges that cover every repeated string in ``docs`` (id, text); ranges may overlap."""
     found = materialize(find_stretches(docs), "stretches")
-    # keyed anew on both sides of a join, so that Spark can split what one passage brings together
-    again = lambda column: F.bitwise_not(column).alias("key")
-    kinds = found.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "end")).alias("one"))
-    kinds = materialize(kinds, "stretch-kinds")
-    shared = kinds.groupBy("anchor").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
-
-    whole = kinds.where("n > 1").select(again("content"), F.col("anchor").alias("of"))
-    whole = (found.withColumn("key", F.bitwise_not("content")).join(whole, ["key"], "left_semi")
-             .select("id", "start", (F.col("end") + LENGTH).alias("end")))
-
-    partly = (kinds.withColumn("key", F.bitwise_not("anchor"))
-              .join(shared.where("kinds > 1 AND least = 1").select(again("anchor"), "kinds"), "key")
-              .groupBy("one.id").agg(F.collect_list(F.struct("anchor", "kinds", "one.start", "one.end")).alias("wanted"))
-              .withColumnRenamed("id", "wanted_id"))
-    names = ("anchor", "kinds", "start", "place", "bytes", "strings")
+    whole, partly = settle(found, "anchor", "content", "stretch-kinds")
+    whole = whole.select("id", "start", (F.col("end") + LENGTH).alias("end"))
+    partly = (partly.groupBy(F.col("id").alias("wanted_id"))
+              .agg(F.collect_list(F.struct("anchor", "kinds", "start", "end")).alias("wanted")))
+    names = ("anchor", "kinds", "start", "place", "bytes", "strings", "runs")
+    run_type = pa.list_(pa.struct([(c, pa.int64()) for c in ("first", "last", "all", "common")]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,23 +208,35 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 data = _encode(text)
                 for w in wanted.as_py():
                     part = data[w["start"]:w["end"] + LENGTH]
-                    few = w["kinds"] <= GROUP
-                    rows.append((i.as_py(), w["anchor"], w["kinds"], w["start"], anchor_place(part) if few else None,
-                                 part if few else None, None if few else string_hashes(part)))
+                    few, place = w["kinds"] <= GROUP, anchor_place(part)
+                    rows.append((i.as_py(), w["anchor"], w["kinds"], w["start"], place,
+                                 *((part, None, None) if few else (None, *string_hashes(part, place)))))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-                    (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())))],
+                    (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), run_type))],
                 names=["id", *names])
 
     contexts = (docs.join(partly, F.col("id") == F.col("wanted_id")).select("id", "text", "wanted")
-                .mapInArrow(read, "id long, anchor long, kinds long, start long, place long, bytes binary, strings array<long>"))
+                .mapInArrow(read, "id long, anchor long, kinds long, start long, place long, bytes binary, "
+                                   "strings array<long>, runs array<struct<first: long, last: long, all: long, common: long>>"))
     contexts = materialize(contexts, "stretch-bytes")
     few = (contexts.where(F.col("kinds") <= GROUP).select("anchor", "id", "start", "place", "bytes")
            .groupBy("anchor").applyInArrow(compare_stretches, "id long, start long, end long"))
-    many = contexts.where(F.col("kinds") > GROUP).select("id", "start", F.posexplode("strings").alias("pos", "string"))
-    common = many.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(again("string"))
-    counted = (many.withColumn("key", F.bitwise_not("string")).join(common, "key", "left_semi")
-               .groupBy("id", "start").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+
+    many = contexts.where(F.col("kinds") > GROUP)
+    runs = materialize(many.select("id", "start", F.explode("runs").alias("run")).select("id", "start", "run.*"), "runs")
+    alike, mixed = settle(runs, "common", "all", "run-kinds")
+    positions = F.flatten(F.transform("open", lambda r: F.sequence(r.first, r["last"])))
+    singly = (many.join(mixed.groupBy(F.col("id").alias("of_id"), F.col("start").alias("of_start"))
+                        .agg(F.collect_list(F.struct("first", "last")).alias("open")),
+                        (F.col("id") == F.col("of_id")) & (F.col("start") == F.col("of_start")))
+              .select("id", "start", F.explode(F.transform(positions, lambda p: F.struct(
+                  p.alias("first"), F.get("strings", p.cast("int")).alias("string")))).alias("s"))
+              .select("id", "start", "s.first", F.bitwise_not("s.string").alias("string")))
+    common = singly.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.bitwise_not("string").alias("again"))
+    equal = singly.join(common, F.bitwise_not("string") == F.col("again"), "left_semi")
+    counted = (alike.union(equal.select("id", "start", "first", F.col("first").alias("last")))
+               .groupBy("id", "start").agg(F.min("first").alias("first"), F.max("last").alias("last"))
                .select("id", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + LENGTH).alias("end")))
     return whole.union(few).union(counted)
 
@@ -225,10 +248,22 @@ def anchor_place(part: bytes) -> int:
     return int(np.argmin(Hashes(data).of(runs, runs + ANCHOR) >> _PLACE_BITS))
 
 
-def string_hashes(part: bytes) -> np.ndarray:
-    """A hash of every string of ``LENGTH`` bytes in a stretch."""
-    starts = np.arange(len(part) - LENGTH + 1)
-    return Hashes(np.frombuffer(part, np.uint8)).of(starts, starts + LENGTH).view(np.int64)
+def string_hashes(part: bytes, place: int) -> tuple[np.ndarray, list[dict]]:
+    """A hash of every string in a stretch, and its runs of strings.
+
+    ``all`` hashes the bytes of the strings together.  ``common`` hashes those
+    that every string at such a distance from the anchor contains, so it is the
+    same for a run that the stretch cuts short.
+    """
+    hashes, starts = Hashes(np.frombuffer(part, np.uint8)), np.arange(len(part) - LENGTH + 1)
+    number = (place - starts) // RUN
+    edges = np.flatnonzero(np.diff(number)) + 1
+    first, last = np.concatenate(([0], edges)), np.concatenate((edges, [len(starts)])) - 1
+    full = place - number[first] * RUN  # where the last string of a whole run starts
+    found = {"first": first, "last": last, "all": hashes.of(first, last + LENGTH).view(np.int64),
+             "common": hashes.of(full, full - RUN + 1 + LENGTH).view(np.int64)}
+    return hashes.of(starts, starts + LENGTH).view(np.int64), [
+        dict(zip(found, map(int, row))) for row in zip(*found.values())]
 
 
 def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:

@@ -69,7 +69,7 @@ def test_stretches_cover_every_string_once_whatever_the_block(monkeypatch):
     assert anchors[0] == anchors[1]
 
 
-@pytest.mark.parametrize("group", [256, 4])
+@pytest.mark.parametrize("group", [256, 4, 1])
 def test_removed_bytes_match_looking_up_every_string(spark, monkeypatch, group):
     monkeypatch.setattr(repeats, "GROUP", group)
     rows = made_up_texts()
