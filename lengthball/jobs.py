@@ -10,6 +10,7 @@ session's shared checkpoint folder (``spark.checkpoint.dir``) unless a
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -374,10 +375,13 @@ def load_venue_details(spark: SparkSession, folder: str, tables: str | None = No
 
 
 def upsert_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Merge the feed file, as one batch, into the clean latest-version table."""
+    """Merge the feed as it stands into the clean latest-version table.
+
+    Merging rows again changes nothing, so every call merges the whole feed and
+    rows that arrived since the last one are never missed.
+    """
     store = _store(spark, state or _state_root(spark, "clean_deliveries", folder), folder)
-    deliveries = load_inputs(spark, folder).deliveries
-    clean.upsert_batch(store, deliveries, f"file:{folder.rstrip('/')}/deliveries.parquet")
+    store.merge(load_inputs(spark, folder).deliveries, "feed", clean.merge_latest, again=True)
     return store.read(spark)
 
 
@@ -391,37 +395,16 @@ def rank_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
     return r.master_summary.orderBy(F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 
 
-def arrival_batches(deliveries: DataFrame) -> list:
-    """The feed split by the year each record was received, oldest first.
-
-    The year list is one value per distinct year, so it is tiny at any size.
-    Each batch is a range on ``received_at``, which the Parquet scan can use to
-    skip row groups outside the year.
-    """
-    years = sorted(r[0] for r in deliveries.select(F.year("received_at").alias("y")).distinct().collect())
-
-    def start(y: int):
-        return F.make_timestamp(F.lit(y), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-
-    return [(f"received-{y}", deliveries.filter((F.col("received_at") >= start(y)) &
-                                                 (F.col("received_at") < start(y + 1))))
-            for y in years]
-
-
 def incremental_ratings_refresh(spark: SparkSession, folder: str, state: str | None = None,
                                 tables: str | None = None) -> DataFrame:
-    """Apply the feed batch by batch (by arrival year) to the incremental rating
-    state and republish the rating tables after each applied batch; batches
-    already applied are skipped.  Returns the master summary."""
+    """Apply the feed rows that the incremental rating state doesn't hold yet, as
+    one batch, republish the rating tables and return the master summary."""
     i = load_inputs(spark, folder)
     st = RatingsState.at(spark, state or _state_root(spark, "ratings_state", folder), _buckets(spark, folder))
-    store = _tables(spark, tables)
-    out = None
-    for batch_id, batch in arrival_batches(i.deliveries):
-        out = st.publish(i.batters, store) if st.apply(batch, batch_id, i.venues, i.batters) else None
-    if out is None:
-        # The last batch was applied by an earlier run, which may have stopped before publishing.
-        out = st.publish(i.batters, store)
+    batch = materialize(st.arrived(i.deliveries), "arrived")
+    if not batch.isEmpty() or st.store("raw").read(spark) is None:
+        st.apply(batch, f"rows-{uuid.uuid4().hex}", i.venues, i.batters)
+    out = st.publish(i.batters, _tables(spark, tables))
     return out.orderBy(F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 
 

@@ -5,11 +5,10 @@ rows as received, and per-match parts derived from them (enriched rows, over
 facts, first-innings economy, valued dismissals).  A batch recomputes the
 parts of the matches it touches only, from their stored rows plus the new
 ones; the league-wide tables (phase impact, rankings, z-scores) are then
-rebuilt from the parts, which are a small fraction of the feed.  Every store
-records the batch ids it has applied, so reprocessing a batch changes
-nothing and a refresh stopped midway resumes where it stopped.  Derived
-stores commit before the raw store, so a restart always recomputes a part
-from the same raw rows.
+rebuilt from the parts, which are a small fraction of the feed.  The raw store
+records the batches applied, so reprocessing one changes nothing, and commits
+last.  Parts that a stopped refresh left behind belong to a batch the raw store
+doesn't know; the next batch, whichever it is, computes them anew.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.operators.lookup import with_surface
@@ -31,6 +31,9 @@ from lengthball.sources.tables import TableStore
 
 RAW = DELIVERIES.fieldNames()
 
+# Stores of what is derived from each match's rows.
+PARTS = ("enriched", "facts", "first_innings", "wicket_values")
+
 # The nine rating tables published after every refresh.
 PUBLISHED = ("first_innings_economy", "second_innings_economy", "phase_impact", "wicket_values",
              "wicket_summary", "overall_impact", "zscore_ranking", "master_summary", "pitch_phase_impact")
@@ -71,7 +74,9 @@ class RatingsState:
         if raw.applied(spark, batch_id):
             return False
         batch = batch.select(*RAW)
-        touched = raw.touched(batch)
+        known = raw.manifest(spark)["batches"]
+        left = {b for name in PARTS for b in self.store(name).unsettled(spark, known)}
+        touched = sorted({*raw.touched(batch), *left})
         old = raw.read(spark, set(touched), DELIVERIES)
         rows = batch if old is None else old.select(*RAW).unionByName(batch)
         staging = f"{self.root.rstrip('/')}/_staging/{hashlib.sha1(str(batch_id).encode()).hexdigest()}"
@@ -87,17 +92,34 @@ class RatingsState:
         # The derived stores are independent, so their merges run as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=len(derived)) as pool:
             list(pool.map(lambda item: self.store(item[0]).merge(
-                batch, batch_id, lambda o, b, t: item[1](staged), touched), derived.items()))
+                batch, batch_id, lambda o, b, t: item[1](staged), touched, again=True), derived.items()))
         # The raw store commits last, so a restart stages the same rows again.
         raw.merge(batch, batch_id, lambda o, b, t: staged, touched)
         fs, path = hadoop_path(spark, staging)
         fs.delete(path, True)
         return True
 
+    def arrived(self, deliveries: DataFrame) -> DataFrame:
+        """The rows of ``deliveries`` that the state doesn't hold yet, each as often as it is missing.
+
+        Matches are compared by row count and a sum of row hashes first, so only
+        the rows of matches that differ are shuffled.
+        """
+        feed = deliveries.select(*RAW)
+        held = self.store("raw").read(deliveries.sparkSession, schema=DELIVERIES).select(*RAW)
+        rows = lambda d, name: d.groupBy(F.col("match_id").alias(name)).agg(
+            F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(*RAW).cast("decimal(38,0)"))).alias(f"{name}_rows"))
+        new, old = rows(feed, "new"), rows(held, "old")
+        changed = (new.join(old, F.col("new").eqNullSafe(F.col("old")), "left")
+                   .where(~F.col("new_rows").eqNullSafe(F.col("old_rows"))).select("new"))
+        of_changed = lambda d: d.join(changed, F.col("match_id").eqNullSafe(F.col("new")), "left_semi")
+        return of_changed(feed).exceptAll(of_changed(held))
+
     def ratings(self, batters: DataFrame, spark, rules: Rules = DEFAULT_RULES) -> Ratings:
         return Ratings.from_parts(self.store("facts").read(spark), self.store("first_innings").read(spark),
                                   self.store("wicket_values").read(spark), batters, rules)
 
     def publish(self, batters: DataFrame, tables: TableStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        tables.publish(self.store("enriched").read(batters.sparkSession), "enriched_deliveries")
         r = self.ratings(batters, batters.sparkSession, rules)
         return r.publish(tables, PUBLISHED)["master_summary"]

@@ -19,6 +19,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET = "_bucket"
 
@@ -109,18 +110,21 @@ class BucketedStore:
         return [f"{self.root.rstrip('/')}/gen={g}/{BUCKET}={b}" for b, g in sorted(chosen, key=lambda x: int(x[0]))]
 
     def read(self, spark: SparkSession, buckets=None, schema=None) -> DataFrame | None:
-        """The committed rows, optionally of some buckets only; None if there are none."""
+        """The committed rows, optionally of some buckets only; None for a store
+        that nothing was ever merged into, unless ``schema`` is given."""
         m = self.manifest(spark)
         paths = self._paths(m, buckets)
-        if not paths:
-            return None
-        from pyspark.sql.types import StructType
-        reader = spark.read
         if m.get("schema"):
-            reader = reader.schema(StructType.fromJson(json.loads(m["schema"])))
-        elif schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+            schema = StructType.fromJson(json.loads(m["schema"]))
+        if not paths:
+            return None if schema is None else spark.createDataFrame([], schema)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
+
+    def unsettled(self, spark: SparkSession, settled: list) -> list:
+        """Buckets last written by a batch that isn't among ``settled``."""
+        m = self.manifest(spark)
+        wrote = m.get("wrote", {})
+        return sorted(int(b) for b, g in m["buckets"].items() if wrote.get(str(g)) not in {None, *settled})
 
     def touched(self, batch: DataFrame) -> list:
         """The bucket numbers ``batch`` falls in: at most ``buckets`` small integers."""
@@ -129,14 +133,14 @@ class BucketedStore:
 
     def merge(self, batch: DataFrame, batch_id: str,
               combine: Callable[[DataFrame | None, DataFrame, set], DataFrame],
-              touched: list | None = None) -> bool:
-        """Apply ``batch`` once: ``combine(old rows of the touched buckets, batch,
+              touched: list | None = None, again: bool = False) -> bool:
+        """Apply ``batch`` once (or ``again``, for a ``combine`` that repeats safely): ``combine(old rows of the touched buckets, batch,
         touched bucket numbers)`` gives the touched buckets' new rows.  Returns
         False if the batch was already applied.  ``touched`` may be passed when
         the caller already knows it for a store with the same key and buckets."""
         spark = batch.sparkSession
         m = self.manifest(spark)
-        if str(batch_id) in m["batches"]:
+        if str(batch_id) in m["batches"] and not again:
             return False
         if m.get("bucket_count", self.buckets) != self.buckets:
             raise ValueError(f"{self.root} holds {m['bucket_count']} buckets, not {self.buckets}; "
@@ -144,11 +148,10 @@ class BucketedStore:
         if touched is None:
             touched = self.touched(batch)
         old = self.read(spark, set(touched)) if touched else None
-        new_rows = combine(old, batch, set(touched)) if touched else None
+        new_rows = combine(old, batch, set(touched))
         g = m["generation"] + 1
         buckets = dict(m["buckets"])
-        schema = m.get("schema")
-        if new_rows is not None:
+        if touched:
             out = new_rows.withColumn(BUCKET, bucket_of(self.key, self.buckets))
             (out.write.mode("overwrite").partitionBy(BUCKET)
              .parquet(f"{self.root.rstrip('/')}/gen={g}"))
@@ -158,9 +161,9 @@ class BucketedStore:
                     buckets[str(b)] = g
                 else:
                     buckets.pop(str(b), None)
-            schema = new_rows.schema.json()
         self._commit(spark, {"generation": g, "buckets": buckets, "bucket_count": self.buckets,
-                             "batches": [*m["batches"], str(batch_id)], "schema": schema})
+                             "batches": list(dict.fromkeys([*m["batches"], str(batch_id)])),
+                             "wrote": {**m.get("wrote", {}), str(g): str(batch_id)}, "schema": new_rows.schema.json()})
         return True
 
     def _written_buckets(self, spark: SparkSession, g: int) -> set:

@@ -11,6 +11,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.by_hand import add_worked_out_tables
+
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -50,6 +52,7 @@ def duck(folder: str):
     con.execute("SET TimeZone='UTC'")
     for name in ("deliveries", "batter_averages", "venue_details"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    add_worked_out_tables(con)
     return con
 
 

@@ -154,3 +154,51 @@ def test_stream_jobs_end_equal_to_sql(spark, scratch):
         want = con.execute(sql).fetchdf().to_dict("records")
         got = getattr(jobs, name)(spark, folder, state=os.path.join(scratch, name))
         assert_same_rows(got, want)
+
+
+def _folder_of(spark, scratch, deliveries, source):
+    """A folder of tables with ``deliveries`` as its feed; writing it again replaces the feed."""
+    out = os.path.join(scratch, "growing")
+    deliveries.write.mode("overwrite").parquet(os.path.join(out, "deliveries.parquet"))
+    for name in ("batter_averages", "venue_details"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.mode("overwrite").parquet(os.path.join(out, f"{name}.parquet"))
+    return out
+
+
+def test_rows_that_arrive_later_in_the_same_folder_are_applied(spark, scratch):
+    source = data_dir("sf0.001")
+    d = load_inputs(spark, source).deliveries
+    state, tables = os.path.join(scratch, "state"), os.path.join(scratch, "tables")
+    for part in (d.where("false"), d.where("innings = 1"), d):
+        folder = _folder_of(spark, scratch, part, source)
+        clean_rows = jobs.upsert_deliveries(spark, folder, state=os.path.join(scratch, "upsert"))
+        ranked = jobs.incremental_ratings_refresh(spark, folder, state=state, tables=tables)
+        assert (clean_rows.count() == 0) == part.isEmpty() and (not part.isEmpty() or ranked.count() == 0)
+    assert_same_rows(clean_rows.select(*d.columns), _rows(clean.upsert(d).select(*d.columns)))
+    full = os.path.join(scratch, "full")
+    assert_same_rows(ranked, _rows(jobs.build_bowler_ratings(spark, source, tables=full)))
+    for name in ("enriched_deliveries", "wicket_values", "first_innings_economy"):
+        assert_same_rows(TableStore(tables).read(spark, name), _rows(TableStore(full).read(spark, name)))
+
+
+def test_a_refresh_stopped_between_stores_loses_nothing(spark, scratch, monkeypatch):
+    source = data_dir("sf0.001")
+    i = load_inputs(spark, source)
+    tables, state = TableStore(os.path.join(scratch, "t")), RatingsState(os.path.join(scratch, "s"), buckets=4)
+    a, b = i.deliveries.where("innings = 1"), i.deliveries.where("innings <> 1")
+    merge = BucketedStore.merge
+
+    def stopped(self, *args, **named):
+        if self.root.endswith("/raw"):
+            raise RuntimeError("stopped")
+        return merge(self, *args, **named)
+
+    monkeypatch.setattr(BucketedStore, "merge", stopped)
+    try:
+        state.apply(a, "a", i.venues, i.batters)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(BucketedStore, "merge", merge)
+    state.refresh(b, "b", i.batters, i.venues, tables)
+    out = state.refresh(a, "a", i.batters, i.venues, tables)
+    assert_same_rows(out, _rows(jobs.build_bowler_ratings(spark, source, tables=os.path.join(scratch, "full"))))
