@@ -152,7 +152,7 @@ FROM st GROUP BY a, b
 CHASE_PRESSURE_SWING_SQL = f"""
 WITH deliveries AS ({UPSERT_DELIVERIES_SQL}), {ENRICHED_CTE},
 sw AS (SELECT a.match_id, a.over_num, CAST(b.required_rr - a.required_rr AS DECIMAL(9,2)) AS swing
-       FROM rate a LEFT JOIN rate b ON b.match_id = a.match_id AND b.over_num = a.over_num + 1),
+       FROM chase_rates a LEFT JOIN chase_rates b ON b.match_id = a.match_id AND b.over_num = a.over_num + 1),
 bo AS (SELECT DISTINCT match_id, over_num, bowler FROM d0 WHERE innings = 2)
 SELECT bo.bowler, count(DISTINCT bo.match_id) AS matches, count(*) AS overs,
        count(sw.swing) AS overs_with_swing, CAST(sum(sw.swing) AS DECIMAL(18,2)) AS total_swing,
