@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, NOT_OUT_KIND, Rules
 from lengthball.functions.cricket import is_credited, over_num, phase, team_runs
+from lengthball.functions.exact import cap_above
+from lengthball.operators.dedupe import latest_version
 from lengthball.operators.lookup import with_surface
 from lengthball.operators.windows import running_sum_exclusive
+from lengthball.plans.clean import DELIVERY_KEY
+from lengthball.sources.tables import materialize
 
 
 def _split(test_fraction: float) -> F.Column:
@@ -39,14 +43,15 @@ def _encoders(categorical: list, numeric: list) -> list:
 
 def over_table(deliveries: DataFrame, venues: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per (match, innings 1 or 2, over): runs, wickets lost before it and surface."""
-    d = with_surface(deliveries.filter(F.col("innings").isin(1, 2)), venues)
+    latest = latest_version(deliveries.filter(F.col("innings").isin(1, 2)), DELIVERY_KEY)
+    d = with_surface(latest, venues)
     fell = F.col("wicket_type").isNotNull() & (F.col("wicket_type") != F.lit(NOT_OUT_KIND))
     per_over = d.groupBy("match_id", "innings", over_num().alias("over_num")).agg(
         F.sum(team_runs()).cast("double").alias("runs"),
         F.count_if(fell).alias("_w"),
         F.min("pitch_surface_type").alias("pitch_surface_type"))
     before = running_sum_exclusive(F.col("_w"), ["match_id", "innings"], "over_num")
-    return (per_over.withColumn("wickets_before", F.least(before, F.lit(10)).cast("int"))
+    return (per_over.withColumn("wickets_before", before.cast("int"))
             .withColumn("pitch_surface_type", F.coalesce("pitch_surface_type", F.lit("unknown")))
             .withColumn("phase", F.coalesce(phase(F.col("over_num"), rules), F.lit("other")))
             .drop("_w"))
@@ -63,6 +68,7 @@ def expected_over_runs(deliveries: DataFrame, venues: DataFrame, rules: Rules =
         .withColumn("over_key", F.col("over_num").cast("string")) \
         .withColumn("innings_key", F.col("innings").cast("string")) \
         .withColumn("wickets_key", F.col("wickets_before").cast("string"))
+    overs = materialize(overs, "over-features")
     stages = _encoders(["innings_key", "over_key", "wickets_key", "pitch_surface_type"], [])
     glm = GeneralizedLinearRegression(family="poisson", link="log", labelCol="runs", featuresCol="features",
                                       predictionCol="expected_runs", maxIter=50, regParam=1e-4)
@@ -76,14 +82,16 @@ def delivery_features(deliveries: DataFrame, venues: DataFrame, rules: Rules = D
     """Per delivery of innings 1 and 2: phase, wickets down and runs so far before
     the ball, required rate in chases, surface and the credited-wicket label.
 
-    "Before the ball" counts every row with a smaller ball_seq in the innings.
-    The running totals are taken over the feed reduced to one row per ball (so
-    copies collapse map-side) and joined back on that key.
+    "Before the ball" counts the latest version of every ball with a smaller
+    ball_seq in the innings.  The running totals are joined back to all received
+    rows.  A chase without a stated target has no required rate: it reads 0, and
+    ``no_target`` is 1.
     """
     d = with_surface(deliveries.filter(F.col("innings").isin(1, 2)), venues)
     fell = (F.col("wicket_type").isNotNull() & (F.col("wicket_type") != F.lit(NOT_OUT_KIND))).cast("int")
     ball = ["match_id", "innings", "ball_seq"]
-    per_ball = d.groupBy(*ball).agg(F.sum(team_runs()).alias("_runs"), F.sum(fell).alias("_fell"))
+    per_ball = latest_version(d, DELIVERY_KEY).select(
+        *ball, team_runs().alias("_runs"), F.coalesce(fell, F.lit(0)).alias("_fell"))
     w = Window.partitionBy("match_id", "innings").orderBy("ball_seq") \
         .rangeBetween(Window.unboundedPreceding, -1)
     before = per_ball.select(*ball, F.coalesce(F.sum("_runs").over(w), F.lit(0)).alias("_runs_before"),
@@ -93,7 +101,8 @@ def delivery_features(deliveries: DataFrame, venues: DataFrame, rules: Rules = D
     runs_before = F.col("_runs_before")
     balls_left = F.greatest(F.lit(rules.total_overs * rules.balls_per_over) - num * rules.balls_per_over, F.lit(1))
     need = F.col("final_or_needed_score") - runs_before
-    rate = F.when(F.col("innings") == 2, F.least(need * rules.balls_per_over / balls_left, F.lit(rules.rate_cap)))
+    rate = F.when(F.col("innings") == 2, cap_above(need * rules.balls_per_over / balls_left, rules.rate_cap))
+    no_target = (F.col("innings") == 2) & F.col("final_or_needed_score").isNull()
     return d.select(
         "match_id", "innings", "ball_seq", "received_at", "bowler",
         F.coalesce(phase(num, rules), F.lit("other")).alias("phase"),
@@ -101,6 +110,7 @@ def delivery_features(deliveries: DataFrame, venues: DataFrame, rules: Rules = D
         F.col("_fell_before").cast("double").alias("wickets_down"),
         runs_before.cast("double").alias("runs_so_far"),
         F.coalesce(rate, F.lit(0.0)).cast("double").alias("required_rate"),
+        no_target.cast("double").alias("no_target"),
         F.coalesce("pitch_surface_type", F.lit("unknown")).alias("pitch_surface_type"),
         F.coalesce(is_credited(rules=rules), F.lit(False)).cast("double").alias("label"))
 
@@ -109,8 +119,8 @@ def wicket_probability(deliveries: DataFrame, venues: DataFrame, rules: Rules =
                        test_fraction: float = 0.2) -> DataFrame:
     """Logistic regression of a credited wicket on phase, innings, match state and surface;
     every delivery of innings 1 and 2 is scored."""
-    feats = delivery_features(deliveries, venues, rules).withColumn("split", _split(test_fraction))
-    stages = _encoders(["phase", "innings_key", "pitch_surface_type"], ["wickets_down", "runs_so_far", "required_rate"])
+    feats = materialize(delivery_features(deliveries, venues, rules).withColumn("split", _split(test_fraction)), "delivery-features")
+    stages = _encoders(["phase", "innings_key", "pitch_surface_type"], ["wickets_down", "runs_so_far", "required_rate", "no_target"])
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=1e-3)
     model = Pipeline(stages=[*stages, lr]).fit(feats.filter(F.col("split") == "train"))
     scored = model.transform(feats)
