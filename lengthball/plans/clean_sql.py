@@ -33,3 +33,6 @@ SELECT d.*, list_sort(list_filter([
     CASE WHEN final_or_needed_score IS NULL THEN 'missing_score' END], lambda x: x IS NOT NULL)) AS reasons
 FROM deliveries d
 """
+
+# Here the worked-out tables are those over the latest versions.
+RANK_CLEAN_FEED_SQL = RANK_CLEAN_FEED_SQL.replace("chase_rates", "latest_chase_rates").replace("wicket_totals", "latest_wicket_totals")

@@ -160,3 +160,6 @@ SELECT bo.bowler, count(DISTINCT bo.match_id) AS matches, count(*) AS overs,
 FROM bo JOIN sw ON sw.match_id = bo.match_id AND sw.over_num = bo.over_num
 GROUP BY bo.bowler
 """
+
+# Here the worked-out tables are those over the latest versions.
+CHASE_PRESSURE_SWING_SQL = CHASE_PRESSURE_SWING_SQL.replace("chase_rates", "latest_chase_rates").replace("wicket_totals", "latest_wicket_totals")

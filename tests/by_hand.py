@@ -67,7 +67,7 @@ def add_worked_out_tables(con) -> None:
     """Creates ``chase_rates``, ``wicket_totals`` and ``wicket_totals_by_season`` beside the given views."""
     import pyarrow as pa
     balls = con.execute('SELECT match_id, season, innings, "over", bowler, runs_of_bat, extras, final_or_needed_score, '
-                        "wicket_type, player_dismissed FROM deliveries").to_arrow_table().to_pylist()
+                        "wicket_type, player_dismissed, ball_seq, received_at FROM deliveries ORDER BY received_at").to_arrow_table().to_pylist()
     averages = con.execute("SELECT Player, Average FROM batter_averages").fetchall()
     money = pa.decimal128(9, 2)
     rates = list(zip(*chase_rates(balls))) or [[]] * 4
@@ -75,6 +75,11 @@ def add_worked_out_tables(con) -> None:
                                        "runs_needed": pa.array(rates[2], pa.int64()), "required_rr": pa.array(rates[3], money)})}
     tables["wicket_totals"] = pa.Table.from_pylist(wicket_totals(balls, averages))
     tables["wicket_totals_by_season"] = pa.Table.from_pylist(wicket_totals(balls, averages, "season"))
+    latest = list({(b["match_id"], b["innings"], b["ball_seq"]): b for b in balls}.values())
+    rates = list(zip(*chase_rates(latest))) or [[]] * 4
+    tables["latest_chase_rates"] = pa.table([pa.array(c, f.type) for c, f in zip(rates, tables["chase_rates"].schema)],
+                                            names=tables["chase_rates"].column_names)
+    tables["latest_wicket_totals"] = pa.Table.from_pylist(wicket_totals(latest, averages))
     for name, table in tables.items():
         for k, field in enumerate(table.schema):
             if pa.types.is_decimal(field.type):
