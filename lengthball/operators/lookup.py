@@ -1,9 +1,8 @@
 """Joins against lookup tables.
 
-A lookup is broadcast only after its row count has been measured and found
-under a bound; beyond the bound the join stays a shuffle join, which Spark's
-adaptive execution may still turn into a broadcast from measured sizes, or
-split where one key is hot.
+No join here carries a broadcast hint.  Adaptive execution knows the lookup's size
+in bytes once it is read: it ships a small one whole to every task, and shuffles a
+large one, splitting partitions where one key is hot.
 """
 
 from __future__ import annotations
@@ -11,19 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def left_lookup(df: DataFrame, lookup: DataFrame, on, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left join keeping every row of ``df``; the lookup is broadcast when small."""
-    return df.join(bounded_broadcast(lookup, max_rows), on, "left")
+def left_lookup(df: DataFrame, lookup: DataFrame, on) -> DataFrame:
+    """Left join keeping every row of ``df``."""
+    return df.join(lookup, on, "left")
 
 
 def venue_surfaces(venues: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -15,12 +15,3 @@ def running_sum_exclusive(value: Column, partition: list, order: str) -> Column:
     w = (Window.partitionBy(*partition).orderBy(order)
          .rangeBetween(Window.unboundedPreceding, -1))
     return F.coalesce(F.sum(value).over(w), F.lit(0))
-
-
-def partition_total(value: Column, partition: list) -> Column:
-    """The group's total of ``value`` repeated on each row of the group."""
-    return F.sum(value).over(Window.partitionBy(*partition))
-
-
-def add_running_sum_exclusive(df: DataFrame, partition: list, order: str, value: str, out: str) -> DataFrame:
-    return df.withColumn(out, running_sum_exclusive(F.col(value), partition, order))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.functions.cricket import conceded, phase
 from lengthball.functions.exact import cents, exact_r2
-from lengthball.plans.enrich import innings_rr
 
 PHASE_IMPACT_COLUMNS = ("bowler", "innings", "phase", "matches", "overs_bowled", "baseline",
                         "bowler_economy", "impact")
@@ -153,7 +152,3 @@ def overall_impact(phase_rows: DataFrame, rules: Rules = DEFAULT_RULES, by: tupl
     out = g.select(*by, "bowler", "total_matches", "total_overs",
                    exact_r2(F.col("_w"), F.col("total_overs") * 100).alias("weighted_overall_impact"))
     return out.filter(F.col("total_overs") >= limit) if limit is not None else out
-
-
-def innings_rr_column(rules: Rules = DEFAULT_RULES):
-    return innings_rr(rules)

@@ -19,7 +19,7 @@ from lengthball.functions.exact import cents, exact_r2
 from lengthball.operators.dedupe import latest_version
 from lengthball.plans.clean import DELIVERY_KEY
 from lengthball.plans.enrich import chase_state, over_facts
-from lengthball.sources.tables import has_checkpoint_dir, materialize
+from lengthball.sources.tables import materialize
 
 INNINGS_BOWLER = ("match_id", "innings", "bowler")
 
@@ -202,10 +202,9 @@ def venue_adjusted_impact(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -
              .agg(F.sum(team_runs()).alias("team_runs"), F.sum(conceded()).alias("conceded"))
              .withColumn("phase", ph)
              .filter(F.col("phase").isNotNull()))
-    if has_checkpoint_dir(overs.sparkSession):
-        # The over rows feed both the baselines and the bowler rows; stored once,
-        # the feed is scanned and de-duplicated once instead of twice.
-        overs = materialize(overs, "venue_overs")
+    # The over rows feed both the baselines and the bowler rows; stored once,
+    # the feed is scanned and de-duplicated once instead of twice.
+    overs = materialize(overs, "venue_overs")
     keys = ["venue", "innings", "phase"]
     # Baselines hold one row per venue, innings and phase; adaptive execution
     # broadcasts them once their measured size is under its threshold.
@@ -237,8 +236,9 @@ def chase_pressure_swing(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) ->
     """
     d = latest(deliveries, "bowler", "over", "runs_of_bat", "extras", "wides", "noballs", "byes",
                "legbyes", "wicket_type", "final_or_needed_score", "match_no")
-    facts = over_facts(d.filter(F.col("innings") == 2).withColumn("pitch_surface_type",
-                                                                    F.lit(None).cast("string")), rules)
+    chases = d.filter(F.col("innings") == 2).withColumn("pitch_surface_type", F.lit(None).cast("string"))
+    # Stored once: the rates and the bowlers' overs are both read from these rows.
+    facts = materialize(over_facts(chases, rules), "chase-facts")
     state = chase_state(facts, rules)
     # One window per chase over its per-over state rows: at most a few dozen rows.
     w = Window.partitionBy("match_id").orderBy("over_num")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.functions.cricket import is_credited
-from lengthball.operators.lookup import bounded_broadcast, venue_surfaces
+from lengthball.operators.lookup import venue_surfaces
 
 
 def best_overall(ranking: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def unmatched_batters(deliveries: DataFrame, batters: DataFrame, rules: Rules =
     names = (deliveries.filter(is_credited(rules=rules) & F.col("player_dismissed").isNotNull())
              .select("player_dismissed").distinct())
     listed = batters.select(F.col("Player").alias("player_dismissed")).distinct()
-    return (names.join(bounded_broadcast(listed), "player_dismissed", "left_anti")
+    return (names.join(listed, "player_dismissed", "left_anti")
             .orderBy("player_dismissed"))
 
 
@@ -52,7 +52,7 @@ def venue_pitch_mapping(deliveries: DataFrame, venues: DataFrame) -> DataFrame:
     """Every venue string of the feed with the surface it maps to (NULL if unlisted)."""
     seen = deliveries.select("venue").distinct()
     surfaces = venue_surfaces(venues).select("venue", "pitch_surface_type")
-    return (seen.join(bounded_broadcast(surfaces), "venue", "left")
+    return (seen.join(surfaces, "venue", "left")
             .select("venue", "pitch_surface_type")
             .orderBy(F.col("pitch_surface_type").asc_nulls_first(), F.col("venue").asc()))
 

@@ -20,15 +20,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_table(spark: SparkSession, path: str, schema, required: tuple = ()) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, schema, required: tuple = (), multi_line: bool = True) -> DataFrame:
     """A CSV file with a header row, bound to ``schema`` by column name.
 
     Every field is read as text first (so a quoted comma stays inside its
     field and nothing is inferred), missing-value tokens become NULL, and each
     column is then cast to its declared type.  Other text is kept exactly.
+    With ``multi_line``, fields may hold line breaks, and each file is one task;
+    without it, Spark splits large files over many tasks.
     """
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("multiLine", True).option("inferSchema", False).csv(path))
+           .option("multiLine", multi_line).option("inferSchema", False).csv(path))
     cleaned = raw.select([
         F.when(F.col(f"`{c}`").isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
         for c in raw.columns
@@ -39,7 +41,7 @@ def read_csv_table(spark: SparkSession, path: str, schema, required: tuple = ())
 def read_deliveries(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The ball-by-ball feed, bound by name and cast to the declared schema."""
     if fmt == "csv":
-        return read_csv_table(spark, path, DELIVERIES, RATING_COLUMNS)
+        return read_csv_table(spark, path, DELIVERIES, RATING_COLUMNS, multi_line=False)
     return conform(spark.read.parquet(path), DELIVERIES, RATING_COLUMNS)
 
 

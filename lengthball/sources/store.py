@@ -34,16 +34,15 @@ def hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def buckets_for(spark: SparkSession, path: str, target_bytes: int = 1 << 30,
-                least: int = 64, most: int = 16384) -> int:
+def buckets_for(spark: SparkSession, path: str, target_bytes: int = 8 << 30,
+                least: int = 64) -> int:
     """A bucket count for a store fed from ``path``: the smallest power of two
-    from ``least`` that keeps about ``target_bytes`` of input per bucket, at
-    most ``most``.  More buckets mean a batch of a few matches rewrites a
+    from ``least`` that keeps about ``target_bytes`` of input per bucket.  More buckets mean a batch of a few matches rewrites a
     smaller share of the store.  Reads only file-system metadata."""
     fs, p = hadoop_path(spark, path)
     size = fs.getContentSummary(p).getLength() if fs.exists(p) else 0
     n = least
-    while n < most and n * target_bytes < size:
+    while n * target_bytes < size:
         n *= 2
     return n
 
@@ -96,9 +95,7 @@ class BucketedStore:
             out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(final):
-            fs.delete(final, False)
-        if not fs.rename(tmp, final):
+        if fs.exists(final) or not fs.rename(tmp, final):
             raise RuntimeError(f"could not commit manifest generation {g} under {self.root}")
 
     def applied(self, spark: SparkSession, batch_id: str) -> bool:
@@ -153,7 +150,8 @@ class BucketedStore:
         buckets = dict(m["buckets"])
         if touched:
             out = new_rows.withColumn(BUCKET, bucket_of(self.key, self.buckets))
-            (out.write.mode("overwrite").partitionBy(BUCKET)
+            # Rebalancing gathers each bucket's rows, then cuts large buckets and joins small ones by size.
+            (out.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET)
              .parquet(f"{self.root.rstrip('/')}/gen={g}"))
             written = self._written_buckets(spark, g)
             for b in touched:

@@ -26,13 +26,13 @@ from lengthball.sources.store import BucketedStore
 from lengthball.sources.tables import TableStore
 
 
-def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str, max_bytes: int = 64 << 30) -> DataFrame:
     """The feed as a stream of Parquet files, bound to the declared schema.
 
     ``path`` is a folder of feed files or one file; for a file, its folder is
-    watched for that file name.
+    watched for that file name.  A micro-batch takes files up to ``max_bytes``, one at least.
     """
-    reader = spark.readStream.schema(DELIVERIES).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(DELIVERIES).option("maxBytesPerTrigger", max_bytes)
     if path.rstrip("/").endswith(".parquet") and not _is_dir(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)

@@ -100,7 +100,7 @@ def _feed_folder(spark, scratch, folder):
 def test_stream_scorecard_matches_batch_scorecard(spark, scratch):
     folder = data_dir("sf0.001")
     files = _feed_folder(spark, scratch, folder)
-    stream = feed.feed_stream(spark, files + "/*/")
+    stream = feed.feed_stream(spark, files + "/*/", max_bytes=1)
     got = feed.stream_scorecard(stream, BucketedStore(os.path.join(scratch, "card")),
                                 os.path.join(scratch, "ck"))
     want = jobs.match_scorecard(spark, folder)
@@ -112,9 +112,9 @@ def test_stream_upsert_survives_restart(spark, scratch):
     files = _feed_folder(spark, scratch, folder)
     store = BucketedStore(os.path.join(scratch, "table"))
     ck = os.path.join(scratch, "ck")
-    feed.stream_upsert(feed.feed_stream(spark, files + "/*/"), store, ck)
+    feed.stream_upsert(feed.feed_stream(spark, files + "/*/", max_bytes=1), store, ck)
     # A second run over the same checkpoint finds nothing new and leaves the table as it was.
-    got = feed.stream_upsert(feed.feed_stream(spark, files + "/*/"), store, ck)
+    got = feed.stream_upsert(feed.feed_stream(spark, files + "/*/", max_bytes=1), store, ck)
     want = jobs.upsert_deliveries(spark, folder, state=os.path.join(scratch, "batch"))
     assert_same_rows(got.select(*want.columns), _rows(want))
 
@@ -132,7 +132,7 @@ def test_store_keeps_its_bucket_count(spark, scratch):
     # A small input gets the least count; the count doubles per target size of input.
     path = os.path.join(data_dir("sf0.001"), "deliveries.parquet")
     assert buckets_for(spark, path) == 64
-    assert buckets_for(spark, path, target_bytes=1, least=2, most=4) == 4
+    assert buckets_for(spark, path, target_bytes=os.path.getsize(path) // 3, least=2) == 4
 
 
 STREAM_CASES = [
