@@ -11,22 +11,24 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lengthball.config import DEFAULT_RULES, Rules
-from lengthball.plans import audits, clean, insights, models, pressure, reports, wickets
+from lengthball.plans import audits, clean, history, insights, models, pressure, reports, wickets
 from lengthball.plans.enrich import chase_over_impact as _chase_over_impact
 from lengthball.plans.enrich import enrich_deliveries as _enrich
 from lengthball.plans.enrich import over_summary as _over_summary
 from lengthball.plans.incremental import PUBLISHED, RatingsState
 from lengthball.plans.ranking import Ratings, parameter_sweep
 from lengthball.sources.readers import (
-    load_inputs, read_batter_averages, read_deliveries, read_venue_details,
+    Inputs, load_inputs, read_batter_averages, read_deliveries, read_table, read_venue_details,
 )
 from lengthball.sources.store import BucketedStore, buckets_for
-from lengthball.sources.tables import TableStore, has_checkpoint_dir, materialize, shared_dir
+from lengthball.sources.tables import Database, TableStore, materialize, passing_stages, shared_dir
 from lengthball.streaming import feed
 
 
@@ -56,18 +58,34 @@ def ratings(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, by:
 
 # Rating job and its tables.
 
+def _publish_ratings(i: Inputs, store: TableStore | Database) -> dict:
+    """Publishes the enriched feed and the rating tables; returns the latter by name."""
+    with passing_stages(i.deliveries.sparkSession):
+        store.publish(_enrich(i.deliveries, i.venues), "enriched_deliveries")
+        return Ratings(i.deliveries, i.batters, i.venues).publish(store, PUBLISHED)
+
+
 def build_bowler_ratings(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """The whole rating job: publish the enriched feed and the nine rating tables,
     and return the published master summary."""
-    i = load_inputs(spark, folder)
-    store = _tables(spark, tables)
-    r = Ratings(i.deliveries, i.batters, i.venues)
-    store.publish(_enrich(i.deliveries, i.venues), "enriched_deliveries")
-    published = r.publish(store, PUBLISHED)
+    published = _publish_ratings(load_inputs(spark, folder), _tables(spark, tables))
     return published["master_summary"].orderBy(
         F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 
 
+def publish_ratings_database(spark: SparkSession, folder: str, database: str = "bowling") -> DataFrame:
+    """Publish the inputs, the enriched feed and the rating tables as tables of one
+    named database; returns each one's name and its rows as read by name."""
+    store = Database(database, f"{shared_dir(spark)}/lengthball/databases/{database}")
+    names = ("deliveries", "batter_averages", "venue_details")
+    for name in names:
+        store.publish(read_table(spark, folder, name), name)
+    _publish_ratings(load_inputs(spark, folder), store)
+    return reduce(DataFrame.unionByName, [
+        spark.table(store.table(name)).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count") for name in (*names, "enriched_deliveries", *PUBLISHED)])
+
+
 def enrich_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     i = load_inputs(spark, folder)
     return _enrich(i.deliveries, i.venues)
@@ -179,6 +197,18 @@ def bowler_season_trend(spark: SparkSession, folder: str) -> DataFrame:
     return insights.bowler_season_trend(ratings(spark, folder, by=("season",)).phase_impact)
 
 
+def ranking_history(spark: SparkSession, folder: str, database: str = "bowling") -> DataFrame:
+    """The ranking after each season, kept as table ``ranking_history`` of ``database``."""
+    store = Database(database, f"{shared_dir(spark)}/lengthball/databases/{database}")
+    with passing_stages(spark):
+        return store.fill(history.ranking_history(ratings(spark, folder, by=("season",))), "ranking_history",
+                          StructType.fromDDL(history.HISTORY_SCHEMA))
+
+
+def ranking_confidence(spark: SparkSession, folder: str, times: int = 200) -> DataFrame:
+    return history.ranking_confidence(ratings(spark, folder), times)
+
+
 # Reports.
 
 def venue_scoring_baselines(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,6 +253,18 @@ def bowler_match_log(spark: SparkSession, folder: str) -> DataFrame:
                                      insights.match_seasons(r.deliveries))
 
 
+def bowler_form_index(spark: SparkSession, folder: str, decay: float = 0.8) -> DataFrame:
+    deliveries = load_inputs(spark, folder).deliveries
+    starts = deliveries.groupBy("match_id").agg(F.min("ball_time").alias("match_start"))
+    return insights.form_index(bowler_match_log(spark, folder), starts, decay)
+
+
+def wicket_value_above_expected(spark: SparkSession, folder: str) -> DataFrame:
+    r = ratings(spark, folder)
+    r.store_once("phase_impact")
+    return insights.wicket_value_above_expected(r.phase_impact, r.wicket_values)
+
+
 def batter_dismissal_profile(spark: SparkSession, folder: str) -> DataFrame:
     return audits.batter_dismissal_profile(load_inputs(spark, folder).deliveries)
 
@@ -319,6 +361,11 @@ def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return audits.player_name_variants(i.deliveries, i.batters)
 
 
+def suggest_batter_matches(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
+    i = load_inputs(spark, folder)
+    return audits.suggest_batter_matches(i.deliveries, i.batters, max_distance)
+
+
 # Sensitivity, clusters, approximate statistics and models.
 
 def ranking_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,10 +373,7 @@ def ranking_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bowler_archetype_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    ranking = ratings(spark, folder).zscore_ranking
-    if has_checkpoint_dir(spark):
-        ranking = materialize(ranking, "ranking")
-    return insights.archetype_clusters(ranking)
+    return insights.archetype_clusters(materialize(ratings(spark, folder).zscore_ranking, "ranking"))
 
 
 def approx_economy_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,10 +445,11 @@ def incremental_ratings_refresh(spark: SparkSession, folder: str, state: str | N
     one batch, republish the rating tables and return the master summary."""
     i = load_inputs(spark, folder)
     st = RatingsState.at(spark, state or _state_root(spark, "ratings_state", folder), _buckets(spark, folder))
-    batch = materialize(st.arrived(i.deliveries), "arrived")
-    if not batch.isEmpty() or st.store("raw").read(spark) is None:
-        st.apply(batch, f"rows-{uuid.uuid4().hex}", i.venues, i.batters)
-    out = st.publish(i.batters, _tables(spark, tables))
+    with passing_stages(spark):
+        batch = materialize(st.arrived(i.deliveries), "arrived")
+        if not batch.isEmpty() or st.store("raw").read(spark) is None:
+            st.apply(batch, f"rows-{uuid.uuid4().hex}", i.venues, i.batters)
+        out = st.publish(i.batters, _tables(spark, tables))
     return out.orderBy(F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 
 

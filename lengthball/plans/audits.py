@@ -16,10 +16,12 @@ from lengthball.functions.cricket import (
 )
 from lengthball.functions.exact import exact_r2
 from lengthball.functions.names import fold_name
-from lengthball.operators.lookup import bounded_broadcast, venue_surfaces, with_surface
+from lengthball.operators.lookup import with_surface
 from lengthball.plans.reports import unmatched_batters
 
 DELIVERY_KEY = ("match_id", "innings", "ball_seq")
+# The feed never sends two different records of a delivery at one instant, so rows equal here are equal throughout.
+RECORD_KEY = (*DELIVERY_KEY, "received_at")
 
 
 def unmapped_venues(deliveries: DataFrame, venues: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def unmapped_venues(deliveries: DataFrame, venues: DataFrame) -> DataFrame:
     per_venue = deliveries.groupBy("venue").agg(
         F.count(F.lit(1)).alias("deliveries"), F.countDistinct("match_id").alias("matches"))
     names = venues.select(F.col("venue_name").alias("venue")).distinct()
-    return per_venue.join(bounded_broadcast(names), "venue", "left_anti").select("venue", "deliveries", "matches")
+    return per_venue.join(names, "venue", "left_anti").select("venue", "deliveries", "matches")
 
 
 def duplicate_venue_entries(venues: DataFrame) -> DataFrame:
@@ -49,9 +51,8 @@ def duplicate_batter_entries(batters: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Groups of feed rows equal in every column (NULL equal to NULL), with their copy count."""
-    g = deliveries.groupBy(*deliveries.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return g.filter(F.col("copies") > 1).select("match_id", "innings", "ball_seq", "received_at", "copies")
+    """Feed records received more than once, with their copy count."""
+    return deliveries.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
 def late_deliveries(deliveries: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
@@ -225,26 +226,24 @@ def team_bowling_impact(deliveries: DataFrame, chase: DataFrame, rules: Rules =
 
 
 def derived_batter_averages(deliveries: DataFrame) -> DataFrame:
-    """Each batter's average from the feed: runs off the bat per dismissal."""
-    as_striker = deliveries.select(
-        F.col("striker").alias("batter"), F.col("runs_of_bat").alias("_r"),
-        F.when(F.coalesce(F.col("wides"), F.lit(0)) == 0, 1).otherwise(0).alias("_b"),
-        F.lit(0).alias("_d"), "match_id", "innings", F.lit(True).alias("_bat"))
-    as_non = deliveries.select(
-        F.col("non_striker").alias("batter"), F.lit(None).cast("int").alias("_r"), F.lit(0).alias("_b"),
-        F.lit(0).alias("_d"), "match_id", "innings", F.lit(True).alias("_bat"))
-    out = (deliveries.filter(F.col("wicket_type").isNotNull() & (F.col("wicket_type") != F.lit(NOT_OUT_KIND))
-                             & F.col("player_dismissed").isNotNull())
-           .select(F.col("player_dismissed").alias("batter"), F.lit(None).cast("int").alias("_r"),
-                   F.lit(0).alias("_b"), F.lit(1).alias("_d"), "match_id", "innings",
-                   F.lit(False).alias("_bat")))
-    named = deliveries.filter(F.col("player_dismissed").isNotNull()).select(
-        F.col("player_dismissed").alias("batter"), F.lit(None).cast("int").alias("_r"), F.lit(0).alias("_b"),
-        F.lit(0).alias("_d"), "match_id", "innings", F.lit(False).alias("_bat"))
-    u = as_striker.unionByName(as_non).unionByName(out).unionByName(named).filter(F.col("batter").isNotNull())
+    """Each batter's average from the feed: runs off the bat per dismissal.
+
+    One scan gives every row's three names with what the row means for each.
+    """
+    def role(name: str, runs, balls, out, batting: bool) -> F.Column:
+        return F.struct(F.col(name).alias("batter"), runs.cast("bigint").alias("_r"), balls.cast("int").alias("_b"),
+                        out.cast("int").alias("_d"), F.lit(int(batting)).alias("_bat"))
+
+    none = F.lit(0)
+    faced = F.coalesce(F.col("wides"), none) == 0
+    fell = F.coalesce(F.col("wicket_type") != F.lit(NOT_OUT_KIND), F.lit(False))
+    roles = F.array(role("striker", F.col("runs_of_bat"), faced, none, True),
+                    role("non_striker", none, none, none, True),
+                    role("player_dismissed", none, none, fell, False))
+    u = (deliveries.select("match_id", "innings", F.explode(roles).alias("_p")).select("match_id", "innings", "_p.*")
+         .filter(F.col("batter").isNotNull()))
     per_inn = u.groupBy("batter", "match_id", "innings").agg(
-        F.sum("_r").alias("_r"), F.sum("_b").alias("_b"), F.sum("_d").alias("_d"),
-        F.max(F.col("_bat").cast("int")).alias("_bat"))
+        F.sum("_r").alias("_r"), F.sum("_b").alias("_b"), F.sum("_d").alias("_d"), F.max("_bat").alias("_bat"))
     g = per_inn.groupBy("batter").agg(
         F.sum("_bat").cast("bigint").alias("innings"),
         F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("runs"),
@@ -282,6 +281,44 @@ def player_name_variants(deliveries: DataFrame, batters: DataFrame) -> DataFrame
     return g.filter(F.size("variants") > 1)
 
 
+def _one_shorter(texts: F.Column) -> F.Column:
+    """Every text of an array that loses one character of one of ``texts``."""
+    def cuts(s: F.Column) -> F.Column:
+        places = F.when(F.length(s) > 0, F.sequence(F.lit(1), F.length(s))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.concat(F.substr(s, F.lit(1), i - 1), F.substr(s, i + 1)))
+    return F.flatten(F.transform(texts, cuts))
+
+
+def suggest_batter_matches(deliveries: DataFrame, batters: DataFrame, max_distance: int = 2,
+                           rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each dismissed batter missing from the lookup, the lookup names spelled most alike.
+
+    Names are compared without case, accents and outer spaces.  Two names at most
+    ``max_distance`` edits apart become equal when each loses at most that many
+    characters, so joining on the shortened names finds every such pair without
+    comparing all names with all others.
+    """
+    def shortened(names: DataFrame, name: str, folded: str) -> DataFrame:
+        texts = F.array(F.col(folded))
+        shorter = texts
+        for _ in range(max_distance):
+            shorter = F.array_distinct(_one_shorter(shorter))
+            texts = F.concat(texts, shorter)
+        return names.select(name, folded, F.explode(F.array_distinct(texts)).alias("_key"))
+
+    missing = unmatched_batters(deliveries, batters, rules).withColumn("_a", fold_name(F.col("player_dismissed"), trim=True))
+    listed = batters.select(F.col("Player").alias("suggestion")).distinct().withColumn(
+        "_b", fold_name(F.col("suggestion"), trim=True))
+    near = (shortened(missing, "player_dismissed", "_a").join(shortened(listed, "suggestion", "_b"), "_key")
+            .select("player_dismissed", "suggestion", F.levenshtein("_a", "_b").alias("distance")).distinct()
+            .filter(F.col("distance") <= max_distance))
+    best = near.groupBy("player_dismissed").agg(F.min("distance").alias("distance"))
+    wickets = (deliveries.filter(is_credited(rules=rules)).groupBy("player_dismissed")
+               .agg(F.count(F.lit(1)).alias("wickets")))
+    return (missing.select("player_dismissed").join(near.join(best, ["player_dismissed", "distance"]), "player_dismissed", "left")
+            .join(wickets, "player_dismissed").select("player_dismissed", "suggestion", "distance", "wickets"))
+
+
 def data_quality_summary(deliveries: DataFrame, batters: DataFrame, venues: DataFrame,
                          rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per known defect with its count, over the feed and both lookups."""
@@ -294,9 +331,10 @@ def data_quality_summary(deliveries: DataFrame, batters: DataFrame, venues: Data
                    | F.col("legbyes").isNull()).alias("null_extras_part_rows"),
         F.count_if(F.col("innings").isin(3, 4)).alias("super_over_rows"),
         F.count_if(delay_us > F.lit(3600 * 1_000_000)).alias("late_rows"))
-    distinct_rows = d.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    corrected = (d.groupBy(*DELIVERY_KEY).agg(F.countDistinct("received_at").alias("_v"))
-                 .filter(F.col("_v") > 1).agg(F.count(F.lit(1)).alias("corrected_deliveries")))
+    # One reduction to versions per delivery serves both the repeats and the corrections.
+    versions = d.groupBy(*DELIVERY_KEY).agg(F.countDistinct("received_at").alias("_v"))
+    received = versions.agg(F.coalesce(F.sum("_v"), F.lit(0)).alias("_distinct"),
+                            F.count_if(F.col("_v") > 1).alias("corrected_deliveries"))
     counts = {
         "unmapped_venues": unmapped_venues(d, venues),
         "unmatched_batters": unmatched_batters(d, batters, rules),
@@ -306,18 +344,14 @@ def data_quality_summary(deliveries: DataFrame, batters: DataFrame, venues: Data
         "label_anomalies": label_anomalies(d, rules),
     }
     # Both one-row aggregates side by side: stack them and add, never pairing rows.
-    cols = base.columns + ["_distinct"]
-    stacked = (base.withColumn("_distinct", F.lit(0).cast("bigint"))
-               .unionByName(distinct_rows.select(*[F.lit(0).cast("bigint").alias(c) for c in base.columns],
-                                                 F.col("_distinct").cast("bigint"))))
-    metrics = stacked.agg(*[F.sum(c).alias(c) for c in cols])
-    checks = [metrics.select(F.lit("rows").alias("check"), F.col("rows").alias("value")),
-              metrics.select(F.lit("exact_repeat_rows").alias("check"),
-                             (F.col("rows") - F.col("_distinct")).alias("value")),
-              corrected.select(F.lit("corrected_deliveries").alias("check"),
-                               F.col("corrected_deliveries").alias("value"))]
-    for name in ("late_rows", "null_score_rows", "null_extras_part_rows", "super_over_rows"):
-        checks.append(metrics.select(F.lit(name).alias("check"), F.col(name).alias("value")))
+    parts = {**dict.fromkeys(base.columns, base), **dict.fromkeys(received.columns, received)}
+    side = lambda one: one.select(*[(F.col(c) if own is one else F.lit(0)).cast("bigint").alias(c)
+                                    for c, own in parts.items()])
+    m = side(base).unionByName(side(received)).agg(*[F.sum(c).alias(c) for c in parts])
+    values = {c: F.col(c) for c in parts if c != "_distinct"} | {"exact_repeat_rows": F.col("rows") - F.col("_distinct")}
+    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("check"), value.alias("value"))
+                               for name, value in values.items()]))
+    checks = [m.select(rows.alias("_c")).select("_c.*")]
     for name, df in counts.items():
         checks.append(df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("check"), "value"))
     out = checks[0]

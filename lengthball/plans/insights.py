@@ -7,6 +7,8 @@ raw feed, so it shares the over-level reduction with the rest of the job.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,6 +100,50 @@ def bowler_match_log(facts: DataFrame, first_innings: DataFrame, chase: DataFram
                     rating.cast("decimal(9,2)").alias("rating"))
 
 
+def form_index(match_log: DataFrame, starts: DataFrame, decay: float = 0.8) -> DataFrame:
+    """Per bowler and match, the decaying mean of the bowler's ratings in earlier matches.
+
+    A match's rating is the mean of its innings' ratings, weighted by overs.  The
+    latest rated match weighs 1 and each one before it ``decay`` times the next;
+    matches without a rating are passed over.  ``starts`` maps match_id to
+    match_start.
+    """
+    rated = F.when(F.col("rating").isNotNull(), F.col("overs"))
+    per_match = match_log.groupBy("bowler", "match_id").agg(
+        exact_r2(F.sum(cents(F.col("rating")) * F.col("overs")), F.sum(rated) * 100).alias("rating")).join(starts, "match_id")
+    order = Window.partitionBy("bowler").orderBy("match_start", "match_id")
+    # Matches further back weigh less than a double can show beside the latest.
+    reach = math.ceil(math.log(2.0 ** -60) / math.log(decay))
+    recent = F.collect_list(F.col("rating").cast("double")).over(order.rowsBetween(-reach, 0))
+    mean = F.aggregate(recent, F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("weight")),
+                       lambda a, x: F.struct((a["sum"] * decay + x).alias("sum"), (a["weight"] * decay + 1).alias("weight")),
+                       lambda a: a["sum"] / a["weight"])
+    after = per_match.filter(F.col("rating").isNotNull()).withColumn("_form", mean)
+    rows = after.unionByName(per_match.filter(F.col("rating").isNull()), allowMissingColumns=True)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.select("bowler", "match_id", "match_start", "rating",
+                       F.count("rating").over(earlier).alias("earlier_matches"),
+                       F.round(F.last("_form", ignorenulls=True).over(earlier), 2).cast("decimal(9,2)").alias("form"))
+
+
+def wicket_value_above_expected(phase_rows: DataFrame, wicket_values: DataFrame) -> DataFrame:
+    """Per bowler: wicket value beyond what the league takes per over in the same innings and phases."""
+    cell = ["innings", "phase"]
+    overs = phase_rows.filter(F.col("phase").isNotNull()).select("bowler", *cell, "overs_bowled")
+    taken = (wicket_values.filter(F.col("player_dismissed").isNotNull())
+             .groupBy("bowler", *cell).agg(F.sum("wicket_value").alias("_value")))
+    rows = overs.join(taken, ["bowler", *cell], "left").withColumn("_value", F.coalesce("_value", F.lit(0)))
+    league = rows.groupBy(*cell).agg((F.sum("_value").cast("double") / F.sum("overs_bowled")).alias("_rate"))
+    g = rows.join(league, cell).groupBy("bowler").agg(
+        F.sum("overs_bowled").alias("overs"), F.sum("_value").cast("decimal(18,2)").alias("wicket_value"),
+        F.sum(F.col("overs_bowled") * F.col("_rate")).alias("_expected"))
+    surplus = F.col("wicket_value").cast("double") - F.col("_expected")
+    return g.select("bowler", "overs", "wicket_value",
+                    F.round("_expected", 2).cast("decimal(18,2)").alias("expected_value"),
+                    F.round(surplus, 2).cast("decimal(18,2)").alias("surplus"),
+                    F.round(surplus / F.col("overs"), 2).cast("decimal(9,2)").alias("surplus_per_over"))
+
+
 def match_seasons(deliveries: DataFrame) -> DataFrame:
     """match_id with its smallest season value."""
     return deliveries.groupBy("match_id").agg(F.min("season").alias("season"))

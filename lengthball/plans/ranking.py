@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.functions.exact import cents, exact_r2
 from lengthball.operators.lookup import with_surface
 from lengthball.operators.stats import standardize
-from lengthball.sources.tables import has_checkpoint_dir, materialize
+from lengthball.sources.tables import materialize
 from lengthball.plans import economy, wickets
 from lengthball.plans.enrich import bowler_chase, over_facts
 
@@ -44,22 +44,20 @@ PUBLISH_DEPENDS = {
 }
 
 
-def zscore_ranking(overall: DataFrame, wicket_table: DataFrame, totals: DataFrame, by: tuple = (),
-                   stage: bool = False) -> DataFrame:
+def zscore_ranking(overall: DataFrame, wicket_table: DataFrame, totals: DataFrame,
+                   by: tuple = ()) -> DataFrame:
     """Qualified bowlers with a wicket, ranked by the sum of two population z-scores.
 
     Bowlers without a wicket row are left out of the rows and the statistics.
-    The combined score rounds the sum of the unrounded z-scores.  With
-    ``stage`` the small qualified set is written to shared storage first, so the
-    statistics and the rows read it instead of recomputing the chain.
+    The combined score rounds the sum of the unrounded z-scores.  The small
+    qualified set is written to shared storage first, so the statistics and the
+    rows read it instead of recomputing the chain.
     """
     q = (overall.select(*by, "bowler", "total_overs", F.col("weighted_overall_impact").alias("economy_impact"))
          .join(wicket_table.select(*by, "bowler", "total_wickets", "avg_wicket_quality", "wicket_impact_per_over"),
                [*by, "bowler"], "inner")
          .join(totals.select(*by, "bowler", F.col("matches").alias("total_matches")), [*by, "bowler"], "inner"))
-    if stage:
-        q = materialize(q, "qualified")
-    z = standardize(q, {"economy_impact": "_ze", "wicket_impact_per_over": "_zw"}, by)
+    z = standardize(materialize(q, "qualified"), {"economy_impact": "_ze", "wicket_impact_per_over": "_zw"}, by)
     return z.select(*by, "bowler", "total_matches", "total_overs", "total_wickets", "economy_impact",
                     "wicket_impact_per_over", "avg_wicket_quality",
                     F.round("_ze", 2).alias("z_economy"), F.round("_zw", 2).alias("z_wicket"),
@@ -92,10 +90,10 @@ class Ratings:
     """Every rating table over one set of inputs, built lazily and shared.
 
     ``deliveries`` is the feed (raw or already enriched); when it already has
-    ``pitch_surface_type``, ``venues`` may be None.  With ``materialize`` the
-    over-level facts and the qualified set are written once to the session's
-    checkpoint folder, so that every metric reads them instead of rescanning
-    the feed, and lineage stays short if an executor is lost.
+    ``pitch_surface_type``, ``venues`` may be None.  The over-level facts and the
+    qualified set are written once to the session's checkpoint folder, so that
+    every metric reads them instead of rescanning the feed, and lineage stays
+    short if an executor is lost.
     """
 
     deliveries: DataFrame
@@ -103,14 +101,13 @@ class Ratings:
     venues: DataFrame | None
     rules: Rules = DEFAULT_RULES
     by: tuple = field(default_factory=tuple)
-    materialize: bool = True
 
     @classmethod
-    def from_parts(cls, facts: DataFrame, first_innings_economy: DataFrame, wicket_values: DataFrame,
-                   batters: DataFrame, rules: Rules = DEFAULT_RULES) -> "Ratings":
+    def from_parts(cls, facts: DataFrame, first_innings_economy: DataFrame | None, wicket_values: DataFrame,
+                   batters: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple = ()) -> "Ratings":
         """Ratings over stored per-match parts instead of the raw feed: the over
-        facts, the first-innings economy rows and the valued dismissals."""
-        r = cls(facts, batters, None, rules)
+        facts, the first-innings economy rows (if they are wanted) and the valued dismissals."""
+        r = cls(facts, batters, None, rules, by)
         r.__dict__.update(facts=facts, first_innings_economy=first_innings_economy,
                           wicket_values=wicket_values)
         return r
@@ -125,6 +122,7 @@ class Ratings:
         # The shared stages are built (and written) once, before any concurrent job.
         _ = self.facts, self.chase, self.totals
         out = {}
+        self._stored.update(wanted)
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             while wanted:
                 ready = [n for n in wanted if not (set(PUBLISH_DEPENDS.get(n, ())) & set(wanted))]
@@ -137,6 +135,18 @@ class Ratings:
                 wanted = [n for n in wanted if n not in done]
         return out
 
+    @cached_property
+    def _stored(self) -> set:
+        """Names of the tables that are read from storage already."""
+        return set()
+
+    def store_once(self, *names: str) -> None:
+        """Write the named per-bowler tables, so that several later tables read them instead of recomputing them."""
+        for name in names:
+            if name not in self._stored:
+                self.__dict__[name] = materialize(getattr(self, name), name.replace("_", "-"))
+                self._stored.add(name)
+
     def with_rules(self, rules: Rules) -> "Ratings":
         """The same inputs rated under other rules.
 
@@ -152,11 +162,6 @@ class Ratings:
             other.__dict__["facts"] = self.facts
         return other
 
-    @cached_property
-    def checkpointing(self) -> bool:
-        """Materialise shared stages only where the session names a checkpoint folder."""
-        return self.materialize and has_checkpoint_dir(self.deliveries.sparkSession)
-
     @cached_property
     def tagged(self) -> DataFrame:
         if "pitch_surface_type" in self.deliveries.columns:
@@ -166,7 +171,7 @@ class Ratings:
     @cached_property
     def facts(self) -> DataFrame:
         facts = over_facts(self.tagged, self.rules, self.by)
-        return materialize(facts, "over-facts") if self.checkpointing else facts
+        return materialize(facts, "over-facts")
 
     @cached_property
     def chase(self) -> DataFrame:
@@ -210,11 +215,11 @@ class Ratings:
 
     @cached_property
     def zscore_ranking(self) -> DataFrame:
-        return zscore_ranking(self.overall_impact, self.wicket_summary, self.totals, self.by,
-                              self.checkpointing)
+        return zscore_ranking(self.overall_impact, self.wicket_summary, self.totals, self.by)
 
     @cached_property
     def master_summary(self) -> DataFrame:
+        self.store_once("phase_impact", "wicket_summary")
         return master_summary(self.zscore_ranking, self.wicket_summary, self.phase_impact, self.by)
 
 
@@ -223,13 +228,21 @@ SWEEP_SETS = ((1, 15, 36, 10.0), (2, 10, 36, 10.0), (3, 15, 30, 10.0), (4, 15, 3
 
 
 def parameter_sweep(ratings: Ratings, sets=SWEEP_SETS) -> DataFrame:
-    """zscore_ranking under each rule setting, tagged with its set_id, in one table."""
-    parts = []
+    """zscore_ranking under each rule setting, tagged with its set_id, in one table.
+
+    Phase impact depends on the cap alone and the wicket summary on the unknown
+    value alone, so each is computed once per distinct value.
+    """
+    parts, phases, wicket_tables = [], {}, {}
+    ratings.store_once("totals")
     for set_id, min_overs, cap, unknown in sets:
-        rules = replace(ratings.rules, min_overs=min_overs, rate_cap=cap, unknown_wicket_value=unknown)
-        z = ratings.with_rules(rules).zscore_ranking
-        parts.append(z.select(F.lit(set_id).cast("int").alias("set_id"), *ZSCORE_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        r = ratings.with_rules(replace(ratings.rules, min_overs=min_overs, rate_cap=cap, unknown_wicket_value=unknown))
+        r.totals = ratings.totals
+        for name, key, known in (("phase_impact", cap, phases), ("wicket_summary", unknown, wicket_tables)):
+            if key in known:
+                r.__dict__[name] = known[key]
+            else:
+                r.store_once(name)
+                known[key] = getattr(r, name)
+        parts.append(r.zscore_ranking.select(F.lit(set_id).cast("int").alias("set_id"), *ZSCORE_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)

@@ -9,9 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _named_dir(spark: SparkSession) -> str | None:
@@ -39,9 +44,24 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """True when the session names a checkpoint folder."""
-    return _named_dir(spark) is not None
+_passing: ContextVar[list | None] = ContextVar("passing_stages", default=None)
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Stages stored within the block are deleted at its end.
+
+    For jobs that have published everything they return by then.
+    """
+    made: list = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -54,6 +74,8 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/lengthball/stages/{label}-{uuid.uuid4().hex}"
+    if _passing.get() is not None:
+        _passing.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -85,3 +107,41 @@ class TableStore:
         path = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+
+
+@dataclass(frozen=True)
+class Database:
+    """Tables that readers select by name, ``name.table``, knowing no path.
+
+    Their files lie under ``root``, on storage all executors share.  A table is
+    registered over its folder, so a new session's catalog picks up a database
+    that an earlier session filled.
+    """
+
+    name: str
+    root: str
+
+    def table(self, name: str) -> str:
+        return f"`{self.name}`.`{name}`"
+
+    def _register(self, spark: SparkSession, name: str, schema: StructType) -> None:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{self.root}'")
+        spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
+        spark.catalog.createTable(self.table(name), TableStore(self.root).path(name), "parquet", schema)
+
+    def publish(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` with ``df`` and return the stored rows."""
+        TableStore(self.root).publish(df, name)
+        self._register(df.sparkSession, name, df.schema)
+        return df.sparkSession.table(self.table(name))
+
+    def fill(self, df: DataFrame, name: str, schema: StructType) -> DataFrame:
+        """Declare table ``name`` with ``schema``, then make ``df`` its rows.
+
+        Columns are taken by position, whatever their names, and converted to the
+        declared types; a value that doesn't fit fails the job.
+        """
+        self._register(df.sparkSession, name, schema)
+        named = df.toDF(*schema.names)
+        named.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema]).write.insertInto(self.table(name), overwrite=True)
+        return df.sparkSession.table(self.table(name))
