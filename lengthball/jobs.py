@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lengthball.config import DEFAULT_RULES, Rules
-from lengthball.plans import audits, clean, history, insights, models, pressure, reports, wickets
+from lengthball.plans import audits, clean, history, insights, models, opponents, pressure, reports, wickets
 from lengthball.plans.enrich import chase_over_impact as _chase_over_impact
 from lengthball.plans.enrich import enrich_deliveries as _enrich
 from lengthball.plans.enrich import over_summary as _over_summary
@@ -32,8 +32,9 @@ from lengthball.sources.tables import Database, TableStore, materialize, passing
 from lengthball.streaming import feed
 
 
-def _tables(spark: SparkSession, tables: str | None) -> TableStore:
-    return TableStore(tables or f"{shared_dir(spark)}/lengthball/tables")
+def _tables(spark: SparkSession, tables: str | None, folder: str) -> TableStore:
+    """The tables published from ``folder``: under ``tables``, or a shared folder of their own."""
+    return TableStore(tables or _state_root(spark, "tables", folder))
 
 
 def _state_root(spark: SparkSession, kind: str, folder: str) -> str:
@@ -65,10 +66,16 @@ def _publish_ratings(i: Inputs, store: TableStore | Database) -> dict:
         return Ratings(i.deliveries, i.batters, i.venues).publish(store, PUBLISHED)
 
 
+def _rating_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One rating table, published under its own name."""
+    with passing_stages(spark):
+        return _tables(spark, None, folder).publish(getattr(ratings(spark, folder), name), name)
+
+
 def build_bowler_ratings(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """The whole rating job: publish the enriched feed and the nine rating tables,
     and return the published master summary."""
-    published = _publish_ratings(load_inputs(spark, folder), _tables(spark, tables))
+    published = _publish_ratings(load_inputs(spark, folder), _tables(spark, tables, folder))
     return published["master_summary"].orderBy(
         F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 
@@ -88,12 +95,12 @@ def publish_ratings_database(spark: SparkSession, folder: str, database: str = "
 
 def enrich_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     i = load_inputs(spark, folder)
-    return _enrich(i.deliveries, i.venues)
+    return _tables(spark, None, folder).publish(_enrich(i.deliveries, i.venues), "enriched_deliveries")
 
 
 def over_summary(spark: SparkSession, folder: str) -> DataFrame:
     i = load_inputs(spark, folder)
-    return _over_summary(i.deliveries, i.venues)
+    return _tables(spark, None, folder).publish(_over_summary(i.deliveries, i.venues), "over_summary", ("innings",))
 
 
 def chase_over_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +108,7 @@ def chase_over_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_innings_economy(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings(spark, folder).first_innings_economy
+    return _rating_table(spark, folder, "first_innings_economy")
 
 
 def first_innings_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,20 +117,20 @@ def first_innings_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def second_innings_economy(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings(spark, folder).second_innings_economy.orderBy(
+    return _rating_table(spark, folder, "second_innings_economy").orderBy(
         F.col("avg_over_impact").desc_nulls_last(), F.col("bowler"))
 
 
 def phase_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings(spark, folder).phase_impact
+    return _rating_table(spark, folder, "phase_impact")
 
 
 def pitch_phase_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings(spark, folder).pitch_phase_impact
+    return _rating_table(spark, folder, "pitch_phase_impact")
 
 
 def wicket_values(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings(spark, folder).wicket_values
+    return _rating_table(spark, folder, "wicket_values")
 
 
 def wicket_values_folded(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,21 +139,21 @@ def wicket_values_folded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wicket_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings(spark, folder).wicket_summary
+    return _rating_table(spark, folder, "wicket_summary")
 
 
 def overall_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings(spark, folder).overall_impact.orderBy(
+    return _rating_table(spark, folder, "overall_impact").orderBy(
         F.col("weighted_overall_impact").desc_nulls_last(), F.col("bowler"))
 
 
 def zscore_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings(spark, folder).zscore_ranking.orderBy(
+    return _rating_table(spark, folder, "zscore_ranking").orderBy(
         F.col("combined_z_score").desc_nulls_last(), F.col("bowler"))
 
 
 def master_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ratings(spark, folder).master_summary.orderBy(
+    return _rating_table(spark, folder, "master_summary").orderBy(
         F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 
 
@@ -398,24 +405,46 @@ def wicket_probability_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.wicket_probability(i.deliveries, i.venues)
 
 
+def chase_win_probability_added(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Every chase ball with the chance before it and the change it made.
+
+    Publishes ``win_probability_by_bowler`` (summed swing, deliveries, matches) and
+    ``win_probability_error``: the mean squared error on matches not learned from,
+    beside that of always guessing the share of chases won.
+    """
+    store = _tables(spark, tables, folder)
+    balls = store.publish(models.chase_win_probability(load_inputs(spark, folder).deliveries), "win_probability_added")
+    store.publish(balls.groupBy("bowler").agg(
+        F.sum("swing").alias("swing"), F.count(F.lit(1)).alias("deliveries"), F.countDistinct("match_id").alias("matches")),
+        "win_probability_by_bowler")
+    won = F.col("won").cast("double")
+    store.publish(balls.agg(F.avg((F.col("win_probability") - won) ** 2).alias("error"),
+                            F.var_pop(won).alias("constant_guess_error")), "win_probability_error")
+    return balls
+
+
+def opponent_adjusted_rates(spark: SparkSession, folder: str, prior: float = 60.0) -> DataFrame:
+    return opponents.opponent_adjusted_rates(load_inputs(spark, folder).deliveries, prior)
+
+
 # Loading, cleaning and incremental upkeep.
 
 def load_deliveries(spark: SparkSession, folder: str, tables: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Publish the feed file, bound by name to the declared schema, as table ``deliveries``."""
     path = f"{folder.rstrip('/')}/deliveries.{fmt}"
-    return _tables(spark, tables).publish(read_deliveries(spark, path, fmt), "deliveries")
+    return _tables(spark, tables, folder).publish(read_deliveries(spark, path, fmt), "deliveries")
 
 
 def load_batter_averages(spark: SparkSession, folder: str, tables: str | None = None,
                          fmt: str = "parquet") -> DataFrame:
     path = f"{folder.rstrip('/')}/batter_averages.{fmt}"
-    return _tables(spark, tables).publish(read_batter_averages(spark, path, fmt), "batter_averages")
+    return _tables(spark, tables, folder).publish(read_batter_averages(spark, path, fmt), "batter_averages")
 
 
 def load_venue_details(spark: SparkSession, folder: str, tables: str | None = None,
                        fmt: str = "parquet") -> DataFrame:
     path = f"{folder.rstrip('/')}/venue_details.{fmt}"
-    return _tables(spark, tables).publish(read_venue_details(spark, path, fmt), "venue_details")
+    return _tables(spark, tables, folder).publish(read_venue_details(spark, path, fmt), "venue_details")
 
 
 def upsert_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -430,7 +459,7 @@ def upsert_deliveries(spark: SparkSession, folder: str, state: str | None = None
 
 
 def quarantine_deliveries(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
-    return clean.quarantine(load_inputs(spark, folder).deliveries, _tables(spark, tables))
+    return clean.quarantine(load_inputs(spark, folder).deliveries, _tables(spark, tables, folder))
 
 
 def rank_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,7 +478,7 @@ def incremental_ratings_refresh(spark: SparkSession, folder: str, state: str | N
         batch = materialize(st.arrived(i.deliveries), "arrived")
         if not batch.isEmpty() or st.store("raw").read(spark) is None:
             st.apply(batch, f"rows-{uuid.uuid4().hex}", i.venues, i.batters)
-        out = st.publish(i.batters, _tables(spark, tables))
+        out = st.publish(i.batters, _tables(spark, tables, folder))
     return out.orderBy(F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 
 

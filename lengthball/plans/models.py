@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, NOT_OUT_KIND, Rules
-from lengthball.functions.cricket import is_credited, over_num, phase, team_runs
+from lengthball.functions.cricket import ball_in_over, is_credited, over_num, phase, team_runs
 from lengthball.functions.exact import cap_above
 from lengthball.operators.dedupe import latest_version
 from lengthball.operators.lookup import with_surface
 from lengthball.operators.windows import running_sum_exclusive
-from lengthball.plans.clean import DELIVERY_KEY
+from lengthball.plans.clean import DELIVERY_KEY, upsert
 from lengthball.sources.tables import materialize
 
 
@@ -127,3 +127,55 @@ def wicket_probability(deliveries: DataFrame, venues: DataFrame, rules: Rules =
     return scored.select("match_id", "innings", "ball_seq", "received_at", "bowler", "phase", "pitch_surface_type",
                          F.col("label").cast("int").alias("credited_wicket"),
                          F.round(vector_to_array("probability")[1], 6).alias("wicket_probability"), "split")
+
+
+def chase_states(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The latest version of every ball of a chase with a stated target: runs needed
+    and wickets lost before it, legal balls left, and whether the chase was won."""
+    balls = upsert(deliveries).filter(F.col("innings") == 2)
+    match = Window.partitionBy("match_id")
+    before = match.orderBy("ball_seq").rowsBetween(Window.unboundedPreceding, -1)
+    fell = F.coalesce(F.col("wicket_type") != F.lit(NOT_OUT_KIND), F.lit(False)).cast("int")
+    target = F.max("final_or_needed_score").over(match)
+    bowled = over_num() * rules.balls_per_over + ball_in_over() - 1
+    return (balls.select(
+        "match_id", "ball_seq", "bowler", target.alias("_target"),
+        (target - F.coalesce(F.sum(team_runs()).over(before), F.lit(0))).cast("bigint").alias("runs_needed"),
+        F.coalesce(F.sum(fell).over(before), F.lit(0)).cast("bigint").alias("wickets_lost"),
+        F.greatest(F.lit(rules.total_overs * rules.balls_per_over) - bowled, F.lit(0)).cast("double").alias("balls_left"),
+        (F.sum(team_runs()).over(match) >= target).alias("won"))
+        .filter(F.col("_target").isNotNull()).drop("_target"))
+
+
+def chase_win_probability(deliveries: DataFrame, rules: Rules = DEFAULT_RULES, folds: int = 3) -> DataFrame:
+    """The chasing side's chance before every ball, and how much the ball took from it.
+
+    Matches fall into ``folds`` groups, and each group is judged by a logistic
+    regression learned from the others, so no result informs its own match.  A
+    chase that has its runs is won; where there is nothing to learn from, the
+    chance is a half.  ``swing`` is the chance before the ball minus that before
+    the next one, or minus the result after the last.
+    """
+    root = F.sqrt(F.col("balls_left") + 1)
+    states = chase_states(deliveries, rules).withColumns({
+        "fold": F.pmod(F.xxhash64("match_id", F.lit("fold")), F.lit(folds)), "label": F.col("won").cast("double"),
+        "root": root, "pressure": F.col("runs_needed") / root, "lost": F.col("wickets_lost").cast("double"),
+        "lost_early": F.col("wickets_lost") * root})
+    states = materialize(states, "chase-states")
+    vector = VectorAssembler(inputCols=["root", "pressure", "lost", "lost_early"], outputCol="features")
+    open_ = vector.transform(states)
+    judged = None
+    for fold in range(folds):
+        others, own = open_.filter((F.col("fold") != fold) & (F.col("runs_needed") > 0)), open_.filter(F.col("fold") == fold)
+        if others.isEmpty():
+            part = own.withColumn("_p", F.lit(0.5))
+        else:
+            model = LogisticRegression(maxIter=50, regParam=1e-4).fit(others)
+            part = model.transform(own).withColumn("_p", vector_to_array("probability")[1])
+        part = part.select(*states.columns, "_p")
+        judged = part if judged is None else judged.unionByName(part)
+    chance = F.when(F.col("runs_needed") <= 0, F.lit(1.0)).otherwise(F.col("_p"))
+    after = F.lead("win_probability").over(Window.partitionBy("match_id").orderBy("ball_seq"))
+    return judged.withColumn("win_probability", chance).select(
+        "match_id", "ball_seq", "bowler", "runs_needed", "wickets_lost", "won", "win_probability",
+        (F.col("win_probability") - F.coalesce(after, F.col("label"))).alias("swing"))

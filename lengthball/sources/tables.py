@@ -95,9 +95,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
-        if partition_by:
-            return self.read(df.sparkSession, name).select(*[f"`{c}`" for c in df.columns])
-        return df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+        stored = df.sparkSession.read.schema(df.schema).parquet(self.path(name))
+        return stored.select(*[f"`{c}`" for c in df.columns]) if partition_by else stored
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
