@@ -11,8 +11,9 @@ and in fewer than ``MIN_MATCHES`` once in hundreds of thousands of pairs.
    + 1`` rarest postings of either, so only these are merged and the long lists
    of common passages are skipped, except by documents made of little else.
 3. Classes that meet in such a posting, directly or in a chain, form a family.
-   Families are cut into chunks of bounded size, each pair of chunks is one task
-   group, and links are confirmed there on the full shingle sets.  A group
+   Families are cut into chunks of bounded size, and each pair of chunks is one
+   task group.  It counts the collisions of its members' signatures, and pairs
+   with ``MIN_MATCHES`` or more are confirmed on the full shingle sets.  A group
    returns a spanning forest of its links rather than all pairs.
 4. Connected components of the links give the duplicates.
 """
@@ -31,8 +32,8 @@ from lengthball.llm.components import connected_components
 from lengthball.sources.tables import materialize
 
 COORDINATES, MIN_MATCHES = 48, 24
-#: Members of a family compared with each other in one task group.
-CHUNK = 512
+#: Members of a family, and shingles of theirs, in a chunk; a task group compares two chunks.
+CHUNK, CHUNK_SHINGLES = 512, 1 << 21
 #: Shingles hashed at once: bounds memory for very long texts.
 BLOCK = 1 << 15
 
@@ -103,53 +104,63 @@ def families(classes: DataFrame) -> DataFrame:
                                 .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
 
-def forest(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join the same documents as all links between the two sides do (within the one side, if there is one)."""
+def forest(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join the same documents as all links between them do.
+
+    Collisions of signature coordinates are counted first.  Only pairs with
+    ``MIN_MATCHES`` or more that no earlier links join are compared on their sets.
+    """
     sizes = np.array([len(s) for s in sets])
     _, number = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(number, kind="stable")
     start = np.concatenate(([0], np.cumsum(np.bincount(number))))
-    holders, ends = owner[order], np.cumsum(sizes)
-    within, group, links = len(set(side.tolist())) == 1, np.arange(len(sets)), []
+    holders, ends = np.repeat(np.arange(len(sets)), sizes)[order], np.cumsum(sizes)
+    group, links = np.arange(len(sets)), []
     for i in range(len(sets)):
+        close = (group != group[i]) & (np.count_nonzero(signatures == signatures[i], axis=1) >= MIN_MATCHES)
+        if not close.any():
+            continue
         own = number[ends[i] - sizes[i]:ends[i]]
-        counts = start[own + 1] - start[own]
-        at = np.repeat(start[own] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        common = np.bincount(holders[at], minlength=len(sets))
-        linked = (100 * common >= percent * (sizes + sizes[i] - common)) & (group != group[i])
-        if not within:
-            linked &= side != side[i]
-        for j in np.flatnonzero(linked):
+        common = np.zeros(len(sets), np.int64)
+        for some in np.array_split(own, len(own) // BLOCK + 1):
+            counts = start[some + 1] - start[some]
+            at = np.repeat(start[some] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+            common += np.bincount(holders[at], minlength=len(sets))
+        for j in np.flatnonzero(close & (100 * common >= percent * (sizes + sizes[i] - common))):
             if group[j] != group[i]:
                 links.append((int(ids[i]), int(ids[j])))
                 group[group == group[j]] = group[i]
     return links
 
 
-def links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+def links(docs: DataFrame, classes: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b) between documents of a family (node, component), confirmed on their full shingle sets."""
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
     again = F.bitwise_not("component").alias("key")
-    dealt = (members.select("node", again).join(sizes.select(F.col("component").alias("family"), again, "chunks"), "key")
-             .select("node", "family", "chunks", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int").alias("chunk")))
+    known = members.join(classes.select(F.col("doc_id").alias("node"), "n_shingles", "signature"), "node")
+    chunks = F.ceil(F.greatest(F.count(F.lit(1)) / CHUNK, F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int")
+    sizes = known.groupBy(F.col("component").alias("family")).agg(chunks.alias("chunks"))
+    dealt = (known.select("node", "signature", again)
+             .join(sizes.select("family", F.bitwise_not("family").alias("key"), "chunks"), "key")
+             .select("node", "family", "chunks", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int").alias("chunk"), "signature"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t.as_py(), words).tobytes() for t in batch.column(4)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sets, pa.large_binary()).cast(pa.binary())],
-                                             names=["node", "family", "chunks", "chunk", "shingles"])
+            sets = [shingles(t.as_py(), words).tobytes() for t in batch.column(5)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sets, pa.large_binary()).cast(pa.binary())],
+                                             names=["node", "family", "chunks", "chunk", "signature", "shingles"])
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(dealt, F.col("id") == F.col("node"))
-    sets = (texts.select("node", "family", "chunks", "chunk", "text")
-            .mapInArrow(read, "node long, family long, chunks int, chunk int, shingles binary"))
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    sets = (texts.select("node", "family", "chunks", "chunk", "signature", "text")
+            .mapInArrow(read, "node long, family long, chunks int, chunk int, signature array<long>, shingles binary"))
+    # every two chunks of a family meet once; a family of one chunk is a single group
+    other = F.explode(F.when(F.col("chunks") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: k != F.col("chunk"))))
     pairs = sets.select("*", other.alias("other")).select(
-        "node", "family", "chunk", "shingles", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
+        "node", "family", "signature", "shingles", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
 
     def confirm(group: pa.Table) -> pa.Table:
         found = forest(group["node"].to_numpy(), [np.frombuffer(x.as_py(), np.uint64) for x in group["shingles"]],
-                       group["chunk"].to_numpy(), percent)
+                       np.stack(group["signature"].to_numpy()), percent)
         return pa.table([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     return pairs.groupBy("family", "low", "high").applyInArrow(confirm, "a long, b long")
@@ -167,9 +178,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = docs.where(F.col("doc_id").isNotNull())
     sketches = materialize(sketch(docs, words), "sketches")
     full = sketches.where("n_shingles > 0")
-    classes = full.groupBy("same").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("same", "first.*")
+    classes = full.groupBy("same").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first")).select("same", "first.*")
     classes = materialize(classes, "classes")
-    found = connected_components(links(docs, families(classes), words, percent))
+    found = connected_components(links(docs, classes, families(classes), words, percent))
     of_class = (classes.select(F.col("same").alias("of"), "doc_id")
                 .join(found, F.col("doc_id") == F.col("node"), "left")
                 .select("of", F.coalesce("component", "doc_id").alias("component")))
