@@ -35,4 +35,5 @@ FROM deliveries d
 """
 
 # Here the worked-out tables are those over the latest versions.
-RANK_CLEAN_FEED_SQL = RANK_CLEAN_FEED_SQL.replace("chase_rates", "latest_chase_rates").replace("wicket_totals", "latest_wicket_totals")
+for _name in ("chase_rates", "phase_impacts", "wicket_totals"):
+    RANK_CLEAN_FEED_SQL = RANK_CLEAN_FEED_SQL.replace(_name, f"latest_{_name}")

@@ -1,4 +1,4 @@
-"""Chase rates and wicket totals worked out ball by ball from their definitions, in plain Python."""
+"""Chase rates, phase impacts and wickets worked out ball by ball from their definitions, in plain Python."""
 
 from __future__ import annotations
 
@@ -37,11 +37,67 @@ def chase_rates(balls) -> list[tuple]:
     return rows
 
 
-def wicket_totals(balls, averages, *by: str) -> list[dict]:
-    """A bowler's credited wickets of named batters, with their value, per ``by`` and over bowled."""
+def _mean(values) -> Fraction | None:
+    known = [Fraction(v) for v in values if v is not None]
+    return sum(known) / len(known) if known else None
+
+
+def phase_impacts(balls, *by: str) -> list[dict]:
+    """Runs a bowler gave away per over in each phase, and how far that is below the rate to beat.
+
+    The first innings is measured against its own run rate, ball by ball, and a
+    chase against the rate required at the start of each over.
+    """
+    names = {"pp": "Powerplay", "mid": "Middle", "death": "Death"}
+    required = {(match, over): rate for match, over, _, rate in chase_rates(balls)}
+    given, overs, rates = defaultdict(list), defaultdict(lambda: defaultdict(list)), defaultdict(list)
+    for b in balls:
+        if b["innings"] in (1, 2):
+            over = (b["match_id"], int(b["over"] // 1))
+            key = (b["bowler"], b["innings"], *(b[c] for c in by), names.get(PHASES.get(over[1])))
+            parts = [b[c] for c in ("runs_of_bat", "extras", "legbyes", "byes")]
+            runs = None if None in parts else parts[0] + parts[1] - parts[2] - parts[3]
+            given[(b["bowler"], *over, b["innings"])].append(runs)
+            overs[key][over].append(runs)
+            score = b["final_or_needed_score"]
+            rates[key].append(None if score is None else to_cents(Fraction(score, 20)))
+    total = lambda runs: sum(r for r in runs if r is not None) if any(r is not None for r in runs) else None
+    rows = []
+    for key, bowled in overs.items():
+        if key[1] == 1:
+            base, runs = _mean(rates[key]), total([r for o in bowled.values() for r in o])
+            impact = None if base is None or runs is None else base - Fraction(runs, len(bowled))
+        else:
+            of_over = {o: total(given[(key[0], *o, 2)]) for o in bowled}
+            base, runs = _mean(required.get(o) for o in bowled), total(list(of_over.values()))
+            impact = _mean(None if r is None or required.get(o) is None else required[o] - r for o, r in of_over.items())
+        cost = None if runs is None else Fraction(runs, len(bowled))
+        rows.append(dict(zip(("bowler", "innings", *by, "phase"), key))
+                    | {"matches": len({match for match, _ in bowled}), "overs_bowled": len(bowled)}
+                    | {name: None if x is None else to_cents(x)
+                       for name, x in (("baseline", base), ("bowler_economy", cost), ("impact", impact))})
+    return rows
+
+
+def _batter_values(averages) -> dict[str, list[Decimal]]:
     values = defaultdict(list)
     for name, average in averages:
         values[name].append(Decimal(10) if average is None else Decimal(repr(average)).quantize(CENT, ROUND_HALF_UP))
+    return values
+
+
+def valued_wickets(balls, averages) -> list[dict]:
+    """Each credited dismissal with the batter's average, once for every entry of that batter; 10 without one."""
+    names, values = {"pp": "Powerplay", "mid": "Middle", "death": "Death"}, _batter_values(averages)
+    return [{c: b[c] for c in ("match_id", "match_no", "innings", "bowler", "player_dismissed", "wicket_type")}
+            | {"phase": names.get(PHASES.get(int(b["over"] // 1))), "wicket_value": value}
+            for b in balls if b["wicket_type"] in ("caught", "bowled", "lbw", "stumped")
+            for value in values.get(b["player_dismissed"], [Decimal(10)])]
+
+
+def wicket_totals(balls, averages, *by: str) -> list[dict]:
+    """A bowler's credited wickets of named batters, with their value, per ``by`` and over bowled."""
+    values = _batter_values(averages)
     overs, wickets = defaultdict(set), defaultdict(list)
     for b in balls:
         key = (*(b[c] for c in by), b["bowler"])
@@ -64,21 +120,37 @@ def wicket_totals(balls, averages, *by: str) -> list[dict]:
 
 
 def add_worked_out_tables(con) -> None:
-    """Creates ``chase_rates``, ``wicket_totals`` and ``wicket_totals_by_season`` beside the given views."""
+    """Creates the worked-out tables beside the given views; those named ``latest_`` are over the latest versions."""
     import pyarrow as pa
-    balls = con.execute('SELECT match_id, season, innings, "over", bowler, runs_of_bat, extras, final_or_needed_score, '
-                        "wicket_type, player_dismissed, ball_seq, received_at FROM deliveries ORDER BY received_at").to_arrow_table().to_pylist()
+    balls = con.execute("SELECT * FROM deliveries ORDER BY received_at").to_arrow_table().to_pylist()
     averages = con.execute("SELECT Player, Average FROM batter_averages").fetchall()
+    surfaces: dict[str, str] = {}
+    for venue, surface in con.execute("SELECT venue_name, pitch_surface_type FROM venue_details").fetchall():
+        if surface is not None:
+            surfaces[venue] = min(surface, surfaces.get(venue, surface))
+    for ball in balls:
+        ball["pitch_surface_type"] = surfaces.get(ball["venue"])
     money = pa.decimal128(9, 2)
     rates = list(zip(*chase_rates(balls))) or [[]] * 4
     tables = {"chase_rates": pa.table({"match_id": pa.array(rates[0], pa.int64()), "over_num": pa.array(rates[1], pa.int32()),
                                        "runs_needed": pa.array(rates[2], pa.int64()), "required_rr": pa.array(rates[3], money)})}
     tables["wicket_totals"] = pa.Table.from_pylist(wicket_totals(balls, averages))
     tables["wicket_totals_by_season"] = pa.Table.from_pylist(wicket_totals(balls, averages, "season"))
+    phase_types = {"bowler": pa.string(), "innings": pa.int32(), "season": pa.int32(), "pitch_surface_type": pa.string(), "phase": pa.string(),
+                   "matches": pa.int64(), "overs_bowled": pa.int64(), "baseline": money, "bowler_economy": money, "impact": money}
+
+    def phases(balls, *by):
+        return pa.Table.from_pylist(phase_impacts(balls, *by), schema=pa.schema(
+            [(c, t) for c, t in phase_types.items() if c in by or c not in ("season", "pitch_surface_type")]))
+
+    tables |= {"phase_impacts": phases(balls), "phase_impacts_by_season": phases(balls, "season"),
+               "phase_impacts_by_surface": phases(balls, "pitch_surface_type"),
+               "valued_wickets": pa.Table.from_pylist(valued_wickets(balls, averages))}
     latest = list({(b["match_id"], b["innings"], b["ball_seq"]): b for b in balls}.values())
     rates = list(zip(*chase_rates(latest))) or [[]] * 4
     tables["latest_chase_rates"] = pa.table([pa.array(c, f.type) for c, f in zip(rates, tables["chase_rates"].schema)],
                                             names=tables["chase_rates"].column_names)
+    tables["latest_phase_impacts"] = phases(latest)
     tables["latest_wicket_totals"] = pa.Table.from_pylist(wicket_totals(latest, averages))
     for name, table in tables.items():
         for k, field in enumerate(table.schema):

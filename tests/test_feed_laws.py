@@ -138,7 +138,7 @@ def test_store_keeps_its_bucket_count(spark, scratch):
 STREAM_CASES = [
     ("stream_upsert_deliveries", "clean_sql", "UPSERT_DELIVERIES_SQL"),
     ("stream_match_scorecard", "audits_sql", "MATCH_SCORECARD_SQL"),
-    ("stream_phase_impact", "expected_sql", "PHASE_IMPACT_SQL"),
+    ("stream_phase_impact", None, "SELECT * FROM phase_impacts"),
     ("stream_enrich_deliveries", "expected_sql", "ENRICH_DELIVERIES_SQL"),
 ]
 
@@ -150,7 +150,7 @@ def test_stream_jobs_end_equal_to_sql(spark, scratch):
     folder = data_dir("sf0.01")
     con = duck(folder)
     for name, module, constant in STREAM_CASES:
-        sql = getattr(importlib.import_module(f"lengthball.plans.{module}"), constant)
+        sql = getattr(importlib.import_module(f"lengthball.plans.{module}"), constant) if module else constant
         want = con.execute(sql).fetchdf().to_dict("records")
         got = getattr(jobs, name)(spark, folder, state=os.path.join(scratch, name))
         assert_same_rows(got, want)

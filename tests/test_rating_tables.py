@@ -1,4 +1,4 @@
-"""Each rating table against independent DuckDB SQL over the same files."""
+"""Each rating table against plain Python or independent DuckDB SQL over the same files."""
 
 from __future__ import annotations
 
@@ -18,10 +18,10 @@ CASES = [
     ("first_innings_economy", X.FIRST_INNINGS_ECONOMY_SQL),
     ("first_innings_leaderboard", X.FIRST_INNINGS_LEADERBOARD_SQL),
     ("second_innings_economy", X.SECOND_INNINGS_ECONOMY_SQL),
-    ("phase_impact", X.PHASE_IMPACT_SQL),
-    ("pitch_phase_impact", X.PITCH_PHASE_IMPACT_SQL),
-    ("wicket_values", X.WICKET_VALUES_SQL),
-    ("wicket_summary", X.WICKET_SUMMARY_SQL),
+    ("phase_impact", "SELECT * FROM phase_impacts"),
+    ("pitch_phase_impact", "SELECT * FROM phase_impacts_by_surface"),
+    ("wicket_values", "SELECT * FROM valued_wickets"),
+    ("wicket_summary", "SELECT * FROM wicket_totals"),
     ("overall_impact", X.OVERALL_IMPACT_SQL),
     ("zscore_ranking", X.ZSCORE_RANKING_SQL),
     ("master_summary", X.MASTER_SUMMARY_SQL),
@@ -32,7 +32,7 @@ CASES = [
     ("unmatched_batters", X.UNMATCHED_BATTERS_SQL),
     ("venue_pitch_mapping", X.VENUE_PITCH_MAPPING_SQL),
     ("positive_both_innings", X.POSITIVE_BOTH_INNINGS_SQL),
-    ("phase_impact_by_season", X.PHASE_IMPACT_BY_SEASON_SQL),
+    ("phase_impact_by_season", "SELECT * FROM phase_impacts_by_season"),
     ("zscore_ranking_by_season", X.ZSCORE_RANKING_BY_SEASON_SQL),
 ]
 
