@@ -79,6 +79,22 @@ def phase_impacts(balls, *by: str) -> list[dict]:
     return rows
 
 
+def chase_economy(balls) -> list[dict]:
+    """How far each bowler's chase overs stayed below the required rate, per over bowled."""
+    required = {(match, over): rate for match, over, _, rate in chase_rates(balls)}
+    given = defaultdict(lambda: defaultdict(list))
+    for b in balls:
+        if b["innings"] == 2:
+            parts = [b[c] for c in ("runs_of_bat", "extras", "legbyes", "byes")]
+            given[b["bowler"]][(b["match_id"], int(b["over"] // 1))] += [] if None in parts else [parts[0] + parts[1] - parts[2] - parts[3]]
+    rows = []
+    for bowler, overs in given.items():
+        saved = [required[o] - sum(runs) for o, runs in overs.items() if runs and required[o] is not None]
+        rows.append({"bowler": bowler, "matches": len({match for match, _ in overs}), "total_overs_bowled": len(overs),
+                     "avg_over_impact": to_cents(Fraction(sum(saved)) / len(overs)) if saved else None})
+    return rows
+
+
 def _batter_values(averages) -> dict[str, list[Decimal]]:
     values = defaultdict(list)
     for name, average in averages:
@@ -145,6 +161,7 @@ def add_worked_out_tables(con) -> None:
 
     tables |= {"phase_impacts": phases(balls), "phase_impacts_by_season": phases(balls, "season"),
                "phase_impacts_by_surface": phases(balls, "pitch_surface_type"),
+               "chase_economy": pa.Table.from_pylist(chase_economy(balls)),
                "valued_wickets": pa.Table.from_pylist(valued_wickets(balls, averages))}
     latest = list({(b["match_id"], b["innings"], b["ball_seq"]): b for b in balls}.values())
     rates = list(zip(*chase_rates(latest))) or [[]] * 4

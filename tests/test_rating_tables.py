@@ -17,7 +17,7 @@ CASES = [
     ("chase_over_impact", X.CHASE_OVER_IMPACT_SQL),
     ("first_innings_economy", X.FIRST_INNINGS_ECONOMY_SQL),
     ("first_innings_leaderboard", X.FIRST_INNINGS_LEADERBOARD_SQL),
-    ("second_innings_economy", X.SECOND_INNINGS_ECONOMY_SQL),
+    ("second_innings_economy", "SELECT * FROM chase_economy"),
     ("phase_impact", "SELECT * FROM phase_impacts"),
     ("pitch_phase_impact", "SELECT * FROM phase_impacts_by_surface"),
     ("wicket_values", "SELECT * FROM valued_wickets"),
