@@ -19,8 +19,8 @@ from lengthball.sources.tables import materialize
 
 #: Texts less like every known language than this are not prose in any of them.
 MIN_LANGUAGE_SCORE = 0.1
-#: The corpus is mixed gently: nine tenths of the natural imbalance stays, and four fifths of the tokens.
-MIX_TEMPERATURE, MIX_MAX_RAISE = 0.9, 1.25
+#: The corpus is mixed gently: nine tenths of the natural imbalance stays.
+MIX_TEMPERATURE = 0.9
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -49,8 +49,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Samples documents so that large sources, languages and topics weigh a little less."""
-    return _only(docs, mixing.mix(docs, MIX_TEMPERATURE, MIX_MAX_RAISE).where("sampled"))
+    """Samples documents so that large sources, languages and topics weigh a little less.
+
+    Some documents of large ones go, and some of small ones come twice or more.
+    """
+    drawn = (mixing.mix(docs, MIX_TEMPERATURE).where("sampled")
+             .groupBy(F.col("doc_id").alias("drawn_id")).agg(F.max("copies").alias("copies")))
+    return (docs.join(drawn, F.col("doc_id") == F.col("drawn_id"))
+            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+            .drop("copy"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,11 +2,10 @@
 
 Token counts are summed into one cell for each combination of source, language
 and topic.  Raking scales the cells in turn until each marginal has its target
-share, but raises no cell by more than ``MAX_RAISE`` over the average, so that a
-handful of rare texts can't decide how much of the rest is sampled.  A
-document's sampling probability is its cell's raise over that limit.  In
-expectation the sampled tokens have the target shares, as far as the limit
-allows, and no document is repeated.
+share.  A cell's weight per token, 1 on average, is the number of copies that its
+documents get in expectation: below 1 some are left out, above 1 some are
+repeated.  So the sampled tokens have the target shares and are as many as
+before, and a handful of rare texts can't decide how much of the rest is sampled.
 
 Cells stay a DataFrame throughout: their number is that of the combinations
 that occur, and nothing of them is gathered in one place.
@@ -24,10 +23,9 @@ from lengthball.sources.tables import materialize
 MARGINALS = ("source", "lang", "topic")
 #: Share of each marginal's natural imbalance that the default targets keep: 1 keeps all, 0 evens it out.
 TEMPERATURE = 0.7
-#: Most that a cell's weight per token may rise over the average; 1 / MAX_RAISE of all tokens are sampled.
-MAX_RAISE = 1.5
-#: Raking ends when no cell's weight moves by more than this share in a pass, or after so many passes.
-TOLERANCE, MAX_PASSES = 0.01, 12
+#: Raking ends when a pass finds every marginal within this share of its targets.  Targets that contradict
+#: one another are never met: then it ends when a pass moves no weight by more than SETTLED, or after so many passes.
+TOLERANCE, SETTLED, MAX_PASSES = 0.002, 1e-6, 30
 
 #: Words that place a text; the topic with most of them wins, in this order on a tie.
 TOPICS: Mapping[str, Sequence[str]] = {
@@ -55,11 +53,12 @@ def tempered_targets(cells: DataFrame, marginal: str, temperature: float = TEMPE
     return raised.select("value", (F.col("raised") / F.lit(total)).alias("target"))
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], max_raise: float = MAX_RAISE) -> DataFrame:
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """Adds ``raised`` to cells (the marginals and ``tokens``): the weight of their tokens, 1 on average.
 
     ``targets`` has (value, target share) for each marginal.  A value without a
-    target gets no weight.
+    target gets no weight.  Where targets contradict one another, the last
+    marginal's are met.
     """
     total = float(cells.agg(F.sum("tokens")).first()[0] or 1)
     joined = cells.withColumn("weight", F.col("tokens") / F.lit(total))
@@ -69,38 +68,45 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], max_raise: float =
                   .drop(f"{name}_value").fillna(0.0, [f"{name}_target"]))
     current = materialize(joined, "mix-cells")
     for _ in range(MAX_PASSES):
-        scaled = current.withColumn("before", F.col("weight"))
+        scaled = current.withColumn("before", F.col("weight")).withColumn("missed", F.lit(0.0))
         for name in targets:
             share = F.sum("weight").over(Window.partitionBy(name))
-            scale = F.when(share > 0, F.col(f"{name}_target") / share).otherwise(0.0)
-            scaled = scaled.withColumn("weight", F.least(F.col("weight") * scale, F.col("tokens") * F.lit(max_raise / total)))
+            scaled = (scaled.withColumn("scale", F.when(share > 0, F.col(f"{name}_target") / share).otherwise(1.0))
+                      .withColumn("weight", F.col("weight") * F.col("scale"))
+                      .withColumn("missed", F.greatest("missed", F.abs(F.col("scale") - 1))))
         moved = F.when(F.col("before") > 0, F.abs(F.col("weight") / F.col("before") - 1)).otherwise(0.0)
-        current = materialize(scaled.withColumn("moved", moved).drop("before"), "mix-cells")
-        if (current.agg(F.max("moved")).first()[0] or 0.0) <= TOLERANCE:
+        current = materialize(scaled.withColumn("moved", moved).drop("before", "scale"), "mix-cells")
+        missed, moved = current.agg(F.max("missed"), F.max("moved")).first()
+        if (missed or 0.0) <= TOLERANCE or moved <= SETTLED:
             break
     return current.select(*cells.columns, (F.col("weight") * F.lit(total) / F.col("tokens")).alias("raised"))
 
 
-def mix(docs: DataFrame, temperature: float = TEMPERATURE, max_raise: float = MAX_RAISE, seed: int = 0) -> DataFrame:
-    """Every document with its cell, sampling ``probability`` and whether it is ``sampled``.
+def mix(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = 0) -> DataFrame:
+    """Every document with its cell and how often it is sampled.
 
     Needs doc_id, source, lang and text.  Returns doc_id, source, lang, topic,
-    n_tokens (words), probability and sampled.  The draw depends only on doc_id
-    and ``seed``, so a rerun or a retried task takes the same documents.  Null
-    values of a marginal are a value of their own.  Texts without words weigh
-    nothing and are never sampled; repeated rows share a draw; an empty table
-    gives an empty result.
+    n_tokens (words), ``expected`` copies, the ``copies`` drawn (the whole number
+    below or above ``expected``), the ``probability`` of at least one, and whether
+    the document is ``sampled`` at all.  Copies times n_tokens has the target
+    shares.  The draw depends only on doc_id and ``seed``, so a rerun or a retried
+    task takes the same documents.  Null values of a marginal are a value of their
+    own.  Texts without words weigh nothing and are never sampled; repeated rows
+    share a draw; an empty table gives an empty result.
     """
     measured = materialize(docs.select(
         "doc_id", "source", "lang", topic_of(F.col("text")).alias("topic"),
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens")), "mix-documents")
     cells = measured.where("n_tokens > 0").groupBy(*MARGINALS).agg(F.sum("n_tokens").alias("tokens"))
-    raked = rake(cells, {m: tempered_targets(cells, m, temperature) for m in MARGINALS}, max_raise)
-    factors = raked.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINALS], F.least(F.col("raised") / max_raise, F.lit(1.0)).alias("p"))
+    raked = rake(cells, {m: tempered_targets(cells, m, temperature) for m in MARGINALS})
+    factors = raked.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINALS], "raised")
     same = F.lit(True)
     for m in MARGINALS:
         same = same & F.col(m).eqNullSafe(F.col(f"cell_{m}"))
     draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40))
+    whole = F.floor("expected")
     return (measured.join(factors, same, "left")
-            .withColumn("probability", F.when(F.col("n_tokens") > 0, F.coalesce("p", F.lit(0.0))).otherwise(0.0))
-            .select("doc_id", *MARGINALS, "n_tokens", "probability", (draw < F.col("probability")).alias("sampled")))
+            .withColumn("expected", F.when(F.col("n_tokens") > 0, F.coalesce("raised", F.lit(0.0))).otherwise(0.0))
+            .withColumn("copies", (whole + (draw < F.col("expected") - whole).cast("int")).cast("int"))
+            .select("doc_id", *MARGINALS, "n_tokens", "expected", "copies",
+                    F.least("expected", F.lit(1.0)).alias("probability"), (F.col("copies") > 0).alias("sampled")))

@@ -16,7 +16,7 @@ def test_raked_cells_have_the_target_shares(spark):
         [(s, l, t, 100 * (1 + 3 * i + 2 * j + k)) for i, s in enumerate("abc") for j, l in enumerate("xy") for k, t in enumerate("pq")],
         "source string, lang string, topic string, tokens long")
     targets = {"source": shares(spark, a=0.5, b=0.3, c=0.2), "lang": shares(spark, x=0.5, y=0.5), "topic": shares(spark, p=0.6, q=0.4)}
-    rows = mixing.rake(cells, targets, max_raise=100).collect()
+    rows = mixing.rake(cells, targets).collect()
     total = sum(r.tokens for r in rows)
     for name, table in targets.items():
         for value, target in table.collect():
@@ -24,7 +24,7 @@ def test_raked_cells_have_the_target_shares(spark):
             assert got == pytest.approx(target, rel=0.02)
 
 
-def test_no_cell_is_raised_beyond_the_limit_and_draws_follow_probabilities(spark):
+def test_draws_follow_probabilities(spark):
     rows = [(i, "big" if i % 10 else "small", "en", "word " * 20, i) for i in range(4000)]
     rows += [(9001, None, None, "some words", 0), (9002, "big", "en", None, 0), (9003, "big", "en", "", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string, tokens long")
@@ -41,6 +41,26 @@ def test_no_cell_is_raised_beyond_the_limit_and_draws_follow_probabilities(spark
     assert again == {r.doc_id: r.sampled for r in got}
 
 
+def test_sampled_tokens_have_the_target_shares_of_rare_values_too(spark):
+    texts = {"general": "plain words only " * 5, "legal": "copyright and some words " * 4, "technical": "server and other words " * 4}
+    rows = []
+    for i in range(12000):
+        topic = "technical" if i % 50 == 0 else "legal" if i % 25 == 1 else "general"
+        rows.append((i, "small" if i % 20 < 2 else "big", "es" if i % 7 == 0 else "en", texts[topic]))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    got = mixing.mix(docs).collect()
+    total, expected, drawn = (sum(r.n_tokens * w(r) for r in got) for w in (lambda r: 1, lambda r: r.expected, lambda r: r.copies))
+    assert expected == pytest.approx(total, rel=0.001)
+    assert max(r.expected for r in got) > 2
+    for name in mixing.MARGINALS:
+        tokens = {v: sum(r.n_tokens for r in got if r[name] == v) for v in {r[name] for r in got}}
+        raised = {v: n ** mixing.TEMPERATURE for v, n in tokens.items()}
+        for value, weight in raised.items():
+            target = weight / sum(raised.values())
+            assert sum(r.n_tokens * r.expected for r in got if r[name] == value) / expected == pytest.approx(target, rel=0.005)
+            assert sum(r.n_tokens * r.copies for r in got if r[name] == value) / drawn == pytest.approx(target, rel=0.05)
+
+
 def test_topics_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "All Rights reserved, token"), (2, "nothing here"), (3, None), (4, "token legalese licenses")], "doc_id long, text string")
     got = {r.doc_id: r.topic for r in docs.select("doc_id", mixing.topic_of(docs.text).alias("topic")).collect()}
