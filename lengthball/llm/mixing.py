@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lengthball.sources.tables import materialize
@@ -70,8 +70,11 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     for _ in range(MAX_PASSES):
         scaled = current.withColumn("before", F.col("weight")).withColumn("missed", F.lit(0.0))
         for name in targets:
-            share = F.sum("weight").over(Window.partitionBy(name))
-            scaled = (scaled.withColumn("scale", F.when(share > 0, F.col(f"{name}_target") / share).otherwise(1.0))
+            # summed by groupBy, so that each task adds up its own cells of a value that most cells have
+            sums = scaled.groupBy(F.col(name).alias("value")).agg(F.sum("weight").alias("share"))
+            scaled = (scaled.join(sums, F.col(name).eqNullSafe(F.col("value"))).drop("value")
+                      .withColumn("scale", F.when(F.col("share") > 0, F.col(f"{name}_target") / F.col("share")).otherwise(1.0))
+                      .drop("share")
                       .withColumn("weight", F.col("weight") * F.col("scale"))
                       .withColumn("missed", F.greatest("missed", F.abs(F.col("scale") - 1))))
         moved = F.when(F.col("before") > 0, F.abs(F.col("weight") / F.col("before") - 1)).otherwise(0.0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lengthball.llm import mixing
+from lengthball.sources.tables import materialize
 
 
 def shares(spark, **values):
@@ -24,6 +25,20 @@ def test_raked_cells_have_the_target_shares(spark):
             assert got == pytest.approx(target, rel=0.02)
 
 
+def test_no_task_takes_all_cells_of_a_value(spark, monkeypatch):
+    plans = []
+
+    def planned(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, label)
+
+    monkeypatch.setattr(mixing, "materialize", planned)
+    cells = spark.createDataFrame([(f"s{i}", "x", "p", 10 + i) for i in range(50)], "source string, lang string, topic string, tokens long")
+    mixing.rake(cells, {"source": mixing.tempered_targets(cells, "source"), "topic": shares(spark, p=1.0)})
+    assert len(plans) > 1
+    assert not any("Window" in plan for plan in plans)
+
+
 def test_draws_follow_probabilities(spark):
     rows = [(i, "big" if i % 10 else "small", "en", "word " * 20, i) for i in range(4000)]
     rows += [(9001, None, None, "some words", 0), (9002, "big", "en", None, 0), (9003, "big", "en", "", 0)]
