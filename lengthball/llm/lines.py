@@ -5,6 +5,8 @@ HyperLogLog sketch of the sites is built per line hash, in every task first and
 then merged, so a line on a third of all pages costs each task one sketch.
 Lines whose estimate is near the threshold get an exact distinct count.  Of a
 line at or above the threshold the first occurrence stays and the others go.
+Different authors write the same short line by chance, hardly ever the same long
+one, so a long line needs fewer sites.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Sites that must carry a line before it counts as boilerplate.
 MIN_SITES = 10
+#: Characters of a long line, and the sites that are enough for one.
+LONG_LINE, FEW_SITES = 30, 5
 #: log2 of the sketch's registers, and the relative distance from the threshold that is counted exactly:
 #: over four standard errors (0.83 / sqrt(2 ** LG_K)).
 LG_K, NEAR = 10, 0.12
@@ -24,9 +28,10 @@ def _lines(text: Column) -> Column:
 
 
 def _key(line: Column) -> Column:
-    """A line's identity: its text without spaces around it; null for a blank line."""
+    """A line's identity: its text without spaces around it, hashed, odd for a long line; null for a blank line."""
     bare = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(bare != "", F.xxhash64(bare))
+    is_long = (F.length(bare) >= LONG_LINE).cast("long")
+    return F.when(bare != "", F.xxhash64(bare).bitwiseAND(F.lit(-2)).bitwiseOR(is_long))
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
@@ -37,17 +42,21 @@ def occurrences(docs: DataFrame) -> DataFrame:
 
 
 def boilerplate(found: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """(line, first) for each line on ``min_sites`` sites or more; ``first`` is its first (doc_id, pos)."""
+    """(line, first) for each line on ``min_sites`` sites or more; ``first`` is its first (doc_id, pos).
+
+    ``FEW_SITES`` are enough for a long line.
+    """
+    needed = F.when(F.col("line").bitwiseAND(F.lit(1)) == 1, min(FEW_SITES, min_sites)).otherwise(min_sites)
     # one row for each line and site of a task's share goes into the sketches, not one for each page
     by_site = found.groupBy("line", "site").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
     spread = (by_site.groupBy("line")
               .agg(F.hll_sketch_agg(F.coalesce("site", F.lit("")), LG_K).alias("sketch"), F.min("first").alias("first"))
               .select("line", "first", F.hll_sketch_estimate("sketch").alias("sites")))
-    sure = spread.where(F.col("sites") > min_sites * (1 + NEAR)).select("line", "first")
-    near = spread.where(F.col("sites").between(min_sites * (1 - NEAR) - 1, min_sites * (1 + NEAR)))
+    sure = spread.where(F.col("sites") > needed * (1 + NEAR)).select("line", "first")
+    near = spread.where(F.col("sites").between(needed * (1 - NEAR) - 1, needed * (1 + NEAR)))
     exact = (by_site.join(near.select("line"), "line", "left_semi")
              .groupBy("line").agg(F.count_distinct(F.coalesce("site", F.lit(""))).alias("sites"), F.min("first").alias("first"))
-             .where(F.col("sites") >= min_sites).select("line", "first"))
+             .where(F.col("sites") >= needed).select("line", "first"))
     return sure.union(exact)
 
 

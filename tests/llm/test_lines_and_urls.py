@@ -43,6 +43,15 @@ def test_lines_on_many_sites_go_except_the_first(spark):
     assert lines.remove_boilerplate(docs.where("doc_id > 999")).count() == 0
 
 
+def test_long_lines_go_from_a_few_sites_on(spark):
+    notice = "Permission is granted to copy this text on {} sites."
+    rows = [(i, f"site{i}", "\n".join([f"own text {i}", "Read more"] + [notice.format(n) for n in (4, 5, 7) if i < n])) for i in range(7)]
+    got = lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    for r in got:
+        left = [notice.format(n) for n in (4, 5, 7) if r.doc_id < n and (n == 4 or r.doc_id == 0)]
+        assert r.text.split("\n") == [f"own text {r.doc_id}", "Read more", *left]
+
+
 def day(n):
     return dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
 
