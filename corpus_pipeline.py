@@ -23,29 +23,47 @@ MIN_LANGUAGE_SCORE = 0.1
 MIX_TEMPERATURE = 0.9
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("kept_id")), F.col("doc_id") == F.col("kept_id"), "left_semi")
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``given_id``, the doc_id, and a doc_id of its own for each text where several rows share one."""
+    shared = materialize(docs.groupBy(F.col("doc_id").alias("shared_id")).count().where("count > 1").select("shared_id"), "shared-ids")
+    own = F.when(F.col("shared_id").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    return (docs.withColumn("given_id", F.col("doc_id")).join(shared, F.col("doc_id") == F.col("shared_id"), "left")
+            .withColumn("doc_id", own))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops texts without a letter or unlike every known language; ``lang`` becomes the language found."""
-    found = language.predict(docs, language.learn(docs))
+    """Drops texts without a letter or unlike every known language; ``lang`` becomes the language found.
+
+    A document without a doc_id gets one made from its source and text.
+    """
+    docs = (docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("source", "text")))
+            .withColumn("row", F.xxhash64("doc_id", "text")))
+    found = language.predict(docs, language.learn(docs), "row")
     kept = (found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-            .groupBy(F.col("doc_id").alias("found_id")).agg(F.max_by("lang_pred", "score").alias("lang_pred")))
-    joined = docs.join(kept, F.col("doc_id") == F.col("found_id"))
-    return joined.select(*[F.col("lang_pred").alias("lang") if c == "lang" else docs[c] for c in docs.columns])
+            .groupBy(F.col("row").alias("found_row")).agg(F.max_by("lang_pred", "score").alias("lang_pred")))
+    joined = docs.join(kept, F.col("row") == F.col("found_row"))
+    return joined.select(*[F.col("lang_pred").alias("lang") if c == "lang" else docs[c] for c in docs.columns if c != "row"])
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts lines that many sites repeat; a document that was nothing else goes."""
-    cut = lines.remove_boilerplate(docs)
+    cut = lines.remove_boilerplate(_told_apart(docs))
+    made = {"doc_id": F.col("given_id").alias("doc_id"), "n_chars": F.length("text").cast("long").alias("n_chars")}
     return (cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
-            .select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]))
+            .select(*[made.get(c, F.col(c)) for c in docs.columns]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    return _only(docs, neardup.near_duplicates(docs).where("kept"))
+    """Keeps one document of each group of near-duplicates.
+
+    Of rows with the same doc_id and text one stays; different texts under one
+    doc_id are different documents.
+    """
+    apart = _told_apart(docs)
+    kept = neardup.near_duplicates(apart).where("kept").select(F.col("doc_id").alias("kept_id"))
+    left = apart.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    once = left.where("shared_id IS NULL").unionByName(left.where("shared_id IS NOT NULL").dropDuplicates(["doc_id"]))
+    return once.select(*[F.col("given_id").alias(c) if c == "doc_id" else F.col(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
