@@ -19,6 +19,8 @@ from lengthball.sources.tables import materialize
 
 #: Texts less like every known language than this are not prose in any of them.
 MIN_LANGUAGE_SCORE = 0.1
+#: Texts with fewer letters are too short to be like a language, so their score says nothing against them.
+MIN_LETTERS = 30
 #: The corpus is mixed gently: nine tenths of the natural imbalance stays.
 MIX_TEMPERATURE = 0.9
 
@@ -34,14 +36,17 @@ def _told_apart(docs: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts without a letter or unlike every known language; ``lang`` becomes the language found.
 
-    A document without a doc_id gets one made from its source and text.
+    Short texts only need a letter.  A document without a doc_id gets one made from its source and text.
     """
     docs = (docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("source", "text")))
             .withColumn("row", F.xxhash64("doc_id", "text")))
     found = language.predict(docs, language.learn(docs), "row")
-    kept = (found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-            .groupBy(F.col("row").alias("found_row")).agg(F.max_by("lang_pred", "score").alias("lang_pred")))
-    joined = docs.join(kept, F.col("row") == F.col("found_row"))
+    kept = (found.where(F.col("lang_pred") != language.UNDETERMINED)
+            .groupBy(F.col("row").alias("found_row")).agg(F.max(F.struct("score", "lang_pred")).alias("best"))
+            .select("found_row", F.col("best.lang_pred").alias("lang_pred"), F.col("best.score").alias("found_score")))
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
+    joined = (docs.join(kept, F.col("row") == F.col("found_row"))
+              .where((F.col("found_score") >= MIN_LANGUAGE_SCORE) | (letters < MIN_LETTERS)))
     return joined.select(*[F.col("lang_pred").alias("lang") if c == "lang" else docs[c] for c in docs.columns if c != "row"])
 
 

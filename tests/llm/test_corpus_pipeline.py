@@ -25,3 +25,10 @@ def test_rows_without_or_with_a_shared_id_are_documents_too(spark):
     assert sorted(r.text for r in got) == sorted({text for _, _, text in rows})
     assert all(r.doc_id is not None for r in got)
     assert sorted(r.doc_id for r in got if r.doc_id in range(10)) == [1, 2, 7, 7]
+
+
+def test_short_texts_with_letters_stay_whatever_their_score(spark):
+    noise = "zqxvk jwqzx vvkqj xzzqw kqxjv qqzxk wvxqj zkxqv"
+    docs = documents(spark, [(1, "en", ENGLISH), (2, "de", GERMAN), (3, None, "Kyzyl."), (4, None, noise), (5, None, "12 - 34")])
+    got = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in got) == [1, 2, 3]
