@@ -7,16 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lengthball.llm import bpe, language, lines, mixing, neardup, quality, repeats, topk
+from lengthball.llm import bpe, counts, language, lines, mixing, neardup, quality, repeats, topk
 from lengthball.sources.readers import read_table
 
 #: File in the tokenizer folder with the ranks for texts in many languages.
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+#: File in the same folder with the tokenizer of words in lower case.
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def rank_file(folder: str | None = None) -> str:
-    """The multilingual rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
+    """The multilingual rank file in ``folder``."""
+    return tokenizer_file(MULTILINGUAL_RANKS, folder)
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +67,8 @@ def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = topk.quantise(read_table(spark, folder, "embeddings"))
     found = topk.search(vectors.where(F.col("id") % 100 == 0), vectors)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("vec_id"), "score")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and word-tokenizer tokens, and whether it is over the limit of a context."""
+    return counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
