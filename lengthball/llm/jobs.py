@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lengthball.llm import bpe, counts, language, lines, mixing, neardup, quality, repeats, topk
+from lengthball.llm import bpe, counts, language, lines, mixing, neardup, quality, repeats, topk, whitening
 from lengthball.sources.readers import read_table
 
 #: File in the tokenizer folder with the ranks for texts in many languages.
@@ -72,3 +72,9 @@ def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's bytes and word-tokenizer tokens, and whether it is over the limit of a context."""
     return counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four leading components of all different ones, scaled to unit variance."""
+    found = whitening.whitened_table(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
