@@ -19,7 +19,7 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lengthball.llm.topk import quantise
@@ -127,6 +127,12 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def without_end_zeros(v: str) -> Column:
+    """The array ``v`` up to its last entry that isn't 0, so that vectors of any length are equal if their numbers are."""
+    at = F.array_position(F.reverse(F.transform(v, lambda x: x != 0)), F.lit(True))
+    return F.slice(v, 1, F.when(at > 0, F.size(v) - at + 1).otherwise(0).cast("int"))
+
+
 def totals(vectors: DataFrame) -> list[int]:
     """The exact sum of each dimension of ``v``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +258,7 @@ def whitened_table(embeddings: DataFrame, k: int = 4, scale: int = 256, id_col:
     Columns: the id, component, n (different vectors), deviation, whitened,
     explained (the component's share of all variance) and identity_error.
     """
-    vectors = quantise(embeddings, id_col, vector_col, scale)
+    vectors = quantise(embeddings, id_col, vector_col, scale).withColumn("v", without_end_zeros("v"))
     learned = fit(vectors, k)
     shares = F.array(*[F.lit(float(x)) for x in learned.explained]).cast("array<double>")
     return whiten(vectors, learned).select(
