@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lengthball.config import DEFAULT_RULES, Rules
-from lengthball.plans import audits, clean, history, insights, models, opponents, pressure, reports, wickets
+from lengthball.plans import (
+    audits, clean, economy, history, innings_course, insights, models, opponents, pressure, reports, snapshots, turning_points, wickets,
+)
 from lengthball.plans.enrich import chase_over_impact as _chase_over_impact
 from lengthball.plans.enrich import enrich_deliveries as _enrich
 from lengthball.plans.enrich import over_summary as _over_summary
@@ -216,8 +220,20 @@ def ranking_confidence(spark: SparkSession, folder: str, times: int = 200) -> Da
     return history.ranking_confidence(ratings(spark, folder), times)
 
 
+def ratings_as_of(spark: SparkSession, folder: str, moments: Sequence[datetime] | None = None) -> DataFrame:
+    """The master summary as known at each of many past moments, by default at the end of every month of the feed."""
+    i = load_inputs(spark, folder)
+    return snapshots.ratings_as_of(i.deliveries, i.batters, moments)
+
+
 # Reports.
 
+def surface_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase impact by pitch surface, by surface family and over all surfaces."""
+    r = ratings(spark, folder)
+    return economy.surface_rollup(r.facts, r.chase)
+
+
 def venue_scoring_baselines(spark: SparkSession, folder: str) -> DataFrame:
     i = load_inputs(spark, folder)
     return audits.venue_scoring_baselines(i.deliveries, i.venues)
@@ -302,6 +318,32 @@ def matchup_ratings(spark: SparkSession, folder: str, prior_balls: int = 30) ->
     return pressure.matchup_ratings(load_inputs(spark, folder).deliveries, prior_balls=prior_balls)
 
 
+# The course of an innings and of a career.
+
+def _clean_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.upsert(load_inputs(spark, folder).deliveries)
+
+
+def batter_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batter's chance of still being in after any number of balls faced."""
+    return innings_course.batter_survival(_clean_feed(spark, folder))
+
+
+def expected_runs_remaining(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected runs still to come by overs left and wickets lost."""
+    return innings_course.expected_runs_remaining(_clean_feed(spark, folder))
+
+
+def wicket_build_up(spark: SparkSession, folder: str, max_length: int = 6, min_share: float = 0.001) -> DataFrame:
+    """Runs of deliveries that lead to wickets more often than usual."""
+    return innings_course.wicket_build_up(_clean_feed(spark, folder), max_length, min_share)
+
+
+def bowler_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady level in each bowler's career."""
+    return turning_points.turning_points(bowler_form_index(spark, folder))
+
+
 # Audits.
 
 def unmapped_venues(spark: SparkSession, folder: str) -> DataFrame:

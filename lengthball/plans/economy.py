@@ -9,7 +9,7 @@ which Spark would expand row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, Rules
@@ -65,40 +65,39 @@ def second_innings_economy(chase: DataFrame, by: tuple = ()) -> DataFrame:
                     exact_r2(F.col("_s"), F.col("total_overs_bowled") * 100).alias("avg_over_impact"))
 
 
-def _first_innings_phase(facts: DataFrame, rules: Rules, keys: list) -> DataFrame:
+def add_up(per_match: DataFrame, keys: list) -> DataFrame:
+    """Sums of everything that matches add, per ``keys``."""
+    return per_match.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in per_match.columns if c not in (*keys, "match_id")])
+
+
+def first_innings_by_match(facts: DataFrame, rules: Rules, keys: list) -> DataFrame:
+    """What each match adds to a bowler's first-innings phases."""
     f1 = facts.filter(F.col("innings") == 1).withColumn("phase", phase(F.col("over_num"), rules))
     per_over = f1.groupBy(*keys, "phase", "match_id", "over_num").agg(
-        F.sum("conceded").alias("_c"), F.sum(cents(F.col("rr_sum"))).alias("_s"),
-        F.sum("rr_count").alias("_n"))
-    per_match = per_over.groupBy(*keys, "phase", "match_id").agg(
-        F.count(F.lit(1)).alias("_o"), F.sum("_c").alias("_c"), F.sum("_s").alias("_s"),
-        F.sum("_n").alias("_n"))
-    g = per_match.groupBy(*keys, "phase").agg(
-        F.count(F.lit(1)).alias("matches"), F.sum("_o").cast("bigint").alias("overs_bowled"),
-        F.sum("_c").alias("_c"), F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
-    s, n, c, o = F.col("_s"), F.col("_n"), F.col("_c"), F.col("overs_bowled")
+        F.sum("conceded").alias("runs"), F.sum(cents(F.col("rr_sum"))).alias("rate_sum"), F.sum("rr_count").alias("rate_count"))
+    return per_over.groupBy(*keys, "phase", "match_id").agg(
+        F.max(F.lit(1)).cast("bigint").alias("matches"), F.count(F.lit(1)).alias("overs"), F.sum("runs").alias("runs"),
+        F.sum("rate_sum").alias("rate_sum"), F.sum("rate_count").alias("rate_count"))
+
+
+def chase_by_match(chase_rows: DataFrame, rules: Rules, keys: list) -> DataFrame:
+    """What each match adds to a bowler's phases in chases."""
+    return (chase_rows.withColumn("phase", phase(F.col("over_num"), rules)).groupBy(*keys, "phase", "match_id").agg(
+        F.max(F.lit(1)).cast("bigint").alias("matches"), F.count(F.lit(1)).alias("overs"), F.sum("bowler_runs_this_over").alias("runs"),
+        F.sum(cents(F.col("required_rr"))).alias("rate_sum"), F.count("required_rr").alias("rate_count"),
+        F.sum(cents(F.col("over_impact"))).alias("impact_sum"), F.count("over_impact").alias("impact_count")))
+
+
+def phase_rows(first: DataFrame, chase: DataFrame, keys: list) -> DataFrame:
+    """Impact per ``keys``, innings and phase from the added-up matches of both innings."""
+    overs, runs, rates, n = F.col("overs"), F.col("runs"), F.col("rate_sum"), F.col("rate_count")
     # mean rate - runs per over, from unrounded terms over a common denominator.
-    impact = exact_r2(s * o - c * n * 100, n * o * 100)
-    return g.select(*keys, F.lit(1).alias("innings"), "phase", "matches", "overs_bowled",
-                    exact_r2(s, n * 100).alias("baseline"), exact_r2(c, o).alias("bowler_economy"),
-                    impact.alias("impact"))
-
-
-def _second_innings_phase(chase_rows: DataFrame, rules: Rules, keys: list) -> DataFrame:
-    c2 = chase_rows.withColumn("phase", phase(F.col("over_num"), rules))
-    per_match = c2.groupBy(*keys, "phase", "match_id").agg(
-        F.count(F.lit(1)).alias("_o"),
-        F.sum(cents(F.col("required_rr"))).alias("_rs"), F.count("required_rr").alias("_rn"),
-        F.sum("bowler_runs_this_over").alias("_b"),
-        F.sum(cents(F.col("over_impact"))).alias("_is"), F.count("over_impact").alias("_in"))
-    g = per_match.groupBy(*keys, "phase").agg(
-        F.count(F.lit(1)).alias("matches"), F.sum("_o").cast("bigint").alias("overs_bowled"),
-        F.sum("_rs").alias("_rs"), F.sum("_rn").alias("_rn"), F.sum("_b").alias("_b"),
-        F.sum("_is").alias("_is"), F.sum("_in").alias("_in"))
-    return g.select(*keys, F.lit(2).alias("innings"), "phase", "matches", "overs_bowled",
-                    exact_r2(F.col("_rs"), F.col("_rn") * 100).alias("baseline"),
-                    exact_r2(F.col("_b"), F.col("overs_bowled")).alias("bowler_economy"),
-                    exact_r2(F.col("_is"), F.col("_in") * 100).alias("impact"))
+    impacts = {1: exact_r2(rates * overs - runs * n * 100, n * overs * 100),
+               2: exact_r2(F.col("impact_sum"), F.col("impact_count") * 100)}
+    one, two = (rows.select(*keys, F.lit(innings).alias("innings"), "phase", "matches", overs.cast("bigint").alias("overs_bowled"),
+                            exact_r2(rates, n * 100).alias("baseline"), exact_r2(runs, overs).alias("bowler_economy"),
+                            impacts[innings].alias("impact")) for innings, rows in ((1, first), (2, chase)))
+    return one.unionByName(two)
 
 
 def phase_impact(facts: DataFrame, chase: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple = ()) -> DataFrame:
@@ -108,30 +107,59 @@ def phase_impact(facts: DataFrame, chase: DataFrame, rules: Rules = DEFAULT_RULE
     whose rate and impact were fixed at the start of each over.
     """
     keys = [*by, "bowler"]
-    one = _first_innings_phase(facts, rules, keys)
-    two = _second_innings_phase(chase, rules, keys)
-    return one.unionByName(two).select(*by, *PHASE_IMPACT_COLUMNS)
+    return phase_rows(add_up(first_innings_by_match(facts, rules, keys), [*keys, "phase"]),
+                      add_up(chase_by_match(chase, rules, keys), [*keys, "phase"]), keys).select(*by, *PHASE_IMPACT_COLUMNS)
+
+
+def _impact_within(facts: DataFrame, chase: DataFrame, rules: Rules, by: tuple, within: tuple) -> DataFrame:
+    """``phase_impact`` with more keys that the facts carry; a match or over counts once for each of their values."""
+    keys, over = [*by, "bowler", *within], [*by, "match_id", "over_num", "bowler"]
+    seen = facts.filter(F.col("innings") == 2).select(*over, *within).distinct()
+    return phase_rows(add_up(first_innings_by_match(facts, rules, keys), [*keys, "phase"]),
+                      add_up(chase_by_match(seen.join(chase, over, "inner"), rules, keys), [*keys, "phase"]), keys)
 
 
 def pitch_phase_impact(facts: DataFrame, chase: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple = ()) -> DataFrame:
     """``phase_impact`` with the venue's pitch surface as one more key (NULL is a group)."""
-    keys = [*by, "bowler", "pitch_surface_type"]
-    one = _first_innings_phase(facts, rules, keys)
-    surfaces = (facts.filter(F.col("innings") == 2)
-                .select(*by, "match_id", "over_num", "bowler", "pitch_surface_type").distinct())
-    two = _second_innings_phase(surfaces.join(chase, [*by, "match_id", "over_num", "bowler"], "inner"),
-                                rules, keys)
     cols = ("bowler", "innings", "pitch_surface_type", "phase", "matches", "overs_bowled", "baseline",
             "bowler_economy", "impact")
-    return one.unionByName(two).select(*by, *cols)
+    return _impact_within(facts, chase, rules, by, ("pitch_surface_type",)).select(*by, *cols)
+
+
+def surface_family(surface: Column) -> Column:
+    """The kind of soil or grass that a surface's description names; NULL for no description."""
+    words = F.regexp_extract_all(F.lower(surface), F.lit(r"\p{L}+"), F.lit(0))
+    has = lambda word: F.array_contains(words, word)
+    return (F.when(surface.isNull(), F.lit(None))
+            .when(has("black") & has("red"), "Mixed").when(has("black"), "Black soil").when(has("red"), "Red soil")
+            .when(has("clay"), "Clay-heavy loam").when(has("loam") | has("grassy"), "Grassy/loam").otherwise("Other"))
+
+
+def surface_rollup(facts: DataFrame, chase: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``phase_impact`` at three levels in one pass: by exact surface, by surface family and over all surfaces.
+
+    A thin sample on one surface can so be read beside its family and the whole.
+    The over facts are repeated per level before anything is counted, so a match
+    or an over counts once at each level even if its rows name several surfaces.
+    """
+    exact = F.col("pitch_surface_type")
+    levels = [F.struct(F.lit(level).alias("level"), value.cast("string").alias("surface"))
+              for level, value in (("surface", exact), ("family", surface_family(exact)), ("all", F.lit(None)))]
+    tagged = facts.withColumn("_l", F.explode(F.array(*levels))).select("*", "_l.level", "_l.surface")
+    return _impact_within(tagged, chase, rules, (), ("level", "surface")).select(
+        "bowler", "innings", "phase", "level", "surface", "matches", "overs_bowled", "baseline", "bowler_economy", "impact")
+
+
+def overs_by_match(facts: DataFrame, by: tuple = ()) -> DataFrame:
+    """What each match adds to a bowler's matches and overs, all innings together."""
+    per_over = facts.select(*by, "bowler", "match_id", "innings", "over_num").distinct()
+    return per_over.groupBy(*by, "bowler", "match_id").agg(
+        F.max(F.lit(1)).cast("bigint").alias("matches"), F.count(F.lit(1)).alias("overs_bowled"))
 
 
 def bowler_totals(facts: DataFrame, by: tuple = ()) -> DataFrame:
     """Per bowler over every innings: distinct matches and distinct (match, innings, over)."""
-    per_over = facts.select(*by, "bowler", "match_id", "innings", "over_num").distinct()
-    per_match = per_over.groupBy(*by, "bowler", "match_id").agg(F.count(F.lit(1)).alias("_o"))
-    return per_match.groupBy(*by, "bowler").agg(
-        F.count(F.lit(1)).alias("matches"), F.sum("_o").cast("bigint").alias("overs_bowled"))
+    return add_up(overs_by_match(facts, by), [*by, "bowler"])
 
 
 def overall_impact(phase_rows: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple = (),

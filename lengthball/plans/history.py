@@ -1,8 +1,8 @@
 """The overall ranking over time, and how far chance decides it.
 
-Both rate many versions of the feed at once: the feed is reduced to over facts
-and valued dismissals first, and only those rows are repeated per version, under
-one more grouping key.
+Both rate many versions of the feed at once.  The history repeats over facts and
+valued dismissals per season, under one more grouping key; the redraws only
+repeat what each match adds to a bowler's ratings.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lengthball.plans.ranking import Ratings
+from lengthball.plans.snapshots import MatchSums
+from lengthball.sources.tables import materialize
 
 HISTORY_SCHEMA = ("as_of_season int, bowler string, total_matches bigint, total_overs bigint, total_wickets bigint, "
                   "combined_z_score double, rank bigint, previous_rank bigint")
@@ -61,11 +63,16 @@ def redraws(matches: DataFrame, times: int, seed: int = 0) -> DataFrame:
 
 def ranking_confidence(ratings: Ratings, times: int = 200, seed: int = 0) -> DataFrame:
     """Each ranked bowler's score with the range it takes when the matches are redrawn ``times`` times."""
-    drawn = redraws(ratings.facts, times, seed)
-    # A match drawn again is another match.
-    again = lambda rows: rows.join(drawn, "match_id").withColumn("match_id", F.col("copy")).drop("copy")
-    scores = Ratings.from_parts(again(ratings.facts), None, again(ratings.wicket_values), ratings.batters,
-                                ratings.rules, ("redraw",)).zscore_ranking
+    # A match drawn several times adds as many times what it adds once.
+    drawn = redraws(ratings.facts, times, seed).groupBy("redraw", "match_id").agg(F.count(F.lit(1)).alias("_times"))
+    drawn = materialize(drawn, "redraws")
+
+    def add(per_match: DataFrame, keys: list) -> DataFrame:
+        values = [c for c in per_match.columns if c not in (*keys, "match_id")]
+        return per_match.join(drawn, "match_id").groupBy("redraw", *keys).agg(*[F.sum(F.col(c) * F.col("_times")).alias(c) for c in values])
+
+    sums = MatchSums.of(ratings.facts, ratings.wicket_values, ratings.rules)
+    scores = sums.ratings(add, ratings.batters, "redraw", ratings.rules).zscore_ranking
     spread = scores.groupBy("bowler").agg(
         (F.count(F.lit(1)) / F.lit(times)).alias("ranked_share"),
         F.percentile("combined_z_score", F.array(F.lit(0.05), F.lit(0.95))).alias("_q"))

@@ -10,6 +10,7 @@ from lengthball.functions.cricket import is_credited, over_num, phase
 from lengthball.functions.exact import cents, exact_r2
 from lengthball.functions.names import fold_name
 from lengthball.operators.lookup import left_lookup
+from lengthball.plans.economy import add_up
 
 WICKET_VALUE_COLUMNS = ("match_id", "match_no", "innings", "phase", "bowler", "player_dismissed",
                         "wicket_type", "wicket_value")
@@ -51,25 +52,33 @@ def wicket_values_folded(deliveries: DataFrame, batters: DataFrame, rules: Rules
     return j.withColumn("wicket_value", value).select(*WICKET_VALUE_COLUMNS)
 
 
-def wicket_summary(wv: DataFrame, totals: DataFrame, by: tuple = ()) -> DataFrame:
-    """Per bowler with a named credited dismissal: splits, value totals and value per over.
-
-    ``totals`` is ``economy.bowler_totals``; its overs count every innings.
-    """
-    w = wv.filter(F.col("player_dismissed").isNotNull())
+def wickets_by_match(wv: DataFrame, by: tuple = ()) -> DataFrame:
+    """What each match adds to a bowler's credited wickets of named batters."""
     splits = [F.count_if((F.col("innings") == inn) & (F.col("phase") == ph)).alias(name)
               for name, inn, ph in SPLITS]
-    g = w.groupBy(*by, "bowler").agg(
-        F.countDistinct("match_id").alias("matches"),
+    return wv.filter(F.col("player_dismissed").isNotNull()).groupBy(*by, "bowler", "match_id").agg(
+        F.max(F.lit(1)).cast("bigint").alias("matches"),
         F.count(F.lit(1)).alias("total_wickets"),
         F.count_if(F.col("innings") == 1).alias("wickets_1st_innings"),
         F.count_if(F.col("innings") == 2).alias("wickets_2nd_innings"),
         *splits,
-        F.sum("wicket_value").cast("decimal(18,2)").alias("total_wicket_value"),
-        F.count("wicket_value").alias("_n"))
-    g = g.withColumn("avg_wicket_quality", exact_r2(cents(F.col("total_wicket_value")), F.col("_n") * 100))
-    j = g.join(totals.select(*by, "bowler", "overs_bowled"), [*by, "bowler"], "inner")
+        F.sum("wicket_value").cast("decimal(18,2)").alias("total_wicket_value"))
+
+
+def wicket_table(sums: DataFrame, totals: DataFrame, by: tuple = ()) -> DataFrame:
+    """The wicket summary from added-up matches."""
+    value = cents(F.col("total_wicket_value"))
+    j = sums.join(totals.select(*by, "bowler", "overs_bowled"), [*by, "bowler"], "inner")
     return j.select(
         *by, "bowler", "matches", "total_wickets", "wickets_1st_innings", "wickets_2nd_innings",
-        *[name for name, _, _ in SPLITS], "total_wicket_value", "avg_wicket_quality", "overs_bowled",
-        exact_r2(cents(F.col("total_wicket_value")), F.col("overs_bowled") * 100).alias("wicket_impact_per_over"))
+        *[name for name, _, _ in SPLITS], F.col("total_wicket_value").cast("decimal(18,2)").alias("total_wicket_value"),
+        exact_r2(value, F.col("total_wickets") * 100).alias("avg_wicket_quality"), "overs_bowled",
+        exact_r2(value, F.col("overs_bowled") * 100).alias("wicket_impact_per_over"))
+
+
+def wicket_summary(wv: DataFrame, totals: DataFrame, by: tuple = ()) -> DataFrame:
+    """Per bowler with a named credited dismissal: splits, value totals and value per over.
+
+    ``totals`` is ``economy.bowler_totals``; its overs count every innings.
+    """
+    return wicket_table(add_up(wickets_by_match(wv, by), [*by, "bowler"]), totals, by)
