@@ -1,12 +1,7 @@
-"""Independent DuckDB SQL for the de-duplicated feed and the ratings over it,
-used to test the Spark jobs in ``clean``."""
+"""Independent DuckDB SQL for the de-duplicated and the validated feed, used to test the Spark jobs in ``clean``."""
 
 from __future__ import annotations
 
-from lengthball.plans.expected_sql import (
-    ENRICHED_CTE, MASTER_BODY, OVERALL_BODY, PHASE_BODY, WICKET_BODY, ZSCORE_BODY,
-)
-
 # The latest received version of each delivery (match_id, innings, ball_seq);
 # rows equal in key and received_at are equal, so DISTINCT keeps one.
 UPSERT_DELIVERIES_SQL = """
@@ -16,11 +11,6 @@ WHERE d.received_at = (SELECT max(x.received_at) FROM deliveries x
                        WHERE x.match_id = d.match_id AND x.innings = d.innings AND x.ball_seq = d.ball_seq)
 """
 
-# The master summary over the latest versions: the name ``deliveries`` is
-# rebound to the de-duplicated rows for the rest of the query.
-RANK_CLEAN_FEED_SQL = (f"WITH deliveries AS ({UPSERT_DELIVERIES_SQL}), {ENRICHED_CTE}, {PHASE_BODY}, "
-                       f"{WICKET_BODY}, {OVERALL_BODY}, {ZSCORE_BODY}, {MASTER_BODY} SELECT * FROM ms")
-
 # Every feed row with the sorted codes of the rules it breaks, empty when valid.
 QUARANTINE_DELIVERIES_SQL = """
 SELECT d.*, list_sort(list_filter([
@@ -33,7 +23,3 @@ SELECT d.*, list_sort(list_filter([
     CASE WHEN final_or_needed_score IS NULL THEN 'missing_score' END], lambda x: x IS NOT NULL)) AS reasons
 FROM deliveries d
 """
-
-# Here the worked-out tables are those over the latest versions.
-for _name in ("chase_rates", "phase_impacts", "wicket_totals"):
-    RANK_CLEAN_FEED_SQL = RANK_CLEAN_FEED_SQL.replace(_name, f"latest_{_name}")

@@ -162,4 +162,4 @@ GROUP BY bo.bowler
 """
 
 # Here the worked-out tables are those over the latest versions.
-CHASE_PRESSURE_SWING_SQL = CHASE_PRESSURE_SWING_SQL.replace("chase_rates", "latest_chase_rates").replace("wicket_totals", "latest_wicket_totals")
+CHASE_PRESSURE_SWING_SQL = CHASE_PRESSURE_SWING_SQL.replace("chase_rates", "latest_chase_rates")

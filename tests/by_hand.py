@@ -135,6 +135,73 @@ def wicket_totals(balls, averages, *by: str) -> list[dict]:
     return rows
 
 
+def _weighted(parts) -> Decimal | None:
+    """The mean of (value, weight) pairs in cents; unknown values add nothing but weigh."""
+    known = [Fraction(v) * w for v, w in parts if v is not None]
+    return to_cents(sum(known) / sum(w for _, w in parts)) if known else None
+
+
+def overall_impacts(balls, *by: str) -> list[dict]:
+    """Bowlers with 15 overs or more, and their impact over both innings weighted by overs."""
+    careers = defaultdict(lambda: defaultdict(list))
+    for p in phase_impacts(balls, *by):
+        careers[(*(p[c] for c in by), p["bowler"])][p["innings"]].append(p)
+    rows = []
+    for key, innings in careers.items():
+        overs = {i: sum(p["overs_bowled"] for p in phases) for i, phases in innings.items()}
+        if sum(overs.values()) >= 15:
+            impact = _weighted([(_weighted([(p["impact"], p["overs_bowled"]) for p in phases]), overs[i]) for i, phases in innings.items()])
+            rows.append(dict(zip((*by, "bowler"), key))
+                        | {"total_matches": sum(p["matches"] for phases in innings.values() for p in phases),
+                           "total_overs": sum(overs.values()), "weighted_overall_impact": impact})
+    return rows
+
+
+def _standard(values: list) -> list[float | None]:
+    """Distances from the mean in population deviations."""
+    known = [float(v) for v in values if v is not None]
+    mean = sum(known) / len(known) if known else 0
+    deviation = (sum((v - mean) ** 2 for v in known) / len(known)) ** 0.5 if known else 0
+    return [None if v is None or not deviation else (float(v) - mean) / deviation for v in values]
+
+
+def rankings(balls, averages, *by: str) -> list[dict]:
+    """Qualified bowlers with a wicket, standardised among those of the same ``by`` values."""
+    key = lambda row: (*(row[c] for c in by), row["bowler"])
+    wickets, played, leagues = {key(w): w for w in wicket_totals(balls, averages, *by)}, defaultdict(set), defaultdict(list)
+    for b in balls:
+        played[key(b)].add(b["match_id"])
+    for o in overall_impacts(balls, *by):
+        if key(o) in wickets:
+            leagues[key(o)[:-1]].append((o, wickets[key(o)]))
+    rows = []
+    for league in leagues.values():
+        scores = zip(_standard([o["weighted_overall_impact"] for o, _ in league]), _standard([w["wicket_impact_per_over"] for _, w in league]))
+        for (o, w), (economy, wicket) in zip(league, scores):
+            both = None if economy is None or wicket is None else economy + wicket
+            rows.append({c: o[c] for c in (*by, "bowler", "total_overs")}
+                        | {c: w[c] for c in ("total_wickets", "wicket_impact_per_over", "avg_wicket_quality")}
+                        | {"total_matches": len(played[key(o)]), "economy_impact": o["weighted_overall_impact"]}
+                        | {name: None if z is None else round(z, 2) for name, z in (("z_economy", economy), ("z_wicket", wicket), ("combined_z_score", both))})
+    return rows
+
+
+def master_rows(balls, averages) -> list[dict]:
+    """The ranking with each innings' plain mean over its phases, and wickets by innings and phase."""
+    wickets, phases = {w["bowler"]: w for w in wicket_totals(balls, averages)}, defaultdict(list)
+    for p in phase_impacts(balls):
+        phases[p["bowler"], p["innings"]].append(p["impact"])
+    rows = []
+    for r in rankings(balls, averages):
+        means = {name: _mean(phases[r["bowler"], innings])
+                 for name, innings in (("first_innings_economy_diff", 1), ("second_innings_over_impact", 2))}
+        row = {c: r[c] for c in ("bowler", "total_matches", "total_overs", "total_wickets", "avg_wicket_quality", "wicket_impact_per_over", "z_economy", "z_wicket")}
+        rows.append(row | {name: None if m is None else to_cents(m) for name, m in means.items()}
+                    | {c: v for c, v in wickets[r["bowler"]].items() if c.startswith(("wickets_pp", "wickets_mid", "wickets_death"))}
+                    | {"combined_economy_impact": r["economy_impact"], "total_impact_score": r["combined_z_score"]})
+    return rows
+
+
 def add_worked_out_tables(con) -> None:
     """Creates the worked-out tables beside the given views; those named ``latest_`` are over the latest versions."""
     import pyarrow as pa
@@ -150,8 +217,9 @@ def add_worked_out_tables(con) -> None:
     rates = list(zip(*chase_rates(balls))) or [[]] * 4
     tables = {"chase_rates": pa.table({"match_id": pa.array(rates[0], pa.int64()), "over_num": pa.array(rates[1], pa.int32()),
                                        "runs_needed": pa.array(rates[2], pa.int64()), "required_rr": pa.array(rates[3], money)})}
-    tables["wicket_totals"] = pa.Table.from_pylist(wicket_totals(balls, averages))
-    tables["wicket_totals_by_season"] = pa.Table.from_pylist(wicket_totals(balls, averages, "season"))
+    tables |= {name: pa.Table.from_pylist(rows) for name, rows in (
+        ("wicket_totals", wicket_totals(balls, averages)), ("overall_impacts", overall_impacts(balls)), ("rankings", rankings(balls, averages)),
+        ("rankings_by_season", rankings(balls, averages, "season")), ("master_rows", master_rows(balls, averages)))}
     phase_types = {"bowler": pa.string(), "innings": pa.int32(), "season": pa.int32(), "pitch_surface_type": pa.string(), "phase": pa.string(),
                    "matches": pa.int64(), "overs_bowled": pa.int64(), "baseline": money, "bowler_economy": money, "impact": money}
 
@@ -167,8 +235,7 @@ def add_worked_out_tables(con) -> None:
     rates = list(zip(*chase_rates(latest))) or [[]] * 4
     tables["latest_chase_rates"] = pa.table([pa.array(c, f.type) for c, f in zip(rates, tables["chase_rates"].schema)],
                                             names=tables["chase_rates"].column_names)
-    tables["latest_phase_impacts"] = phases(latest)
-    tables["latest_wicket_totals"] = pa.Table.from_pylist(wicket_totals(latest, averages))
+    tables["latest_master_rows"] = pa.Table.from_pylist(master_rows(latest, averages))
     for name, table in tables.items():
         for k, field in enumerate(table.schema):
             if pa.types.is_decimal(field.type):

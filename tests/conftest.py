@@ -7,6 +7,7 @@ import decimal
 import math
 import os
 import tempfile
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import SparkSession
@@ -46,7 +47,9 @@ def scratch():
     return tempfile.mkdtemp(prefix="lengthball-test-")
 
 
+@lru_cache(maxsize=None)
 def duck(folder: str):
+    """A connection that reads the tables of ``folder`` and what was worked out from them; made once for all tests."""
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

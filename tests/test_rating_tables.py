@@ -11,6 +11,11 @@ from tests.conftest import assert_same_rows, data_dir, duck
 # Z-scores are rounded from unrounded sums; a value within 1e-9 of a tie may round either way.
 Z = {"z_economy": 0.0100001, "z_wicket": 0.0100001, "combined_z_score": 0.0100001, "total_impact_score": 0.0100001}
 
+BEST_FIRST = """
+SELECT bowler, total_matches, total_overs, total_wickets, economy_impact, wicket_impact_per_over, combined_z_score AS total_impact_score
+FROM rankings ORDER BY total_impact_score DESC NULLS LAST, bowler
+"""
+
 CASES = [
     ("enrich_deliveries", X.ENRICH_DELIVERIES_SQL),
     ("over_summary", X.OVER_SUMMARY_SQL),
@@ -22,10 +27,10 @@ CASES = [
     ("pitch_phase_impact", "SELECT * FROM phase_impacts_by_surface"),
     ("wicket_values", "SELECT * FROM valued_wickets"),
     ("wicket_summary", "SELECT * FROM wicket_totals"),
-    ("overall_impact", X.OVERALL_IMPACT_SQL),
-    ("zscore_ranking", X.ZSCORE_RANKING_SQL),
-    ("master_summary", X.MASTER_SUMMARY_SQL),
-    ("best_overall", X.BEST_OVERALL_SQL),
+    ("overall_impact", "SELECT * FROM overall_impacts"),
+    ("zscore_ranking", "SELECT * FROM rankings"),
+    ("master_summary", "SELECT * FROM master_rows"),
+    ("best_overall", BEST_FIRST),
     ("best_death", X.BEST_DEATH_SQL),
     ("best_powerplay", X.BEST_POWERPLAY_SQL),
     ("bowler_pitch_profile", X.BOWLER_PITCH_PROFILE_SQL),
@@ -33,7 +38,7 @@ CASES = [
     ("venue_pitch_mapping", X.VENUE_PITCH_MAPPING_SQL),
     ("positive_both_innings", X.POSITIVE_BOTH_INNINGS_SQL),
     ("phase_impact_by_season", "SELECT * FROM phase_impacts_by_season"),
-    ("zscore_ranking_by_season", X.ZSCORE_RANKING_BY_SEASON_SQL),
+    ("zscore_ranking_by_season", "SELECT * FROM rankings_by_season"),
 ]
 
 
@@ -48,5 +53,5 @@ def test_matches_sql(spark, folder, name, sql):
 
 def test_ordered_reports_keep_order(spark, sf001):
     got = [r["bowler"] for r in jobs.best_overall(spark, sf001).collect()]
-    want = [r[0] for r in duck(sf001).execute(X.BEST_OVERALL_SQL).fetchall()]
+    want = [r[0] for r in duck(sf001).execute(BEST_FIRST).fetchall()]
     assert got == want
