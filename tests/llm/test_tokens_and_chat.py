@@ -37,6 +37,27 @@ def test_pieces_of_a_long_text_encode_as_the_whole():
     assert [i for p in parts for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t", " \n", "\u3000"])
+@pytest.mark.parametrize("around", ["{}", "{}word", "a.{}", "a{}?!{}1", "{}\x1c{}"])
+def test_long_runs_of_white_space(monkeypatch, space, around):
+    with open(jobs.rank_file(), "rb") as f:
+        ranks = f.read()
+    encoding = bpe.load_encoding(ranks)
+    text = around.format(*[space * 40_000] * 2)
+    assert bpe.encode_text(ranks, text).tolist() == encoding.encode_ordinary(text)
+    if around in ("{}", "{}word"):
+        text = around.format(space * 2_500_000)
+        assert encoding.decode_bytes(bpe.encode_text(ranks, text).tolist()) == text.encode()
+
+
+@pytest.mark.parametrize("letter", "x7!é")
+def test_long_runs_of_anything_else(letter):
+    with open(jobs.rank_file(), "rb") as f:
+        ranks = f.read()
+    text = letter * 2_000_000
+    assert bpe.load_encoding(ranks).decode_bytes(bpe.encode_text(ranks, text).tolist()) == text.encode()
+
+
 def test_no_documents_give_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.round_trip_digests(empty, jobs.rank_file()).count() == 0
