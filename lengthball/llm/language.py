@@ -14,13 +14,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 #: Entries of a vector.
 WIDTH = 1024
 #: Texts and characters bundled at once, and letter runs multiplied at once: they bound memory.
 GROUP_TEXTS, GROUP_CHARS, RUN_BLOCK = 128, 1 << 20, 4096
+#: Texts whose vectors are held at once.
+BATCH_TEXTS = 1024
 UNDETERMINED = "und"
 
 
@@ -122,8 +126,8 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str,
     return {name: v / np.linalg.norm(v) for name, v in sorted(found.items()) if v.any()}
 
 
-def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """``lang_pred`` and ``score`` (the cosine, 0 to 1) for every row of ``docs``.
+def label(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text") -> DataFrame:
+    """Every row of ``docs`` as the struct ``row``, with ``lang_pred`` and ``score`` (the cosine, 0 to 1) beside it.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text when nothing was learned.  Of equal cosines the first language in
@@ -134,18 +138,25 @@ def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = text_vectors(batch.column(1).to_pylist())
-            cosines = np.column_stack([vectors @ matrix, np.full(len(vectors), -2)])
-            best = cosines.argmax(axis=1)
-            known = vectors.any(axis=1) & bool(names)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0),
-                pa.array([names[b] if k else UNDETERMINED for b, k in zip(best, known)], pa.string()),
-                pa.array(np.where(known, cosines.max(axis=1), 0).clip(0, 1).astype(np.float64))],
-                names=["id", "lang_pred", "score"])
+            for start in range(0, len(batch), BATCH_TEXTS):
+                rows = batch.column(0).slice(start, BATCH_TEXTS)
+                vectors = text_vectors(pc.struct_field(rows, text).to_pylist())
+                cosines = np.column_stack([vectors @ matrix, np.full(len(vectors), -2)])
+                best = cosines.argmax(axis=1)
+                known = vectors.any(axis=1) & bool(names)
+                yield pa.RecordBatch.from_arrays([
+                    rows, pa.array([names[b] if k else UNDETERMINED for b, k in zip(best, known)], pa.string()),
+                    pa.array(np.where(known, cosines.max(axis=1), 0).clip(0, 1).astype(np.float64))],
+                    names=["row", "lang_pred", "score"])
+
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return packed.mapInArrow(run, StructType([*packed.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
+
+def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, ``lang_pred``, ``score``) for every row of ``docs``, as :func:`label` finds them."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    return source.mapInArrow(run, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return label(source, prototypes).select(F.col("row.id").alias(id_col), "lang_pred", "score")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -63,18 +63,22 @@ def boilerplate(found: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and ``lines_removed``.
 
-    Needs doc_id, source (the site) and text; other columns pass through.  Every
+    Needs doc_id, source (the site) and text; other columns pass through,
+    whatever their names; a ``lines_removed`` of the input is replaced.  Every
     row stays, also one left without text, and blank lines are never cut.  A null
     text stays null; a null source counts as one site; rows with a null doc_id
     are neither counted nor changed; rows that repeat a doc_id are cut alike.
     """
-    found = occurrences(docs)
+    own = ("doc_id", "source", "text")
+    others = [c for c in docs.columns if c not in (*own, "lines_removed")]
+    packed = docs.select(*own, *([F.struct(*[F.col(f"`{c}`") for c in others]).alias("others")] if others else []))
+    found = occurrences(packed)
     cut = (found.join(boilerplate(found, min_sites), "line")
            .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("pos") != F.col("first.pos")))
            .groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("pos").alias("cut")))
     is_cut = F.map_from_arrays(F.col("cut"), F.col("cut"))
     kept = F.filter(_lines(F.col("text")), lambda line, pos: ~F.map_contains_key(is_cut, pos))
-    return (docs.join(cut, F.col("doc_id") == F.col("cut_id"), "left")
-            .select(*[F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-                      if c == "text" else docs[c] for c in docs.columns],
+    text = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    return (packed.join(cut, F.col("doc_id") == F.col("cut_id"), "left")
+            .select(*[text if c == "text" else F.col(c) if c in own else F.col("others")[c].alias(c) for c in docs.columns if c != "lines_removed"],
                     F.coalesce(F.size("cut"), F.lit(0)).alias("lines_removed")))
