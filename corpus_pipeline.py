@@ -9,7 +9,7 @@ the work before it and a lost executor costs only the tasks it had.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthball.llm import bpe, language, lines, mixing, neardup
@@ -26,11 +26,22 @@ MIX_TEMPERATURE = 0.9
 
 
 def _told_apart(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``given_id``, the doc_id, and a doc_id of its own for each text where several rows share one."""
+    """``docs`` with a doc_id of its own for each text where several rows share one.
+
+    Columns: ``rest``, a struct of all columns but the text; text, source and
+    doc_id; and ``repeated``, whether rows shared the id.
+    """
     shared = materialize(docs.groupBy(F.col("doc_id").alias("shared_id")).count().where("count > 1").select("shared_id"), "shared-ids")
-    own = F.when(F.col("shared_id").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
-    return (docs.withColumn("given_id", F.col("doc_id")).join(shared, F.col("doc_id") == F.col("shared_id"), "left")
-            .withColumn("doc_id", own))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"), "text")
+    repeated = F.col("shared_id").isNotNull()
+    return (packed.join(shared, F.col("rest.doc_id") == F.col("shared_id"), "left")
+            .select("rest", "text", F.col("rest.source").alias("source"), repeated.alias("repeated"),
+                    F.when(repeated, F.xxhash64("rest.doc_id", "text")).otherwise(F.col("rest.doc_id")).alias("doc_id")))
+
+
+def _unpacked(apart: DataFrame, columns: list[str], **made: Column) -> DataFrame:
+    """``columns`` as they were given, with the current text and what was ``made`` anew."""
+    return apart.select(*[(made.get(c) if c in made else F.col("text") if c == "text" else F.col("rest")[c]).alias(c) for c in columns])
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,24 +49,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Short texts only need a letter.  A document without a doc_id gets one made from its source and text.
     """
-    docs = (docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("source", "text")))
-            .withColumn("row", F.xxhash64("doc_id", "text")))
-    found = language.predict(docs, language.learn(docs), "row")
-    kept = (found.where(F.col("lang_pred") != language.UNDETERMINED)
-            .groupBy(F.col("row").alias("found_row")).agg(F.max(F.struct("score", "lang_pred")).alias("best"))
-            .select("found_row", F.col("best.lang_pred").alias("lang_pred"), F.col("best.score").alias("found_score")))
-    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
-    joined = (docs.join(kept, F.col("row") == F.col("found_row"))
-              .where((F.col("found_score") >= MIN_LANGUAGE_SCORE) | (letters < MIN_LETTERS)))
-    return joined.select(*[F.col("lang_pred").alias("lang") if c == "lang" else docs[c] for c in docs.columns if c != "row"])
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("source", "text")))
+    found = language.label(docs, language.learn(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    letters = F.length(F.regexp_replace("row.text", r"\P{L}+", ""))
+    return (found.where((F.col("score") >= MIN_LANGUAGE_SCORE) | (letters < MIN_LETTERS))
+            .select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts lines that many sites repeat; a document that was nothing else goes."""
-    cut = lines.remove_boilerplate(_told_apart(docs))
-    made = {"doc_id": F.col("given_id").alias("doc_id"), "n_chars": F.length("text").cast("long").alias("n_chars")}
-    return (cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
-            .select(*[made.get(c, F.col(c)) for c in docs.columns]))
+    cut = lines.remove_boilerplate(_told_apart(docs)).where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    return _unpacked(cut, docs.columns, n_chars=F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,8 +71,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     apart = _told_apart(docs)
     kept = neardup.near_duplicates(apart).where("kept").select(F.col("doc_id").alias("kept_id"))
     left = apart.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
-    once = left.where("shared_id IS NULL").unionByName(left.where("shared_id IS NOT NULL").dropDuplicates(["doc_id"]))
-    return once.select(*[F.col("given_id").alias(c) if c == "doc_id" else F.col(c) for c in docs.columns])
+    return _unpacked(left.where("NOT repeated").unionByName(left.where("repeated").dropDuplicates(["doc_id"])), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -78,16 +81,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     drawn = (mixing.mix(docs, MIX_TEMPERATURE).where("sampled")
              .groupBy(F.col("doc_id").alias("drawn_id")).agg(F.max("copies").alias("copies")))
-    return (docs.join(drawn, F.col("doc_id") == F.col("drawn_id"))
-            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-            .drop("copy"))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return (packed.join(drawn, F.col("row.doc_id") == F.col("drawn_id"))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with a digest of the bytes that they decode to."""
-    ranks = rank_file()
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
-        "doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.round_trip(docs, rank_file()).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "decoded_sha256")
 
 
 STAGES = [
