@@ -15,6 +15,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,18 +37,15 @@ _SAFE = re.compile(r"\w(?= )")
 # The characters that the split pattern's \s stands for.
 _SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _RUN = re.compile(_SPACE + f"{{{LONG_RUN},}}")
-_ENCODINGS: dict[tuple[str, str], tiktoken.Encoding] = {}
 
 
+@lru_cache(maxsize=4)
 def load_encoding(rank_bytes: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file's contents, built once per process."""
-    key = hashlib.sha256(rank_bytes).hexdigest()
-    if (key, pattern) not in _ENCODINGS:
-        pairs = (line.split() for line in rank_bytes.splitlines() if line.strip())
-        _ENCODINGS[key, pattern] = tiktoken.Encoding(
-            f"ranks-{key[:12]}", pat_str=pattern, special_tokens={},
-            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-    return _ENCODINGS[key, pattern]
+    pairs = (line.split() for line in rank_bytes.splitlines() if line.strip())
+    return tiktoken.Encoding(
+        f"ranks-{hashlib.sha256(rank_bytes).hexdigest()[:12]}", pat_str=pattern, special_tokens={},
+        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
