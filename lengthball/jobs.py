@@ -10,7 +10,6 @@ session's shared checkpoint folder (``spark.checkpoint.dir``) unless a
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
@@ -26,12 +25,12 @@ from lengthball.plans import (
 from lengthball.plans.enrich import chase_over_impact as _chase_over_impact
 from lengthball.plans.enrich import enrich_deliveries as _enrich
 from lengthball.plans.enrich import over_summary as _over_summary
-from lengthball.plans.incremental import PUBLISHED, RatingsState
+from lengthball.plans.incremental import PUBLISHED, publish_parts, rating_parts
 from lengthball.plans.ranking import Ratings, parameter_sweep
+from lengthball.sources.matches import MatchTables, parts_for
 from lengthball.sources.readers import (
     Inputs, load_inputs, read_batter_averages, read_deliveries, read_table, read_venue_details,
 )
-from lengthball.sources.store import BucketedStore, buckets_for
 from lengthball.sources.tables import Database, TableStore, materialize, passing_stages, shared_dir
 from lengthball.streaming import feed
 
@@ -47,13 +46,18 @@ def _state_root(spark: SparkSession, kind: str, folder: str) -> str:
     return f"{shared_dir(spark)}/lengthball/{kind}/{tag}"
 
 
-def _buckets(spark: SparkSession, folder: str) -> int:
-    """Bucket count for match-keyed state fed from ``folder``'s deliveries."""
-    return buckets_for(spark, f"{folder.rstrip('/')}/deliveries.parquet")
+def _match_state(spark: SparkSession, state: str | None, kind: str, folder: str) -> tuple[str, int]:
+    """Where the match tables of a job lie, and their number of partitions.
+
+    The number is part of the default place: when the feed has outgrown it, the
+    next run starts anew with twice as many.
+    """
+    parts = parts_for(spark, f"{folder.rstrip('/')}/deliveries.parquet")
+    return state or f"{_state_root(spark, kind, folder)}/{parts}-parts", parts
 
 
-def _store(spark: SparkSession, root: str, folder: str) -> BucketedStore:
-    return BucketedStore.at(spark, root, buckets=_buckets(spark, folder))
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
 
 
 def ratings(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, by: tuple = ()) -> Ratings:
@@ -495,9 +499,10 @@ def upsert_deliveries(spark: SparkSession, folder: str, state: str | None = None
     Merging rows again changes nothing, so every call merges the whole feed and
     rows that arrived since the last one are never missed.
     """
-    store = _store(spark, state or _state_root(spark, "clean_deliveries", folder), folder)
-    store.merge(load_inputs(spark, folder).deliveries, "feed", clean.merge_latest, again=True)
-    return store.read(spark)
+    root, parts = _match_state(spark, state, "clean_deliveries", folder)
+    tables = MatchTables(root, {"deliveries": clean.upsert}, parts)
+    tables.add(load_inputs(spark, folder).deliveries, "feed")
+    return tables.table(spark, "deliveries")
 
 
 def quarantine_deliveries(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
@@ -512,42 +517,41 @@ def rank_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_ratings_refresh(spark: SparkSession, folder: str, state: str | None = None,
                                 tables: str | None = None) -> DataFrame:
-    """Apply the feed rows that the incremental rating state doesn't hold yet, as
-    one batch, republish the rating tables and return the master summary."""
-    i = load_inputs(spark, folder)
-    st = RatingsState.at(spark, state or _state_root(spark, "ratings_state", folder), _buckets(spark, folder))
-    with passing_stages(spark):
-        batch = materialize(st.arrived(i.deliveries), "arrived")
-        if not batch.isEmpty() or st.store("raw").read(spark) is None:
-            st.apply(batch, f"rows-{uuid.uuid4().hex}", i.venues, i.batters)
-        out = st.publish(i.batters, _tables(spark, tables, folder))
+    """Bring the published ratings up to date with the feed files that arrived since
+    the last run, and return the master summary."""
+    i, store = load_inputs(spark, folder), _tables(spark, tables, folder)
+    root, n = _match_state(spark, state, "ratings_state", folder)
+    parts = rating_parts(root, i.batters, i.venues, n)
+
+    def publish() -> DataFrame:
+        with passing_stages(spark):
+            return publish_parts(parts, i.batters, store)
+
+    feed.follow(_feed(spark, folder), parts, publish)
+    out = store.read(spark, "master_summary") if store.exists(spark, "master_summary") else publish()
     return out.orderBy(F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 
 
 # Streaming.
 
 def stream_upsert_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    root = state or _state_root(spark, "stream_upsert", folder)
-    stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
-    return feed.stream_upsert(stream, _store(spark, f"{root}/table", folder), f"{root}/checkpoint")
+    return feed.stream_upsert(_feed(spark, folder), *_match_state(spark, state, "stream_upsert", folder))
 
 
 def stream_match_scorecard(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    root = state or _state_root(spark, "stream_scorecard", folder)
-    stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
-    return feed.stream_scorecard(stream, _store(spark, f"{root}/table", folder), f"{root}/checkpoint")
+    return feed.stream_scorecard(_feed(spark, folder), *_match_state(spark, state, "stream_scorecard", folder))
 
 
 def stream_phase_impact(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    root = state or _state_root(spark, "stream_phase", folder)
-    i = load_inputs(spark, folder)
-    stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
-    return feed.stream_phase_impact(stream, i.venues, _store(spark, f"{root}/facts", folder),
-                                    TableStore(f"{root}/tables"), f"{root}/checkpoint")
+    return feed.stream_phase_impact(_feed(spark, folder), load_inputs(spark, folder).venues,
+                                    *_match_state(spark, state, "stream_phase", folder))
 
 
 def stream_enrich_deliveries(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    root = state or _state_root(spark, "stream_enrich", folder)
-    i = load_inputs(spark, folder)
-    stream = feed.feed_stream(spark, f"{folder.rstrip('/')}/deliveries.parquet")
-    return feed.stream_enrich(stream, i.venues, _store(spark, f"{root}/table", folder), f"{root}/checkpoint")
+    return feed.stream_enrich(_feed(spark, folder), load_inputs(spark, folder).venues,
+                              *_match_state(spark, state, "stream_enrich", folder))
+
+
+def stream_collapse_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """One alert for each time that a side lost three wickets within 12 deliveries, as the feed tells it so far."""
+    return feed.stream_collapse_alerts(_feed(spark, folder), *_match_state(spark, state, "stream_collapses", folder))

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.functions.cricket import ball_in_over, over_num
 from lengthball.operators.dedupe import latest_version
-from lengthball.sources.schemas import DELIVERIES
-from lengthball.sources.store import BucketedStore
 from lengthball.sources.tables import TableStore
 
 DELIVERY_KEY = ("match_id", "innings", "ball_seq")
@@ -67,16 +65,3 @@ def quarantine(deliveries: DataFrame, store: TableStore, rules: Rules = DEFAULT_
 def upsert(deliveries: DataFrame) -> DataFrame:
     """One row per delivery: the version received last."""
     return latest_version(deliveries, DELIVERY_KEY)
-
-
-def merge_latest(old: DataFrame | None, batch: DataFrame, touched: set = frozenset()) -> DataFrame:
-    """Combine function for a ``BucketedStore`` holding the latest versions."""
-    rows = batch.select(*DELIVERIES.fieldNames())
-    if old is not None:
-        rows = old.select(*DELIVERIES.fieldNames()).unionByName(rows)
-    return upsert(rows)
-
-
-def upsert_batch(store: BucketedStore, batch: DataFrame, batch_id: str) -> bool:
-    """Merge one feed batch into the clean deliveries table held by ``store``."""
-    return store.merge(batch, batch_id, merge_latest)

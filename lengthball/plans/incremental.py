@@ -1,125 +1,42 @@
 """Keeping the published ratings current as feed batches arrive.
 
-The state is a set of ``BucketedStore`` tables bucketed by match: the raw
-rows as received, and per-match parts derived from them (enriched rows, over
-facts, first-innings economy, valued dismissals).  A batch recomputes the
-parts of the matches it touches only, from their stored rows plus the new
-ones; the league-wide tables (phase impact, rankings, z-scores) are then
-rebuilt from the parts, which are a small fraction of the feed.  The raw store
-records the batches applied, so reprocessing one changes nothing, and commits
-last.  Parts that a stopped refresh left behind belong to a batch the raw store
-doesn't know; the next batch, whichever it is, computes them anew.
+Everything that follows from one match's rows (enriched rows, over facts,
+first-innings economy, valued dismissals) is kept in ``MatchTables``, so a batch
+has only the matches around it worked out anew.  The league-wide tables (phase
+impact, rankings, z-scores) are then rebuilt from these parts, which are a small
+fraction of the feed.
 """
 
 from __future__ import annotations
 
-import hashlib
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.operators.lookup import with_surface
 from lengthball.plans import economy, wickets
 from lengthball.plans.enrich import enrich_deliveries, over_facts
 from lengthball.plans.ranking import Ratings
-from lengthball.sources.schemas import DELIVERIES
-from lengthball.sources.store import BucketedStore, hadoop_path
+from lengthball.sources.matches import FEWEST, MatchTables
 from lengthball.sources.tables import TableStore
 
-RAW = DELIVERIES.fieldNames()
-
-# Stores of what is derived from each match's rows.
-PARTS = ("enriched", "facts", "first_innings", "wicket_values")
-
 # The nine rating tables published after every refresh.
 PUBLISHED = ("first_innings_economy", "second_innings_economy", "phase_impact", "wicket_values",
              "wicket_summary", "overall_impact", "zscore_ranking", "master_summary", "pitch_phase_impact")
 
 
-@dataclass(frozen=True)
-class RatingsState:
-    """Incremental rating state under ``root`` on shared storage."""
-
-    root: str
-    buckets: int = 64
-
-    @classmethod
-    def at(cls, spark, root: str, buckets: int = 64) -> "RatingsState":
-        """The state under ``root`` with the bucket count it was created with;
-        ``buckets`` applies only to new state."""
-        return cls(root, BucketedStore.at(spark, f"{root.rstrip('/')}/raw", "match_id", buckets).buckets)
-
-    def store(self, name: str) -> BucketedStore:
-        return BucketedStore(f"{self.root.rstrip('/')}/{name}", "match_id", self.buckets)
-
-    def refresh(self, batch: DataFrame, batch_id: str, batters: DataFrame, venues: DataFrame,
-                tables: TableStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        """Apply one batch (once), republish the rating tables and return the master summary."""
-        self.apply(batch, batch_id, venues, batters, rules)
-        return self.publish(batters, tables, rules)
-
-    def apply(self, batch: DataFrame, batch_id: str, venues: DataFrame, batters: DataFrame,
-              rules: Rules = DEFAULT_RULES) -> bool:
-        """Merge one batch into every store; False if it was already applied.
-
-        The stored rows of the touched matches plus the batch are staged once
-        on shared storage, so the derived parts and the raw store are all
-        computed from one copy instead of re-reading the batch's source.
-        """
-        spark = batch.sparkSession
-        raw = self.store("raw")
-        if raw.applied(spark, batch_id):
-            return False
-        batch = batch.select(*RAW)
-        known = raw.manifest(spark)["batches"]
-        left = {b for name in PARTS for b in self.store(name).unsettled(spark, known)}
-        touched = sorted({*raw.touched(batch), *left})
-        old = raw.read(spark, set(touched), DELIVERIES)
-        rows = batch if old is None else old.select(*RAW).unionByName(batch)
-        staging = f"{self.root.rstrip('/')}/_staging/{hashlib.sha1(str(batch_id).encode()).hexdigest()}"
-        rows.write.mode("overwrite").parquet(staging)
-        staged = spark.read.schema(DELIVERIES).parquet(staging).select(*RAW)
-
-        derived = {
-            "enriched": lambda d: enrich_deliveries(d, venues, rules),
-            "facts": lambda d: over_facts(with_surface(d, venues), rules),
-            "first_innings": lambda d: economy.first_innings_economy(d, rules),
-            "wicket_values": lambda d: wickets.wicket_values(d, batters, rules),
-        }
-        # The derived stores are independent, so their merges run as concurrent Spark jobs.
-        with ThreadPoolExecutor(max_workers=len(derived)) as pool:
-            list(pool.map(lambda item: self.store(item[0]).merge(
-                batch, batch_id, lambda o, b, t: item[1](staged), touched, again=True), derived.items()))
-        # The raw store commits last, so a restart stages the same rows again.
-        raw.merge(batch, batch_id, lambda o, b, t: staged, touched)
-        fs, path = hadoop_path(spark, staging)
-        fs.delete(path, True)
-        return True
-
-    def arrived(self, deliveries: DataFrame) -> DataFrame:
-        """The rows of ``deliveries`` that the state doesn't hold yet, each as often as it is missing.
-
-        Matches are compared by row count and a sum of row hashes first, so only
-        the rows of matches that differ are shuffled.
-        """
-        feed = deliveries.select(*RAW)
-        held = self.store("raw").read(deliveries.sparkSession, schema=DELIVERIES).select(*RAW)
-        rows = lambda d, name: d.groupBy(F.col("match_id").alias(name)).agg(
-            F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(*RAW).cast("decimal(38,0)"))).alias(f"{name}_rows"))
-        new, old = rows(feed, "new"), rows(held, "old")
-        changed = (new.join(old, F.col("new").eqNullSafe(F.col("old")), "left")
-                   .where(~F.col("new_rows").eqNullSafe(F.col("old_rows"))).select("new"))
-        of_changed = lambda d: d.join(changed, F.col("match_id").eqNullSafe(F.col("new")), "left_semi")
-        return of_changed(feed).exceptAll(of_changed(held))
+def rating_parts(root: str, batters: DataFrame, venues: DataFrame, parts: int = FEWEST, rules: Rules = DEFAULT_RULES) -> MatchTables:
+    """The parts of the ratings that follow from single matches, kept under ``root``."""
+    return MatchTables(root, {
+        "enriched": lambda rows: enrich_deliveries(rows, venues, rules),
+        "facts": lambda rows: over_facts(with_surface(rows, venues), rules),
+        "first_innings": lambda rows: economy.first_innings_economy(rows, rules),
+        "wicket_values": lambda rows: wickets.wicket_values(rows, batters, rules),
+    }, parts)
 
-    def ratings(self, batters: DataFrame, spark, rules: Rules = DEFAULT_RULES) -> Ratings:
-        return Ratings.from_parts(self.store("facts").read(spark), self.store("first_innings").read(spark),
-                                  self.store("wicket_values").read(spark), batters, rules)
 
-    def publish(self, batters: DataFrame, tables: TableStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
-        tables.publish(self.store("enriched").read(batters.sparkSession), "enriched_deliveries")
-        r = self.ratings(batters, batters.sparkSession, rules)
-        return r.publish(tables, PUBLISHED)["master_summary"]
+def publish_parts(parts: MatchTables, batters: DataFrame, store: TableStore, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publishes the enriched feed and the rating tables from the stored parts; returns the master summary."""
+    table = lambda name: parts.table(batters.sparkSession, name)
+    store.publish(table("enriched"), "enriched_deliveries")
+    r = Ratings.from_parts(table("facts"), table("first_innings"), table("wicket_values"), batters, rules)
+    return r.publish(store, PUBLISHED)["master_summary"]

@@ -1,28 +1,27 @@
 """Streaming jobs over the ball-by-ball feed.
 
-Every job reads the feed with ``readStream`` and merges each micro-batch into
-a ``BucketedStore`` inside ``foreachBatch``.  The micro-batch id is the
-store's batch id, so a batch replayed after a restart (Spark replays the last
-uncommitted one from the checkpoint) is recognised and not applied twice.
-No row is dropped for lateness: there is no watermark, because each store
-keeps mergeable partial state per match instead of open windows, and a late
-row simply revises its match's bucket.
+Every job reads the feed with ``readStream`` and adds each micro-batch to
+``MatchTables`` inside ``foreachBatch``, under the micro-batch's id.  After a
+restart Spark replays the last unfinished micro-batch from its checkpoint, and
+adding it again changes nothing.  No row is dropped for lateness: there is no
+watermark, because a late row simply has its match worked out anew.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.operators.lookup import with_surface
 from lengthball.plans import audits, economy
-from lengthball.plans.clean import merge_latest
-from lengthball.plans.enrich import OVER_KEYS, bowler_chase, enrich_deliveries, over_facts
+from lengthball.plans.clean import upsert
+from lengthball.plans.collapses import collapses
+from lengthball.plans.enrich import bowler_chase, enrich_deliveries, over_facts
+from lengthball.sources.matches import FEWEST, MatchTables
 from lengthball.sources.schemas import DELIVERIES
-from lengthball.sources.store import BucketedStore
 from lengthball.sources.tables import TableStore
 
 
@@ -47,91 +46,59 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
-    """Run ``handler(batch, batch_id)`` over everything available, then stop."""
-    q = (stream.writeStream.queryName(name).foreachBatch(handler)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+def follow(stream: DataFrame, tables: MatchTables, then: Callable[[], object] | None = None) -> None:
+    """Adds everything available to ``tables``, batch by batch, then stops; ``then`` runs after every batch.
 
-
-def stream_upsert(stream: DataFrame, store: BucketedStore, checkpoint: str) -> DataFrame:
-    """Merge the stream into the latest-version deliveries table."""
+    Progress is kept beside the tables, so the next call goes on from there.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"stream-{batch_id}", merge_latest)
-    _run(stream, handle, checkpoint, "upsert_deliveries")
-    return store.read(stream.sparkSession, schema=DELIVERIES)
+        tables.add(batch, f"stream-{batch_id}")
+        if then:
+            then()
 
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{tables.root.rstrip('/')}/progress")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
-SCORECARD_KEYS = ("match_id", "innings")
 
+def _follow_one(stream: DataFrame, root: str, parts: int, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    tables = MatchTables(root, {name: derive}, parts)
+    follow(stream, tables)
+    return tables.table(stream.sparkSession, name)
 
-def _combine_scorecards(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*SCORECARD_KEYS).agg(
-        F.min("season").alias("season"), F.min("venue").alias("venue"),
-        F.min("batting_team").alias("batting_team"), F.min("bowling_team").alias("bowling_team"),
-        F.sum("runs").cast("bigint").alias("runs"), F.sum("wickets").cast("bigint").alias("wickets"),
-        F.sum("legal_balls").cast("bigint").alias("legal_balls"), F.max("last_label").alias("last_label"),
-        F.max("stated_score").alias("stated_score"), F.sum("deliveries").cast("bigint").alias("deliveries"))
 
+def stream_upsert(stream: DataFrame, root: str, parts: int = FEWEST) -> DataFrame:
+    """Keep the latest version of every delivery."""
+    return _follow_one(stream, root, parts, "deliveries", upsert)
 
-def stream_scorecard(stream: DataFrame, store: BucketedStore, checkpoint: str) -> DataFrame:
-    """Maintain match_scorecard: each batch's partial scorecards are added to
-    the stored ones of the same matches (sums add, minima and maxima combine)."""
-    def combine(old, batch, touched):
-        parts = audits.match_scorecard(batch)
-        if old is not None:
-            parts = old.unionByName(parts)
-        return _combine_scorecards(parts)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"stream-{batch_id}", combine)
-    _run(stream, handle, checkpoint, "match_scorecard")
-    return store.read(stream.sparkSession)
 
+def stream_scorecard(stream: DataFrame, root: str, parts: int = FEWEST) -> DataFrame:
+    """Keep the scorecard of every match."""
+    return _follow_one(stream, root, parts, "match_scorecard", audits.match_scorecard)
 
-def combine_facts(parts: DataFrame) -> DataFrame:
-    """Add partial over facts of the same over keys."""
-    return parts.groupBy(*OVER_KEYS).agg(
-        F.sum("team_runs").cast("bigint").alias("team_runs"), F.sum("conceded").cast("bigint").alias("conceded"),
-        F.sum("deliveries").cast("bigint").alias("deliveries"), F.max("max_target").alias("max_target"),
-        F.sum("rr_sum").cast("decimal(18,2)").alias("rr_sum"), F.sum("rr_count").cast("bigint").alias("rr_count"),
-        F.sum("credited_wickets").cast("bigint").alias("credited_wickets"))
 
+def stream_enrich(stream: DataFrame, venues: DataFrame, root: str, parts: int = FEWEST, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Keep the enriched deliveries; a late row revises all of its match."""
+    return _follow_one(stream, root, parts, "enriched_deliveries", lambda rows: enrich_deliveries(rows, venues, rules))
 
-def stream_phase_impact(stream: DataFrame, venues: DataFrame, facts_store: BucketedStore,
-                        tables: TableStore, checkpoint: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Maintain the over facts per match and republish phase impact after each micro-batch.
 
-    Chase state is recomputed from the stored facts, so a late row of an
-    early over revises runs needed for every later over of its chase.
-    """
-    def combine(old, batch, touched):
-        parts = over_facts(with_surface(batch, venues), rules)
-        if old is not None:
-            parts = old.unionByName(parts)
-        return combine_facts(parts)
+def stream_collapse_alerts(stream: DataFrame, root: str, parts: int = FEWEST) -> DataFrame:
+    """Keep one alert for each time a batting side lost three wickets in quick succession."""
+    return _follow_one(stream, root, parts, "collapse_alerts", lambda rows: collapses(upsert(rows)))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        facts_store.merge(batch, f"stream-{batch_id}", combine)
-        facts = facts_store.read(batch.sparkSession)
-        tables.publish(economy.phase_impact(facts, bowler_chase(facts, rules), rules), "phase_impact")
-    _run(stream, handle, checkpoint, "phase_impact")
-    return tables.read(stream.sparkSession, "phase_impact")
 
+def stream_phase_impact(stream: DataFrame, venues: DataFrame, root: str, parts: int = FEWEST, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Keep the over facts per match, and publish phase impact from them after each micro-batch.
 
-def stream_enrich(stream: DataFrame, venues: DataFrame, store: BucketedStore, checkpoint: str,
-                  rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Maintain enriched deliveries: a batch re-enriches every match it touches
-    from that match's stored rows plus the new ones."""
-    raw = DELIVERIES.fieldNames()
+    Chase state is worked out from the stored facts, so a late row of an early
+    over revises runs needed for every later over of its chase.
+    """
+    spark, published = stream.sparkSession, TableStore(f"{root.rstrip('/')}/published")
+    tables = MatchTables(root, {"facts": lambda rows: over_facts(with_surface(rows, venues), rules)}, parts)
 
-    def combine(old, batch, touched):
-        rows = batch.select(*raw)
-        if old is not None:
-            rows = old.select(*raw).unionByName(rows)
-        return enrich_deliveries(rows, venues, rules)
+    def publish() -> DataFrame:
+        facts = tables.table(spark, "facts")
+        return published.publish(economy.phase_impact(facts, bowler_chase(facts, rules), rules), "phase_impact")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"stream-{batch_id}", combine)
-    _run(stream, handle, checkpoint, "enrich_deliveries")
-    return store.read(stream.sparkSession)
+    follow(stream, tables, publish)
+    return published.read(spark, "phase_impact") if published.exists(spark, "phase_impact") else publish()

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lengthball import jobs
 from lengthball.plans import clean
-from lengthball.plans.incremental import RatingsState
+from lengthball.sources.matches import MatchTables, parts_for
 from lengthball.sources.readers import load_inputs
-from lengthball.sources.store import BucketedStore
 from lengthball.sources.tables import TableStore
 from lengthball.streaming import feed
 from tests.conftest import assert_same_rows, data_dir
@@ -29,31 +29,35 @@ def _by_year(deliveries):
     return [(str(y), deliveries.filter(F.year("received_at") == y)) for y in years]
 
 
+def _clean_tables(root, parts):
+    return MatchTables(root, {"deliveries": clean.upsert}, parts)
+
+
 def test_upsert_keeps_latest_version_of_every_delivery(spark, scratch):
     d = load_inputs(spark, data_dir("odd")).deliveries
-    store = BucketedStore(os.path.join(scratch, "clean"), buckets=8)
+    tables = _clean_tables(os.path.join(scratch, "clean"), 8)
     batches = _by_year(d)
-    for batch_id, batch in reversed(batches):
-        assert clean.upsert_batch(store, batch, batch_id)
-    # Reapplying every batch changes nothing.
-    for batch_id, batch in batches:
-        assert not clean.upsert_batch(store, batch, batch_id)
-    got = store.read(spark)
+    # Newest first, and the first two once more.
+    for batch_id, batch in [*reversed(batches), *batches[:2]]:
+        tables.add(batch, batch_id)
+    got = tables.table(spark, "deliveries")
     key = ["match_id", "innings", "ball_seq"]
     latest = d.groupBy(*key).agg(F.max("received_at").alias("received_at"))
     want = d.join(latest, [*key, "received_at"]).dropDuplicates()
     assert got.count() == got.select(*key).distinct().count()
-    assert_same_rows(got.select(*d.columns), _rows(want.select(*d.columns)))
+    assert_same_rows(got, _rows(want.select(*d.columns)))
 
 
-def test_split_into_batches_does_not_change_upsert(spark, scratch):
-    d = load_inputs(spark, data_dir("odd")).deliveries
-    one = BucketedStore(os.path.join(scratch, "one"), buckets=4)
-    clean.upsert_batch(one, d, "all")
-    many = BucketedStore(os.path.join(scratch, "many"), buckets=16)
-    for batch_id, batch in _by_year(d):
-        clean.upsert_batch(many, batch, batch_id)
-    assert_same_rows(many.read(spark).select(*d.columns), _rows(one.read(spark).select(*d.columns)))
+def test_a_small_batch_leaves_other_partitions_alone(spark, scratch):
+    d = load_inputs(spark, data_dir("sf0.001")).deliveries
+    tables = _clean_tables(os.path.join(scratch, "clean"), 16)
+    tables.add(d, "all")
+    files = lambda: {os.path.join(at, f) for at, _, names in os.walk(os.path.join(scratch, "clean", "deliveries")) for f in names if f.startswith("part-")}
+    before, match = files(), d.first().match_id
+    tables.add(d.where(F.col("match_id") == match), "one match")
+    after = files()
+    assert len({os.path.dirname(f) for f in before - after}) == len({os.path.dirname(f) for f in after - before}) == 1
+    assert tables.table(spark, "deliveries").count() == clean.upsert(d).count()
 
 
 def test_quarantine_places_each_row_once(spark, scratch):
@@ -66,28 +70,6 @@ def test_quarantine_places_each_row_once(spark, scratch):
     assert held.filter(F.size("reasons") == 0).count() == 0
 
 
-def test_incremental_refresh_equals_full_rebuild(spark, scratch):
-    folder = data_dir("sf0.001")
-    i = load_inputs(spark, folder)
-    full = jobs.build_bowler_ratings(spark, folder, tables=os.path.join(scratch, "full"))
-    want = _rows(full)
-    tables = TableStore(os.path.join(scratch, "inc"))
-    state = RatingsState(os.path.join(scratch, "state"), buckets=8)
-    # Split the feed into two batches by match, applied newest first.
-    cut = i.deliveries.agg(F.percentile_approx("match_id", 0.5)).first()[0]
-    first = i.deliveries.filter(F.col("match_id") > cut)
-    second = i.deliveries.filter(F.col("match_id") <= cut)
-    state.refresh(first, "a", i.batters, i.venues, tables)
-    out = state.refresh(second, "b", i.batters, i.venues, tables)
-    assert_same_rows(out, want)
-    # A batch already applied changes nothing.
-    again = state.refresh(second, "b", i.batters, i.venues, tables)
-    assert_same_rows(again, want)
-    for name in ("phase_impact", "wicket_summary", "zscore_ranking"):
-        assert_same_rows(tables.read(spark, name),
-                         _rows(TableStore(os.path.join(scratch, "full")).read(spark, name)))
-
-
 def _feed_folder(spark, scratch, folder):
     """The feed rewritten as one file per arrival year, as a live feed would land."""
     d = load_inputs(spark, folder).deliveries
@@ -99,40 +81,53 @@ def _feed_folder(spark, scratch, folder):
 
 def test_stream_scorecard_matches_batch_scorecard(spark, scratch):
     folder = data_dir("sf0.001")
-    files = _feed_folder(spark, scratch, folder)
-    stream = feed.feed_stream(spark, files + "/*/", max_bytes=1)
-    got = feed.stream_scorecard(stream, BucketedStore(os.path.join(scratch, "card")),
-                                os.path.join(scratch, "ck"))
+    stream = feed.feed_stream(spark, _feed_folder(spark, scratch, folder) + "/*/", max_bytes=1)
+    got = feed.stream_scorecard(stream, os.path.join(scratch, "card"))
     want = jobs.match_scorecard(spark, folder)
     assert_same_rows(got.select(*want.columns), _rows(want))
 
 
-def test_stream_upsert_survives_restart(spark, scratch):
+def test_a_stopped_stream_goes_on_without_lost_or_doubled_rows(spark, scratch, monkeypatch):
     folder = data_dir("sf0.001")
-    files = _feed_folder(spark, scratch, folder)
-    store = BucketedStore(os.path.join(scratch, "table"))
-    ck = os.path.join(scratch, "ck")
-    feed.stream_upsert(feed.feed_stream(spark, files + "/*/", max_bytes=1), store, ck)
-    # A second run over the same checkpoint finds nothing new and leaves the table as it was.
-    got = feed.stream_upsert(feed.feed_stream(spark, files + "/*/", max_bytes=1), store, ck)
-    want = jobs.upsert_deliveries(spark, folder, state=os.path.join(scratch, "batch"))
-    assert_same_rows(got.select(*want.columns), _rows(want))
+    files, root = _feed_folder(spark, scratch, folder) + "/*/", os.path.join(scratch, "card")
+    put, calls = MatchTables._put, []
 
+    def stopped(self, rows, name, *by):
+        calls.append(name)
+        if len(calls) == 4:  # the second batch has arrived, but its matches aren't worked out yet
+            raise RuntimeError("stopped")
+        put(self, rows, name, *by)
 
-def test_store_keeps_its_bucket_count(spark, scratch):
-    import pytest
+    monkeypatch.setattr(MatchTables, "_put", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        feed.stream_scorecard(feed.feed_stream(spark, files, max_bytes=1), root)
+    monkeypatch.setattr(MatchTables, "_put", put)
+    for _ in range(2):  # the second run finds nothing new
+        got = feed.stream_scorecard(feed.feed_stream(spark, files, max_bytes=1), root)
+        assert_same_rows(got, _rows(jobs.match_scorecard(spark, folder)))
 
-    from lengthball.sources.store import buckets_for
-    d = load_inputs(spark, data_dir("sf0.001")).deliveries
-    root = os.path.join(scratch, "kept")
-    clean.upsert_batch(BucketedStore(root, buckets=8), d, "all")
-    assert BucketedStore.at(spark, root, buckets=64).buckets == 8
-    with pytest.raises(ValueError):
-        clean.upsert_batch(BucketedStore(root, buckets=64), d, "again")
-    # A small input gets the least count; the count doubles per target size of input.
+
+def test_partitions_grow_with_the_feed(spark):
     path = os.path.join(data_dir("sf0.001"), "deliveries.parquet")
-    assert buckets_for(spark, path) == 64
-    assert buckets_for(spark, path, target_bytes=os.path.getsize(path) // 3, least=2) == 4
+    assert parts_for(spark, path) == 16 and parts_for(spark, path + "-missing") == 16
+    assert parts_for(spark, path, part_bytes=os.path.getsize(path) // 3, fewest=2) == 4
+
+
+def test_collapses_raise_one_alert(spark, scratch):
+    want, d = set(), load_inputs(spark, data_dir("odd")).deliveries
+    latest = {(r.match_id, r.innings, r.ball_seq): r for r in sorted(d.collect(), key=lambda r: r.received_at)}
+    fell: dict = {}
+    for key in sorted(latest):
+        if latest[key].wicket_type not in (None, "retired hurt"):
+            fell.setdefault(key[:2], []).append(key[2])
+    for innings, balls in fell.items():
+        critical = [k >= 2 and balls[k] - balls[k - 2] <= 11 for k in range(len(balls))]
+        want |= {(*innings, balls[k], latest[(*innings, balls[k])].batting_team, balls[k - 2], k + 1)
+                 for k in range(len(balls)) if critical[k] and not critical[k - 1]}
+    files = _feed_folder(spark, scratch, data_dir("odd"))
+    got = feed.stream_collapse_alerts(feed.feed_stream(spark, files + "/*/", max_bytes=1 << 18), os.path.join(scratch, "alerts")).collect()
+    assert want and len(got) == len(want)
+    assert {(r.match_id, r.innings, r.ball_seq, r.batting_team, r.first_ball_seq, r.wickets_lost) for r in got} == want
 
 
 STREAM_CASES = [
@@ -156,49 +151,19 @@ def test_stream_jobs_end_equal_to_sql(spark, scratch):
         assert_same_rows(got, want)
 
 
-def _folder_of(spark, scratch, deliveries, source):
-    """A folder of tables with ``deliveries`` as its feed; writing it again replaces the feed."""
-    out = os.path.join(scratch, "growing")
-    deliveries.write.mode("overwrite").parquet(os.path.join(out, "deliveries.parquet"))
-    for name in ("batter_averages", "venue_details"):
-        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.mode("overwrite").parquet(os.path.join(out, f"{name}.parquet"))
-    return out
-
-
-def test_rows_that_arrive_later_in_the_same_folder_are_applied(spark, scratch):
-    source = data_dir("sf0.001")
+def test_feed_files_that_arrive_later_are_applied(spark, scratch):
+    source, folder = data_dir("sf0.001"), os.path.join(scratch, "growing")
     d = load_inputs(spark, source).deliveries
+    for name in ("batter_averages", "venue_details"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
     state, tables = os.path.join(scratch, "state"), os.path.join(scratch, "tables")
-    for part in (d.where("false"), d.where("innings = 1"), d):
-        folder = _folder_of(spark, scratch, part, source)
+    for part in (d.where("false"), d.where("innings = 2"), d.where("innings <> 2")):
+        part.write.mode("append").parquet(os.path.join(folder, "deliveries.parquet"))
         clean_rows = jobs.upsert_deliveries(spark, folder, state=os.path.join(scratch, "upsert"))
         ranked = jobs.incremental_ratings_refresh(spark, folder, state=state, tables=tables)
         assert (clean_rows.count() == 0) == part.isEmpty() and (not part.isEmpty() or ranked.count() == 0)
-    assert_same_rows(clean_rows.select(*d.columns), _rows(clean.upsert(d).select(*d.columns)))
+    assert_same_rows(clean_rows, _rows(clean.upsert(d)))
     full = os.path.join(scratch, "full")
     assert_same_rows(ranked, _rows(jobs.build_bowler_ratings(spark, source, tables=full)))
-    for name in ("enriched_deliveries", "wicket_values", "first_innings_economy"):
+    for name in ("enriched_deliveries", "wicket_values", "first_innings_economy", "phase_impact"):
         assert_same_rows(TableStore(tables).read(spark, name), _rows(TableStore(full).read(spark, name)))
-
-
-def test_a_refresh_stopped_between_stores_loses_nothing(spark, scratch, monkeypatch):
-    source = data_dir("sf0.001")
-    i = load_inputs(spark, source)
-    tables, state = TableStore(os.path.join(scratch, "t")), RatingsState(os.path.join(scratch, "s"), buckets=4)
-    a, b = i.deliveries.where("innings = 1"), i.deliveries.where("innings <> 1")
-    merge = BucketedStore.merge
-
-    def stopped(self, *args, **named):
-        if self.root.endswith("/raw"):
-            raise RuntimeError("stopped")
-        return merge(self, *args, **named)
-
-    monkeypatch.setattr(BucketedStore, "merge", stopped)
-    try:
-        state.apply(a, "a", i.venues, i.batters)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(BucketedStore, "merge", merge)
-    state.refresh(b, "b", i.batters, i.venues, tables)
-    out = state.refresh(a, "a", i.batters, i.venues, tables)
-    assert_same_rows(out, _rows(jobs.build_bowler_ratings(spark, source, tables=os.path.join(scratch, "full"))))
