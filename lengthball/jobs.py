@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.plans import (
-    audits, clean, economy, history, innings_course, insights, models, opponents, pressure, reports, snapshots, turning_points, wickets,
+    audits, backtest, clean, dominance, economy, history, innings_course, insights, models, opponents, pressure, reports, snapshots,
+    turning_points, wickets,
 )
 from lengthball.plans.enrich import chase_over_impact as _chase_over_impact
 from lengthball.plans.enrich import enrich_deliveries as _enrich
@@ -230,6 +231,11 @@ def ratings_as_of(spark: SparkSession, folder: str, moments: Sequence[datetime]
     return snapshots.ratings_as_of(i.deliveries, i.batters, moments)
 
 
+def rating_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each season's ratings repeat and predict later ones, beside plain economy and wickets."""
+    return backtest.rating_backtest(ratings(spark, folder, by=("season",)))
+
+
 # Reports.
 
 def surface_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,6 +354,11 @@ def bowler_turning_points(spark: SparkSession, folder: str) -> DataFrame:
     return turning_points.turning_points(bowler_form_index(spark, folder))
 
 
+def dominance_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Bowlers scored by whom they dismiss and batters by whom they score off."""
+    return dominance.dominance_rank(_clean_feed(spark, folder))
+
+
 # Audits.
 
 def unmapped_venues(spark: SparkSession, folder: str) -> DataFrame:
