@@ -32,6 +32,7 @@ from lengthball.sources.matches import MatchTables, parts_for
 from lengthball.sources.readers import (
     Inputs, load_inputs, read_batter_averages, read_deliveries, read_table, read_venue_details,
 )
+from lengthball.sources.schemas import RATING_COLUMNS
 from lengthball.sources.tables import Database, TableStore, materialize, passing_stages, shared_dir
 from lengthball.streaming import feed
 
@@ -71,8 +72,9 @@ def ratings(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, by:
 def _publish_ratings(i: Inputs, store: TableStore | Database) -> dict:
     """Publishes the enriched feed and the rating tables; returns the latter by name."""
     with passing_stages(i.deliveries.sparkSession):
-        store.publish(_enrich(i.deliveries, i.venues), "enriched_deliveries")
-        return Ratings(i.deliveries, i.batters, i.venues).publish(store, PUBLISHED)
+        # The ratings read the published deliveries, which carry their surface, so the feed is enriched once.
+        enriched = store.publish(_enrich(i.deliveries, i.venues), "enriched_deliveries")
+        return Ratings(enriched, i.batters, None).publish(store, PUBLISHED)
 
 
 def _rating_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -522,7 +524,9 @@ def quarantine_deliveries(spark: SparkSession, folder: str, tables: str | None =
 
 def rank_clean_feed(spark: SparkSession, folder: str) -> DataFrame:
     i = load_inputs(spark, folder)
-    r = Ratings(clean.upsert(i.deliveries), i.batters, i.venues)
+    # The ranking doesn't depend on the surface, so venues aren't looked up.
+    latest = clean.upsert(i.deliveries).select(*RATING_COLUMNS, F.lit(None).cast("string").alias("pitch_surface_type"))
+    r = Ratings(materialize(latest, "latest-deliveries"), i.batters, None)
     return r.master_summary.orderBy(F.col("total_impact_score").desc_nulls_last(), F.col("bowler"))
 
 

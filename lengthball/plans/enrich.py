@@ -115,37 +115,36 @@ def enrich_deliveries(deliveries: DataFrame, venues: DataFrame, rules: Rules = D
     Chase columns are NULL outside innings 2.  'hit wicket' is normalised and
     the venue's surface attached (NULL for an unlisted venue).
 
-    The match state is computed on the feed reduced to one row per match,
-    innings, over and bowler (an aggregation, so repeated rows collapse
+    The match state is computed on the chases reduced to one row per match,
+    over and bowler (an aggregation, so repeated rows collapse
     map-side before any shuffle); the windows run over that small table, and
-    one left join on its unique key carries the state back to every delivery.
+    one left join on its unique key carries the state back to every delivery of a chase.
     A match, over or group of copies holding a large share of the feed
     therefore never lands whole in one window task, and the join's hot keys
     are split by adaptive skew handling.
     """
     d = with_surface(deliveries, venues).withColumn("_over_num", over_num())
-    keys = ("match_id", "innings", "_over_num", "bowler")
-    per_bowler_over = d.groupBy(*keys).agg(
+    in_chase = F.col("innings").eqNullSafe(F.lit(2))
+    chase, others = d.where(in_chase), d.where(~in_chase)
+    keys = ("match_id", "_over_num", "bowler")
+    per_bowler_over = chase.groupBy(*keys).agg(
         F.sum(team_runs()).alias("_team_runs"),
         F.sum(conceded()).alias("_conceded"),
         F.max("final_or_needed_score").alias("_target"))
-    inn = ["match_id", "innings"]
-    over_w = Window.partitionBy(*inn, "_over_num")
-    earlier_w = Window.partitionBy(*inn).orderBy("_over_num").rangeBetween(Window.unboundedPreceding, -1)
+    over_w = Window.partitionBy("match_id", "_over_num")
+    earlier_w = Window.partitionBy("match_id").orderBy("_over_num").rangeBetween(Window.unboundedPreceding, -1)
     needed = (F.max("_target").over(over_w)
               - F.coalesce(F.sum("_team_runs").over(earlier_w), F.lit(0))).cast("bigint")
     state = per_bowler_over.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                                   needed.alias("_needed"), F.col("_conceded").alias("_bowler_runs"))
-    on = [d[k].eqNullSafe(state[f"_k_{k}"]) for k in keys]
-    j = d.join(state, on, "left")
-    chase = F.col("innings") == 2
+                                   needed.alias("runs_needed_before_over"), F.col("_conceded").cast("bigint").alias("bowler_runs_this_over"))
+    on = [chase[k].eqNullSafe(state[f"_k_{k}"]) for k in keys]
+    # Only chases need match state; all other deliveries go past the join.
+    j = chase.join(state, on, "left").drop(*[f"_k_{k}" for k in keys]).unionByName(others, allowMissingColumns=True)
     left = F.lit(rules.total_overs) - F.col("_over_num")
     rate = F.when(F.col("_over_num") < rules.total_overs,
                   cap_above(exact_r2(F.col("runs_needed_before_over"), left), rules.rate_cap))
     return (j
-            .withColumn("runs_needed_before_over", F.when(chase, F.col("_needed")))
-            .withColumn("required_rr", F.when(chase, rate).cast("decimal(9,2)"))
-            .withColumn("bowler_runs_this_over", F.when(chase, F.col("_bowler_runs")).cast("bigint"))
+            .withColumn("required_rr", rate.cast("decimal(9,2)"))
             .withColumn("over_impact",
                         (F.col("required_rr") - F.col("bowler_runs_this_over")).cast("decimal(9,2)"))
             .withColumn("total_overs", F.lit(rules.total_overs).cast("int"))

@@ -112,9 +112,9 @@ def form_index(match_log: DataFrame, starts: DataFrame, decay: float = 0.8) -> D
     per_match = match_log.groupBy("bowler", "match_id").agg(
         exact_r2(F.sum(cents(F.col("rating")) * F.col("overs")), F.sum(rated) * 100).alias("rating")).join(starts, "match_id")
     order = Window.partitionBy("bowler").orderBy("match_start", "match_id")
-    # Matches further back weigh less than a double can show beside the latest.
-    reach = math.ceil(math.log(2.0 ** -60) / math.log(decay))
-    recent = F.collect_list(F.col("rating").cast("double")).over(order.rowsBetween(-reach, 0))
+    # Matches further back weigh less than a double can show beside the latest; without decay all count alike.
+    first = -math.ceil(math.log(2.0 ** -60) / math.log(decay)) if decay < 1 else Window.unboundedPreceding
+    recent = F.collect_list(F.col("rating").cast("double")).over(order.rowsBetween(first, 0))
     mean = F.aggregate(recent, F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("weight")),
                        lambda a, x: F.struct((a["sum"] * decay + x).alias("sum"), (a["weight"] * decay + 1).alias("weight")),
                        lambda a: a["sum"] / a["weight"])

@@ -44,7 +44,10 @@ def wicket_values(deliveries: DataFrame, batters: DataFrame, rules: Rules = DEFA
 def wicket_values_folded(deliveries: DataFrame, batters: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """As ``wicket_values``, matching names equal after compatibility decomposition,
     removal of combining marks and case folding (spaces still count)."""
-    w = credited_dismissals(deliveries, rules).withColumn("_k", fold_name(F.col("player_dismissed")))
+    w = credited_dismissals(deliveries, rules)
+    # Each name is folded once, however many wickets it has.
+    folded = w.select(F.col("player_dismissed").alias("_name")).where("_name IS NOT NULL").distinct().withColumn("_k", fold_name(F.col("_name")))
+    w = w.join(folded, F.col("player_dismissed") == F.col("_name"), "left")
     lookup = batters.select(fold_name(F.col("Player")).alias("_k"), F.col("Average"))
     j = left_lookup(w, lookup, "_k")
     value = F.coalesce(F.col("Average").cast("decimal(9,2)"),

@@ -96,6 +96,15 @@ def test_form_counts_earlier_matches_only(spark, odd):
             earlier[bowler].append(float(r["rating"]))
 
 
+def test_form_without_decay_is_a_plain_mean(spark, odd):
+    rows = sorted(_rows(jobs.bowler_form_index(spark, odd, decay=1.0)), key=lambda r: (r["match_start"], r["match_id"]))
+    earlier = defaultdict(list)
+    for r in rows:
+        past = earlier[r["bowler"]]
+        assert (r["form"] is None) == (not past) and (not past or abs(float(r["form"]) - sum(past) / len(past)) < 0.00501)
+        past += [] if r["rating"] is None else [float(r["rating"])]
+
+
 def test_wicket_value_above_expected(spark, odd):
     overs, value = Counter(), Counter()
     for r in _rows(jobs.phase_impact(spark, odd)):
