@@ -3,8 +3,11 @@
 The spread of a line is the number of different sites that carry it.  A
 HyperLogLog sketch of the sites is built per line hash, in every task first and
 then merged, so a line on a third of all pages costs each task one sketch.
-Lines whose estimate is near the threshold get an exact distinct count.  Of a
-line at or above the threshold the first occurrence stays and the others go.
+Only lines whose estimate is near the threshold are looked up again for an exact
+distinct count.  Of a line at or above the threshold the first occurrence stays
+and the others go.  The lines found are stored, so that Spark knows their size:
+it broadcasts few of them to the texts and splits a common line over tasks when
+there are many.
 Different authors write the same short line by chance, hardly ever the same long
 one, so a long line needs fewer sites.
 """
@@ -14,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lengthball.sources.tables import materialize
+
 #: Sites that must carry a line before it counts as boilerplate.
 MIN_SITES = 10
 #: Characters of a long line, and the sites that are enough for one.
@@ -29,7 +34,7 @@ def _lines(text: Column) -> Column:
 
 def _key(line: Column) -> Column:
     """A line's identity: its text without spaces around it, hashed, odd for a long line; null for a blank line."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.btrim(line, F.lit(" \t\n\x0b\f\r"))
     is_long = (F.length(bare) >= LONG_LINE).cast("long")
     return F.when(bare != "", F.xxhash64(bare).bitwiseAND(F.lit(-2)).bitwiseOR(is_long))
 
@@ -37,7 +42,8 @@ def _key(line: Column) -> Column:
 def occurrences(docs: DataFrame) -> DataFrame:
     """(line, site, doc_id, pos) for each line that isn't blank."""
     return (docs.where(F.col("doc_id").isNotNull())
-            .select("doc_id", F.col("source").alias("site"), F.posexplode(F.transform(_lines(F.col("text")), _key)).alias("pos", "line"))
+            .select("doc_id", F.col("source").alias("site"), F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
+            .withColumn("line", _key(F.col("line")))
             .where(F.col("line").isNotNull()))
 
 
@@ -47,17 +53,16 @@ def boilerplate(found: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     ``FEW_SITES`` are enough for a long line.
     """
     needed = F.when(F.col("line").bitwiseAND(F.lit(1)) == 1, min(FEW_SITES, min_sites)).otherwise(min_sites)
-    # one row for each line and site of a task's share goes into the sketches, not one for each page
-    by_site = found.groupBy("line", "site").agg(F.min(F.struct("doc_id", "pos")).alias("first"))
-    spread = (by_site.groupBy("line")
-              .agg(F.hll_sketch_agg(F.coalesce("site", F.lit("")), LG_K).alias("sketch"), F.min("first").alias("first"))
+    site = F.coalesce("site", F.lit(""))
+    spread = (found.groupBy("line")
+              .agg(F.hll_sketch_agg(site, LG_K).alias("sketch"), F.min(F.struct("doc_id", "pos")).alias("first"))
               .select("line", "first", F.hll_sketch_estimate("sketch").alias("sites")))
-    sure = spread.where(F.col("sites") > needed * (1 + NEAR)).select("line", "first")
-    near = spread.where(F.col("sites").between(needed * (1 - NEAR) - 1, needed * (1 + NEAR)))
-    exact = (by_site.join(near.select("line"), "line", "left_semi")
-             .groupBy("line").agg(F.count_distinct(F.coalesce("site", F.lit(""))).alias("sites"), F.min("first").alias("first"))
-             .where(F.col("sites") >= needed).select("line", "first"))
-    return sure.union(exact)
+    likely = materialize(spread.where(F.col("sites") >= needed * (1 - NEAR) - 1), "likely-lines")
+    is_sure = F.col("sites") > needed * (1 + NEAR)
+    near = likely.where(~is_sure).select("line", "first")
+    exact = (found.join(near, "line").groupBy("line").agg(F.count_distinct(site).alias("sites"), F.min("first").alias("first"))
+             .where(F.col("sites") >= needed))
+    return materialize(likely.where(is_sure).select("line", "first").union(exact.select("line", "first")), "boilerplate")
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
