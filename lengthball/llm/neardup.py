@@ -12,9 +12,10 @@ and in fewer than ``MIN_MATCHES`` once in hundreds of thousands of pairs.
    of common passages are skipped, except by documents made of little else.
 3. Classes that meet in such a posting, directly or in a chain, form a family.
    Families are cut into chunks of bounded size, and each pair of chunks is one
-   task group.  It counts the collisions of its members' signatures, and pairs
-   with ``MIN_MATCHES`` or more are confirmed on the full shingle sets.  A group
-   returns a spanning forest of its links rather than all pairs.
+   task group.  It counts collisions by merging its members' rarest postings and
+   probes the long ones only for those met there.  Pairs with ``MIN_MATCHES`` or
+   more are confirmed on the full shingle sets.  A group returns a spanning forest
+   of its links rather than all pairs.
 4. Connected components of the links give the duplicates.
 """
 
@@ -32,6 +33,8 @@ from lengthball.llm.components import connected_components
 from lengthball.sources.tables import materialize
 
 COORDINATES, MIN_MATCHES = 48, 24
+#: Of this many postings, documents with MIN_MATCHES in common share at least one.
+PREFIX = COORDINATES - MIN_MATCHES + 1
 #: Members of a family, and shingles of theirs, in a chunk; a task group compares two chunks.
 CHUNK, CHUNK_SHINGLES = 512, 1 << 21
 #: Shingles hashed at once: bounds memory for very long texts.
@@ -96,7 +99,7 @@ def families(classes: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("n", "posting"))).alias("postings"))
             .where(F.size("postings") >= MIN_MATCHES)
             # postings of one document only are the rarest of all and have taken their share of the prefix
-            .select("doc_id", F.explode(F.slice("postings", 1, F.size("postings") - (MIN_MATCHES - 1))).alias("p"))
+            .select("doc_id", F.explode(F.slice("postings", 1, F.size("postings") - (COORDINATES - PREFIX))).alias("p"))
             .select("doc_id", F.col("p.posting").alias("posting")))
     rare = materialize(rare, "postings")
     first = rare.groupBy("posting").agg(F.min("doc_id").alias("first")).select(again("posting"), "first")
@@ -104,21 +107,42 @@ def families(classes: DataFrame) -> DataFrame:
                                 .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
 
 
+class Postings:
+    """Which members of a group hold each value of each signature coordinate."""
+
+    def __init__(self, signatures: np.ndarray):
+        _, number = np.unique(signatures, return_inverse=True)
+        self.number = number.reshape(signatures.shape)
+        self.length = np.bincount(number.ravel())
+        self.end = np.cumsum(self.length)
+        self.members = np.argsort(number.ravel(), kind="stable") // COORDINATES
+
+    def collide(self, i: int, wanted: np.ndarray) -> np.ndarray:
+        """Members where ``wanted`` is true that share ``MIN_MATCHES`` postings or more with member ``i``."""
+        own = self.number[i]
+        rarest_first = np.argsort(self.length[own], kind="stable")
+        merged = np.concatenate([self.members[self.end[p] - self.length[p]:self.end[p]] for p in own[rarest_first[:PREFIX]]])
+        shared = np.bincount(merged, minlength=len(wanted))
+        met = np.flatnonzero(wanted & (shared > 0))
+        long = rarest_first[PREFIX:]
+        return met[shared[met] + np.count_nonzero(self.number[met[:, None], long] == own[long], axis=1) >= MIN_MATCHES]
+
+
 def forest(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join the same documents as all links between them do.
 
-    Collisions of signature coordinates are counted first.  Only pairs with
-    ``MIN_MATCHES`` or more that no earlier links join are compared on their sets.
+    Only pairs whose signatures collide often enough, and that no earlier links
+    join, are compared on their sets.
     """
     sizes = np.array([len(s) for s in sets])
     _, number = np.unique(np.concatenate(sets), return_inverse=True)
     order = np.argsort(number, kind="stable")
     start = np.concatenate(([0], np.cumsum(np.bincount(number))))
     holders, ends = np.repeat(np.arange(len(sets)), sizes)[order], np.cumsum(sizes)
-    group, links = np.arange(len(sets)), []
+    group, links, postings = np.arange(len(sets)), [], Postings(signatures)
     for i in range(len(sets)):
-        close = (group != group[i]) & (np.count_nonzero(signatures == signatures[i], axis=1) >= MIN_MATCHES)
-        if not close.any():
+        close = postings.collide(i, group != group[i])
+        if not len(close):
             continue
         own = number[ends[i] - sizes[i]:ends[i]]
         common = np.zeros(len(sets), np.int64)
@@ -126,7 +150,7 @@ def forest(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, perc
             counts = start[some + 1] - start[some]
             at = np.repeat(start[some] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
             common += np.bincount(holders[at], minlength=len(sets))
-        for j in np.flatnonzero(close & (100 * common >= percent * (sizes + sizes[i] - common))):
+        for j in close[100 * common[close] >= percent * (sizes[close] + sizes[i] - common[close])]:
             if group[j] != group[i]:
                 links.append((int(ids[i]), int(ids[j])))
                 group[group == group[j]] = group[i]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from lengthball.llm import neardup
@@ -72,6 +73,18 @@ def test_groups_match_comparing_every_pair(spark, monkeypatch, words, chunk):
     assert got == brute(rows, words)
 
 
+def test_collisions_are_those_of_comparing_signatures():
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 1 << 40, (6, neardup.COORDINATES))
+    signatures = base[rng.integers(0, 6, 200)]
+    changed = rng.random(signatures.shape) < rng.choice([0.05, 0.3, 0.5], 200)[:, None]
+    signatures = np.where(changed, rng.integers(0, 1 << 40, signatures.shape), signatures)
+    postings, wanted = neardup.Postings(signatures), rng.random(200) < 0.7
+    for i in range(200):
+        alike = wanted & (np.count_nonzero(signatures == signatures[i], axis=1) >= neardup.MIN_MATCHES)
+        assert postings.collide(i, wanted).tolist() == np.flatnonzero(alike).tolist()
+
+
 def test_repeated_and_missing_ids_and_no_documents(spark):
     docs = spark.createDataFrame([(5, "a b c d e f"), (5, "a b c d e f"), (None, "a b c d e f"), (7, "a b c d e f")], "doc_id long, text string")
     got = [(r.doc_id, r.component_id, r.kept) for r in neardup.near_duplicates(docs).orderBy("doc_id").collect()]
