@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lengthball.sources.tables import materialize
@@ -85,9 +85,21 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     return current.select(*cells.columns, (F.col("weight") * F.lit(total) / F.col("tokens")).alias("raised"))
 
 
-def mix(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = 0) -> DataFrame:
+def given_targets(spark: SparkSession, shares: Mapping[str | None, float]) -> DataFrame:
+    """(value, target) of shares stated in any unit, scaled to sum to 1."""
+    total = sum(shares.values())
+    if not total > 0 or min(shares.values()) < 0:
+        raise ValueError("target shares must not be negative, and at least one must be above 0")
+    return spark.createDataFrame([(value, share / total) for value, share in shares.items()], "value string, target double")
+
+
+def mix(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = 0,
+        targets: Mapping[str, Mapping[str | None, float]] | None = None) -> DataFrame:
     """Every document with its cell and how often it is sampled.
 
+    ``targets`` states the shares of tokens wanted for the values of a marginal, as
+    in ``{"lang": {"en": 0.6, "de": 0.4}}``; values that it leaves out aren't sampled.
+    Marginals without stated shares get their own, evened out by ``temperature``.
     Needs doc_id, source, lang and text.  Returns doc_id, source, lang, topic,
     n_tokens (words), ``expected`` copies, the ``copies`` drawn (the whole number
     below or above ``expected``), the ``probability`` of at least one, and whether
@@ -101,7 +113,10 @@ def mix(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = 0) -> Dat
         "doc_id", "source", "lang", topic_of(F.col("text")).alias("topic"),
         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens")), "mix-documents")
     cells = measured.where("n_tokens > 0").groupBy(*MARGINALS).agg(F.sum("n_tokens").alias("tokens"))
-    raked = rake(cells, {m: tempered_targets(cells, m, temperature) for m in MARGINALS})
+    stated = targets or {}
+    # stated shares come last, as the last ones are met if some contradict others
+    raked = rake(cells, {m: given_targets(docs.sparkSession, stated[m]) if m in stated else tempered_targets(cells, m, temperature)
+                         for m in sorted(MARGINALS, key=lambda m: m in stated)})
     factors = raked.select(*[F.col(m).alias(f"cell_{m}") for m in MARGINALS], "raised")
     same = F.lit(True)
     for m in MARGINALS:

@@ -76,6 +76,36 @@ def test_sampled_tokens_have_the_target_shares_of_rare_values_too(spark):
             assert sum(r.n_tokens * r.copies for r in got if r[name] == value) / drawn == pytest.approx(target, rel=0.05)
 
 
+def plain_raking(tokens, targets):
+    """Weight of each cell after many passes over a dictionary of cells."""
+    weight = dict(tokens)
+    for _ in range(200):
+        for at, wanted in targets:
+            sums = {v: sum(w for c, w in weight.items() if c[at] == v) for v in {c[at] for c in weight}}
+            weight = {c: w * wanted.get(c[at], 0) / sums[c[at]] if sums[c[at]] else 0 for c, w in weight.items()}
+    return weight
+
+
+def test_stated_shares_are_reached_as_by_plain_raking(spark):
+    wanted = {"source": {"a": 1, "b": 1, "c": 2}, "lang": {"en": 0.7, "de": 0.3}}
+    rows = [(i, "aaabbc"[i % 6], ("en", "de", "de", "fr")[i % 4 if i % 5 else 0], "plain word " * (1 + i % 7)) for i in range(600)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, lang string, text string"), targets=wanted).collect()
+    assert all(not r.sampled for r in got if r.lang == "fr")
+    total = sum(r.n_tokens * r.expected for r in got)
+    for name, shares_ in wanted.items():
+        for value, share in shares_.items():
+            found = sum(r.n_tokens * r.expected for r in got if r[name] == value) / total
+            assert found == pytest.approx(share / sum(shares_.values()), abs=0.005)
+    tokens = {}
+    for r in got:
+        tokens[r.source, r.lang] = tokens.get((r.source, r.lang), 0) + r.n_tokens
+    plain = plain_raking(tokens, [(0, {"a": 0.25, "b": 0.25, "c": 0.5}), (1, wanted["lang"])])
+    for cell, weight in plain.items():
+        assert sum(r.n_tokens * r.expected for r in got if (r.source, r.lang) == cell) / total == pytest.approx(weight, abs=0.005)
+    with pytest.raises(ValueError):
+        mixing.given_targets(spark, {"a": 0})
+
+
 def test_topics_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "All Rights reserved, token"), (2, "nothing here"), (3, None), (4, "token legalese licenses")], "doc_id long, text string")
     got = {r.doc_id: r.topic for r in docs.select("doc_id", mixing.topic_of(docs.text).alias("topic")).collect()}
