@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.plans import (
-    audits, backtest, clean, dominance, economy, history, innings_course, insights, models, opponents, pressure, reports, snapshots,
+    audits, backtest, clean, dominance, economy, history, innings_course, insights, models, opponents, pressure, reports, selection, snapshots,
     turning_points, wickets,
 )
 from lengthball.plans.enrich import chase_over_impact as _chase_over_impact
@@ -282,6 +282,19 @@ def phase_specialists(spark: SparkSession, folder: str, min_overs: int = 5) -> D
         F.col("margin").desc_nulls_last(), F.col("bowler"))
 
 
+def similar_bowlers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every rated bowler, the others most like them, to find a replacement."""
+    r = ratings(spark, folder)
+    r.store_once("phase_impact")
+    return selection.similar_bowlers(r.phase_impact, r.overall_impact, k)
+
+
+def bowling_plan(spark: SparkSession, folder: str, min_overs: int = 5) -> DataFrame:
+    """Who should bowl which over for each team, by impact in the innings and phase."""
+    r = ratings(spark, folder)
+    return selection.bowling_plan(r.deliveries, r.phase_impact, min_overs)
+
+
 def bowler_match_log(spark: SparkSession, folder: str) -> DataFrame:
     r = ratings(spark, folder)
     return insights.bowler_match_log(r.facts, r.first_innings_economy, r.chase,
