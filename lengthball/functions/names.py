@@ -44,3 +44,11 @@ def _fold_trimmed(names: pd.Series) -> pd.Series:
 def fold_name(col: Column, trim: bool = False) -> Column:
     """The folded form of a name column; NULL stays NULL."""
     return _fold_trimmed(col) if trim else _fold(col)
+
+
+def one_shorter(texts: Column) -> Column:
+    """Every text of an array that loses one character of one of ``texts``."""
+    def cuts(s: Column) -> Column:
+        places = F.when(F.length(s) > 0, F.sequence(F.lit(1), F.length(s))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.concat(F.substr(s, F.lit(1), i - 1), F.substr(s, i + 1)))
+    return F.flatten(F.transform(texts, cuts))

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.plans import (
-    audits, backtest, clean, dominance, economy, history, innings_course, insights, models, opponents, pressure, reports, selection, snapshots,
+    audits, backtest, clean, dominance, economy, history, innings_course, insights, linkage, models, opponents, pressure, reports, selection, snapshots,
     turning_points, wickets,
 )
 from lengthball.plans.enrich import chase_over_impact as _chase_over_impact
@@ -445,6 +445,12 @@ def suggest_batter_matches(spark: SparkSession, folder: str, max_distance: int =
     return audits.suggest_batter_matches(i.deliveries, i.batters, max_distance)
 
 
+def link_player_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings that may be one player, most probable first."""
+    i = load_inputs(spark, folder)
+    return linkage.link_player_names(i.deliveries, i.batters).orderBy(F.col("match_probability").desc(), "name", "other_name")
+
+
 # Sensitivity, clusters, approximate statistics and models.
 
 def ranking_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:

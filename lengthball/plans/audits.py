@@ -15,7 +15,7 @@ from lengthball.functions.cricket import (
     team_runs,
 )
 from lengthball.functions.exact import exact_r2
-from lengthball.functions.names import fold_name
+from lengthball.functions.names import fold_name, one_shorter
 from lengthball.operators.lookup import with_surface
 from lengthball.plans.reports import unmatched_batters
 
@@ -281,14 +281,6 @@ def player_name_variants(deliveries: DataFrame, batters: DataFrame) -> DataFrame
     return g.filter(F.size("variants") > 1)
 
 
-def _one_shorter(texts: F.Column) -> F.Column:
-    """Every text of an array that loses one character of one of ``texts``."""
-    def cuts(s: F.Column) -> F.Column:
-        places = F.when(F.length(s) > 0, F.sequence(F.lit(1), F.length(s))).otherwise(F.array().cast("array<int>"))
-        return F.transform(places, lambda i: F.concat(F.substr(s, F.lit(1), i - 1), F.substr(s, i + 1)))
-    return F.flatten(F.transform(texts, cuts))
-
-
 def suggest_batter_matches(deliveries: DataFrame, batters: DataFrame, max_distance: int = 2,
                            rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each dismissed batter missing from the lookup, the lookup names spelled most alike.
@@ -302,7 +294,7 @@ def suggest_batter_matches(deliveries: DataFrame, batters: DataFrame, max_distan
         texts = F.array(F.col(folded))
         shorter = texts
         for _ in range(max_distance):
-            shorter = F.array_distinct(_one_shorter(shorter))
+            shorter = F.array_distinct(one_shorter(shorter))
             texts = F.concat(texts, shorter)
         return names.select(name, folded, F.explode(F.array_distinct(texts)).alias("_key"))
 
