@@ -56,20 +56,27 @@ def _add(total: np.ndarray, codes: list[np.ndarray], rows: list[int]) -> None:
     """Adds the letter runs of ``codes`` to the rows of ``total`` that they belong to."""
     flat = np.concatenate(codes)
     owner = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-    alphabet, place = np.unique(flat, return_inverse=True)
+    alphabet = np.unique(flat)
+    place = np.zeros(int(alphabet[-1]) + 1, np.int64)
+    place[alphabet] = np.arange(len(alphabet))
+    place = place[flat]
     whole = owner[2:] == owner[:-2]
     size = len(alphabet)
     run = (place[:-2] * size + place[1:-1]) * size + place[2:]
-    runs, number = np.unique(run[whole], return_inverse=True)
-    key, count = np.unique(number * len(codes) + owner[2:][whole], return_counts=True)
+    # one sort counts every run in every text, and leaves the runs in order
+    key, count = np.unique((run * len(codes) + owner[2:])[whole], return_counts=True)
+    of, text = np.divmod(key, len(codes))
+    first = np.flatnonzero(np.concatenate(([True], of[1:] != of[:-1])))
+    runs = of[first]
+    column = np.repeat(np.arange(len(runs)), np.diff(np.append(first, len(of))))
     vectors = np.stack([letter_vector(int(c)) for c in alphabet])
     shifted = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1), vectors
     for start in range(0, len(runs), RUN_BLOCK):
         block = runs[start:start + RUN_BLOCK]
         bound = shifted[0][block // size ** 2] * shifted[1][block // size % size] * shifted[2][block % size]
-        low, high = np.searchsorted(key, (start * len(codes), (start + len(block)) * len(codes)))
+        low, high = np.searchsorted(column, (start, start + len(block)))
         weights = np.zeros((len(codes), len(block)), np.float32)
-        weights[key[low:high] % len(codes), key[low:high] // len(codes) - start] = count[low:high]
+        weights[text[low:high], column[low:high] - start] = count[low:high]
         total[rows] += weights @ bound.astype(np.float32)
 
 
