@@ -296,12 +296,14 @@ def suggest_batter_matches(deliveries: DataFrame, batters: DataFrame, max_distan
         for _ in range(max_distance):
             shorter = F.array_distinct(one_shorter(shorter))
             texts = F.concat(texts, shorter)
-        return names.select(name, folded, F.explode(F.array_distinct(texts)).alias("_key"))
+        return names.select(name, folded, F.explode(F.array_distinct(texts)).alias("_key")).withColumn("_key", F.xxhash64("_key"))
 
     missing = unmatched_batters(deliveries, batters, rules).withColumn("_a", fold_name(F.col("player_dismissed"), trim=True))
     listed = batters.select(F.col("Player").alias("suggestion")).distinct().withColumn(
         "_b", fold_name(F.col("suggestion"), trim=True))
-    near = (shortened(missing, "player_dismissed", "_a").join(shortened(listed, "suggestion", "_b"), "_key")
+    # Each name becomes about a hundred rows, which Spark's estimate of a table's size leaves out: unasked, it would
+    # send them all to every task through the driver.
+    near = (shortened(missing, "player_dismissed", "_a").join(shortened(listed, "suggestion", "_b").hint("merge"), "_key")
             .select("player_dismissed", "suggestion", F.levenshtein("_a", "_b").alias("distance")).distinct()
             .filter(F.col("distance") <= max_distance))
     best = near.groupBy("player_dismissed").agg(F.min("distance").alias("distance"))

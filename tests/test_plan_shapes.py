@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from lengthball.plans import clean
+from lengthball.plans import audits, clean
+from lengthball.sources.readers import load_inputs
 
 
 def test_latest_version_limits_before_the_shuffle_and_keeps_pushdown(spark, sf001, capsys):
@@ -29,3 +30,10 @@ def test_bowling_pairs_windows_reuse_one_partitioning(spark, sf001, capsys):
     # the windows and the stretch aggregation add no exchange of their own.
     between = [line for line in lines[:by_innings] if "Exchange" in line]
     assert all("bowler_a" in line for line in between), between
+
+
+def test_shortened_names_dont_pass_through_the_driver(spark, sf001, capsys):
+    i = load_inputs(spark, sf001)
+    audits.suggest_batter_matches(i.deliveries, i.batters).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_key" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
