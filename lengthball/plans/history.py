@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lengthball.plans.ranking import Ratings
 from lengthball.plans.snapshots import MatchSums
-from lengthball.sources.tables import materialize
+from lengthball.sources.tables import materialize, together
 
 HISTORY_SCHEMA = ("as_of_season int, bowler string, total_matches bigint, total_overs bigint, total_wickets bigint, "
                   "combined_z_score double, rank bigint, previous_rank bigint")
@@ -63,15 +63,20 @@ def redraws(matches: DataFrame, times: int, seed: int = 0) -> DataFrame:
 
 def ranking_confidence(ratings: Ratings, times: int = 200, seed: int = 0) -> DataFrame:
     """Each ranked bowler's score with the range it takes when the matches are redrawn ``times`` times."""
-    # A match drawn several times adds as many times what it adds once.
-    drawn = redraws(ratings.facts, times, seed).groupBy("redraw", "match_id").agg(F.count(F.lit(1)).alias("_times"))
-    drawn = materialize(drawn, "redraws")
+    # A match drawn several times adds as many times what it adds once.  Each match lists how often every redraw has it.
+    drawn = redraws(ratings.facts, times, seed).groupBy("match_id", "redraw").agg(F.count(F.lit(1)).cast("tinyint").alias("_times"))
+    found = drawn.groupBy("match_id").agg(F.map_from_entries(F.collect_list(F.struct(F.col("redraw").cast("int"), "_times"))).alias("_times"))
+    per_redraw = F.transform(F.sequence(F.lit(0), F.lit(times - 1)), lambda k: F.coalesce(F.try_element_at("_times", k), F.lit(0).cast("tinyint")))
+    drawn = materialize(found.select("match_id", per_redraw.alias("_times")), "redraws")
+    sums = MatchSums.of(ratings.facts, ratings.wicket_values, ratings.rules)
 
     def add(per_match: DataFrame, keys: list) -> DataFrame:
         values = [c for c in per_match.columns if c not in (*keys, "match_id")]
-        return per_match.join(drawn, "match_id").groupBy("redraw", *keys).agg(*[F.sum(F.col(c) * F.col("_times")).alias(c) for c in values])
+        # A bowler's matches meet before they are repeated per redraw, so no repeated row crosses the network.
+        own = together(per_match.join(drawn, "match_id"), "bowler")
+        repeated = own.select(*keys, *values, F.posexplode("_times").alias("redraw", "_n")).where("_n > 0")
+        return repeated.groupBy("redraw", *keys).agg(*[F.sum(F.col(c) * F.col("_n")).alias(c) for c in values])
 
-    sums = MatchSums.of(ratings.facts, ratings.wicket_values, ratings.rules)
     scores = sums.ratings(add, ratings.batters, "redraw", ratings.rules).zscore_ranking
     spread = scores.groupBy("bowler").agg(
         (F.count(F.lit(1)) / F.lit(times)).alias("ranked_share"),

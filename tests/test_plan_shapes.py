@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from lengthball.plans import audits, clean
+from lengthball import jobs
+from lengthball.plans import audits, clean, history, ranking
 from lengthball.sources.readers import load_inputs
 
 
@@ -37,3 +38,27 @@ def test_shortened_names_dont_pass_through_the_driver(spark, sf001, capsys):
     audits.suggest_batter_matches(i.deliveries, i.batters).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_key" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def _stored_plans(monkeypatch, capsys, module, label, job):
+    """The plans of the stages named ``label`` that ``module`` stores while ``job`` runs."""
+    plans, store = [], module.materialize
+
+    def storing(df, name="stage"):
+        if name == label:
+            capsys.readouterr()
+            df.explain()
+            plans.append(capsys.readouterr().out)
+        return store(df, name)
+    monkeypatch.setattr(module, "materialize", storing)
+    job()
+    assert plans
+    return plans
+
+
+def test_no_row_is_shuffled_per_redraw(spark, sf001, monkeypatch, capsys):
+    job = lambda: history.ranking_confidence(jobs.ratings(spark, sf001), 5)
+    redrawn = [p for p in _stored_plans(monkeypatch, capsys, ranking, "qualified", job) if "posexplode" in p]
+    exchanges = [line for plan in redrawn for line in plan.splitlines() if "Exchange hashpartitioning(redraw" in line]
+    # Only the sums of a bowler's phases are put together across tasks.
+    assert redrawn and not any("phase" in line for line in exchanges), exchanges
