@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.functions.cricket import is_credited
 from lengthball.plans.economy import add_up
-from lengthball.sources.tables import materialize
+from lengthball.sources.tables import materialize, together
 
 #: Share of a score that is handed on, and how far from a fixed point the scores may end, summed over all players.
 HANDED_ON, TOLERANCE = 0.85, 1e-10
@@ -45,23 +45,28 @@ def dominance_rank(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     players, handed = encounters(clean, rules)
     key = ["role", "name"]
     handed = materialize(handed, "encounters")
-    players = materialize(players.join(handed.groupBy(*key).agg(F.sum("weight").alias("total")), key, "left"), "players")
+    players = materialize(players.join(handed.groupBy(*key).agg(F.sum("weight").alias("total")), key, "left")
+                          .withColumn("id", F.monotonically_increasing_id()), "players")
     n = players.count()
-    shares = materialize(handed.join(players.where("total IS NOT NULL"), key)
-                         .select(*key, "to_role", "to_name", (F.col("weight") / F.col("total")).alias("share")), "shares")
-    scores = players.select(*key, "total", F.lit(1 / max(n, 1)).alias("score"), F.lit(1.0).alias("moved"))
+    to = players.select(F.col("role").alias("to_role"), F.col("name").alias("to_name"), F.col("id").alias("to"))
+    shares = (handed.join(players.where("total IS NOT NULL").hint("merge"), key).join(to.hint("merge"), ["to_role", "to_name"])
+              .select("id", "to", (F.col("weight") / F.col("total")).alias("share")))
+    # Every step joins the shares again: they stay where they are, and only scores move.
+    shares = together(shares, "id").persist()
+    scores = players.select("id", F.col("total").isNull().alias("idle"), F.lit(1 / max(n, 1)).alias("score"), F.lit(1.0).alias("moved"))
     for _ in range(MOST_ROUNDS if n else 0):
         for step in range(STEPS):
             # The players without anyone to hand to, as one sum that Spark works out with the step.
-            idle = scores.select(F.coalesce(F.sum(F.when(F.col("total").isNull(), F.col("score"))), F.lit(0.0))).scalar()
-            got = (shares.join(scores.select(*key, "score"), key).groupBy(F.col("to_role").alias("role"), F.col("to_name").alias("name"))
+            idle = scores.select(F.coalesce(F.sum(F.when(F.col("idle"), F.col("score"))), F.lit(0.0))).scalar()
+            got = (shares.join(scores.select("id", "score").hint("shuffle_hash"), "id").groupBy(F.col("to").alias("id"))
                    .agg(F.sum(F.col("share") * F.col("score")).alias("got")))
             new = (1 - HANDED_ON) / n + HANDED_ON * (F.coalesce("got", F.lit(0.0)) + idle / n)
-            after = scores.join(got, key, "left").withColumn("new", new)
+            after = scores.join(got.hint("shuffle_hash"), "id", "left").withColumn("new", new)
             moved = F.abs(F.col("new") - F.col("score"))
             if step == STEPS - 2:
                 after = after.withColumn("new", (F.col("new") + HANDED_ON * F.col("score")) / (1 + HANDED_ON))
-            scores = materialize(after.select(*key, "total", F.col("new").alias("score"), moved.alias("moved")), "scores")
+            scores = materialize(after.select("id", "idle", F.col("new").alias("score"), moved.alias("moved")), "scores")
         if scores.agg(F.sum("moved")).first()[0] <= TOLERANCE:
             break
-    return scores.select(*key, "score")
+    shares.unpersist()
+    return players.select(*key, "id").join(scores.select("id", "score").hint("merge"), "id").select(*key, "score")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lengthball import jobs
-from lengthball.plans import audits, clean, history, ranking
+from lengthball.plans import audits, clean, dominance, history, ranking
 from lengthball.sources.readers import load_inputs
 
 
@@ -62,3 +62,8 @@ def test_no_row_is_shuffled_per_redraw(spark, sf001, monkeypatch, capsys):
     exchanges = [line for plan in redrawn for line in plan.splitlines() if "Exchange hashpartitioning(redraw" in line]
     # Only the sums of a bowler's phases are put together across tasks.
     assert redrawn and not any("phase" in line for line in exchanges), exchanges
+
+
+def test_steps_of_the_walk_move_scores_only(spark, sf001, monkeypatch, capsys):
+    for plan in _stored_plans(monkeypatch, capsys, dominance, "scores", lambda: jobs.dominance_rank(spark, sf001)):
+        assert "InMemoryTableScan" in plan and "Broadcast" not in plan
