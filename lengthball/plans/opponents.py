@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lengthball.functions.cricket import conceded, over_num
 from lengthball.plans.clean import upsert
-from lengthball.sources.tables import materialize
+from lengthball.sources.tables import materialize, together
 
 
 def _faced(deliveries: DataFrame) -> DataFrame:
@@ -35,17 +35,22 @@ def opponent_adjusted_rates(deliveries: DataFrame, prior: float = 60.0, precisio
     players per step; only four sums reach the driver.
     """
     faced = _faced(deliveries)
-    players = faced.groupBy("role", "name").agg(
-        F.sum("n").alias("n"), F.sum("runs").alias("runs"), F.sum("beyond").alias("left"))
-    weight = F.col("n") + F.lit(prior)
-    state = players.withColumn("effect", F.lit(0.0)).withColumn("step", F.col("left") / weight)
+    players = materialize(faced.groupBy("role", "name").agg(
+        F.sum("n").alias("n"), F.sum("runs").alias("runs"), F.sum("beyond").alias("left")).withColumn("id", F.monotonically_increasing_id()), "players")
     other = F.when(F.col("role") == "bowler", F.lit("batter")).otherwise(F.lit("bowler"))
+    theirs = players.select(other.alias("role"), F.col("name").alias("opponent"), F.col("id").alias("opponent_id"))
+    # Every step joins the pairs again: they stay where they are, and only what is known of the players moves.
+    pairs = (faced.select("role", "name", "opponent", F.col("n").alias("_n")).join(players.select("role", "name", "id").hint("merge"), ["role", "name"])
+             .join(theirs.hint("merge"), ["role", "opponent"]).select("id", "opponent_id", "_n"))
+    pairs = together(pairs, "opponent_id").persist()
+    weight = F.col("n") + F.lit(prior)
+    state = players.select("id", "n", "left", F.lit(0.0).alias("effect"), (F.col("left") / weight).alias("step"))
     start = None
     while True:
         state = materialize(state, "effects")
-        steps = state.select(other.alias("role"), F.col("name").alias("opponent"), F.col("step").alias("_theirs"))
-        pull = faced.join(steps, ["role", "opponent"]).groupBy("role", "name").agg(F.sum(F.col("n") * F.col("_theirs")).alias("_pull"))
-        moved = materialize(state.join(pull, ["role", "name"]).withColumn("change", weight * F.col("step") + F.col("_pull"))
+        steps = state.select(F.col("id").alias("opponent_id"), F.col("step").alias("_theirs")).hint("shuffle_hash")
+        pull = pairs.join(steps, "opponent_id").groupBy("id").agg(F.sum(F.col("_n") * F.col("_theirs")).alias("_pull"))
+        moved = materialize(state.join(pull.hint("shuffle_hash"), "id").withColumn("change", weight * F.col("step") + F.col("_pull"))
                             .drop("_pull"), "changes")
         left, change = F.col("left"), F.col("change")
         rest, along, cross, square = moved.agg(F.sum(left * left / weight), F.sum(F.col("step") * change),
@@ -58,6 +63,8 @@ def opponent_adjusted_rates(deliveries: DataFrame, prior: float = 60.0, precisio
         state = (moved.withColumn("effect", F.col("effect") + size * F.col("step"))
                  .withColumn("left", left - size * change)
                  .withColumn("step", F.col("left") / weight + turn * F.col("step")).drop("change"))
+    pairs.unpersist()
     mean = players.filter(F.col("role") == "bowler").select(F.sum("runs") / F.sum("n")).scalar()
-    return state.select("role", "name", F.col("n").alias("deliveries"), (6 * F.col("runs") / F.col("n")).alias("raw_rate"),
-                        (6 * (mean + F.col("effect"))).alias("adjusted_rate"))
+    return players.join(state.select("id", "effect").hint("merge"), "id").select(
+        "role", "name", F.col("n").alias("deliveries"), (6 * F.col("runs") / F.col("n")).alias("raw_rate"),
+        (6 * (mean + F.col("effect"))).alias("adjusted_rate"))

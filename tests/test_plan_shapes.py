@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lengthball import jobs
-from lengthball.plans import audits, clean, dominance, history, ranking
+from lengthball.plans import audits, clean, dominance, history, opponents, ranking
 from lengthball.sources.readers import load_inputs
 
 
@@ -67,3 +67,8 @@ def test_no_row_is_shuffled_per_redraw(spark, sf001, monkeypatch, capsys):
 def test_steps_of_the_walk_move_scores_only(spark, sf001, monkeypatch, capsys):
     for plan in _stored_plans(monkeypatch, capsys, dominance, "scores", lambda: jobs.dominance_rank(spark, sf001)):
         assert "InMemoryTableScan" in plan and "Broadcast" not in plan
+
+
+def test_steps_of_adjusted_rates_send_no_players_to_the_driver(spark, sf001, monkeypatch, capsys):
+    for plan in _stored_plans(monkeypatch, capsys, opponents, "changes", lambda: jobs.opponent_adjusted_rates(spark, sf001)):
+        assert "InMemoryTableScan" in plan and "Broadcast" not in plan
