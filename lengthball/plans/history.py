@@ -28,7 +28,8 @@ def ranking_history(by_season: Ratings) -> DataFrame:
     # One number per season played.
     seasons = sorted(r[0] for r in by_season.facts.select("season").distinct().collect())
     later = F.filter(F.array(*[F.lit(s) for s in seasons]).cast("array<int>"), lambda s: s >= F.col("season"))
-    snapshots = lambda rows: rows.withColumn("as_of_season", F.explode(later)).drop("season")
+    # Gathered by bowler before they are repeated, the rows needn't move again to be added up.
+    snapshots = lambda rows: together(rows, "bowler").withColumn("as_of_season", F.explode(later)).drop("season")
     ranked = Ratings.from_parts(snapshots(by_season.facts), None, snapshots(by_season.wicket_values), by_season.batters,
                                 by_season.rules, ("as_of_season",)).zscore_ranking
     place = F.rank().over(Window.partitionBy("as_of_season").orderBy(F.col("combined_z_score").desc_nulls_last()))

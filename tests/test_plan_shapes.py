@@ -72,3 +72,10 @@ def test_steps_of_the_walk_move_scores_only(spark, sf001, monkeypatch, capsys):
 def test_steps_of_adjusted_rates_send_no_players_to_the_driver(spark, sf001, monkeypatch, capsys):
     for plan in _stored_plans(monkeypatch, capsys, opponents, "changes", lambda: jobs.opponent_adjusted_rates(spark, sf001)):
         assert "InMemoryTableScan" in plan and "Broadcast" not in plan
+
+
+def test_no_over_is_shuffled_by_bowler_for_each_season(spark, sf001, monkeypatch, capsys):
+    job = lambda: jobs.ranking_history(spark, sf001, database="plan_test")
+    for plan in _stored_plans(monkeypatch, capsys, ranking, "qualified", job):
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(as_of_season" in line]
+        assert exchanges and not any("bowler" in line and "over_num" in line for line in exchanges), exchanges
