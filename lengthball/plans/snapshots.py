@@ -21,7 +21,8 @@ from lengthball.plans import economy, wickets
 from lengthball.plans.clean import DELIVERY_KEY
 from lengthball.plans.enrich import bowler_chase, over_facts
 from lengthball.plans.ranking import Ratings
-from lengthball.sources.tables import materialize
+from lengthball.sources.schemas import RATING_COLUMNS
+from lengthball.sources.tables import materialize, together
 
 DAY = 86_400_000_000  # microseconds
 
@@ -80,7 +81,7 @@ def versions(deliveries: DataFrame, moments: Sequence[int]) -> DataFrame:
     micros = F.unix_micros("received_at")
     seen = deliveries.where(micros < moments[-1]).withColumn("_seen", first_after(micros, moments))
     # of versions that arrived between two moments only the last was ever known at one
-    known = latest_version(seen, (*DELIVERY_KEY, "_seen"))
+    known = together(latest_version(seen, (*DELIVERY_KEY, "_seen")), "match_id")
     next_version = F.lead("_seen", 1, len(moments)).over(Window.partitionBy(*DELIVERY_KEY).orderBy("_seen"))
     changes = seen.groupBy(F.col("match_id").alias("_match")).agg(F.array_sort(F.collect_set("_seen")).alias("_changes"))
     changes = changes.select("_match", F.transform("_changes", lambda since, k: F.struct(
@@ -123,7 +124,10 @@ def ratings_as_of(deliveries: DataFrame, batters: DataFrame, moments: Sequence[d
         ends = sorted({int((m if m.tzinfo else m.replace(tzinfo=timezone.utc)).timestamp() * 1e6) for m in moments})
     ends = ends or [0]
     by = ("since", "until")
-    rows = materialize(versions(deliveries, ends).withColumn("pitch_surface_type", F.lit(None).cast("string")), "versions")
+    # Versions are told apart with the columns that the ratings use, not with whole records.
+    used = [c for c in RATING_COLUMNS if c != "venue"]
+    deliveries = deliveries.select(*dict.fromkeys((*DELIVERY_KEY, "received_at", *used)))
+    rows = materialize(versions(deliveries, ends).select(*used, *by).withColumn("pitch_surface_type", F.lit(None).cast("string")), "versions")
     facts = materialize(over_facts(rows, rules, by), "version-facts")
     sums = MatchSums.of(facts, wickets.wicket_values(rows, batters, rules, by), rules, by)
     found = sums.ratings(lambda rows, keys: known_at(rows, keys, len(ends)), batters, "moment", rules).master_summary

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lengthball import jobs
-from lengthball.plans import audits, clean, dominance, history, opponents, ranking
+from lengthball.plans import audits, clean, dominance, history, opponents, ranking, snapshots
 from lengthball.sources.readers import load_inputs
 
 
@@ -79,3 +79,8 @@ def test_no_over_is_shuffled_by_bowler_for_each_season(spark, sf001, monkeypatch
     for plan in _stored_plans(monkeypatch, capsys, ranking, "qualified", job):
         exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(as_of_season" in line]
         assert exchanges and not any("bowler" in line and "over_num" in line for line in exchanges), exchanges
+
+
+def test_versions_hold_only_what_ratings_use(spark, sf001, monkeypatch, capsys):
+    for plan in _stored_plans(monkeypatch, capsys, snapshots, "versions", lambda: jobs.ratings_as_of(spark, sf001)):
+        assert "runs_of_bat" in plan and "batting_team" not in plan and "striker" not in plan
