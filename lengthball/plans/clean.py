@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.functions.cricket import ball_in_over, over_num
 from lengthball.operators.dedupe import latest_version
+from lengthball.sources.matches import FEWEST, PLACE, MatchTables
 from lengthball.sources.tables import TableStore
 
 DELIVERY_KEY = ("match_id", "innings", "ball_seq")
@@ -62,6 +63,15 @@ def quarantine(deliveries: DataFrame, store: TableStore, rules: Rules = DEFAULT_
     return clean.withColumn("reasons", empty).unionByName(held)
 
 
-def upsert(deliveries: DataFrame) -> DataFrame:
-    """One row per delivery: the version received last."""
-    return latest_version(deliveries, DELIVERY_KEY)
+def upsert(deliveries: DataFrame, by: tuple = ()) -> DataFrame:
+    """One row per delivery: the version received last.
+
+    ``by`` names columns that are the same for a whole match; rows already dealt
+    to tasks by them stay where they are.
+    """
+    return latest_version(deliveries, (*by, *DELIVERY_KEY))
+
+
+def clean_table(root: str, parts: int = FEWEST) -> MatchTables:
+    """Table ``deliveries`` under ``root``: the latest version of every delivery added."""
+    return MatchTables(root, {"deliveries": lambda rows: upsert(rows, PLACE)}, parts, by_match=True)

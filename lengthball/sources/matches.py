@@ -23,9 +23,13 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lengthball.sources.schemas import DELIVERIES
 
-PART, BATCH = "match_part", "batch"
+PART, BATCH, SHARE = "match_part", "batch", "match_share"
 #: Bytes of feed for each partition, and the fewest partitions.
 PART_BYTES, FEWEST = 8 << 30, 16
+#: Bytes of stored feed for each task that works on whole matches; sorted in memory they take about 25 times as much.
+SHARE_BYTES = 32 << 20
+#: Where a match is worked out: its partition, and its share of the partition.
+PLACE = (PART, SHARE)
 
 
 def _at(spark: SparkSession, path: str):
@@ -46,11 +50,17 @@ def parts_for(spark: SparkSession, feed: str, part_bytes: int = PART_BYTES, fewe
 
 @dataclass(frozen=True)
 class MatchTables:
-    """``derive`` gives each derived table from the feed rows of whole matches; all lie under ``root`` on shared storage."""
+    """``derive`` gives each derived table from the feed rows of whole matches; all lie under ``root`` on shared storage.
+
+    ``by_match`` is for derived tables about as large as the feed: rows go to the task of
+    their match, and that task also writes what follows from them, so they are shuffled once.
+    ``derive`` then finds the columns ``PLACE`` in the rows, groups by them too, and keeps them.
+    """
 
     root: str
     derive: Mapping[str, Callable[[DataFrame], DataFrame]]
     parts: int = FEWEST
+    by_match: bool = False
 
     def _path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -59,9 +69,19 @@ class MatchTables:
         """Replaces the partitions of table ``name`` that ``rows`` fall in."""
         placed = rows.withColumn(PART, F.pmod(F.xxhash64("match_id"), F.lit(self.parts)).cast("int"))
         # Rebalancing gathers each partition's rows, then cuts large ones and joins small ones by size.
-        (placed.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self._write(placed.hint("rebalance", PART), name, *by)
+
+    def _write(self, placed: DataFrame, name: str, *by: str) -> None:
+        (placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PART, *by).parquet(self._path(name)))
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The stored ``rows``, each match in one task and each task within one partition."""
+        files, path = _at(rows.sparkSession, self._path("arrivals"))
+        shares = 1 + files.getContentSummary(path).getLength() // (self.parts * SHARE_BYTES)
+        share = F.col(PART) * shares + F.pmod(F.xxhash64("match_id", F.lit(SHARE)), F.lit(shares))
+        return rows.withColumn(SHARE, share.cast("int")).repartitionById(self.parts * shares, SHARE)
+
     def _read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         """The rows of table ``name``; none if nothing was written yet."""
         files, path = _at(spark, self._path(name))
@@ -75,11 +95,15 @@ class MatchTables:
         # At most as many small numbers as there are partitions; only the batch's own files are read.
         touched = [r[0] for r in arrivals.where(F.col(BATCH) == batch_id).select(PART).distinct().collect()]
         if touched:
-            rows = arrivals.where(F.col(PART).isin(touched)).select(*columns)
+            rows = arrivals.where(F.col(PART).isin(touched))
             for name, derived in self.derive.items():
-                self._put(derived(rows), name)
+                if self.by_match:
+                    self._write(derived(self._dealt(rows.drop(BATCH))).drop(SHARE), name)
+                else:
+                    self._put(derived(rows.select(*columns)), name)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The derived table ``name`` over all rows added so far."""
-        schema = self.derive[name](spark.createDataFrame([], DELIVERIES)).schema
+        place = [StructField(c, IntegerType()) for c in PLACE] if self.by_match else []
+        schema = self.derive[name](spark.createDataFrame([], StructType([*DELIVERIES, *place]))).drop(*PLACE).schema
         return self._read(spark, name, StructType([*schema, StructField(PART, IntegerType())])).drop(PART)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lengthball import jobs
 from lengthball.plans import clean
+from lengthball.sources import matches
 from lengthball.sources.matches import MatchTables, parts_for
 from lengthball.sources.readers import load_inputs
 from lengthball.sources.tables import TableStore
@@ -60,6 +61,27 @@ def test_a_small_batch_leaves_other_partitions_alone(spark, scratch):
     assert tables.table(spark, "deliveries").count() == clean.upsert(d).count()
 
 
+def _written_plans(monkeypatch, capsys, job):
+    """The plan that writes each table by match, while ``job`` runs; a task gets a few matches only."""
+    plans, write = {}, MatchTables._write
+
+    def explained(self, placed, name, *by):
+        capsys.readouterr()
+        placed.explain()
+        plans[name] = capsys.readouterr().out
+        write(self, placed, name, *by)
+    monkeypatch.setattr(MatchTables, "_write", explained)
+    monkeypatch.setattr(matches, "SHARE_BYTES", 4096)
+    return job(), plans
+
+
+def test_the_clean_table_shuffles_stored_rows_once(spark, scratch, monkeypatch, capsys):
+    folder = data_dir("sf0.001")
+    got, plans = _written_plans(monkeypatch, capsys, lambda: jobs.upsert_deliveries(spark, folder, state=os.path.join(scratch, "clean")))
+    assert plans["deliveries"].count("Exchange") == 1 and plans["deliveries"].count("Sort ") == 1
+    assert_same_rows(got, _rows(clean.upsert(load_inputs(spark, folder).deliveries)))
+
+
 def test_quarantine_places_each_row_once(spark, scratch):
     d = load_inputs(spark, data_dir("odd")).deliveries
     store = TableStore(os.path.join(scratch, "tables"))
