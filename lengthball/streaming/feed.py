@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lengthball.config import DEFAULT_RULES, Rules
 from lengthball.operators.lookup import with_surface
 from lengthball.plans import audits, economy
-from lengthball.plans.clean import upsert
+from lengthball.plans.clean import clean_table, upsert
 from lengthball.plans.collapses import collapses
 from lengthball.plans.enrich import bowler_chase, enrich_deliveries, over_facts
 from lengthball.sources.matches import FEWEST, MatchTables
@@ -69,7 +69,9 @@ def _follow_one(stream: DataFrame, root: str, parts: int, name: str, derive: Cal
 
 def stream_upsert(stream: DataFrame, root: str, parts: int = FEWEST) -> DataFrame:
     """Keep the latest version of every delivery."""
-    return _follow_one(stream, root, parts, "deliveries", upsert)
+    tables = clean_table(root, parts)
+    follow(stream, tables)
+    return tables.table(stream.sparkSession, "deliveries")
 
 
 def stream_scorecard(stream: DataFrame, root: str, parts: int = FEWEST) -> DataFrame:

@@ -82,6 +82,13 @@ def test_the_clean_table_shuffles_stored_rows_once(spark, scratch, monkeypatch,
     assert_same_rows(got, _rows(clean.upsert(load_inputs(spark, folder).deliveries)))
 
 
+def test_the_streamed_clean_table_shuffles_stored_rows_once(spark, scratch, monkeypatch, capsys):
+    folder = data_dir("sf0.001")
+    got, plans = _written_plans(monkeypatch, capsys, lambda: jobs.stream_upsert_deliveries(spark, folder, state=os.path.join(scratch, "clean")))
+    assert plans["deliveries"].count("Exchange") == 1 and plans["deliveries"].count("Sort ") == 1
+    assert_same_rows(got, _rows(clean.upsert(load_inputs(spark, folder).deliveries)))
+
+
 def test_quarantine_places_each_row_once(spark, scratch):
     d = load_inputs(spark, data_dir("odd")).deliveries
     store = TableStore(os.path.join(scratch, "tables"))
