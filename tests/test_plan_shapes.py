@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from lengthball import jobs
-from lengthball.plans import audits, clean, dominance, history, opponents, ranking, snapshots
+from lengthball.functions.exact import exact_r2, from_hundredths, hundredths
+from lengthball.plans import audits, clean, dominance, enrich, history, opponents, ranking, snapshots
 from lengthball.sources.readers import load_inputs
 
 
@@ -84,3 +87,16 @@ def test_no_over_is_shuffled_by_bowler_for_each_season(spark, sf001, monkeypatch
 def test_versions_hold_only_what_ratings_use(spark, sf001, monkeypatch, capsys):
     for plan in _stored_plans(monkeypatch, capsys, snapshots, "versions", lambda: jobs.ratings_as_of(spark, sf001)):
         assert "runs_of_bat" in plan and "batting_team" not in plan and "striker" not in plan
+
+
+def test_rates_of_deliveries_need_no_wide_decimals(spark, sf001, capsys):
+    d = load_inputs(spark, sf001).deliveries.where("innings = 1").withColumn("pitch_surface_type", F.lit("clay"))
+    enrich.over_facts(d).explain()
+    assert "decimal(38,0)" not in capsys.readouterr().out
+
+
+def test_hundredths_equal_the_exact_quotient(spark):
+    pairs = spark.range(-700, 701).selectExpr("cast(id AS int) AS n").crossJoin(spark.range(-21, 22).selectExpr("cast(id AS int) AS d"))
+    pairs = pairs.unionByName(spark.createDataFrame([(None, 3), (3, None), (2**31 - 1, 20), (-2**31, 7)], "n int, d int"))
+    quick, exact = from_hundredths(hundredths(F.col("n"), F.col("d")), "decimal(18,2)"), exact_r2(F.col("n"), F.col("d"), "decimal(18,2)")
+    assert pairs.where(~quick.eqNullSafe(exact)).isEmpty()
