@@ -20,8 +20,10 @@ from lengthball.sources.tables import materialize
 # Ship this module's code with its functions, so Python workers need not find the package on their own path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Most cells that bowlers are dealt to, and bowlers compared with a whole cell at once.
+#: Most cells that bowlers are dealt to, and bowlers compared with as many others at once.
 MOST_CELLS, BLOCK = 512, 256
+#: Bowlers, about, whose neighbours in one cell a task looks for.
+MOST_VISITORS = 20_000
 
 
 def profiles(phase_rows: DataFrame, overall: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -55,10 +57,12 @@ def nearest(points: DataFrame, k: int) -> DataFrame:
     Each point belongs to the cell of the nearest of some chosen points.  The
     distances of a cell's innermost members from its centre bound how far a
     point's k-th neighbour can be, so a point is compared only with cells that
-    reach into that distance.  The result is exact.
+    reach into that distance.  The visitors of a cell are split among tasks when
+    there are many points.  The result is exact.
     """
     points = materialize(points, "points")
-    wanted = min(MOST_CELLS, math.isqrt(points.count()) + 1)
+    n = points.count()
+    wanted, slices = min(MOST_CELLS, math.isqrt(n) + 1), 1 + n // MOST_VISITORS
     centres = np.array([r["at"] for r in points.orderBy(F.xxhash64("name")).limit(wanted).collect()])
     if not len(centres):
         return points.select("name", F.col("name").alias("neighbour"), F.lit(0.0).alias("distance"))
@@ -66,7 +70,8 @@ def nearest(points: DataFrame, k: int) -> DataFrame:
     def settle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                away = _distances(np.stack(frame["at"]), centres)
+                away = np.concatenate([_distances(np.stack(frame["at"].iloc[start:start + BLOCK]), centres)
+                                       for start in range(0, len(frame), BLOCK)])
                 yield frame.assign(cell=away.argmin(axis=1), away=away.min(axis=1))
 
     members = materialize(points.mapInPandas(settle, "name string, at array<double>, cell int, away double"), "cell-members")
@@ -92,13 +97,22 @@ def nearest(points: DataFrame, k: int) -> DataFrame:
         at = np.stack(residents["at"]) if len(residents) else None
         for start in range(0, len(visitors) if len(residents) else 0, BLOCK):
             part = visitors.iloc[start:start + BLOCK]
-            for name, away in zip(part["name"], _distances(np.stack(part["at"]), at)):
-                best = np.argsort(away, kind="stable")[:k + 1]
-                found += [(name, names[b], away[b]) for b in best if names[b] != name][:k]
+            here = np.stack(part["at"])
+            best, away = np.empty((len(part), 0), int), np.empty((len(part), 0))
+            for first in range(0, len(names), BLOCK):
+                others = _distances(here, at[first:first + BLOCK])
+                away = np.hstack([away, others])
+                best = np.hstack([best, np.broadcast_to(np.arange(first, first + others.shape[1]), others.shape)])
+                order = np.argsort(away, axis=1, kind="stable")[:, :k + 1]
+                away, best = np.take_along_axis(away, order, 1), np.take_along_axis(best, order, 1)
+            for name, whom, far in zip(part["name"], best, away):
+                found += [(name, names[b], d) for b, d in zip(whom, far) if names[b] != name][:k]
         return pd.DataFrame(found, columns=["name", "neighbour", "distance"])
 
     visits = points.mapInPandas(visit, "name string, at array<double>, cell int")
-    close = (visits.groupBy("cell").cogroup(members.select("name", "at", "cell").groupBy("cell"))
+    visits = visits.withColumn("slice", F.pmod(F.xxhash64("name"), F.lit(slices)).cast("int"))
+    residents = members.select("name", "at", "cell", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"))
+    close = (visits.groupBy("cell", "slice").cogroup(residents.groupBy("cell", "slice"))
              .applyInPandas(compare, "name string, neighbour string, distance double"))
     return (close.selectExpr("*", "row_number() OVER (PARTITION BY name ORDER BY distance, neighbour) AS place")
             .where(F.col("place") <= k).drop("place"))

@@ -35,6 +35,22 @@ def test_nearest_are_those_of_all_pairs(spark, n, k):
     assert got.keys() == want.keys() and all(got[p] == pytest.approx(want[p]) for p in want)
 
 
+def test_many_alike_are_compared_in_small_blocks(spark, monkeypatch):
+    whole = selection._distances
+
+    def small(a, b):
+        assert len(a) <= 32 and len(b) <= 32
+        return whole(a, b)
+    monkeypatch.setattr(selection, "_distances", small)
+    monkeypatch.setattr(selection, "BLOCK", 32)
+    monkeypatch.setattr(selection, "MOST_VISITORS", 100, raising=False)
+    at = np.random.default_rng(5).normal(size=(400, 4))
+    at[200:] = at[0]
+    points = [(f"p{i}", p) for i, p in enumerate(at.tolist())]
+    rows, want = selection.nearest(spark.createDataFrame(points, "name string, at array<double>"), 5).collect(), all_nearest(points, 5)
+    assert len(rows) == 2000 and all(sorted(r.distance for r in rows if r.name == name) == pytest.approx(far) for name, far in want.items())
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_similar_bowlers_by_hand(spark, name):
     folder = data_dir(name)
