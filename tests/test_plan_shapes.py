@@ -95,6 +95,14 @@ def test_rates_of_deliveries_need_no_wide_decimals(spark, sf001, capsys):
     assert "decimal(38,0)" not in capsys.readouterr().out
 
 
+def test_match_state_reaches_deliveries_ready_made(spark, sf001, capsys):
+    i = load_inputs(spark, sf001)
+    enrich.enrich_deliveries(i.deliveries, i.venues).explain()
+    plan = capsys.readouterr().out
+    above = plan[:plan.index("Join")]
+    assert "Union" in above and "decimal(38,0)" not in above
+
+
 def test_hundredths_equal_the_exact_quotient(spark):
     pairs = spark.range(-700, 701).selectExpr("cast(id AS int) AS n").crossJoin(spark.range(-21, 22).selectExpr("cast(id AS int) AS d"))
     pairs = pairs.unionByName(spark.createDataFrame([(None, 3), (3, None), (2**31 - 1, 20), (-2**31, 7)], "n int, d int"))
