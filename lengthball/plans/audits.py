@@ -136,16 +136,26 @@ def batter_dismissal_profile(deliveries: DataFrame, rules: Rules = DEFAULT_RULES
 
 
 def match_scorecard(deliveries: DataFrame) -> DataFrame:
-    """Per match and innings: runs, wickets, legal balls, last label and stated score."""
-    return deliveries.groupBy("match_id", "innings").agg(
-        F.min("season").alias("season"), F.min("venue").alias("venue"),
-        F.min("batting_team").alias("batting_team"), F.min("bowling_team").alias("bowling_team"),
-        F.sum(team_runs()).cast("bigint").alias("runs"),
+    """Per match and innings: runs, wickets, legal balls, last label and stated score.
+
+    Rows are added up per match, innings and texts first, which Spark does by
+    hashing; taking the least text of every delivery at once would sort them all.
+    """
+    texts = ("venue", "batting_team", "bowling_team")
+    added = deliveries.groupBy("match_id", "innings", *texts).agg(
+        F.min("season").alias("season"),
+        F.sum(team_runs()).alias("runs"),
         F.count_if(F.col("wicket_type").isNotNull() & (F.col("wicket_type") != F.lit(NOT_OUT_KIND))).alias("wickets"),
         F.count_if(is_legal_ball()).alias("legal_balls"),
         F.max("over").alias("last_label"),
         F.max("final_or_needed_score").alias("stated_score"),
         F.count(F.lit(1)).alias("deliveries"))
+    return added.groupBy("match_id", "innings").agg(
+        F.min("season").alias("season"), *[F.min(c).alias(c) for c in texts],
+        *[F.sum(c).cast("bigint").alias(c) for c in ("runs", "wickets", "legal_balls")],
+        F.max("last_label").alias("last_label"),
+        F.max("stated_score").alias("stated_score"),
+        F.sum("deliveries").alias("deliveries"))
 
 
 def bowling_figures(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -14,7 +14,8 @@ Matches only ever gain rows, so no derived partition has to become empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,18 @@ def _at(spark: SparkSession, path: str):
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
+@contextmanager
+def _open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Within the block, a task writes up to ``most`` partitions side by side instead of sorting its rows by partition."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def parts_for(spark: SparkSession, feed: str, part_bytes: int = PART_BYTES, fewest: int = FEWEST) -> int:
     """How many partitions suit the feed at the path ``feed``: doubled until each gets about ``part_bytes`` of it."""
     files, path = _at(spark, feed)
@@ -72,8 +85,9 @@ class MatchTables:
         self._write(placed.hint("rebalance", PART), name, *by)
 
     def _write(self, placed: DataFrame, name: str, *by: str) -> None:
-        (placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PART, *by).parquet(self._path(name)))
+        with _open_files(placed.sparkSession, FEWEST):
+            (placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PART, *by).parquet(self._path(name)))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """The stored ``rows``, each match in one task and each task within one partition."""

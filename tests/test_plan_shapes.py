@@ -89,6 +89,13 @@ def test_versions_hold_only_what_ratings_use(spark, sf001, monkeypatch, capsys):
         assert "runs_of_bat" in plan and "batting_team" not in plan and "striker" not in plan
 
 
+def test_scorecard_sorts_no_deliveries(spark, sf001, capsys):
+    audits.match_scorecard(load_inputs(spark, sf001).deliveries).explain()
+    lines = capsys.readouterr().out.splitlines()
+    below = lines[max(i for i, line in enumerate(lines) if "Exchange" in line):]
+    assert any("HashAggregate" in line for line in below) and not any("Sort" in line for line in below), below
+
+
 def test_rates_of_deliveries_need_no_wide_decimals(spark, sf001, capsys):
     d = load_inputs(spark, sf001).deliveries.where("innings = 1").withColumn("pitch_surface_type", F.lit("clay"))
     enrich.over_facts(d).explain()
