@@ -110,6 +110,20 @@ def test_match_state_reaches_deliveries_ready_made(spark, sf001, capsys):
     assert "Union" in above and "decimal(38,0)" not in above
 
 
+def test_match_state_is_looked_up_without_sorting_deliveries(spark, sf001, capsys):
+    i = load_inputs(spark, sf001)
+    enrich.enrich_deliveries(i.deliveries, i.venues).explain()
+    state = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_over_num" in line]
+    assert state and all("ShuffledHashJoin" in line for line in state), state
+
+
+def test_published_ratings_work_out_chases_once(spark, sf001, scratch, monkeypatch):
+    stored, store = [], ranking.materialize
+    monkeypatch.setattr(ranking, "materialize", lambda df, name="stage": stored.append(name) or store(df, name))
+    jobs.build_bowler_ratings(spark, sf001, tables=scratch)
+    assert stored.count("chase") == 1
+
+
 def test_hundredths_equal_the_exact_quotient(spark):
     pairs = spark.range(-700, 701).selectExpr("cast(id AS int) AS n").crossJoin(spark.range(-21, 22).selectExpr("cast(id AS int) AS d"))
     pairs = pairs.unionByName(spark.createDataFrame([(None, 3), (3, None), (2**31 - 1, 20), (-2**31, 7)], "n int, d int"))
