@@ -41,6 +41,18 @@ def _encoders(categorical: list, numeric: list) -> list:
     return [*idx, ohe, vec]
 
 
+def _with_features(rows: DataFrame, categorical: list, numeric: list) -> DataFrame:
+    """``rows`` with their feature vector, whose categories are those of the 'train' rows.
+
+    Categories are encoded once per combination that occurs; every row looks its own up.
+    """
+    encoders = Pipeline(stages=_encoders(categorical, [])).fit(rows.filter(F.col("split") == "train").select(*categorical))
+    codes = encoders.transform(rows.select(*categorical).distinct()).select(*categorical, F.col("features").alias("categories"))
+    # A few combinations of the names that the fitted encoders hold as well, so they fit every task.
+    coded = rows.join(F.broadcast(materialize(codes, "category-codes")), categorical)
+    return VectorAssembler(inputCols=["categories", *numeric], outputCol="features").transform(coded)
+
+
 def over_table(deliveries: DataFrame, venues: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per (match, innings 1 or 2, over): runs, wickets lost before it and surface."""
     latest = latest_version(deliveries.filter(F.col("innings").isin(1, 2)), DELIVERY_KEY)
@@ -83,20 +95,17 @@ def delivery_features(deliveries: DataFrame, venues: DataFrame, rules: Rules = D
     the ball, required rate in chases, surface and the credited-wicket label.
 
     "Before the ball" counts the latest version of every ball with a smaller
-    ball_seq in the innings.  The running totals are joined back to all received
-    rows.  A chase without a stated target has no required rate: it reads 0, and
+    ball_seq in the innings.  Every innings lies in one task, sorted once: that finds
+    the latest versions and adds them up as well.  A chase without a stated target has no required rate: it reads 0, and
     ``no_target`` is 1.
     """
-    d = with_surface(deliveries.filter(F.col("innings").isin(1, 2)), venues)
+    d = with_surface(deliveries.filter(F.col("innings").isin(1, 2)), venues).repartition("match_id", "innings")
     fell = (F.col("wicket_type").isNotNull() & (F.col("wicket_type") != F.lit(NOT_OUT_KIND))).cast("int")
-    ball = ["match_id", "innings", "ball_seq"]
-    per_ball = latest_version(d, DELIVERY_KEY).select(
-        *ball, team_runs().alias("_runs"), F.coalesce(fell, F.lit(0)).alias("_fell"))
+    version = F.row_number().over(Window.partitionBy(*DELIVERY_KEY).orderBy(F.col("received_at").desc()))
     w = Window.partitionBy("match_id", "innings").orderBy("ball_seq") \
         .rangeBetween(Window.unboundedPreceding, -1)
-    before = per_ball.select(*ball, F.coalesce(F.sum("_runs").over(w), F.lit(0)).alias("_runs_before"),
-                             F.coalesce(F.sum("_fell").over(w), F.lit(0)).alias("_fell_before"))
-    d = d.join(before, ball, "left")
+    before = lambda x: F.coalesce(F.sum(F.when(F.col("_version") == 1, x)).over(w), F.lit(0))
+    d = d.withColumn("_version", version).withColumns({"_runs_before": before(team_runs()), "_fell_before": before(fell)})
     num = over_num()
     runs_before = F.col("_runs_before")
     balls_left = F.greatest(F.lit(rules.total_overs * rules.balls_per_over) - num * rules.balls_per_over, F.lit(1))
@@ -120,10 +129,10 @@ def wicket_probability(deliveries: DataFrame, venues: DataFrame, rules: Rules =
     """Logistic regression of a credited wicket on phase, innings, match state and surface;
     every delivery of innings 1 and 2 is scored."""
     feats = materialize(delivery_features(deliveries, venues, rules).withColumn("split", _split(test_fraction)), "delivery-features")
-    stages = _encoders(["phase", "innings_key", "pitch_surface_type"], ["wickets_down", "runs_so_far", "required_rate", "no_target"])
-    lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=1e-3)
-    model = Pipeline(stages=[*stages, lr]).fit(feats.filter(F.col("split") == "train"))
-    scored = model.transform(feats)
+    rows = _with_features(feats, ["phase", "innings_key", "pitch_surface_type"], ["wickets_down", "runs_so_far", "required_rate", "no_target"])
+    # Only the probability is wanted, so the model works out no other column.
+    lr = LogisticRegression(maxIter=50, regParam=1e-3, rawPredictionCol="", predictionCol="")
+    scored = lr.fit(rows.filter(F.col("split") == "train")).transform(rows)
     return scored.select("match_id", "innings", "ball_seq", "received_at", "bowler", "phase", "pitch_surface_type",
                          F.col("label").cast("int").alias("credited_wicket"),
                          F.round(vector_to_array("probability")[1], 6).alias("wicket_probability"), "split")

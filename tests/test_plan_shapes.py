@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lengthball import jobs
 from lengthball.functions.exact import exact_r2, from_hundredths, hundredths
-from lengthball.plans import audits, clean, dominance, enrich, history, opponents, ranking, snapshots
+from lengthball.plans import audits, clean, dominance, enrich, history, models, opponents, ranking, snapshots
 from lengthball.sources.readers import load_inputs
 
 
@@ -124,6 +124,14 @@ def test_published_ratings_work_out_chases_once(spark, sf001, scratch, monkeypat
     assert stored.count("chase") == 1
 
 
+def test_innings_are_shuffled_once_for_the_state_before_each_ball(spark, sf001, capsys):
+    i = load_inputs(spark, sf001)
+    models.delivery_features(i.deliveries, i.venues).explain()
+    lines = capsys.readouterr().out.splitlines()
+    assert len([line for line in lines if "Exchange hashpartitioning(match_id" in line]) == 1
+    assert not any("Join" in line and "ball_seq" in line for line in lines)
+
+
 def test_hundredths_equal_the_exact_quotient(spark):
     pairs = spark.range(-700, 701).selectExpr("cast(id AS int) AS n").crossJoin(spark.range(-21, 22).selectExpr("cast(id AS int) AS d"))
     pairs = pairs.unionByName(spark.createDataFrame([(None, 3), (3, None), (2**31 - 1, 20), (-2**31, 7)], "n int, d int"))
