@@ -101,11 +101,18 @@ class MatchTables:
         files, path = _at(spark, self._path(name))
         return spark.read.schema(schema).parquet(self._path(name)) if files.exists(path) else spark.createDataFrame([], schema)
 
+    def _arrivals(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, "arrivals", StructType([*DELIVERIES, StructField(PART, IntegerType()), StructField(BATCH, StringType())]))
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """All feed rows added so far, as received."""
+        return self._arrivals(spark).select(*DELIVERIES.fieldNames())
+
     def add(self, batch: DataFrame, batch_id: str) -> None:
         """Adds the rows of ``batch``, or replaces those added under the same id, and brings the derived tables up to date."""
         spark, columns = batch.sparkSession, DELIVERIES.fieldNames()
         self._put(batch.select(*columns).withColumn(BATCH, F.lit(batch_id)), "arrivals", BATCH)
-        arrivals = self._read(spark, "arrivals", StructType([*DELIVERIES, StructField(PART, IntegerType()), StructField(BATCH, StringType())]))
+        arrivals = self._arrivals(spark)
         # At most as many small numbers as there are partitions; only the batch's own files are read.
         touched = [r[0] for r in arrivals.where(F.col(BATCH) == batch_id).select(PART).distinct().collect()]
         if touched:

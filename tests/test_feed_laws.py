@@ -89,6 +89,14 @@ def test_the_streamed_clean_table_shuffles_stored_rows_once(spark, scratch, monk
     assert_same_rows(got, _rows(clean.upsert(load_inputs(spark, folder).deliveries)))
 
 
+def test_a_refresh_writes_the_enriched_feed_once(spark, scratch, monkeypatch, capsys):
+    folder, at = data_dir("sf0.001"), lambda name: os.path.join(scratch, name)
+    got, plans = _written_plans(monkeypatch, capsys, lambda: jobs.incremental_ratings_refresh(spark, folder, state=at("state"), tables=at("tables")))
+    assert set(plans) == {"arrivals", "facts", "first_innings", "wicket_values"}  # the enriched feed is only published
+    assert_same_rows(got, _rows(jobs.build_bowler_ratings(spark, folder, tables=at("full"))))
+    assert_same_rows(TableStore(at("tables")).read(spark, "enriched_deliveries"), _rows(TableStore(at("full")).read(spark, "enriched_deliveries")))
+
+
 def test_quarantine_places_each_row_once(spark, scratch):
     d = load_inputs(spark, data_dir("odd")).deliveries
     store = TableStore(os.path.join(scratch, "tables"))
