ratings_as_of: bring overs together by match once

Symptom: ratings_as_of shuffled almost seven times the size of its input.
Evidence: Each per-match sum moved the same over facts two or three times, the bowlers' totals were worked out twice, and the phases of one bowler were stored apart, so they couldn't be added up before the next shuffle. On 0.11 GB that came to 766 MB shuffled, 1446 CPU seconds a GB and a longest task of 14 s.
Fix: Over facts are partitioned by match before they are summed, running totals by bowler, and the bowlers' totals are stored once. The moments of a match's changes are made distinct before they are listed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1939 -> 1998 s, shuffle 9.70 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.98 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 805 -> 1267 MB; at 6 GB of input CPU 9361 -> 7344 s, shuffle 61.40 -> 51.41 GB, spill 7.71 -> 1.89 GB, read 14.22 -> 13.45 GB, longest task 75 -> 36 s, peak JVM execution memory of a task 2684 -> 1107 MB; with hot keys, at 1 GB of input CPU 2124 -> 1822 s, shuffle 9.70 -> 7.71 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.98 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 805 -> 1267 MB.

@@ -47,7 +47,7 @@ class MatchSums:
         """Ratings per ``version``, a column that ``add`` brings in: it sums the rows of a table per version and the given keys."""
         r = Ratings(self.overs, batters, None, rules, (version,))
         keys = [version, "bowler"]
-        totals = add(self.overs, ["bowler"])
+        totals = materialize(add(self.overs, ["bowler"]), "version-totals")  # read by the wicket summary and the ranking
         r.__dict__.update(
             totals=totals, phase_impact=economy.phase_rows(add(self.first, ["bowler", "phase"]), add(self.chase, ["bowler", "phase"]), keys),
             wicket_summary=wickets.wicket_table(add(self.wickets, ["bowler"]), totals, (version,)))
@@ -83,7 +83,7 @@ def versions(deliveries: DataFrame, moments: Sequence[int]) -> DataFrame:
     # of versions that arrived between two moments only the last was ever known at one
     known = together(latest_version(seen, (*DELIVERY_KEY, "_seen")), "match_id")
     next_version = F.lead("_seen", 1, len(moments)).over(Window.partitionBy(*DELIVERY_KEY).orderBy("_seen"))
-    changes = seen.groupBy(F.col("match_id").alias("_match")).agg(F.array_sort(F.collect_set("_seen")).alias("_changes"))
+    changes = seen.select("match_id", "_seen").distinct().groupBy(F.col("match_id").alias("_match")).agg(F.array_sort(F.collect_set("_seen")).alias("_changes"))
     changes = changes.select("_match", F.transform("_changes", lambda since, k: F.struct(
         since.alias("since"), F.coalesce(F.get("_changes", k + 1), F.lit(len(moments))).alias("until"))).alias("_states"))
     rows = known.withColumn("_replaced", next_version).join(changes, F.col("match_id") == F.col("_match"))
@@ -95,7 +95,9 @@ def known_at(per_match: DataFrame, keys: list, moments: int) -> DataFrame:
     """Sums per ``keys`` and ``moment`` of the rows known then, from rows known from ``since`` until before ``until``.
 
     A row counts up when it comes and down when it goes; a running total between
-    changes is then spread over the moments it holds for.
+    changes is then spread over the moments it holds for.  ``keys`` include
+    ``bowler``; all sums of a bowler come from one task, so that later steps can add
+    them up before they are shuffled.
     """
     values = [c for c in per_match.columns if c not in (*keys, "match_id", "since", "until")]
     turns = F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("sign")),
@@ -103,6 +105,7 @@ def known_at(per_match: DataFrame, keys: list, moments: int) -> DataFrame:
     changes = (per_match.withColumn("_turn", turns).where(F.col("_turn.at") < moments).groupBy(*keys, F.col("_turn.at").alias("moment"))
                .agg(*[F.sum(F.col(c) * F.col("_turn.sign")).alias(c) for c in values],
                     *[F.sum(F.when(F.col(c).isNotNull(), F.col("_turn.sign")).otherwise(0)).alias(f"_n_{c}") for c in values]))
+    changes = together(changes, "bowler")
     order = Window.partitionBy(*keys).orderBy("moment")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     totals = changes.select(*keys, "moment", F.lead("moment", 1, moments).over(order).alias("_next"),
@@ -128,7 +131,8 @@ def ratings_as_of(deliveries: DataFrame, batters: DataFrame, moments: Sequence[d
     used = [c for c in RATING_COLUMNS if c != "venue"]
     deliveries = deliveries.select(*dict.fromkeys((*DELIVERY_KEY, "received_at", *used)))
     rows = materialize(versions(deliveries, ends).select(*used, *by).withColumn("pitch_surface_type", F.lit(None).cast("string")), "versions")
-    facts = materialize(over_facts(rows, rules, by), "version-facts")
+    # All sums are first taken within a match, so its overs are brought together once.
+    facts = materialize(over_facts(rows, rules, by), "version-facts").repartition("match_id")
     sums = MatchSums.of(facts, wickets.wicket_values(rows, batters, rules, by), rules, by)
     found = sums.ratings(lambda rows, keys: known_at(rows, keys, len(ends)), batters, "moment", rules).master_summary
     at = F.timestamp_micros(F.element_at(F.array(*[F.lit(e).cast("long") for e in ends]), F.col("moment") + 1))

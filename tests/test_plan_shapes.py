@@ -89,6 +89,18 @@ def test_versions_hold_only_what_ratings_use(spark, sf001, monkeypatch, capsys):
         assert "runs_of_bat" in plan and "batting_team" not in plan and "striker" not in plan
 
 
+def test_overs_of_versions_are_shuffled_by_match_alone(spark, sf001, monkeypatch, capsys):
+    for plan in _stored_plans(monkeypatch, capsys, snapshots, "version-totals", lambda: jobs.ratings_as_of(spark, sf001)):
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert any("(match_id" in line for line in exchanges) and not any("over_num" in line for line in exchanges), exchanges
+
+
+def test_phases_of_a_bowler_are_stored_together(spark, sf001, monkeypatch, capsys):
+    for plan in _stored_plans(monkeypatch, capsys, ranking, "phase-impact", lambda: jobs.ratings_as_of(spark, sf001)):
+        last = next(line for line in plan.splitlines() if "Exchange" in line)
+        assert "hashpartitioning(bowler" in last and "phase" not in last, last
+
+
 def test_scorecard_sorts_no_deliveries(spark, sf001, capsys):
     audits.match_scorecard(load_inputs(spark, sf001).deliveries).explain()
     lines = capsys.readouterr().out.splitlines()
