@@ -5,7 +5,7 @@ dismissals) is kept in ``MatchTables``, so a batch has only the matches around i
 worked out anew.  The league-wide tables (phase impact, rankings, z-scores) are then
 rebuilt from these parts, which are a small fraction of the feed.  The enriched
 feed is as large as the feed itself, so it is written only where it is published: the
-stored rows get their match state from the stored over facts.
+stored rows look up their match state in the chases that the ratings are built from.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def publish_parts(parts: MatchTables, batters: DataFrame, venues: DataFrame, sto
     """Publishes the enriched feed and the rating tables from the stored parts; returns the master summary."""
     spark = batters.sparkSession
     table = lambda name: parts.table(spark, name)
-    enriched = enrich_deliveries(parts.rows(spark), venues, rules, table("facts"))
     r = Ratings.from_parts(table("facts"), table("first_innings"), table("wicket_values"), batters, rules)
+    enriched = enrich_deliveries(parts.rows(spark), venues, rules, r.chase_overs)
     # The many small steps of the ratings run beside the one long write.
     with ThreadPoolExecutor(max_workers=1) as beside:
         written = beside.submit(store.publish, enriched, "enriched_deliveries")

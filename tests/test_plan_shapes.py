@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from lengthball import jobs
 from lengthball.functions.exact import exact_r2, from_hundredths, hundredths
+from lengthball.operators.lookup import with_surface
 from lengthball.plans import audits, clean, dominance, enrich, history, models, opponents, ranking, snapshots
 from lengthball.sources.readers import load_inputs
+from lengthball.sources.tables import TableStore
 
 
 def test_latest_version_limits_before_the_shuffle_and_keeps_pushdown(spark, sf001, capsys):
@@ -136,6 +138,36 @@ def test_published_ratings_work_out_chases_once(spark, sf001, scratch, monkeypat
     assert stored.count("chase") == 1
 
 
+def _enriched_plan(monkeypatch, job):
+    """The plan that publishes the enriched feed while ``job`` runs."""
+    plans, publish = [], TableStore.publish
+
+    def publishing(self, df, name, *by):
+        if name == "enriched_deliveries":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return publish(self, df, name, *by)
+    monkeypatch.setattr(TableStore, "publish", publishing)
+    job()
+    return plans[0]
+
+
+def test_a_refresh_works_out_chases_once(spark, sf001, scratch, monkeypatch):
+    plan = _enriched_plan(monkeypatch, lambda: jobs.incremental_ratings_refresh(spark, sf001, state=f"{scratch}/state", tables=f"{scratch}/tables"))
+    assert "Join" in plan and "Window" not in plan
+
+
+def test_match_state_from_stored_chases_keeps_deliveries_with_gaps(spark, sf001):
+    i = load_inputs(spark, sf001)
+    gap = lambda column, every: F.when(F.col("ball_seq") % every != 0, F.col(column))
+    d = i.deliveries.withColumns({c: gap(c, n) for c, n in (
+        ("match_id", 17), ("over", 7), ("bowler", 5), ("innings", 19), ("extras", 11), ("final_or_needed_score", 3))})
+    d = d.unionByName(d.where("match_no % 3 = 0"))
+    chases = enrich.bowler_chase(enrich.over_facts(with_surface(d, i.venues)), unplaced=True)
+    own, looked_up = enrich.enrich_deliveries(d, i.venues), enrich.enrich_deliveries(d, i.venues, chase_overs=chases)
+    assert own.where("over IS NULL AND bowler_runs_this_over IS NOT NULL").count() > 0
+    assert own.exceptAll(looked_up).isEmpty() and looked_up.exceptAll(own).isEmpty()
+
+
 def test_innings_are_shuffled_once_for_the_state_before_each_ball(spark, sf001, capsys):
     i = load_inputs(spark, sf001)
     models.delivery_features(i.deliveries, i.venues).explain()
