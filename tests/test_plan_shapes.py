@@ -156,6 +156,12 @@ def test_a_refresh_works_out_chases_once(spark, sf001, scratch, monkeypatch):
     assert "Join" in plan and "Window" not in plan
 
 
+def test_published_match_state_takes_no_scan_of_the_feed(spark, sf001, scratch, monkeypatch):
+    plan = _enriched_plan(monkeypatch, lambda: jobs.build_bowler_ratings(spark, sf001, tables=scratch))
+    # The deliveries of chases and all others.
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "runs_of_bat" in line]) == 2
+
+
 def test_match_state_from_stored_chases_keeps_deliveries_with_gaps(spark, sf001):
     i = load_inputs(spark, sf001)
     gap = lambda column, every: F.when(F.col("ball_seq") % every != 0, F.col(column))
